@@ -1,0 +1,79 @@
+"""Boundaries delivered as GeoJSON features, validated and brought to degrees."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbline.functions.projections import DEGREES_SRID, is_supported_srid, outline_in_degrees
+from kerbline.schemas import OUTLINE
+from kerbline.sources import filesystem
+
+VALID = "ok"
+
+
+def read_feature_collections(spark: SparkSession, path: str, srid: int | None = DEGREES_SRID) -> DataFrame:
+    """One row ``(srid, feature_json)`` per feature of the FeatureCollection files at ``path``."""
+    filesystem.require_input(spark, path, "GeoJSON boundaries")
+    collections = spark.read.json(path, "features array<string>", multiLine=True, mode="FAILFAST")
+    return collections.select(F.lit(srid).cast("int").alias("srid"), F.explode("features").alias("feature_json"))
+
+
+def parse_features(features: DataFrame, name_property: str) -> DataFrame:
+    """Add to each feature a ``status`` and, if it is valid, its name and its ``outline`` in degrees.
+
+    The status is ``bad_json``, ``bad_geometry``, ``bad_srid`` or ``ok``. A Polygon becomes an outline of one
+    polygon, so that later steps know one shape only.
+    """
+    feature, outline = F.col("_feature"), F.col("outline")
+    status = (
+        F.when(feature.isNull(), "bad_json")
+        .when(~_is_well_formed(outline).eqNullSafe(True), "bad_geometry")
+        .when(~is_supported_srid("srid"), "bad_srid")
+        .otherwise(VALID)
+    )
+    valid = F.col("status") == VALID
+    name = F.try_variant_get(feature["properties"], f"$['{name_property}']", "string")
+    return (
+        features.withColumn("_feature", _json_object(F.col("feature_json")))
+        .withColumn("outline", _outline(feature["geometry"]))
+        .withColumn("status", status)
+        .withColumns({name_property: F.when(valid, name), "outline": F.when(valid, outline_in_degrees(outline, "srid"))})
+        .drop("_feature")
+    )
+
+
+def _json_object(text: Column) -> Column:
+    """The members of a JSON object; null for any other text.
+
+    Spark's parser ignores whatever follows the first value. Parsing the text as the first of two array items,
+    the second being its own digest, shows that nothing follows.
+    """
+    digest = F.md5(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    members = F.try_variant_get(items, "$[0]", "map<string,variant>")
+    return F.when(F.try_variant_get(items, "$[1]", "string") == digest, members)
+
+
+def _outline(geometry: Column) -> Column:
+    kind = F.try_variant_get(geometry, "$.type", "string")
+    positions = F.try_variant_get(geometry, "$.coordinates", "variant")
+    # A cast would also turn "1.5" and true into numbers.
+    holds_other_values = F.to_json(positions).rlike(r"[^-+.,0-9eE\[\]]")
+    return (
+        F.when(holds_other_values, None)
+        .when(kind == "MultiPolygon", positions.try_cast(OUTLINE))
+        .when(kind == "Polygon", F.array(positions.try_cast(OUTLINE.elementType)))
+    )
+
+
+def _is_well_formed(outline: Column) -> Column:
+    def is_pair(vertex: Column) -> Column:
+        return (F.array_size(vertex) == 2) & F.forall(vertex, F.isnotnull)
+
+    def is_closed_ring(ring: Column) -> Column:
+        closed = F.get(ring, 0) == F.get(ring, F.array_size(ring) - 1)
+        return (F.array_size(ring) >= 4) & closed & F.forall(ring, is_pair)
+
+    def is_polygon(rings: Column) -> Column:
+        return (F.array_size(rings) > 0) & F.forall(rings, is_closed_ring)
+
+    return (F.array_size(outline) > 0) & F.forall(outline, is_polygon)
