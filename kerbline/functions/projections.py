@@ -48,13 +48,14 @@ def _cone() -> tuple[float, float, float]:
 
 
 def _geodetic_latitude(conformal: Column) -> Column:
-    """Undo the conformal latitude by a series in the third flattening, good to 1e-10 degrees."""
+    """Undo the conformal latitude by a series in the third flattening (Karney, On auxiliary latitudes, 2023)."""
     n = _FLATTENING / (2 - _FLATTENING)
     coefficients = (
-        2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4,
-        7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4,
-        56 / 15 * n**3 - 136 / 35 * n**4,
-        4279 / 630 * n**4,
+        2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4 + 26 / 45 * n**5,
+        7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4 + 2704 / 315 * n**5,
+        56 / 15 * n**3 - 136 / 35 * n**4 - 1262 / 105 * n**5,
+        4279 / 630 * n**4 - 332 / 35 * n**5,
+        4174 / 315 * n**5,
     )
     terms = (F.sin(conformal * (2 * order)) * factor for order, factor in enumerate(coefficients, start=1))
     return sum(terms, conformal)
