@@ -1,13 +1,33 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Callable, Mapping
+from functools import cache, wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
+
+def reusable(build: Callable[P, T]) -> Callable[P, T]:
+    """Remember what an expression builder returns when it is given names rather than columns.
+
+    Each operator in an expression is a call into the JVM, so rebuilding the long ones would take longer than
+    running a small job. Expressions are immutable and belong to no session, which makes them safe to share.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def built_once(*args: P.args, **kwargs: P.kwargs) -> T:
+        given_columns = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (build if given_columns else remembered)(*args, **kwargs)
+
+    return built_once
+
 
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""

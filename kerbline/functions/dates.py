@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column, lookup
+from kerbline.functions.columns import ColumnOrName, as_column, lookup, reusable
 
 # Seasons are calendar quarters, so March is Winter and December is Fall.
 SEASON_NAMES = {1: "Winter", 2: "Spring", 3: "Summer", 4: "Fall"}
@@ -16,6 +16,7 @@ _HOUR = "(?:[01]?[0-9]|2[0-3])"
 _SIXTIETH = "[0-5]?[0-9]"
 
 
+@reusable
 def parse_date(text: ColumnOrName, strict: bool = False) -> Column:
     """Read ``M/d/yyyy`` or ``yyyy-MM-dd``. Other text gives null, or fails the job if ``strict``.
 
@@ -38,15 +39,14 @@ def is_clock_time(text: ColumnOrName, with_seconds: bool = False) -> Column:
     return as_column(text).rlike(rf"\A{_HOUR}:{_SIXTIETH}{seconds}\z")
 
 
+@reusable
 def parse_time(text: ColumnOrName, with_seconds: bool = False) -> Column:
     """Rewrite a clock time as ``HH:mm:ss``; text that is no clock time gives null."""
-    text = as_column(text)
-
-    def part(number: int) -> Column:
-        return F.lpad(F.substring_index(F.substring_index(text, ":", number), ":", -1), 2, "0")
-
-    seconds = part(3) if with_seconds else F.lit("00")
-    return F.when(is_clock_time(text, with_seconds), F.concat_ws(":", part(1), part(2), seconds))
+    hour, last = F.substring_index(text, ":", 1), F.substring_index(text, ":", -1)
+    parts = [hour, last, F.lit("0")]
+    if with_seconds:
+        parts = [hour, F.split_part(text, F.lit(":"), F.lit(2)), last]
+    return F.when(is_clock_time(text, with_seconds), F.concat_ws(":", *(F.lpad(part, 2, "0") for part in parts)))
 
 
 def hour_of_day(time: ColumnOrName) -> Column:

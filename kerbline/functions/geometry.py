@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column
-from kerbline.functions.numbers import ratio_or_zero, squared_length
+from kerbline.functions.columns import ColumnOrName, as_column, reusable
+from kerbline.functions.numbers import is_finite, ratio_or_zero, squared_length
 from kerbline.functions.projections import (
     DEGREES_SRID,
     METRES_PER_DEGREE_LATITUDE,
@@ -36,12 +36,22 @@ def point(x: ColumnOrName = "longitude", y: ColumnOrName = "latitude", srid: int
     raise ValueError(f"Unsupported coordinate system {srid}; use {DEGREES_SRID} or {STATE_PLANE_SRID}")
 
 
-def edge_between(start: Column, end: Column) -> Column:
-    """The edge between two ``[x, y]`` vertices."""
-    x1, y1, x2, y2 = F.get(start, 0), F.get(start, 1), F.get(end, 0), F.get(end, 1)
-    upward = F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
-    turned = F.struct(x2.alias("x1"), y2.alias("y1"), x1.alias("x2"), y1.alias("y2"))
-    return F.when(y1 <= y2, upward).otherwise(turned)
+def successors(items: ColumnOrName) -> Column:
+    """An array without its first item; zipped with the array, it pairs each item with the next."""
+    return F.slice(items, 2, F.size(items))
+
+
+@reusable
+def path_edges(vertices: ColumnOrName) -> Column:
+    """The edges between successive ``[x, y]`` vertices, leaving out any that has an end that is not finite."""
+
+    def edge_between(start: Column, end: Column) -> Column:
+        x1, y1, x2, y2 = F.get(start, 0), F.get(start, 1), F.get(end, 0), F.get(end, 1)
+        upward = F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+        turned = F.struct(x2.alias("x1"), y2.alias("y1"), x1.alias("x2"), y1.alias("y2"))
+        return F.when(is_finite(x1 + y1 + x2 + y2), F.when(y1 <= y2, upward).otherwise(turned))
+
+    return F.array_compact(F.zip_with(vertices, successors(vertices), edge_between))
 
 
 def _side(edge: Column, at: Point) -> Column:
@@ -76,16 +86,12 @@ def metres_to_edge(edge: Column, at: Point) -> Column:
     return F.hypot(to_x - closest * along_x, to_y - closest * along_y)
 
 
-def successors(items: Column) -> Column:
-    """An array without its first item; zipped with the array, it pairs each item with the next."""
-    return F.slice(items, 2, F.size(items))
-
-
 def array_total(numbers: Column) -> Column:
     """The sum of an array's non-null numbers."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.coalesce(number, F.lit(0.0)))
 
 
+@reusable
 def coordinates(outline: ColumnOrName, axis: int) -> Column:
     """All x (axis 0) or y (axis 1) values of an outline, in stored order."""
     return F.transform(F.flatten(F.flatten(outline)), lambda vertex: F.get(vertex, axis))
@@ -98,6 +104,7 @@ def _ring_area(ring: Column) -> Column:
     return F.abs(array_total(doubled)) / 2
 
 
+@reusable
 def area_km2(outline: ColumnOrName) -> Column:
     """The area of an outline's shells less that of its holes, whichever way the rings run."""
 

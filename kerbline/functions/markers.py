@@ -5,7 +5,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column, lookup
+from kerbline.functions.columns import ColumnOrName, as_column, lookup, reusable
 from kerbline.functions.severity import FATAL, MAJOR_INJURY, MINOR_INJURY, NO_INJURY
 from kerbline.schemas import SEVERITY
 
@@ -38,6 +38,7 @@ def escape_html(text: Column) -> Column:
     return text
 
 
+@reusable
 def popup_text(template: str = POPUP_TEMPLATE) -> Column:
     """The template filled with the escaped values of the columns that it names."""
     pieces = []

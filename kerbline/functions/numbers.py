@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column
+from kerbline.functions.columns import ColumnOrName, as_column, reusable
 
 
 def is_finite(number: ColumnOrName) -> Column:
@@ -18,12 +18,14 @@ def nan_to_null(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+@reusable
 def within_int_range(number: ColumnOrName) -> Column:
     """The number itself if its whole part fits an int, else null."""
     number = as_column(number)
     return F.when((number > -(2.0**31) - 1) & (number < 2.0**31), number)
 
 
+@reusable
 def whole_number(number: ColumnOrName, default: Column | int = 0) -> Column:
     """Truncate toward zero; null, NaN and numbers beyond the int range give ``default``."""
     return F.coalesce(within_int_range(number).cast("int"), F.lit(default))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column
+from kerbline.functions.columns import ColumnOrName, as_column, reusable
 
 DEGREES_SRID = 4326
 STATE_PLANE_SRID = 2263
@@ -76,6 +76,7 @@ def is_supported_srid(srid: ColumnOrName) -> Column:
     return F.coalesce(srid, F.lit(STATE_PLANE_SRID)).isin(DEGREES_SRID, STATE_PLANE_SRID)
 
 
+@reusable
 def outline_in_degrees(outline: ColumnOrName, srid: ColumnOrName) -> Column:
     """An outline with its vertices as longitude and latitude; null in an unsupported system."""
 
@@ -86,6 +87,7 @@ def outline_in_degrees(outline: ColumnOrName, srid: ColumnOrName) -> Column:
     return F.when(as_column(srid) == DEGREES_SRID, as_column(outline)).when(is_supported_srid(srid), converted)
 
 
+@reusable
 def map_pixel(
     zoom: int, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> tuple[Column, Column]:

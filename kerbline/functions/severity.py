@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import ColumnOrName, as_column, lookup
+from kerbline.functions.columns import ColumnOrName, as_column, lookup, reusable
 from kerbline.schemas import SEVERITY
 
 FATAL = "Fatal"
@@ -20,6 +20,7 @@ SEVERITY_WEIGHTS = {NO_INJURY: 4, MINOR_INJURY: 6, MAJOR_INJURY: 8, FATAL: 10}
 MAJOR_INJURY_COUNT = 3
 
 
+@reusable
 def severity(killed: ColumnOrName, injured: ColumnOrName) -> Column:
     """The worst class that a crash's whole casualty counts qualify for."""
     killed, injured = as_column(killed), as_column(injured)

@@ -33,11 +33,8 @@ FOREST_TREES = 100
 # The work of a forest doubles with each level. MLlib allows up to 30.
 FOREST_DEPTH = 10
 
-# Enough thresholds for every factor code and every plausible age to keep its own.
-MAX_BINS = 128
-
-# Equal rows are learned from as this many weighted bundles at most, so that bootstrapping can still vary them.
-BOOTSTRAP_BUNDLES = 32
+# Enough thresholds for every contributing factor's code to keep its own.
+MAX_BINS = 64
 
 # Every partition reports statistics on every open tree node, so partitions should be few and large.
 _ROWS_PER_PARTITION = 1_000_000
@@ -54,16 +51,15 @@ class _TrainingSet(NamedTuple):
 
 
 @contextmanager
-def _training_set(examples: DataFrame, bundles: int = 1) -> Iterator[_TrainingSet]:
+def _training_set(examples: DataFrame) -> Iterator[_TrainingSet]:
     """Examples as weighted vectors, with equal ones merged and in an order that depends on their values only.
 
     The features take few values, so merging bounds the work of every pass however many rows there are. The
     fixed order makes a seeded fit repeatable.
     """
-    bundle = F.pmod(F.xxhash64(*examples.columns), F.lit(bundles)) if bundles > 1 else F.lit(0)
-    identity = ["label", "features", "bundle"]
+    identity = ["label", "features"]
     merged, size = materialize_measured(
-        examples.withColumn("bundle", bundle).groupBy(*identity).agg(F.count("*").alias("weight")),
+        examples.groupBy(*identity).agg(F.count("*").alias("weight")),
         instances=F.count("*"),
         rows=F.coalesce(F.sum("weight"), F.lit(0)),
         classes=F.greatest(F.max("label") + 1, F.lit(2)),
@@ -89,7 +85,7 @@ def _training_set(examples: DataFrame, bundles: int = 1) -> Iterator[_TrainingSe
 def fit_forest(
     examples: DataFrame, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestClassificationModel | None:
-    """A random forest that tries three of the features at each split."""
+    """A random forest that tries three features at each split. Equal rows enter a tree's sample together."""
     forest = RandomForestClassifier(
         featuresCol="vector",
         weightCol="weight",
@@ -100,7 +96,7 @@ def fit_forest(
         maxMemoryInMB=_NODE_STATISTICS_MB,
         seed=seed,
     )
-    with _training_set(examples, BOOTSTRAP_BUNDLES) as training:
+    with _training_set(examples) as training:
         return forest.fit(training.instances) if training.rows else None
 
 

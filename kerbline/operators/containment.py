@@ -10,10 +10,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import reusable
 from kerbline.functions.geometry import Point, array_total, coordinates, encloses, point, successors, touches
 from kerbline.functions.numbers import is_finite
 from kerbline.operators.shapes import shape_edges
 from kerbline.operators.skew import join_on, join_skewed
+from kerbline.session import shuffle_partitions
 from kerbline.sources.scratch import materialize
 
 CELLS_ACROSS_SHAPE = 16
@@ -22,6 +24,8 @@ MIN_CELL_DEGREES = 1e-7
 # An index that cannot hold more edges than this, about 50 bytes each, is broadcast; a larger one is shuffled.
 MAX_BROADCAST_EDGES = 2_500_000
 
+_EDGES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -70,8 +74,10 @@ class ShapeIndex:
     def _join(self, points: DataFrame, at: Point | None, how: str) -> DataFrame:
         at = at or point()
         keys = ["_band", "_column"]
-        placed = points.withColumns({"_band": self.grid.band(at.y), "_column": self.grid.column(at.x)})
-        contained = F.isnull("_polygons") | _contains(F.col("_polygons"), at)
+        placed = points.withColumns(
+            {"_x": at.x, "_y": at.y, "_band": self.grid.band(at.y), "_column": self.grid.column(at.x)}
+        )
+        contained = F.isnull("_polygons") | _contains()
         if self.grid.max_edges <= MAX_BROADCAST_EDGES:
             return join_on(placed, F.broadcast(self.cells), keys, how, contained)
         return join_skewed(placed, self.cells, keys, how, contained)
@@ -83,8 +89,10 @@ def index_shapes(shapes: DataFrame, key: str) -> ShapeIndex:
     return ShapeIndex(key, grid, _cells(_bands(shapes, key, grid), key, grid))
 
 
-def _contains(polygons: Column, at: Point) -> Column:
-    """``polygons`` holds for each polygon its rings, each with the edges that reach the point's band."""
+@reusable
+def _contains() -> Column:
+    """Whether ``_polygons``, whose rings hold the edges of one band, contain that band's point ``(_x, _y)``."""
+    polygons, at = F.col("_polygons"), point("_x", "_y")
 
     def in_shell_and_no_hole(rings: Column) -> Column:
         enclosing = F.filter(rings, lambda ring: encloses(ring["edges"], at))
@@ -96,18 +104,17 @@ def _contains(polygons: Column, at: Point) -> Column:
     return F.exists(polygons, in_shell_and_no_hole) & ~F.exists(F.flatten(polygons), on_ring)
 
 
+@reusable
+def _shape_sizes() -> tuple[Column, ...]:
+    """A shape's number of ``edges``, its ``width``, and the ``rise`` of all its edges together, or a bit more."""
+    xs, ys = (F.filter(coordinates("outline", axis), is_finite) for axis in (0, 1))
+    rise = array_total(F.zip_with(ys, successors(ys), lambda a, b: F.abs(b - a)))
+    return F.array_size(xs).alias("edges"), (F.array_max(xs) - F.array_min(xs)).alias("width"), rise.alias("rise")
+
+
 def _fit_grid(shapes: DataFrame) -> Grid:
     """Make bands as high as the average edge, and cells a fraction of the average shape's width."""
-    xs, ys = F.col("xs"), F.col("ys")
-    axes = shapes.select(
-        F.filter(coordinates("outline", 0), is_finite).alias("xs"),
-        F.filter(coordinates("outline", 1), is_finite).alias("ys"),
-    )
-    sizes = axes.select(
-        F.array_size(xs).alias("edges"),
-        (F.array_max(xs) - F.array_min(xs)).alias("width"),
-        array_total(F.zip_with(ys, successors(ys), lambda a, b: F.abs(b - a))).alias("rise"),
-    )
+    sizes = shapes.select(*_shape_sizes())
     edges, rise, edges_by_width, rise_by_width = sizes.agg(
         F.sum("edges"),
         F.sum("rise"),
@@ -128,27 +135,29 @@ def _bands(shapes: DataFrame, key: str, grid: Grid) -> DataFrame:
     edge = F.col("edge")
     crossed_columns = F.sequence(grid.column(edge["x1"]), grid.column(edge["x2"]))
     all_crossed = F.array_distinct(F.flatten(F.collect_list("crossed"))).alias("crossed")
+    tasks = min(shuffle_partitions(shapes.sparkSession), 1 + grid.max_edges // _EDGES_PER_TASK)
     return (
         shape_edges(shapes, key)
         .withColumn("_band", F.explode(F.sequence(grid.band(edge["y1"]), grid.band(edge["y2"]))))
-        .repartition(key, "_band")
+        .repartition(int(tasks), key, "_band")
         .withColumn("crossed", crossed_columns)
         .groupBy(key, "_band", "polygon_no", "ring_no")
         .agg(F.collect_list("edge").alias("edges"), all_crossed)
         .groupBy(key, "_band", "polygon_no")
         .agg(F.collect_list(F.struct("ring_no", "edges")).alias("rings"), all_crossed)
         .groupBy(key, "_band")
-        .agg(F.collect_list("rings").alias("polygons"), all_crossed)
+        .agg(F.collect_list("rings").alias("_polygons"), all_crossed)
     )
 
 
 def _cells(bands: DataFrame, key: str, grid: Grid) -> DataFrame:
     """Border cells with their band's edges and inner cells with none; outer cells are left out."""
-    column, polygons = F.col("_column"), F.col("polygons")
+    column = F.col("_column")
     on_border = F.array_contains("crossed", column)
-    centre = Point((column + 0.5) * grid.width, (F.col("_band") + 0.5) * grid.height)
+    centre = {"_x": (column + 0.5) * grid.width, "_y": (F.col("_band") + 0.5) * grid.height}
     return (
         bands.withColumn("_column", F.explode(F.sequence(F.array_min("crossed"), F.array_max("crossed"))))
-        .filter(on_border | _contains(polygons, centre))
-        .select(key, "_band", "_column", F.when(on_border, polygons).alias("_polygons"))
+        .withColumns(centre)
+        .filter(on_border | _contains())
+        .select(key, "_band", "_column", F.when(on_border, F.col("_polygons")).alias("_polygons"))
     )

@@ -1,8 +1,11 @@
 """Cleaning crash reports: which are usable, how they are repaired, and in which borough they lie."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.columns import reusable
 from kerbline.functions.dates import is_clock_time, parse_date, parse_time
 from kerbline.functions.predicates import all_of, all_present, any_present, none_in, not_all_equal, within_box
 from kerbline.functions.severity import severity
@@ -32,7 +35,8 @@ def _has_readable_moment() -> Column:
     return parse_date("crash_date").isNotNull() & is_clock_time("crash_time")
 
 
-def _report_rules() -> dict[str, Column]:
+@reusable
+def _report_rules() -> Mapping[str, Column]:
     """What a raw report must meet, in order, each condition under the name of its failure."""
     return {
         "no_location": any_present(["location_text"]),
@@ -78,11 +82,10 @@ def rule_funnel(crashes: DataFrame, boroughs: ShapeIndex) -> DataFrame:
     rules = _report_rules()
     first_failure = [F.when(~meets.eqNullSafe(True), number) for number, meets in enumerate(rules.values())]
     graded = crashes.select(F.coalesce(*first_failure, F.lit(len(rules))).alias("rules_passed"))
-    located = boroughs.inside(crashes.filter(all_of(rules.values()))).agg(F.count("*"))
+    # Located reports are added a second time with no grade, so that one aggregation yields all counts.
+    located = boroughs.inside(crashes.filter(all_of(rules.values()))).select(F.lit(None).alias("rules_passed"))
     survivors = [F.count_if(F.col("rules_passed") >= number) for number in range(len(rules) + 1)]
-    totals = graded.agg(F.array(*survivors).alias("left")).select(
-        F.array_append("left", located.scalar()).alias("left")
-    )
+    totals = graded.union(located).agg(F.array(*survivors, F.count_if(F.isnull("rules_passed"))).alias("left"))
     step, left = F.col("step"), F.col("left")
     return totals.select("left", F.posexplode(F.lit([*rules, BOROUGH_RULE])).alias("step", "rule")).select(
         (step + 1).alias("step_no"),

@@ -10,8 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import edge_between, metres_to_edge, point, successors
-from kerbline.functions.numbers import is_finite
+from kerbline.functions.geometry import metres_to_edge, path_edges, point
 from kerbline.functions.projections import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE
 from kerbline.operators.shapes import shape_rings
 from kerbline.operators.skew import join_skewed
@@ -68,22 +67,24 @@ def _metres_between(a: Column, b: Column) -> Column:
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:
     """Runs of successive ``edges``, each with a middle vertex as ``anchor`` and its ``radius`` around that."""
     ring, vertices = F.col("ring"), F.col("vertices")
+    starts = F.when(F.size(ring) > 1, F.sequence(F.lit(1), F.size(ring) - 1, F.lit(EDGES_PER_STRETCH)))
+    radius = F.array_max(F.transform(vertices, lambda vertex: _metres_between(vertex, F.col("anchor"))))
     return (
         shape_rings(shapes, key)
-        .withColumn("ring", F.filter(ring, lambda vertex: is_finite(F.get(vertex, 0) + F.get(vertex, 1))))
-        .withColumn("start", F.explode(F.when(F.size(ring) > 1, F.sequence(F.lit(1), F.size(ring) - 1, F.lit(EDGES_PER_STRETCH)))))
+        .withColumn("start", F.explode(starts))
         .withColumn("vertices", F.slice(ring, F.col("start"), EDGES_PER_STRETCH + 1))
-        .withColumn("anchor", F.get(vertices, F.shiftright(F.size(vertices), 1)))
-        .select(
-            F.monotonically_increasing_id().alias("stretch"),
-            key,
-            "anchor",
-            F.array_max(F.transform(vertices, lambda vertex: _metres_between(vertex, F.col("anchor")))).alias("radius"),
-            F.zip_with(F.slice(vertices, 1, F.size(vertices) - 1), successors(vertices), edge_between).alias("edges"),
-        )
+        .withColumn("edges", path_edges("vertices"))
+        .filter(F.size("edges") > 0)
+        .withColumn("vertices", F.flatten(F.transform("edges", _ends)))
+        .withColumn("anchor", F.get(vertices, F.size("edges")))
+        .select(F.monotonically_increasing_id().alias("stretch"), key, "edges", "anchor", radius.alias("radius"))
     )
 
 
+def _ends(edge: Column) -> Column:
+    return F.array(F.array(edge["x1"], edge["y1"]), F.array(edge["x2"], edge["y2"]))
+
+
 def _candidates(positions: DataFrame, extent: dict[str, list[int]], stretches: DataFrame) -> DataFrame:
     """``(cell_x, cell_y, stretch)`` for the finest cells that hold a position."""
     bits = 0

@@ -89,8 +89,12 @@ def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[str])
 
     ``first_seen`` holds the ``order`` columns of the row in which the value first appears.
     """
-    stacked = _stack(df.withColumn("first_seen", F.struct(*order)), columns, keep=["first_seen"])
-    firsts = stacked.groupBy("column_name", "value").agg(F.min("first_seen").alias("first_seen"))
+    stacked = _stack(df.withColumn("_at", F.struct(*order)), columns, keep=["_at"])
+    # The minimum of a struct needs a sort, so the rows are first reduced by a hashed minimum of its first field.
+    leading, *others = order
+    reduced = stacked.select("column_name", "value", "_at.*").groupBy("column_name", "value", *others)
+    earliest = reduced.agg(F.min(leading).alias(leading))
+    firsts = earliest.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("first_seen"))
     return number_rows(firsts, ["column_name"], ["first_seen"]).withColumnRenamed("row_no", "seen_no")
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.geometry import edge_between, successors
-from kerbline.functions.numbers import is_finite
+from kerbline.functions.geometry import path_edges
 from kerbline.functions.projections import is_supported_srid, outline_in_degrees
 
 
@@ -29,10 +28,4 @@ def shape_vertices(shapes: DataFrame, key: str) -> DataFrame:
 
 def shape_edges(shapes: DataFrame, key: str) -> DataFrame:
     """One row per ``edge`` between two successive, finite vertices of a ring."""
-    ring, edge = F.col("ring"), F.col("edge")
-    edges = F.zip_with(ring, successors(ring), edge_between)
-    return (
-        shape_rings(shapes, key)
-        .select(key, "polygon_no", "ring_no", F.explode(edges).alias("edge"))
-        .filter(is_finite(edge["x1"] + edge["y1"] + edge["x2"] + edge["y2"]))
-    )
+    return shape_rings(shapes, key).withColumn("edge", F.explode(path_edges("ring"))).drop("ring")

@@ -46,28 +46,6 @@ def hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: math.ceil(rows / piece) for key, rows in heaviest if rows > piece}
 
 
-def _salt_hot_keys(many: DataFrame, few: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the keys of an equivalent join in which no key is hot.
-
-    A hot key's rows in ``many`` are dealt out by their input partition, which separates even identical rows
-    and does not depend on row order when a task is retried. Its rows in ``few`` are copied once per piece.
-    The sample only decides where rows are joined, never which.
-    """
-    keys = list(on)
-    if _is_small(few) or _is_small(many):
-        return many, few, keys
-    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in keys))
-    hot = hot_keys(many, key_hash)
-    if not hot:
-        return many, few, keys
-    piece_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    pieces = F.when(key_hash.isin(*hot), piece_counts[key_hash]).otherwise(1)
-    dealt = many.withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    # Broadcasting the skewed side would bring all pieces of a key back into one task.
-    return dealt.hint("merge"), copied, [*keys, "_salt"]
-
-
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
     """Join on equally named keys and a further condition; the result holds the left side's keys."""
     renamed = {name: f"_right_{name}" for name in on}
@@ -81,8 +59,21 @@ def join_skewed(
 ) -> DataFrame:
     """Equi-join where a key may have any number of rows in ``many`` but has few in ``few``.
 
-    Finding the hot keys takes one more pass over the key columns of ``many``, so it should be cheap to read.
+    If ``few`` is small, Spark broadcasts it and skew does not matter. Otherwise a hot key's rows in ``many``
+    are dealt out by their input partition, which separates even identical rows and does not depend on row
+    order when a task is retried, and its rows in ``few`` are copied once per piece. Hot keys are found in a
+    sample of the key columns, which decides only where rows are joined, never which.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
-    return join_on(*_salt_hot_keys(many, few, on), how, where).drop("_salt")
+    if _is_small(few):
+        return join_on(many, few, on, how, where)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
+    if not _is_small(many) and (hot := hot_keys(many, key_hash)):
+        piece_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        pieces = F.when(key_hash.isin(*hot), piece_counts[key_hash]).otherwise(1)
+        many = many.withColumn("_salt", F.spark_partition_id() % pieces)
+        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        on = [*on, "_salt"]
+    # Without the hint Spark might broadcast the skewed side, and one task would emit a hot key's rows.
+    return join_on(many.hint("merge"), few, on, how, where).drop("_salt")

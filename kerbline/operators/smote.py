@@ -7,7 +7,7 @@ times, so they should be stored.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.neighbors import NEIGHBORS, with_neighbors
@@ -69,12 +69,16 @@ def oversample(
         {
             "synthetic": F.lit(True),
             **{f"neighbor_{key}": F.coalesce(picked[key], key) for key in keys},
-            "features": F.zip_with("features", toward, lambda a, b: (a + F.col("gap") * (b - a.cast("double"))).cast("int")),
+            "features": F.zip_with("features", toward, _interpolate),
         }
     )
     return originals.unionByName(synthetic.select(*originals.columns))
 
 
+def _interpolate(base: Column, neighbor: Column) -> Column:
+    return (base + F.col("gap") * (neighbor.cast("double") - base)).cast("int")
+
+
 def _draws(spark: SparkSession, label: int, class_size: int, count: int, k: int, seed: int) -> DataFrame:
     """The base row, neighbour and gap of each of a class's ``count`` new rows."""
     identity = [F.lit(label), "id"]
@@ -87,14 +91,18 @@ def _draws(spark: SparkSession, label: int, class_size: int, count: int, k: int,
     )
 
 
-def class_balance(classes: DataFrame) -> DataFrame:
-    """Add to one row per class, with its ``rows_before``, what oversampling makes of it."""
-    before, after = F.col("rows_before"), F.col("rows_after")
-    together = classes.agg(
-        F.collect_list(F.struct("*")).alias("classes"), F.sum(before).alias("total"), F.max(before).alias("rows_after")
+def class_balance(rows: DataFrame, column: str, weight: str) -> DataFrame:
+    """Per class of weighted rows: its ``label``, and its size and share before and after oversampling."""
+    before, after = F.col("class.rows_before"), F.col("rows_after")
+    classes = (
+        rows.groupBy(column)
+        .agg(F.struct(column, F.sum(weight).alias("rows_before")).alias("class"))
+        .agg(F.collect_list("class").alias("classes"), F.sum(before).alias("total"), F.max(before).alias("rows_after"))
     )
-    return together.select("*", F.inline("classes")).select(
-        *classes.columns,
+    return classes.select("*", F.posexplode(F.sort_array("classes")).alias("label", "class")).select(
+        f"class.{column}",
+        "label",
+        before,
         (before / F.col("total")).alias("share_before"),
         (after - before).alias("rows_added"),
         after,

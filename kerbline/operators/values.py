@@ -6,15 +6,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.columns import lookup
 from kerbline.functions.numbers import nan_to_null, round_half_even, whole_number, within_int_range
 
 
 def recode(df: DataFrame, mapping: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
     """Replace whole values in ``columns``, or in every text column; other values pass."""
-    if columns is None:
-        columns = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns({name: lookup(name, mapping, default=F.col(name)) for name in columns})
+    return df.replace(dict(mapping), subset=None if columns is None else list(columns))
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:

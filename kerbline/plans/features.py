@@ -102,5 +102,4 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each severity's rows and share before and after oversampling, which follow from the class sizes alone."""
-    classes = fit_codes(inputs.merged(spark, data_dir), [SEVERITY])
-    return class_balance(classes.select("value", "code", "row_count").toDF(SEVERITY, "label", "rows_before"))
+    return class_balance(inputs.crashes_with_people(spark, data_dir), SEVERITY, weight="people")

@@ -15,7 +15,7 @@ from kerbline.operators.profiling import Tally
 from kerbline.operators.shapes import shape_vertices, to_degrees
 from kerbline.operators.skew import join_skewed
 from kerbline.plans import inputs
-from kerbline.sources.geojson import VALID, parse_features
+from kerbline.sources.boundaries import VALID, parse_features, read_boroughs
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
 from kerbline.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def reproject_borough_outlines(spark: SparkSession, data_dir: str, output_dir: s
 
     Boroughs in an unsupported coordinate system give no rows and are listed in ``unsupported_boroughs``.
     """
-    boroughs = read_table(spark, data_dir, "boroughs")
+    boroughs = read_boroughs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
     unsupported = Tally(boroughs.filter(~is_supported_srid("srid")).select("boro_name", "srid"))
     warehouse.replace("unsupported_boroughs", unsupported.table)
@@ -104,7 +104,7 @@ def zone_crash_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_borough_for_unlocated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest borough and its distance for crashes that lie in none: on a border, a bridge or the water."""
-    boroughs = to_degrees(read_table(spark, data_dir, "boroughs")).withColumnRenamed("boro_name", "nearest_borough")
+    boroughs = to_degrees(read_boroughs(spark, data_dir)).withColumnRenamed("boro_name", "nearest_borough")
     crashes = read_table(spark, data_dir, "crashes").filter(within_box())
     unlocated = index_shapes(boroughs, "nearest_borough").outside(crashes)
     nearest = with_nearest_shape(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.containment import ShapeIndex
 from kerbline.operators.crashes import index_boroughs, label_crashes, location_data
-from kerbline.operators.persons import merged_data, person_detail
+from kerbline.operators.persons import merged_data, person_detail, with_people
+from kerbline.sources.boundaries import read_boroughs
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
 from kerbline.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ def labelled_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_index(spark: SparkSession, data_dir: str) -> ShapeIndex:
     """The boroughs, ready for containment joins."""
-    return index_boroughs(read_table(spark, data_dir, "boroughs"))
+    return index_boroughs(read_boroughs(spark, data_dir))
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged_data(locations(spark, data_dir), details(spark, data_dir))
 
 
+def crashes_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table counted per crash and borough: location rows with their number of ``people``."""
+    return with_people(locations(spark, data_dir), read_table(spark, data_dir, "persons"))
+
+
 def merged_once(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the merged table, computed once for a job that makes several passes over them."""
     return materialize(merged(spark, data_dir).select(*dict.fromkeys(columns)))

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.severity import FATAL, MINOR_INJURY, SEVERITIES, is_fatal, is_serious
 from kerbline.functions.predicates import within_box
+from kerbline.functions.severity import FATAL, MINOR_INJURY, SEVERITIES, is_fatal, is_serious
 from kerbline.operators.heat import HEAT_STYLE, OPENING_ZOOM, smooth_density, weighted_tiles
 from kerbline.operators.heat_tiles import render_tiles
 from kerbline.operators.leaders import with_leaders
 from kerbline.operators.markers import POPUP_EXTRAS, crash_markers, grid_clusters, person_markers, with_any_tag
-from kerbline.operators.persons import fold_unknowns, merged_data, with_people
+from kerbline.operators.persons import fold_unknowns, merged_data
 from kerbline.plans import inputs
 from kerbline.plans.cleaning import read_merged
 from kerbline.schemas import MERGED_KEY
@@ -50,11 +50,13 @@ def read_layer(warehouse: Warehouse, name: str, borough: str) -> DataFrame:
 
 
 def _serious_persons(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
-    return merged_data(inputs.locations(spark, data_dir).filter(is_serious()), inputs.details(spark, data_dir, extra))
+    # Few crashes are serious. Once stored their size is known, and if it is small the persons are not shuffled.
+    serious = materialize(inputs.locations(spark, data_dir).filter(is_serious()))
+    return merged_data(serious, inputs.details(spark, data_dir, extra))
 
 
 def _serious_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_people(inputs.locations(spark, data_dir).filter(is_serious()), read_table(spark, data_dir, "persons"))
+    return inputs.crashes_with_people(spark, data_dir).filter(is_serious())
 
 
 def mapping_stage(warehouse: Warehouse, persons: DataFrame | None = None) -> DataFrame:

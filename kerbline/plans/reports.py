@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.numbers import is_finite
 from kerbline.models.forecast import forecast_holdout
-from kerbline.operators.persons import fold_unknowns, with_people
+from kerbline.operators.persons import fold_unknowns
 from kerbline.operators.sketches import distinct_estimates, percentile_estimates
 from kerbline.operators.skew import join_skewed
 from kerbline.operators.summaries import factor_rates, person_profile, severity_by_borough, severity_cube
@@ -18,7 +18,7 @@ AGE_PERCENTILES = (5, 25, 50, 75, 95)
 
 def borough_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many crashes and people there are in each borough at each severity, straight from the raw tables."""
-    return severity_by_borough(with_people(inputs.locations(spark, data_dir), read_table(spark, data_dir, "persons")))
+    return severity_by_borough(inputs.crashes_with_people(spark, data_dir))
 
 
 def season_severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Boundaries delivered as GeoJSON features, validated and brought to degrees."""
+"""Boundaries, delivered as a table of outlines or as GeoJSON features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +6,24 @@ from pyspark.sql import functions as F
 from kerbline.functions.projections import DEGREES_SRID, is_supported_srid, outline_in_degrees
 from kerbline.schemas import OUTLINE
 from kerbline.sources import filesystem
+from kerbline.sources.tables import read_table
 
 VALID = "ok"
 
 
-def read_feature_collections(spark: SparkSession, path: str, srid: int | None = DEGREES_SRID) -> DataFrame:
-    """One row ``(srid, feature_json)`` per feature of the FeatureCollection files at ``path``."""
-    filesystem.require_input(spark, path, "GeoJSON boundaries")
-    collections = spark.read.json(path, "features array<string>", multiLine=True, mode="FAILFAST")
-    return collections.select(F.lit(srid).cast("int").alias("srid"), F.explode("features").alias("feature_json"))
+def read_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(boro_name, srid, outline)`` from the table ``boroughs`` or else the collection ``boroughs.geojson``.
+
+    An invalid feature fails the job, since leaving a borough out would silently drop all of its crashes.
+    """
+    table, collection = (filesystem.child(data_dir, f"boroughs.{ending}") for ending in ("parquet", "geojson"))
+    if filesystem.exists(spark, table) or not filesystem.exists(spark, collection):
+        return read_table(spark, data_dir, "boroughs")
+    features = spark.read.json(collection, "features array<string>", multiLine=True, mode="FAILFAST")
+    features = features.select(F.lit(DEGREES_SRID).alias("srid"), F.explode("features").alias("feature_json"))
+    complaint = F.raise_error(F.concat(F.lit(f"A feature of {collection} is invalid: "), "status"))
+    outline = F.coalesce("outline", complaint).alias("outline")
+    return parse_features(features, "boro_name").select("boro_name", "srid", outline)
 
 
 def parse_features(features: DataFrame, name_property: str) -> DataFrame:
@@ -36,7 +45,8 @@ def parse_features(features: DataFrame, name_property: str) -> DataFrame:
         features.withColumn("_feature", _json_object(F.col("feature_json")))
         .withColumn("outline", _outline(feature["geometry"]))
         .withColumn("status", status)
-        .withColumns({name_property: F.when(valid, name), "outline": F.when(valid, outline_in_degrees(outline, "srid"))})
+        .withColumn(name_property, F.when(valid, name))
+        .withColumn("outline", F.when(valid, outline_in_degrees("outline", "srid")))
         .drop("_feature")
     )
 

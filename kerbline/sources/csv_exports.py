@@ -115,7 +115,8 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     typed = texts.withColumns({f.name: parse_field(F.col(f"{f.name}_field"), f.dataType) for f in layout.schema})
     judged = typed.withColumn("reason", _reason_to_reject(layout))
     line_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    return judged.select("line_id", "file_name", line_text, "reason", *layout.schema.names)
+    # A filter cannot be pushed through a generator. Pushed down, it would split the line again for every check.
+    return judged.select(F.inline(F.array(F.struct("line_id", "file_name", line_text, "reason", *layout.schema.names))))
 
 
 def _file_layouts(lines: DataFrame, layout: ExportLayout) -> DataFrame:

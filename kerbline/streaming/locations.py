@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.amendments import VERSION, AmendedTable, winning_amendments
+from kerbline.operators.amendments import UPSERT, VERSION, AmendedTable, winning_amendments
 from kerbline.operators.crashes import location_data, unreadable_crashes
 from kerbline.plans import inputs
 from kerbline.schemas import CRASH_REPORT, LOCATION_DATA
@@ -47,8 +47,8 @@ def stream_refresh_locations(spark: SparkSession, data_dir: str, output_dir: str
 
     def apply(amendments: DataFrame, batch: int) -> None:
         with cached(winning_amendments(amendments)) as winners:
-            versions = winners.select("collision_id", *VERSION)
-            changes = versions.join(location_data(winners, boroughs), "collision_id", "left")
+            located = location_data(winners.filter(F.col("change_kind") == UPSERT), boroughs)
+            changes = winners.select("collision_id", *VERSION).join(located, "collision_id", "left")
             table.apply(changes.withColumn("present", F.isnotnull("borough")), batch)
 
     for_each_batch(stream_table(spark, data_dir, "crash_amendments"), warehouse, "current_locations", apply)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbline.plans import (
@@ -27,7 +29,7 @@ from kerbline.plans import (
     stages_sql,
 )
 from kerbline.streaming import final_tables_sql, locations, matching, totals
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_sql
 
 JOBS = [
     (ingest.ingest_crash_csv, ingest_sql.ACCEPTED_CRASH_LINES),
@@ -94,19 +96,24 @@ JOBS = [
     (totals.stream_model_scores, final_tables_sql.RUNNING_MODEL_SCORES),
 ]
 
-each_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@each_job
-def test_on_the_sample_city(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs, started together: on small tables each leaves most cores idle."""
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(_run, job, spark, data_dir) for job, _ in JOBS if job in selected}
 
 
-@each_job
-def test_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+def _run(job, spark, data_dir):
+    return job(spark, data_dir).toArrow()
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_job_matches_its_sql(results, data_dir, job, sql):
+    assert_same_table(results[job].result(), run_sql(sql, data_dir))
