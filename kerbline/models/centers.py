@@ -46,6 +46,8 @@ def with_centers(points: DataFrame, k: int = 20, seed: int = SEED) -> DataFrame:
 
 
 def _fit(plane: DataFrame, positions: int, k: int, seed: int) -> list[Center]:
+    if positions <= k:
+        return sorted((x, y) for x, y, _ in plane.collect())
     partitions = math.ceil(positions / _POSITIONS_PER_PARTITION)
     ordered = plane.repartition(partitions, "x", "y").sortWithinPartitions("x", "y")
     vectors = ordered.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")

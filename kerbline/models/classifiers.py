@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -82,6 +82,17 @@ def _training_set(examples: DataFrame) -> Iterator[_TrainingSet]:
         yield _TrainingSet(instances, size["rows"])
 
 
+def _fit(estimator: Estimator, instances: DataFrame) -> Model:
+    """Fit a model and drop its training summary.
+
+    The summary of a two-class model holds the session, which Spark 4.1 cannot ship to tasks once an
+    Observation has been used in it.
+    """
+    model = estimator.fit(instances)
+    model._java_obj.setSummary(instances.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def fit_forest(
     examples: DataFrame, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestClassificationModel | None:
@@ -97,7 +108,7 @@ def fit_forest(
         seed=seed,
     )
     with _training_set(examples) as training:
-        return forest.fit(training.instances) if training.rows else None
+        return _fit(forest, training.instances) if training.rows else None
 
 
 def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0) -> LogisticRegressionModel | None:
@@ -117,7 +128,7 @@ def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0
             regParam=1 / (c * training.rows),
             maxIter=max_iterations,
         )
-        return regression.fit(training.instances)
+        return _fit(regression, training.instances)
 
 
 class BoostedTrees(Transformer):

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that local, HDFS and object-store paths all work."""
 
+import re
 import uuid
 from contextlib import closing
 
@@ -19,6 +20,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A path with its glob signs escaped, for readers that would take it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _locate(spark, path)
@@ -33,7 +39,7 @@ def require_input(spark: SparkSession, path: str, description: str) -> None:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
-    filesystem, location = _locate(spark, child(folder, pattern))
+    filesystem, location = _locate(spark, child(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 

@@ -51,12 +51,9 @@ def _new_part(spark: SparkSession, table: str, number: int, file_format: str) ->
 
 
 def _read_parts(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.read.schema(schema).parquet(*map(filesystem.literal, folders))
 
 
 @dataclass(frozen=True)
@@ -169,8 +166,8 @@ class Warehouse:
         schema = needed or stored
         require_columns(stored.names, schema.names, f"The stored table {name}")
         if folder.endswith(CSV):
-            return read_written_csv(self.spark, folder, stored).select(*schema.names)
-        return self.spark.read.schema(stored).parquet(folder).select(*schema.names)
+            return read_written_csv(self.spark, filesystem.literal(folder), stored).select(*schema.names)
+        return _read_parts(self.spark, [folder], stored).select(*schema.names)
 
     def replace_and_read(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a Parquet table and return a scan of it, so that its rows are not computed again."""

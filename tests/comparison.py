@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with each other, regardless of row order."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -19,12 +20,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """A small table's rows as sorted tuples."""
-    return _sorted_rows(df.toArrow())
+    return _sorted_rows(df.toArrow(), range(len(df.columns)))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [n for n, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-    order = exact + [n for n in range(table.num_columns) if n not in exact]
+def _sorted_rows(table: pa.Table, order: Sequence[int]) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in order])
 
@@ -42,7 +41,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
     assert columns(actual) == columns(expected)
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    exact_first = sorted(range(actual.num_columns), key=lambda n: pa.types.is_floating(actual.schema[n].type))
+    for found, wanted in zip(_sorted_rows(actual, exact_first), _sorted_rows(expected, exact_first)):
         assert all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
 
