@@ -4,7 +4,9 @@ They use the plainest method that works, such as testing every point against eve
 share no code with the jobs. Cleaning reads ``reports`` and ``people``, so that it can be given any source.
 """
 
-IN_BOX = "latitude BETWEEN 40.5774 AND 45.01585 AND longitude BETWEEN -74.2591 AND -73.7004"
+# Parquet statistics leave NaN out, so DuckDB may skip a range test that NaN would fail; hence isfinite.
+IN_BOX = """isfinite(latitude + longitude)
+    AND latitude BETWEEN 40.5774 AND 45.01585 AND longitude BETWEEN -74.2591 AND -73.7004"""
 SERIOUS = "accident_severity IN ('Fatal', 'Major Injury')"
 SEASON_NAME = "['Winter', 'Spring', 'Summer', 'Fall'][quarter(crash_date)]"
 
