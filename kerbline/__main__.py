@@ -24,14 +24,15 @@ def _clean(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return run_cleaning_stage(warehouse.spark, options.data, warehouse.folder)
 
 
-def _model(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+def _model(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Sample the stored merged table and compare the three severity models on it."""
-    return modelling_stage(warehouse)
+    return modelling_stage(warehouse, sampled=options.sampled)
 
 
 def _map(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Build the hotspot map from the stored merged table; with --data, popups also use the persons table."""
-    return mapping_stage(warehouse, read_table(warehouse.spark, options.data, "persons") if options.data else None)
+    persons = read_table(warehouse.spark, options.data, "persons") if options.data else None
+    return mapping_stage(warehouse, persons, options.sampled)
 
 
 def _all(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -63,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the stored tables and reports")
         if name != "model":
             command.add_argument("--data", required=name != "map", help="folder with the input tables")
+        if name in ("model", "map"):
+            command.add_argument("--sampled", action="store_true", help="use only 50,000 rows of each borough")
     commands.choices["all"].add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
     commands.choices["job"].add_argument("name", help="for example plans.hotspots.density_clusters")
     return parser

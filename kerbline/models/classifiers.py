@@ -1,6 +1,7 @@
 """The severity classifiers. Each learns an int ``label`` from ``features``, an array of ints.
 
-Category codes count as ordered numbers. Fitting no rows gives None, a model that predicts null.
+Category codes count as ordered numbers, and a row with a ``weight`` stands for that many equal rows. Fitting no
+rows gives None, a model that predicts null.
 """
 
 import math
@@ -58,8 +59,9 @@ def _training_set(examples: DataFrame) -> Iterator[_TrainingSet]:
     fixed order makes a seeded fit repeatable.
     """
     identity = ["label", "features"]
+    weight = F.sum("weight") if "weight" in examples.columns else F.count("*")
     merged, size = materialize_measured(
-        examples.groupBy(*identity).agg(F.count("*").alias("weight")),
+        examples.groupBy(*identity).agg(weight.alias("weight")),
         instances=F.count("*"),
         rows=F.coalesce(F.sum("weight"), F.lit(0)),
         classes=F.greatest(F.max("label") + 1, F.lit(2)),
@@ -148,7 +150,7 @@ class BoostedTrees(Transformer):
 
 
 def fit_boosted_trees(
-    examples: DataFrame, trees: int = 15, max_depth: int = 5, learning_rate: float = 0.3, seed: int = SEED
+    examples: DataFrame, trees: int = 10, max_depth: int = 4, learning_rate: float = 0.3, seed: int = SEED
 ) -> BoostedTrees | None:
     """Gradient-boosted trees in which every class weighs the same, however few its rows."""
     sizes = class_sizes(examples)

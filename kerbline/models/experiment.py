@@ -65,8 +65,9 @@ class Holdout:
 
     @cached_property
     def balanced(self) -> DataFrame:
-        """The training rows after oversampling; test rows take no part in it."""
-        return materialize(oversample(self.train, MERGED_KEY, seed=self.seed, recall=SMOTE_RECALL))
+        """The training rows after oversampling, equal ones merged into a ``weight``; test rows take no part."""
+        rows = oversample(self.train, MERGED_KEY, seed=self.seed, recall=SMOTE_RECALL)
+        return materialize(rows.groupBy(SEVERITY, "label", "features", "synthetic").agg(F.count("*").alias("weight")))
 
     def test_predictions(self, model: Transformer | None) -> DataFrame:
         """The test rows with their ``actual`` and ``predicted`` severity."""

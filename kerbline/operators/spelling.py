@@ -1,8 +1,8 @@
 """Finding values that are one typing error apart, without comparing all values with each other.
 
-A text is cut into pieces and hashed once per piece with that piece left out. Two texts one edit apart agree
-on everything but the piece that holds the edit, so they share a hash. Texts of up to 64 characters have
-one-character pieces, and meet only their true matches.
+A text gets one signature per character, which stands for everything but that character. Two texts share a
+signature exactly when they are at most one edit apart, so the join finds true matches only, however many
+texts share a long prefix.
 """
 
 import string
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from kerbline.sources.scratch import materialize
 
-MAX_PIECES = 64
-
 
 def plain_form(text: Column) -> Column:
     """Text with A to Z lowered, outer spaces removed and each run of spaces made one."""
@@ -23,16 +21,26 @@ def plain_form(text: Column) -> Column:
 
 
 def _signatures(forms: DataFrame, name: str, extra_characters: Sequence[int]) -> DataFrame:
-    """Hashes of each form, cut as if it were shorter by each number of ``extra_characters``."""
-    text, length, piece = F.col("plain"), F.col("length"), F.col("piece")
-    pieces = F.greatest(F.least(length, F.lit(MAX_PIECES)), F.lit(1))
-    start, end = (F.floor(length.cast("bigint") * boundary / pieces).cast("int") for boundary in (piece, piece + 1))
-    signature = F.xxhash64(length, piece, F.left(text, start), F.right(text, length - end))
+    """For each position, a hash of the form without that character and without ``extra`` more after it.
+
+    Hashing all the rest for every position would be quadratic in a long text. So the text is cut into pieces,
+    what lies outside a piece is hashed once, and only the piece is hashed again for each of its positions.
+    """
+    text, extra, length, start, piece = map(F.col, ("text", "extra", "length", "start", "piece"))
+    step = F.ceil(F.sqrt(length)).cast("int")
+    size, offset = F.least(step, length - start), F.col("offset")
+    outside = F.xxhash64(length, start, F.left(text, start), F.substr(text, start + size + extra + 1))
+    signature = F.xxhash64("outside", offset, F.left(piece, offset), F.substr(piece, offset + extra + 2))
     return (
-        forms.withColumn("length", F.explode(F.array(*(F.length(text) - extra for extra in extra_characters))))
-        .filter(length >= 0)
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .select(signature.alias("signature"), text.alias(name))
+        # A closing mark gives even the empty text a position.
+        forms.select("form", F.concat("plain", F.lit(".")).alias("text"))
+        .withColumn("extra", F.explode(F.lit(list(extra_characters))))
+        .withColumn("length", F.length(text) - extra)
+        .filter(length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, step)))
+        .select("form", extra, outside.alias("outside"), F.substr(text, start + 1, size + extra).alias("piece"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(piece) - extra - 1)))
+        .select(signature.alias("signature"), F.col("form").alias(name))
     )
 
 
@@ -47,31 +55,31 @@ def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("value")
         .agg(F.count("*").alias("mentions"))
         .withColumn("plain", plain_form(F.col("value")))
+        .withColumn("form", F.xxhash64("plain"))
     )
-    forms = values.select("plain").distinct()
+    forms = values.select("form", "plain").distinct()
     near_forms = (
         _signatures(forms, "shorter", [0])
-        .join(_signatures(forms, "longer", [0, 1]), "signature")
-        .select(F.least("shorter", "longer").alias("a_plain"), F.greatest("shorter", "longer").alias("b_plain"))
+        .join(_signatures(forms, "longer", [0, 1]).hint("merge"), "signature")
+        .select(F.least("shorter", "longer").alias("a_form"), F.greatest("shorter", "longer").alias("b_form"))
         .distinct()
-        .withColumn("edits", F.levenshtein("a_plain", "b_plain", threshold=1))
-        .filter(F.col("edits") >= 0)
     )
 
     def side(name: str) -> DataFrame:
-        commonest_first = F.struct((-F.col("mentions")).alias("rarity"), "value", "mentions")
-        return values.select(F.col("plain").alias(f"{name}_plain"), commonest_first.alias(name))
+        commonest_first = F.struct((-F.col("mentions")).alias("rarity"), "value", "mentions", "plain")
+        return values.select(F.col("form").alias(f"{name}_form"), commonest_first.alias(name))
 
     preferred, variant = F.least("a", "b"), F.greatest("a", "b")
     return (
-        near_forms.join(side("a"), "a_plain")
-        .join(side("b"), "b_plain")
-        .filter((F.col("edits") > 0) | (F.col("a.value") < F.col("b.value")))
+        near_forms.join(side("a"), "a_form")
+        .join(side("b"), "b_form")
+        .filter((F.col("a_form") != F.col("b_form")) | (F.col("a.value") < F.col("b.value")))
         .select(
             variant["value"].alias("variant"),
             preferred["value"].alias("preferred"),
-            "edits",
+            F.levenshtein("a.plain", "b.plain", threshold=1).alias("edits"),
             variant["mentions"].alias("variant_mentions"),
             preferred["mentions"].alias("preferred_mentions"),
         )
+        .filter(F.col("edits") >= 0)
     )

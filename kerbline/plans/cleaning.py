@@ -11,15 +11,7 @@ from kerbline.operators.persons import merged_data, person_detail
 from kerbline.operators.profiling import Tally, missing_counts
 from kerbline.plans import inputs
 from kerbline.plans.ingest import EXPORTS, load_export
-from kerbline.schemas import (
-    CRASH_REPORT,
-    INJURED,
-    KILLED,
-    LOCATION_DATA,
-    MERGED_DATA,
-    PERSON_DETAIL,
-    SEVERITY,
-)
+from kerbline.schemas import CRASH_REPORT, INJURED, KILLED, LOCATION_DATA, MERGED_DATA, SEVERITY
 from kerbline.session import run_together
 from kerbline.sources.csv_exports import read_export
 from kerbline.sources.scratch import materialize
@@ -45,13 +37,15 @@ def _store_details(warehouse: Warehouse, persons: DataFrame, details: DataFrame,
     warehouse.report("person_nulls", missing)
 
 
-def _store_merged(warehouse: Warehouse, locations: DataFrame, details: DataFrame, file_format: str) -> None:
-    merged = Tally(merged_data(locations, details))
-    write = partial(warehouse.replace, "merged_data", merged.table, file_format)
+def _store_merged(warehouse: Warehouse, locations: DataFrame, details: DataFrame, file_format: str) -> DataFrame:
+    merged = merged_data(locations, details)
+    written = Tally(merged)
+    write = partial(warehouse.replace, "merged_data", written.table, file_format)
     _, location_rows, person_rows = run_together(warehouse.spark, [write, locations.count, details.count])
     warehouse.report(
-        "merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": merged.rows}
+        "merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": written.rows}
     )
+    return merged
 
 
 def cleaning_stage(
@@ -69,10 +63,11 @@ def cleaning_stage(
     )
 
 
-def read_merged(warehouse: Warehouse) -> DataFrame:
-    """The stored merged table with typed columns, as the later stages read it."""
-    warehouse.require("merged_data", "the cleaning stage")
-    return warehouse.read("merged_data", MERGED_DATA)
+def read_merged(warehouse: Warehouse, sampled: bool = False) -> DataFrame:
+    """The stored merged table with typed columns; if ``sampled``, only the modelling stage's sample of it."""
+    name, stage = ("location_model_data", "modelling") if sampled else ("merged_data", "cleaning")
+    warehouse.require(name, f"the {stage} stage")
+    return warehouse.read(name, MERGED_DATA)
 
 
 def run_cleaning_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,17 +92,16 @@ def clean_crash_locations(spark: SparkSession, data_dir: str, output_dir: str |
 
 def clean_person_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the persons with a described injury, ages filled and sex spelled out, as ``person_detail``."""
-    warehouse = Warehouse(spark, output_dir)
     persons = read_table(spark, data_dir, "persons")
-    _store_details(warehouse, persons, person_detail(persons), CSV)
-    return warehouse.read("person_detail", PERSON_DETAIL)
+    details = person_detail(persons)
+    _store_details(Warehouse(spark, output_dir), persons, details, CSV)
+    return details
 
 
 def merge_crash_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every cleaned person with their located crash as ``merged_data``, the input of models and maps."""
-    warehouse = Warehouse(spark, output_dir)
-    _store_merged(warehouse, materialize(inputs.locations(spark, data_dir)), inputs.details(spark, data_dir), CSV)
-    return read_merged(warehouse)
+    locations = materialize(inputs.locations(spark, data_dir))
+    return _store_merged(Warehouse(spark, output_dir), locations, inputs.details(spark, data_dir), CSV)
 
 
 def label_crash_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,13 @@ def _serious_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.crashes_with_people(spark, data_dir).filter(is_serious())
 
 
-def mapping_stage(warehouse: Warehouse, persons: DataFrame | None = None) -> DataFrame:
+def mapping_stage(warehouse: Warehouse, persons: DataFrame | None = None, sampled: bool = False) -> DataFrame:
     """Store ``heat_density``, ``map_markers`` and ``marker_clusters`` from the stored merged table.
 
-    Popups take injury type and emotional status from the raw ``persons``, if given. Returns a summary per
-    borough of what was stored.
+    Popups take injury type and emotional status from the raw ``persons``, if given. If ``sampled``, only the
+    modelling stage's sample is mapped. Returns a summary per borough of what was stored.
     """
-    serious = materialize(read_merged(warehouse).filter(is_serious()))
+    serious = materialize(read_merged(warehouse, sampled).filter(is_serious()))
     described = serious
     if persons is not None:
         described = fold_unknowns(serious.join(persons.select("person_key", *POPUP_EXTRAS), "person_key", "left"))

@@ -41,7 +41,8 @@ BALANCED_MODELS = {"severity_random_forest_smote": _fit_shallow_forest, "severit
 
 def _balance(warehouse: Warehouse, holdout: Holdout) -> DataFrame:
     """Oversample the training rows and report the class counts before and after."""
-    counts = holdout.balanced.groupBy(SEVERITY).agg(F.count_if(~F.col("synthetic")), F.count("*")).collect()
+    original_weight = F.when(~F.col("synthetic"), F.col("weight"))
+    counts = holdout.balanced.groupBy(SEVERITY).agg(F.sum(original_weight), F.sum("weight")).collect()
     warehouse.report("class_balance", {name: {"before": old, "after": new} for name, old, new in sorted(counts)})
     return holdout.balanced
 

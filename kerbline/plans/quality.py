@@ -9,7 +9,7 @@ from kerbline.operators.persons import PERSON_CATEGORIES
 from kerbline.operators.profiling import distinct_values, preview, profile, value_counts
 from kerbline.operators.spelling import spelling_variants
 from kerbline.plans import inputs
-from kerbline.schemas import FACTORS, MERGED_KEY, SEVERITY
+from kerbline.schemas import CODED_COLUMNS, FACTORS, MERGED_KEY, SEVERITY
 from kerbline.sources.tables import read_as_delivered, read_table
 
 
@@ -22,12 +22,22 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return crashes.unionByName(persons)
 
 
+def profile_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, column types and missing values after cleaning and merging, where none should be missing."""
+    return profile(inputs.merged(spark, data_dir))
+
+
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value of each raw category column occurs, with its share and rank."""
     factors = value_counts(read_table(spark, data_dir, "crashes"), FACTORS)
     return factors.unionByName(value_counts(read_table(spark, data_dir, "persons"), PERSON_CATEGORIES))
 
 
+def merged_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts for the merged table's severity and categories: the imbalance that the models will meet."""
+    return value_counts(inputs.merged(spark, data_dir), CODED_COLUMNS)
+
+
 def first_seen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boroughs, severities and causes of located crashes in order of first appearance, for legends."""
     columns, order = ["borough", SEVERITY, *FACTORS], ["collision_id", "borough"]

@@ -7,7 +7,7 @@ def _profile(table: str) -> str:
     return f"""
     SELECT '{table}' AS table_name, column_name, (list_position(names, column_name) - 1)::INT AS position,
         CASE WHEN kind LIKE 'TIMESTAMP%' THEN 'timestamp' WHEN kind = 'VARCHAR' THEN 'string'
-            ELSE lower(kind) END AS data_type,
+            WHEN kind = 'INTEGER' THEN 'int' ELSE lower(kind) END AS data_type,
         row_count, len(names)::INT AS column_count, row_count - present AS missing, present
     FROM (
         UNPIVOT (
@@ -22,7 +22,15 @@ def _profile(table: str) -> str:
 
 RAW_TABLE_PROFILE = f"{_profile('crashes')} UNION ALL {_profile('persons')}"
 
-CATEGORY_COUNTS = """
+MERGED_PROFILE = f"{WITH_MERGED} SELECT * EXCLUDE (table_name) FROM ({_profile('merged')})"
+
+_COUNT_STACKED = """
+SELECT name AS column_name, value, count(*) AS row_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY name) AS share,
+    row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value) AS frequency_rank
+FROM stacked GROUP BY name, value"""
+
+CATEGORY_COUNTS = f"""
 WITH stacked AS (
     FROM (UNPIVOT (SELECT COLUMNS('contributing_factor') FROM crashes) ON COLUMNS(*))
     UNION ALL
@@ -31,11 +39,16 @@ WITH stacked AS (
             safety_equipment
         FROM persons
     ) ON COLUMNS(*))
-)
-SELECT name AS column_name, value, count(*) AS row_count,
-    count(*) / sum(count(*)) OVER (PARTITION BY name) AS share,
-    row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value) AS frequency_rank
-FROM stacked GROUP BY name, value"""
+){_COUNT_STACKED}"""
+
+MERGED_CATEGORY_COUNTS = f"""{WITH_MERGED},
+stacked AS (
+    UNPIVOT (
+        SELECT accident_severity, COLUMNS('contributing_factor'), borough, person_type, person_sex,
+            bodily_injury, ejection
+        FROM merged
+    ) ON COLUMNS(*)
+){_COUNT_STACKED}"""
 
 FIRST_SEEN_VALUES = f"""{WITH_LOCATIONS},
 numbered AS (SELECT *, row_number() OVER (ORDER BY collision_id, borough) AS row_no FROM locations)

@@ -36,12 +36,18 @@ class Stage:
     outputs: Sequence[str]
 
 
-def modelling_stage(warehouse: Warehouse, file_format: str = CSV) -> DataFrame:
-    """Store ``location_model_data`` and ``model_scores`` from the stored merged table; returns the scores."""
+def modelling_stage(warehouse: Warehouse, file_format: str = CSV, sampled: bool = False) -> DataFrame:
+    """Store ``location_model_data`` and ``model_scores`` from the stored merged table; returns the scores.
+
+    The models learn from all merged rows, or for a quick trial from the ``sampled`` ones only.
+    """
     merged = read_merged(warehouse)
     if warehouse.require("merged_data").endswith(CSV):
         # Several passes follow, and each would parse all of the text again.
         merged = materialize(merged)
+    if sampled:
+        store_model_data(warehouse, merged, file_format)
+        return store_experiment(warehouse, read_merged(warehouse, sampled))
     steps = [partial(store_experiment, warehouse, merged), partial(store_model_data, warehouse, merged, file_format)]
     return run_together(warehouse.spark, steps)[0]
 

@@ -61,11 +61,14 @@ def read_export(spark: SparkSession, data_dir: str, layout: ExportLayout) -> Dat
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder, with ``line_id`` the line's number in its file, from 1."""
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    # How files are cut into blocks depends on the executors present, so the blocks are fixed by storing them.
+    lines = materialize(
+        spark.read.text(folder).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
     )
     # A block's lines are read consecutively, so one shift per block turns read order into line numbers.
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))

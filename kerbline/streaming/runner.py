@@ -4,7 +4,7 @@ A stream job works through whatever has arrived and then ends. Its progress is k
 running it again, on a schedule or after a failure, picks up exactly the files that are new.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,9 +22,13 @@ STATE_SETTINGS = {
 }
 
 
-def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, defaults: Mapping[str, str] | None = None) -> None:
+    """Run a stream to its end. It starts under those of the ``defaults`` that the session does not set itself."""
+    spark = warehouse.spark
     resumable = writer.option("checkpointLocation", warehouse.path("stream_progress", name))
-    query = resumable.trigger(availableNow=True).start()
+    unset = {setting: value for setting, value in (defaults or {}).items() if spark.conf.get(setting, None) is None}
+    with overridden(spark, unset):
+        query = resumable.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -53,6 +57,5 @@ def update_table(totals: DataFrame, warehouse: Warehouse, name: str, key: Sequen
             # A batch that was stored before a stop must still be computed for Spark to commit its state.
             changed.write.format("noop").mode("append").save()
 
-    with overridden(warehouse.spark, STATE_SETTINGS):
-        _run(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name)
+    _run(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name, STATE_SETTINGS)
     return table.read()

@@ -80,7 +80,9 @@ def test_each_report_is_charged_to_the_first_rule_it_fails(spark, data_dir):
 
 
 def test_person_detail_keeps_nulls_and_fills_ages_half_to_even(spark, data_dir, warehouse):
-    assert rows_of(clean_person_detail(spark, data_dir, warehouse.folder)) == [
+    details = rows_of(clean_person_detail(spark, data_dir, warehouse.folder))
+    assert details == rows_of(warehouse.read("person_detail"))
+    assert details == [
         (1, 1, 20, "Occupant", "Male", "Head", "Ejected"),
         (2, 1, 36, "None", "UNKNOWN", None, None),
         (3, 2, 30, None, "Unknown", "Does Not Apply", ""),
@@ -97,6 +99,7 @@ def test_ages_are_zero_when_none_is_known(spark):
 def test_merge_folds_unknowns_and_a_rerun_replaces_the_table(spark, data_dir, warehouse):
     merge_crash_persons(spark, data_dir, warehouse.folder)
     merged = merge_crash_persons(spark, data_dir, warehouse.folder)
+    assert rows_of(merged) == rows_of(warehouse.read("merged_data"))
     columns = ["person_key", "contributing_factor_vehicle_2", "person_type", "person_sex", "bodily_injury", "ejection"]
     assert rows_of(merged.select(*columns)) == [
         (1, "Unknown", "Occupant", "Male", "Head", "Ejected"),

@@ -44,7 +44,9 @@ JOBS = [
     (cleaning.label_crash_severity, cleaning_sql.SEVERITY_LABELS),
     (cleaning.crash_calendar_features, cleaning_sql.CALENDAR_FEATURES),
     (quality.profile_raw_tables, quality_sql.RAW_TABLE_PROFILE),
+    (quality.profile_merged_table, quality_sql.MERGED_PROFILE),
     (quality.category_value_counts, quality_sql.CATEGORY_COUNTS),
+    (quality.merged_value_counts, quality_sql.MERGED_CATEGORY_COUNTS),
     (quality.first_seen_values, quality_sql.FIRST_SEEN_VALUES),
     (quality.preview_merged_rows, quality_sql.MERGED_PREVIEW),
     (quality.cleaning_funnel, quality_sql.CLEANING_FUNNEL),

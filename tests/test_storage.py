@@ -125,7 +125,10 @@ def test_the_command_line(spark, awkward_dir, warehouse, capsys):
     assert main(["model", *output]) == 1
     assert "run the cleaning stage first" in capsys.readouterr().err
     assert main(["clean", "--data", awkward_dir, *output]) == 0
-    assert main(["map", *output]) == 0
+    assert main(["map", "--sampled", *output]) == 1
+    assert "run the modelling stage first" in capsys.readouterr().err
+    assert main(["model", "--sampled", *output]) == 0
+    assert main(["map", "--sampled", *output]) == 0
     assert "Injury Type: Unknown <br>" in warehouse.read("map_markers").first().popup
     assert main(["job", "plans.reports.weekday_hour_profile", "--data", awkward_dir, *output]) == 0
     assert warehouse.read("results/weekday_hour_profile").count() == 168
