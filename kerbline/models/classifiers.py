@@ -4,11 +4,8 @@ Category codes count as ordered numbers, and a row with a ``weight`` stands for
 rows gives None, a model that predicts null.
 """
 
-import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import (
@@ -24,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import lookup
+from kerbline.models.training import training_set
 from kerbline.operators.sampling import SEED
 from kerbline.operators.smote import class_sizes
 from kerbline.session import run_together
-from kerbline.sources.scratch import cached, materialize_measured
 
 FOREST_TREES = 100
 
@@ -37,68 +34,25 @@ FOREST_DEPTH = 10
 # Enough thresholds for every contributing factor's code to keep its own.
 MAX_BINS = 64
 
-# Every partition reports statistics on every open tree node, so partitions should be few and large.
-_ROWS_PER_PARTITION = 1_000_000
-_MIN_ROWS_PER_PARTITION = 10_000
-_MIN_PARTITIONS = 8
-
-# Room for the statistics of a whole level of a forest, which is then grown in one pass over the data.
-_NODE_STATISTICS_MB = 512
-
-
-class _TrainingSet(NamedTuple):
-    instances: DataFrame
-    rows: int
-
-
-@contextmanager
-def _training_set(examples: DataFrame) -> Iterator[_TrainingSet]:
-    """Examples as weighted vectors, with equal ones merged and in an order that depends on their values only.
-
-    The features take few values, so merging bounds the work of every pass however many rows there are. The
-    fixed order makes a seeded fit repeatable.
-    """
-    identity = ["label", "features"]
-    weight = F.sum("weight") if "weight" in examples.columns else F.count("*")
-    merged, size = materialize_measured(
-        examples.groupBy(*identity).agg(weight.alias("weight")),
-        instances=F.count("*"),
-        rows=F.coalesce(F.sum("weight"), F.lit(0)),
-        classes=F.greatest(F.max("label") + 1, F.lit(2)),
-    )
-    partitions = max(
-        math.ceil(size["instances"] / _ROWS_PER_PARTITION),
-        min(1 + size["instances"] // _MIN_ROWS_PER_PARTITION, _MIN_PARTITIONS),
-    )
-    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": size["classes"]}}
-    instances = (
-        merged.repartition(partitions, *identity)
-        .sortWithinPartitions(*identity)
-        .select(
-            array_to_vector("features").alias("vector"),
-            F.col("label").cast("double").alias("label", metadata=label_metadata),
-            F.col("weight").cast("double"),
-        )
-    )
-    with cached(instances):
-        yield _TrainingSet(instances, size["rows"])
+# Only forests too deep to grow in this many passes need their lineage cut.
+_PASSES_PER_CHECKPOINT = 20
 
 
 def _fit(estimator: Estimator, instances: DataFrame) -> Model:
-    """Fit a model and drop its training summary.
+    """Fit a model that outputs its prediction only, and drop its training summary.
 
     The summary of a two-class model holds the session, which Spark 4.1 cannot ship to tasks once an
     Observation has been used in it.
     """
     model = estimator.fit(instances)
     model._java_obj.setSummary(instances.sparkSession._jvm.scala.Option.empty())
-    return model
+    return model.setRawPredictionCol("").setProbabilityCol("")
 
 
 def fit_forest(
     examples: DataFrame, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestClassificationModel | None:
-    """A random forest that tries three features at each split. Equal rows enter a tree's sample together."""
+    """A random forest that tries three features at each split."""
     forest = RandomForestClassifier(
         featuresCol="vector",
         weightCol="weight",
@@ -106,10 +60,11 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=MAX_BINS,
         featureSubsetStrategy="3",
-        maxMemoryInMB=_NODE_STATISTICS_MB,
+        cacheNodeIds=True,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
     )
-    with _training_set(examples) as training:
+    with training_set(examples) as training:
         return _fit(forest, training.instances) if training.rows else None
 
 
@@ -119,7 +74,7 @@ def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0
     It minimises ``c`` times the summed log loss plus half the squared weights. MLlib averages the loss
     instead, so the penalty is divided by the number of rows.
     """
-    with _training_set(examples) as training:
+    with training_set(examples) as training:
         if not training.rows:
             return None
         regression = LogisticRegression(
@@ -165,7 +120,7 @@ def fit_boosted_trees(
         maxBins=MAX_BINS,
         seed=seed,
     )
-    with _training_set(examples) as training:
+    with training_set(examples) as training:
         class_weight = lookup("label", {label: training.rows / (len(sizes) * n) for label, n in sizes.items()})
         weighted = training.instances.withColumn("weight", F.col("weight") * class_weight)
         against_rest = (weighted.withColumn("label", (F.col("label") == label).cast("double")) for label in sizes)

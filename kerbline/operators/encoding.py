@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.dates import calendar_features, is_weekend, season
 from kerbline.operators.profiling import count_values
 from kerbline.operators.ranking import number_rows
-from kerbline.operators.skew import join_skewed
+from kerbline.operators.skew import is_small, join_skewed
 from kerbline.schemas import CATEGORY_FEATURES, CODED_COLUMNS, MODEL_DATA, SEVERITY
 from kerbline.sources.scratch import materialize
 
@@ -24,7 +24,9 @@ def fit_codes(df: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFram
 
 def _entries(dictionary: DataFrame, column: str, value: str, code: str) -> DataFrame:
     own = dictionary.filter(F.col("column_name") == column)
-    return own.select(F.col("value").alias(value), F.col("code").alias(code))
+    entries = own.select(F.col("value").alias(value), F.col("code").alias(code))
+    # Stored apart, a short column's entries can be broadcast even if another column makes the dictionary large.
+    return entries if is_small(dictionary) else materialize(entries)
 
 
 def encode(df: DataFrame, dictionary: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from kerbline.functions.columns import named
 from kerbline.operators.ranking import number_rows
-from kerbline.operators.skew import join_skewed
 
 
 def _missing_count(field: StructField) -> Column:
@@ -74,14 +73,10 @@ def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``count_values`` with each value's share of its column and its rank, commonest first."""
     ranked = number_rows(count_values(df, columns), ["column_name"], [F.desc("row_count"), "value"])
-    totals = ranked.groupBy("column_name").agg(F.sum("row_count").alias("column_rows"))
-    return join_skewed(ranked, totals.limit(len(columns)), ["column_name"]).select(
-        "column_name",
-        "value",
-        "row_count",
-        (F.col("row_count") / F.col("column_rows")).alias("share"),
-        F.col("row_no").alias("frequency_rank"),
-    )
+    per_column = ranked.groupBy("column_name").agg(F.struct("column_name", F.sum("row_count")).alias("entry"))
+    totals = per_column.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    share = (F.col("row_count") / totals[F.col("column_name")]).alias("share")
+    return ranked.select("column_name", "value", "row_count", share, F.col("row_no").alias("frequency_rank"))
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -23,19 +23,19 @@ PIECES_PER_TASK = 4
 MAX_HOT_KEYS = 256
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a table's size; no job runs for it."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _is_small(df: DataFrame) -> bool:
+def is_small(df: DataFrame) -> bool:
     """Whether a table is below the size at which the session broadcasts a join side by itself."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
+def _hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of the keys that would overload a task, heaviest first, and the pieces that each needs."""
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(estimated_bytes(df), 1)))
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(_estimated_bytes(df), 1)))
     sample = df.select(key_hash.alias("key")).sample(fraction, seed=0)
     # A hash is never null, so the rollup's null key is the sample's size, and it sorts first.
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
@@ -66,10 +66,10 @@ def join_skewed(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
-    if _is_small(few):
+    if is_small(few):
         return join_on(many, few, on, how, where)
     key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
-    if not _is_small(many) and (hot := hot_keys(many, key_hash)):
+    if not is_small(many) and (hot := _hot_keys(many, key_hash)):
         piece_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         pieces = F.when(key_hash.isin(*hot), piece_counts[key_hash]).otherwise(1)
         many = many.withColumn("_salt", F.spark_partition_id() % pieces)

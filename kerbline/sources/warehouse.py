@@ -1,6 +1,6 @@
 """Output tables that are replaced or extended without ever showing a half-written state.
 
-Every write goes to a new numbered folder below the table's own, and counts only once its ``_SUCCESS`` marker
+Every write goes to a new numbered folder below the table's own, and counts only once its ``_FINISHED`` marker
 exists. Nothing is overwritten or deleted, so a job can stop at any moment and readers of the earlier contents
 are not disturbed. Superseded folders are left to the storage's retention rules.
 """
@@ -27,7 +27,8 @@ logger = logging.getLogger(__name__)
 CSV = "csv"
 PARQUET = "parquet"
 
-_FINISHED = "_SUCCESS"
+# Spark's own _SUCCESS will not do: clusters can turn it off, and it appears before the schema is stored.
+_FINISHED = "_FINISHED"
 _SCHEMA = "_schema.json"
 _REPORT = "report.json"
 
@@ -140,9 +141,7 @@ class Warehouse:
         with _new_part(self.spark, table, max(_finished_parts(self.spark, table), default=0) + 1, file_format) as part:
             yield part
 
-    def replace(
-        self, name: str, df: DataFrame, file_format: str = PARQUET, partition_by: str | None = None
-    ) -> None:
+    def replace(self, name: str, df: DataFrame, file_format: str = PARQUET, partition_by: str | None = None) -> None:
         """Make ``df`` the table's contents. Only Parquet tables can be partitioned."""
         with self.new_version(name, file_format) as folder:
             if file_format == CSV:

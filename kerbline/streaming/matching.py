@@ -7,16 +7,14 @@ that spreads hot keys.
 """
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.crashes import label_crashes
 from kerbline.operators.skew import join_skewed
 from kerbline.schemas import SEVERITY
-from kerbline.session import run_together
 from kerbline.sources.scratch import cached
 from kerbline.sources.tables import stream_table
 from kerbline.sources.warehouse import AppendTable, Warehouse
@@ -40,7 +38,7 @@ class FeedMatcher:
             return AppendTable(warehouse.spark, warehouse.path(name), StructType.fromDDL(columns))
 
         self.crashes = table("crashes_seen", _CRASH)
-        self.waiting = table("persons_ahead_of_crash", _PERSON)
+        self.waiting = table("unmatched_persons", _PERSON)
         self.pairs = table("crash_person_pairs", _PAIR)
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
@@ -49,24 +47,26 @@ class FeedMatcher:
             self.crashes.append(arrivals.filter(F.isnotnull("crash_received_at")), batch)
             new_persons = arrivals.filter(F.isnotnull("received_at")).select(*self.waiting.schema.names)
             new_crashes = self.crashes.read(range(batch, batch + 1))
-            crashes = _in_id_range(self.crashes.read(range(batch + 1)), new_persons)
+            crashes = self.crashes.read(range(batch + 1)).filter(_near("crash_received_at", new_persons, "received_at"))
             # A crash arrives once, so a waiting person is matched at most once and need not be removed.
-            waiting = _in_id_range(self.waiting.read(range(batch)), new_crashes)
-            pairs = _pair_up(new_persons, crashes).unionByName(_pair_up(waiting, new_crashes))
-            unmatched = join_skewed(new_persons, crashes, ["collision_id"], "left_anti")
-            writes = [partial(self.pairs.append, pairs, batch), partial(self.waiting.append, unmatched, batch)]
-            run_together(self.pairs.spark, writes)
+            waiting = self.waiting.read(range(batch)).filter(_near("received_at", new_crashes, "crash_received_at"))
+            with cached(_pair_up(new_persons, crashes, "left")) as tried:
+                self.waiting.append(tried.filter(F.isnull("lag_seconds")), batch)
+                late_pairs = _pair_up(waiting, new_crashes, "inner")
+                self.pairs.append(tried.filter(F.isnotnull("lag_seconds")).unionByName(late_pairs), batch)
 
 
-def _in_id_range(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Ids tend to rise with time, so this filter lets Parquet statistics skip most of the history."""
-    low, high = new_rows.agg(F.min("collision_id"), F.max("collision_id")).first()
-    return history.filter(F.col("collision_id").between(low, high))
+def _near(column: str, new_rows: DataFrame, new_column: str) -> Column:
+    """Whether an arrival time could match any new row. As literals, the limits let Parquet skip the history."""
+    limits = (F.min(new_column) - MAX_LAG, F.max(new_column) + MAX_LAG)
+    # As text the limits keep their clock time, and may lie beyond the years that Python knows.
+    texts = new_rows.agg(*(limit.cast("string") for limit in limits)).first()
+    return F.col(column).between(*(F.lit(text).cast("timestamp_ntz") for text in texts))
 
 
-def _pair_up(persons: DataFrame, crashes: DataFrame) -> DataFrame:
+def _pair_up(persons: DataFrame, crashes: DataFrame, how: str) -> DataFrame:
     lag = F.col("received_at") - F.col("crash_received_at")
-    pairs = join_skewed(persons, crashes, ["collision_id"], where=F.abs(lag) <= MAX_LAG)
+    pairs = join_skewed(persons, crashes, ["collision_id"], how, where=F.abs(lag) <= MAX_LAG)
     return pairs.withColumn("lag_seconds", lag.cast("bigint"))
 
 

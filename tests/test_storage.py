@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from kerbline.plans.amendments import upsert_crash_amendments
 from kerbline.plans.maps import MAP_VIEW, mapping_stage
 from kerbline.plans.stages import STAGES, modelling_stage, run_all_stages, run_stage
 from kerbline.plans.stages_sql import STORED_ROW_COUNTS
+from kerbline.sources import filesystem
 from kerbline.sources.scratch import materialize, scratch_folder
 from kerbline.sources.tables import small_table
 from kerbline.sources.warehouse import CSV, PARQUET, KeyedTable, Warehouse
@@ -41,6 +43,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, file_format):
     assert warehouse.read("numbers").count() == 5
 
 
+def test_a_table_is_not_finished_before_its_schema_is_stored(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(filesystem, "write_text", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        warehouse.replace("numbers", spark.range(3))
+    assert warehouse.current("numbers") is None
+
+
 def test_output_folders_may_have_glob_signs_in_their_names(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "run [1] {a}"))
     assert warehouse.replace_and_read("numbers", spark.range(3)).count() == 3
