@@ -1,7 +1,7 @@
 """The nearest same-class neighbours of every row, as a spatially partitioned join.
 
 1. Rows with equal features are cut down to the k + 1 that could be anyone's neighbour.
-2. A k-d tree fitted to a bounded sample divides each class into cells of about equal size.
+2. Each class is divided into cells of about equal population.
 3. Each distinct vector is searched within its own cell, which bounds how far its neighbours can be.
 4. It then visits only the other cells that could hold something closer, and the finds are merged.
 
@@ -20,8 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from kerbline.operators.partitioning import (
+    Tree,
+    as_matrix,
+    cells_in_reach,
+    group_for_search,
+    grow_tree,
+    sample_for_cells,
+    visit_cells,
+)
 from kerbline.operators.skew import join_skewed
-from kerbline.session import shuffle_partitions
 from kerbline.sources.scratch import materialize, materialize_counted
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
@@ -29,56 +37,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBORS = 5
 VECTORS_PER_CELL = 1024
-SAMPLED_PER_CELL = 32
-MAX_SAMPLED_VECTORS = 1_000_000
 
 _DISTANCES_PER_BLOCK = 2**18
 _UNBOUNDED = np.iinfo(np.int64).max
 
 
-class _Cut(NamedTuple):
-    """A tree node: vectors up to ``limit`` on ``axis`` go low. A leaf is its cell's number."""
-
-    axis: int
-    limit: int
-    low: "_Cut | int"
-    high: "_Cut | int"
-
-
-def _grow_tree(sample: np.ndarray, first_cell: int = 0) -> _Cut | int:
-    """Halve distinct vectors along their widest axis until each part is a cell's worth."""
-    if len(sample) <= SAMPLED_PER_CELL:
-        return first_cell
-    medians = np.median(sample, axis=0)
-    axis = int(np.abs(sample - medians).sum(axis=0).argmax())
-    limit = min(math.floor(medians[axis]), int(sample[:, axis].max()) - 1)
-    low, high = sample[sample[:, axis] <= limit], sample[sample[:, axis] > limit]
-    return _Cut(axis, limit, _grow_tree(low, first_cell), _grow_tree(high, first_cell + len(low)))
-
-
-def _cells_in_reach(tree: _Cut | int, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs (vector index, cell), by index, for which the cell is within the vector's squared reach."""
-    found = [(np.empty(0, int), np.empty(0, np.int32))]
-    # The margin covers floating-point error in very large distances.
-    reach = reach * (1 + 1e-12)
-    pending = [(tree, np.arange(len(vectors)), np.zeros(vectors.shape))]
-    while pending:
-        node, indexes, gaps = pending.pop()
-        if not isinstance(node, _Cut):
-            found.append((indexes, np.full(len(indexes), node, np.int32)))
-            continue
-        beyond = vectors[indexes, node.axis] - node.limit
-        for side, gap in ((node.low, beyond), (node.high, 1 - beyond)):
-            side_gaps = gaps.copy()
-            side_gaps[:, node.axis] = np.maximum(gaps[:, node.axis], gap)
-            near = np.einsum("ij,ij->i", side_gaps, side_gaps) <= reach[indexes]
-            if near.any():
-                pending.append((side, indexes[near], side_gaps[near]))
-    indexes, cells = map(np.concatenate, zip(*found))
-    order = np.argsort(indexes, kind="stable")
-    return indexes[order], cells[order]
-
-
 def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the distances and indexes of its closest points, ties going to the lower index."""
     count = min(count, len(points))
@@ -94,11 +57,6 @@ def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nd
     return np.minimum(distances, _UNBOUNDED).astype(np.int64), (packed % scale).astype(np.int64)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    values = table["features"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.int64).reshape(table.num_rows, -1)
-
-
 def _lists(lengths: np.ndarray, items: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), items)
 
@@ -106,7 +64,7 @@ def _lists(lengths: np.ndarray, items: pa.Array) -> pa.Array:
 class _CellSearch(NamedTuple):
     """What tasks do with one batch or cell. A vector gathers ``wanted`` rows, its own copies included."""
 
-    trees: dict[int, _Cut | int]
+    trees: dict[int, Tree]
     keys: Sequence[str]
     wanted: int
     exact_up_to: int
@@ -114,11 +72,11 @@ class _CellSearch(NamedTuple):
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each row's ``cell``."""
         for batch in batches:
-            vectors, labels = _matrix(pa.table(batch)), batch["label"].to_numpy()
+            vectors, labels = as_matrix(batch["features"]), batch["label"].to_numpy()
             cells = np.zeros(len(labels), np.int32)
             for label, tree in self.trees.items():
                 own = labels == label
-                cells[own] = _cells_in_reach(tree, vectors[own], np.zeros(own.sum()))[1]
+                cells[own] = cells_in_reach(tree, vectors[own])[1]
             yield batch.append_column("cell", pa.array(cells))
 
     def at_home(self, members: pa.Table) -> pa.Table:
@@ -129,20 +87,18 @@ class _CellSearch(NamedTuple):
         if members.num_rows >= self.wanted:
             reach = distances[:, self.exact_up_to - 1] - 1
         tree = self.trees.get(members["label"][0].as_py(), 0)
-        indexes, cells = _cells_in_reach(tree, _matrix(queries), reach)
+        indexes, cells = cells_in_reach(tree, as_matrix(queries["features"]), reach)
         away = cells != members["cell"][0].as_py()
         visits = _lists(np.bincount(indexes[away], minlength=queries.num_rows), pa.array(cells[away]))
         return found.append_column("reach", pa.array(reach)).append_column("cells", visits)
 
     def on_visit(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
         """Search visiting vectors among a cell's rows."""
-        if not visitors.num_rows or not members.num_rows:
-            return pa.table({})
         return self._search(visitors, members, visitors["reach"].to_numpy())[0]
 
     def _search(self, queries: pa.Table, members: pa.Table, reach: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         members = members.sort_by([(key, "ascending") for key in self.keys])
-        distances, indexes = _closest(_matrix(queries), _matrix(members), self.wanted)
+        distances, indexes = _closest(as_matrix(queries["features"]), as_matrix(members["features"]), self.wanted)
         near = distances <= reach[:, None]
         rows = members.select([*self.keys, "features"]).take(indexes[near])
         columns = [pa.array(distances[near]), *(column.combine_chunks() for column in rows.columns)]
@@ -151,12 +107,11 @@ class _CellSearch(NamedTuple):
         return found, distances
 
 
-def _fit_trees(vectors: DataFrame, count: int) -> dict[int, _Cut | int]:
+def _fit_trees(vectors: DataFrame, count: int) -> dict[int, Tree]:
     """One tree per class, from a hash sample of its distinct vectors; an unsampled class is a single cell."""
-    stride = max(VECTORS_PER_CELL // SAMPLED_PER_CELL, math.ceil(count / MAX_SAMPLED_VECTORS))
-    sample = vectors.filter(F.xxhash64("features") % stride == 0).select("label", "features").toArrow()
+    sample = sample_for_cells(vectors.select("label", "features"), count, VECTORS_PER_CELL)
     labels = sample["label"].to_numpy()
-    return {int(label): _grow_tree(_matrix(sample.filter(labels == label))) for label in np.unique(labels)}
+    return {int(label): grow_tree(as_matrix(sample["features"])[labels == label]) for label in np.unique(labels)}
 
 
 def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, exact_up_to: int) -> DataFrame:
@@ -171,16 +126,12 @@ def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, exact_up_to
     entry = StructType([StructField("squared_distance", LongType()), *(known[n] for n in (*keys, "features"))])
     found = StructType([known["label"], known["features"], StructField("closest", ArrayType(entry))])
     with_visits = StructType([*found]).add("reach", LongType()).add("cells", ArrayType(IntegerType()))
-    # The work is far heavier than the bytes suggest, so adaptive execution must not merge these tasks.
-    tasks = min(shuffle_partitions(rows.sparkSession), 1 + vector_count // (4 * VECTORS_PER_CELL))
-
-    def by_cell(df: DataFrame):
-        return df.repartition(tasks, "label", "cell").groupBy("label", "cell")
-
-    members = by_cell(copies.mapInArrow(search.place, StructType([*known]).add("cell", IntegerType())))
-    at_home = materialize(members.applyInArrow(lambda cell: search.at_home(cell), with_visits))
-    visitors = by_cell(at_home.select("label", "features", "reach", F.explode("cells").alias("cell")))
-    away = visitors.cogroup(members).applyInArrow(lambda guests, cell: search.on_visit(guests, cell), found)
+    members = copies.mapInArrow(search.place, StructType([*known]).add("cell", IntegerType()))
+    cell = ["label", "cell"]
+    cells = group_for_search(members, cell, vector_count)
+    at_home = materialize(cells.applyInArrow(lambda table: search.at_home(table), with_visits))
+    visitors = at_home.select("label", "features", "reach", F.explode("cells").alias("cell"))
+    away = visit_cells(visitors, members, cell, vector_count, search.on_visit, found)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, wanted)
     finds = at_home.select(*found.names).unionByName(away.filter(F.size("closest") > 0))
     return finds.groupBy("label", "features").agg(best.alias("closest"))

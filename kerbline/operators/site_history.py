@@ -1,60 +1,39 @@
 """How many crashes happened near a place in the days before: an exact range count in space and time.
 
-Crashes are first counted per position and day. Each question then probes the few grid cells that its circle
-and time span overlap. A sparse cell is compared entry by entry. A crowded cell never is: if it lies wholly
-inside the circle its daily totals answer for it, and if the rim cuts it, it is split and probed again. A probe
-thus meets a bounded number of rows however dense a black spot is.
+Crashes are counted per position and day, and these entries are divided into cells of equal population. Each
+question visits the cells that its circle touches and gets one partial count from each. Within a cell, parts
+that lie wholly inside the circle answer from running totals and only those on the rim are looked into, so a
+black spot never turns into pairs of crashes.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from kerbline.functions.numbers import squared_length
 from kerbline.functions.projections import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE
 from kerbline.functions.severity import is_serious
+from kerbline.operators.partitioning import Tree, cells_in_reach, grow_tree, sample_for_cells, visit_cells
 from kerbline.operators.skew import join_skewed
-from kerbline.sources.scratch import materialize, materialize_counted
+from kerbline.sources.scratch import materialize_counted
 
-# A cell with more position-days than this in one period is crowded.
-MAX_CELL_ENTRIES = 2048
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A crowded cell is split this many ways along each axis; a power of two keeps the finer grid exactly nested.
-_SPLIT = 4
+ENTRIES_PER_CELL = 32_768
 
-_SITE_DAY = ("longitude", "latitude", "day")
-_ASKED = ("at_longitude", "at_latitude", "at_day")
-_CELL = ("cell_longitude", "cell_latitude", "period")
-_METRES = {"longitude": METRES_PER_DEGREE_LONGITUDE, "latitude": METRES_PER_DEGREE_LATITUDE}
-
-
-@dataclass(frozen=True)
-class _Range:
-    metres: float
-    days: int
-
-    def covers(self, longitude_gap: Column, latitude_gap: Column) -> Column:
-        east, north = longitude_gap * _METRES["longitude"], latitude_gap * _METRES["latitude"]
-        return squared_length(east, north) <= self.metres**2
-
-    def covers_entry(self) -> Column:
-        return self.covers(*(F.col(axis) - F.col(f"at_{axis}") for axis in _METRES))
+# A part of a cell is compared entry by entry once it has no more entries than this.
+MAX_DIRECT_ENTRIES = 64
 
-    def covers_day(self) -> Column:
-        return (F.col("at_day") - F.col("day")).between(1, self.days)
-
-    def covers_all_of_cell(self) -> Column:
-        return self.covers(*(F.greatest(*map(F.abs, _overhangs(axis))) for axis in _METRES))
-
-    def covers_some_of_cell(self) -> Column:
-        return self.covers(*(F.greatest(*_overhangs(axis), F.lit(0.0)) for axis in _METRES))
-
-
-def _overhangs(axis: str) -> tuple[Column, Column]:
-    """How far the asked position lies below and above the extent of a crowded cell's entries."""
-    return F.col(f"min_{axis}") - F.col(f"at_{axis}"), F.col(f"at_{axis}") - F.col(f"max_{axis}")
+_SITE_DAY = ("longitude", "latitude", "day")
+_COUNTS = "longitude double, latitude double, day int, crashes bigint, serious bigint, days_since bigint"
+_METRES_PER_DEGREE = np.array([METRES_PER_DEGREE_LONGITUDE, METRES_PER_DEGREE_LATITUDE])
 
 
 def earlier_crashes_nearby(crashes: DataFrame, metres: float = 100.0, days: int = 365) -> DataFrame:
@@ -64,68 +43,102 @@ def earlier_crashes_nearby(crashes: DataFrame, metres: float = 100.0, days: int
     ``earlier_crashes``, ``earlier_serious`` and ``days_since_last``.
     """
     dated = crashes.withColumn("day", F.unix_date("crash_date"))
-    entries = materialize(
+    entries, count = materialize_counted(
         dated.groupBy(*_SITE_DAY).agg(F.count("*").alias("crashes"), F.count_if(is_serious()).alias("serious"))
     )
-    questions = entries.filter(F.col("serious") > 0).select(*_SITE_DAY).toDF(*_ASKED)
+    tree = grow_tree(_centimetres(sample_for_cells(entries, count, ENTRIES_PER_CELL)))
+    # Two centimetres make up for the whole numbers that the tree works on.
+    questions = _with_cells(entries.filter(F.col("serious") > 0).select(*_SITE_DAY), tree, metres * 100 + 2)
     answers = (
-        reduce(DataFrame.unionByName, _matches(questions, entries, _Range(metres, days)))
-        .groupBy(*_ASKED)
+        visit_cells(questions, _with_cells(entries, tree, 0), ["cell"], count, _Range(metres, days).count, _COUNTS)
+        .groupBy(*_SITE_DAY)
         .agg(
             F.sum("crashes").alias("earlier_crashes"),
             F.sum("serious").alias("earlier_serious"),
-            (F.col("at_day") - F.max("day")).alias("days_since_last"),
+            F.min("days_since").cast("int").alias("days_since_last"),
         )
-        .withColumnsRenamed(dict(zip(_ASKED, _SITE_DAY)))
     )
     answered = join_skewed(dated.filter(is_serious()), answers, _SITE_DAY, "left")
     return answered.fillna(0, ["earlier_crashes", "earlier_serious"]).drop("day")
 
 
-def _first_probes(questions: DataFrame, side: float, asked: _Range) -> DataFrame:
-    reach = asked.metres * 1.001
-    for axis, scale in _METRES.items():
-        centre = F.col(f"at_{axis}") * scale
-        cells = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
-        questions = questions.withColumn(f"cell_{axis}", F.explode(cells))
-    first, last = (F.floor((F.col("at_day") - back) / asked.days) for back in (asked.days, 1))
-    return questions.withColumn("period", F.explode(F.sequence(first, last)))
-
-
-def _finer_probes(probes: DataFrame) -> DataFrame:
-    for axis in _METRES:
-        first = F.col(f"cell_{axis}") * _SPLIT
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, first + _SPLIT - 1)))
-    return probes.select(*_ASKED, *_CELL)
-
-
-def _matches(questions: DataFrame, entries: DataFrame, asked: _Range) -> list[DataFrame]:
-    """Tables of questions with entries or daily cell totals in range; together they hold each crash once."""
-    side = 2 * asked.metres
-    probes = _first_probes(questions, side, asked)
-    entry_in_range = asked.covers_day() & asked.covers_entry()
-    extents = [end(axis).alias(f"{end.__name__}_{axis}") for axis in _METRES for end in (F.min, F.max)]
-    found = []
-
-    def match(some_probes: DataFrame, rows: DataFrame, where: Column) -> None:
-        found.append(join_skewed(some_probes, rows, _CELL, where=where).select(*_ASKED, "day", "crashes", "serious"))
-
-    while True:
-        cell = {f"cell_{axis}": F.floor(F.col(axis) * scale / side) for axis, scale in _METRES.items()}
-        entries = entries.withColumns({**cell, "period": F.floor(F.col("day") / asked.days)})
-        cells = entries.groupBy(*_CELL).agg(F.count("*").alias("entries"), *extents)
-        crowded, crowded_count = materialize_counted(cells.filter(F.col("entries") > MAX_CELL_ENTRIES))
-        if not crowded_count:
-            match(probes, entries, entry_in_range)
-            return found
-        match(probes, join_skewed(entries, crowded, _CELL, "left_anti"), entry_in_range)
-
-        entries = materialize(join_skewed(entries, crowded, _CELL, "left_semi"))
-        touching = join_skewed(probes, crowded, _CELL, where=asked.covers_some_of_cell())
-        touching = touching.select(*_ASKED, *_CELL, asked.covers_all_of_cell().alias("whole"))
-        touching, cut_count = materialize_counted(touching, where=~F.col("whole"))
-        daily = entries.groupBy(*_CELL, "day").agg(*(F.sum(name).alias(name) for name in ("crashes", "serious")))
-        match(touching.filter("whole"), daily, asked.covers_day())
-        if not cut_count:
-            return found
-        probes, side = _finer_probes(touching.filter(~F.col("whole"))), side / _SPLIT
+def _columns(table: pa.Table | pa.RecordBatch, *names: str) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in names])
+
+
+def _centimetres(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.floor(_columns(table, "longitude", "latitude") * _METRES_PER_DEGREE * 100).astype(np.int64)
+
+
+def _with_cells(df: DataFrame, tree: Tree, reach_centimetres: float) -> DataFrame:
+    """Repeat each row for every ``cell`` within reach of its position."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indexes, cells = cells_in_reach(tree, _centimetres(batch), reach_centimetres**2)
+            yield batch.take(indexes).append_column("cell", pa.array(cells))
+
+    return df.mapInArrow(place, StructType([*df.schema]).add("cell", IntegerType()))
+
+
+class _Part(NamedTuple):
+    """Entries in order of their day; ``counts`` holds all crashes and the serious ones."""
+
+    places: np.ndarray
+    days: np.ndarray
+    counts: np.ndarray
+
+    def halves(self) -> list["_Part"]:
+        """The two sides of the longer axis; the entries must not all lie at one position."""
+        values = self.places[:, np.argmax(np.ptp(self.places, axis=0) * _METRES_PER_DEGREE)]
+        low = values - values.min() <= values.max() - values
+        return [_Part(self.places[side], self.days[side], self.counts[side]) for side in (low, ~low)]
+
+
+class _Range(NamedTuple):
+    """The range that every question asks about, and how a task counts it within one cell."""
+
+    metres: float
+    days: int
+
+    def count(self, questions: pa.Table, entries: pa.Table) -> pa.Table:
+        """For each question with any entry in range: their crashes and the days since the latest."""
+        entries = entries.sort_by("day")
+        at, on = _columns(questions, "longitude", "latitude"), questions["day"].to_numpy()
+        totals, since = np.zeros((len(on), 2), np.int64), np.full(len(on), self.days, np.int64)
+        places, counts = _columns(entries, "longitude", "latitude"), _columns(entries, "crashes", "serious")
+        for asking, found, days_since in self._search(_Part(places, entries["day"].to_numpy(), counts), at, on):
+            totals[asking] += found
+            since[asking] = np.minimum(since[asking], days_since)
+        answers = {"crashes": totals[:, 0], "serious": totals[:, 1], "days_since": since}
+        return pa.table({name: questions[name] for name in _SITE_DAY} | answers).filter(totals[:, 0] > 0)
+
+    def _search(self, cell: _Part, at: np.ndarray, on: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        pending = [(cell, np.arange(len(on)))]
+        while pending:
+            part, asking = pending.pop()
+            below, above = part.places.min(axis=0) - at[asking], at[asking] - part.places.max(axis=0)
+            covers_all = self._covers(*np.maximum(abs(below), abs(above)).T)
+            covers_some = self._covers(*np.maximum(below, above).clip(min=0).T)
+            whole, cut = asking[covers_all], asking[covers_some & ~covers_all]
+            if len(whole):
+                yield whole, *self._from_running_totals(part, on[whole])
+            if len(cut) and len(part.days) > MAX_DIRECT_ENTRIES:
+                pending += [(half, cut) for half in part.halves()]
+            elif len(cut):
+                yield cut, *self._entry_by_entry(part, at[cut], on[cut])
+
+    def _covers(self, longitude_gap: np.ndarray, latitude_gap: np.ndarray) -> np.ndarray:
+        east, north = longitude_gap * METRES_PER_DEGREE_LONGITUDE, latitude_gap * METRES_PER_DEGREE_LATITUDE
+        return east * east + north * north <= self.metres**2
+
+    def _from_running_totals(self, part: _Part, on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, end = np.searchsorted(part.days, on - self.days), np.searchsorted(part.days, on)
+        running = np.vstack([(0, 0), part.counts.cumsum(axis=0)])
+        return running[end] - running[first], np.where(end > first, on - part.days[end - 1], self.days)
+
+    def _entry_by_entry(self, part: _Part, at: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        age = on[:, None] - part.days
+        near = self._covers(at[:, :1] - part.places[:, 0], at[:, 1:] - part.places[:, 1])
+        hits = near & (age >= 1) & (age <= self.days)
+        return hits @ part.counts, np.where(hits, age, self.days).min(axis=1)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators import neighbors
+from kerbline.operators import neighbors, partitioning
 from kerbline.operators.neighbors import with_neighbors
 from kerbline.operators.smote import oversample
 from kerbline.plans.features import smote_neighbors, smote_neighbors_approx, smote_oversample
@@ -36,7 +36,8 @@ def _odd_examples():
 @pytest.mark.parametrize("cell_size", [2, 16, 1024])
 def test_neighbours_are_exact_however_the_space_is_cut(spark, monkeypatch, cell_size):
     monkeypatch.setattr(neighbors, "VECTORS_PER_CELL", cell_size)
-    monkeypatch.setattr(neighbors, "SAMPLED_PER_CELL", 2)
+    monkeypatch.setattr(partitioning, "SAMPLED_PER_CELL", 2)
+    monkeypatch.setattr(partitioning, "MAX_VISITORS", 20)
     examples = _odd_examples()
     found = with_neighbors(small_table(spark, examples, EXAMPLES), ["id"]).collect()
     assert len(found) == len(examples)

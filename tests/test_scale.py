@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators import site_history
+from kerbline.operators import partitioning, site_history
 from kerbline.operators.skew import join_skewed
 from kerbline.plans import (
     cleaning,
@@ -73,8 +73,11 @@ def test_jobs_without_any_broadcast(spark, awkward_dir, as_if_large, job, sql):
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
-def test_site_histories_when_cells_are_crowded_and_split(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(site_history, "MAX_CELL_ENTRIES", 1)
+@pytest.mark.parametrize(("entries_per_cell", "direct_entries"), [(1, 8), (10_000, 1)])
+def test_site_histories_however_cells_are_cut(spark, awkward_dir, monkeypatch, entries_per_cell, direct_entries):
+    monkeypatch.setattr(site_history, "ENTRIES_PER_CELL", entries_per_cell)
+    monkeypatch.setattr(site_history, "MAX_DIRECT_ENTRIES", direct_entries)
+    monkeypatch.setattr(partitioning, "MAX_VISITORS", 5)
     assert_matches_sql(hotspots.repeat_crash_sites(spark, awkward_dir), hotspots_sql.SITE_HISTORIES, awkward_dir)
 
 
