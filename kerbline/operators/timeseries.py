@@ -13,6 +13,8 @@ WEEK_DAYS = 7
 BASELINE_DAYS = 28
 DAY_HOURS = 24
 
+_BLOCK_DAYS = 512
+
 
 def daily_counts(crashes: DataFrame) -> tuple[DataFrame, int]:
     """``(day_no, crash_date, crashes)`` for every day from the first dated crash to the last, and their number."""
@@ -31,24 +33,22 @@ def daily_counts(crashes: DataFrame) -> tuple[DataFrame, int]:
 def rolling_means(crashes: DataFrame) -> DataFrame:
     """Each day's crashes, their mean over the last week, and their ratio to the four weeks before.
 
-    Each day hands its count to the days that it affects, which needs no window over the whole series.
+    One mistyped year can stretch the series over millennia, so it is cut into blocks. Each block gets a copy
+    of the four weeks before it and is then a window of its own.
     """
-    series, days = daily_counts(crashes)
-    age, count, day_no = F.col("age"), F.col("crashes"), F.col("day_no")
-    weekly = F.sum(F.when(age < WEEK_DAYS, count)) / WEEK_DAYS
-    baseline = F.sum(F.when(age > 0, count)) / BASELINE_DAYS
+    series, _ = daily_counts(crashes)
+    day_no = F.col("day_no")
+    own_block, next_block = (F.floor((day_no + ahead) / _BLOCK_DAYS) for ahead in (0, BASELINE_DAYS))
+    block = Window.partitionBy("block").orderBy(day_no)
+    weekly = F.avg("crashes").over(block.rowsBetween(1 - WEEK_DAYS, 0))
+    baseline = F.avg("crashes").over(block.rowsBetween(-BASELINE_DAYS, -1))
     return (
-        series.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
-        .withColumns({"day_no": day_no + age, "crash_date": F.date_add("crash_date", age)})
-        .filter(day_no < days)
-        .groupBy("day_no", "crash_date")
-        .agg(
-            F.sum(F.when(age == 0, count)).alias("crashes"),
-            F.when(day_no >= WEEK_DAYS - 1, weekly).alias("mean_7_days"),
-            F.when(day_no >= BASELINE_DAYS, baseline).alias("mean_prior_28_days"),
-        )
+        series.withColumn("block", F.explode(F.sequence(own_block, next_block)))
+        .withColumn("mean_7_days", F.when(day_no >= WEEK_DAYS - 1, weekly))
+        .withColumn("mean_prior_28_days", F.when(day_no >= BASELINE_DAYS, baseline))
+        .filter(F.col("block") == own_block)
         .withColumn("ratio_to_prior", F.try_divide("crashes", "mean_prior_28_days"))
-        .drop("day_no")
+        .drop("day_no", "block")
     )
 
 

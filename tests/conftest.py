@@ -56,6 +56,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_SCHEMAS})
 
 
+@pytest.fixture(scope="module")
+def selected_jobs(request):
+    """The ``job`` parameters of the module's tests that are going to run, in order."""
+    tests = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    return list(dict.fromkeys(test.callspec.params["job"] for test in tests))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty output folder."""

@@ -105,11 +105,10 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, request):
+def results(spark, data_dir, selected_jobs):
     """The selected jobs, started together: on small tables each leaves most cores idle."""
-    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(_run, job, spark, data_dir) for job, _ in JOBS if job in selected}
+        yield {job: pool.submit(_run, job, spark, data_dir) for job in selected_jobs}
 
 
 def _run(job, spark, data_dir):

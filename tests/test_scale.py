@@ -1,5 +1,7 @@
 """The paths that large or skewed tables take give the same rows, and the plans hold no quadratic step."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from kerbline.plans import (
 )
 from kerbline.session import overridden
 from tests.comparison import assert_matches_sql, rows_of
+from tests.tables import crash, write_tables
 
 
 def _plan(df, capsys):
@@ -81,6 +84,15 @@ def test_site_histories_however_cells_are_cut(spark, awkward_dir, monkeypatch, e
     assert_matches_sql(hotspots.repeat_crash_sites(spark, awkward_dir), hotspots_sql.SITE_HISTORIES, awkward_dir)
 
 
+def test_site_histories_in_a_black_spot_and_at_the_ends_of_the_year(spark, tmp_path):
+    dice = Random(8)
+    days = ["2020-01-01", "2020-12-30", "2020-12-31", "2021-01-01", "2021-01-02"]
+    places = [(dice.gauss(40.7, 0.0006), dice.gauss(-74, 0.0006)) for _ in range(2000)] + [(40.7, -74.0)] * 1000
+    crashes = [crash(n, at, hurt=(n % 4, 0), crash_date=dice.choice(days)) for n, at in enumerate(places)]
+    data_dir = write_tables(tmp_path, crashes=crashes)
+    assert_matches_sql(hotspots.repeat_crash_sites(spark, data_dir), hotspots_sql.SITE_HISTORIES, data_dir)
+
+
 def test_the_merge_uses_equi_joins_only_and_no_python(spark, sample_dir, capsys):
     plan = _plan(inputs.merged(spark, sample_dir), capsys)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "Python"))
