@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
+from kerbline.functions.columns import reusable
+
 # Field values that spreadsheets and data tools write for a missing value.
 NULL_TOKENS = (
     "",
@@ -56,9 +58,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+@reusable
+def _token_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, NULL_TOKENS))
+
+
 def null_if_token(text: Column) -> Column:
     """Null for text that stands for a missing value; other text stays as written."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~text.isin(*_token_literals()), text)
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:

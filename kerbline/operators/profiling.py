@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from kerbline.functions.columns import named
+from kerbline.functions.columns import named, reusable
 from kerbline.operators.ranking import number_rows
 
 
+@reusable
 def _missing_count(field: StructField) -> Column:
     value = named(field.name)
     floating = isinstance(field.dataType, (DoubleType, FloatType))

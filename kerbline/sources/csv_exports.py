@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from kerbline.errors import MissingInputError
+from kerbline.functions.columns import ColumnOrName, reusable
 from kerbline.functions.csv_text import null_if_token, parse_field, split_fields, unquote
 from kerbline.functions.predicates import all_of, any_of
 from kerbline.operators.skew import join_skewed
@@ -21,7 +22,7 @@ from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ExportLayout:
     """The columns of one kind of export. A column's header is its name in upper case unless ``renamed``."""
 
@@ -109,22 +110,19 @@ def header_report(lines: DataFrame, layout: ExportLayout) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """Every data line with its typed fields and a ``reason`` to reject it, which is null for a good line."""
-    fields = join_skewed(lines, materialize(_file_layouts(lines, layout)), ["file_name"])
-    fields = fields.filter(F.col("line_id") != F.col("header_id"))
-    fields = fields.withColumn("fields", split_fields(F.col("line_text")))
-    texts = fields.withColumns(
-        {f"{name}_field": unquote(F.get("fields", f"{name}_index")) for name in layout.schema.names}
-    ).withColumns({f"{name}_field": null_if_token(F.col(f"{name}_field")) for name in layout.schema.names})
-    typed = texts.withColumns({f.name: parse_field(F.col(f"{f.name}_field"), f.dataType) for f in layout.schema})
-    judged = typed.withColumn("reason", _reason_to_reject(layout))
+    file_layouts = materialize(_headers(lines).select(*_file_layout(layout)))
+    parsed = join_skewed(lines, file_layouts, ["file_name"]).filter(F.col("line_id") != F.col("header_id"))
+    for step in _parsing_steps(layout):
+        parsed = parsed.withColumns(step)
     line_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
     # A filter cannot be pushed through a generator. Pushed down, it would split the line again for every check.
-    return judged.select(F.inline(F.array(F.struct("line_id", "file_name", line_text, "reason", *layout.schema.names))))
+    return parsed.select(F.inline(F.array(F.struct("line_id", "file_name", line_text, "reason", *layout.schema.names))))
 
 
-def _file_layouts(lines: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Per file: its field count, whether it is ``complete``, and each column's index, -1 if absent."""
-    return _headers(lines).select(
+@reusable
+def _file_layout(layout: ExportLayout) -> tuple[ColumnOrName, ...]:
+    """Of a file's header: its field count, whether it is ``complete``, and each column's index, -1 if absent."""
+    return (
         "file_name",
         "header_id",
         F.size("names").alias("field_count"),
@@ -136,14 +134,24 @@ def _file_layouts(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
-def _reason_to_reject(layout: ExportLayout) -> Column:
+@reusable
+def _parsing_steps(layout: ExportLayout) -> tuple[dict[str, Column], ...]:
+    """Columns to add in turn: the split line, each column's text, its typed value, and the verdict."""
+    names = layout.schema.names
     numbers = [column.name for column in layout.schema if column.dataType != StringType()]
-    return (
+    reason = (
         F.when(~F.col("complete"), "missing_column")
         .when(F.col("line_text") == "", "blank_line")
         .when(~F.array_size("fields").eqNullSafe(F.col("field_count")), "malformed")
         .when(any_of(F.isnotnull(f"{name}_field") & F.isnull(name) for name in numbers), "bad_number")
     )
+    return (
+        {"fields": split_fields(F.col("line_text"))},
+        {f"{name}_field": unquote(F.get("fields", f"{name}_index")) for name in names},
+        {f"{name}_field": null_if_token(F.col(f"{name}_field")) for name in names},
+        {name: parse_field(F.col(f"{name}_field"), layout.schema[name].dataType) for name in names},
+        {"reason": reason},
+    )
 
 
 def accepted_lines(parsed: DataFrame, layout: ExportLayout) -> DataFrame:

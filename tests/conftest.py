@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

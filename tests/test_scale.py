@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators import partitioning, site_history
+from kerbline.operators.encoding import decode, encode, fit_codes
 from kerbline.operators.skew import join_skewed
 from kerbline.plans import (
     cleaning,
@@ -76,6 +77,18 @@ def test_jobs_without_any_broadcast(spark, awkward_dir, as_if_large, job, sql):
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("strategy", ["spark", "as_if_large"], ids=["broadcast", "shuffled"])
+def test_decoding_undoes_encoding_and_unseen_values_get_no_code(spark, request, strategy):
+    request.getfixturevalue(strategy)
+    values = 200
+    known = spark.range(values).select(F.format_string("v%03d", "id").alias("word"))
+    dictionary = fit_codes(known, ["word"])
+    coded = encode(known.union(spark.sql("VALUES ('unseen'), (NULL)")), dictionary, ["word"])
+    expected = [(f"v{code:03d}", code, f"v{code:03d}") for code in range(values)]
+    decoded = decode(coded, dictionary, "word", "word_encoded", "again")
+    assert rows_of(decoded) == [(None, None, None), ("unseen", None, None), *expected]
+
+
 @pytest.mark.parametrize(("entries_per_cell", "direct_entries"), [(1, 8), (10_000, 1)])
 def test_site_histories_however_cells_are_cut(spark, awkward_dir, monkeypatch, entries_per_cell, direct_entries):
     monkeypatch.setattr(site_history, "ENTRIES_PER_CELL", entries_per_cell)
