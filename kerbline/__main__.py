@@ -5,14 +5,15 @@ import importlib
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from kerbline.errors import MissingColumnsError, MissingInputError
+from kerbline.models.inspection import importance_table
 from kerbline.plans.cleaning import run_cleaning_stage
 from kerbline.plans.maps import mapping_stage
-from kerbline.plans.modelling import score_export
+from kerbline.plans.modelling import score_export, train_and_save
 from kerbline.plans.stages import modelling_stage, run_all_stages
 from kerbline.session import build_session
 from kerbline.sources.tables import read_table
@@ -40,6 +41,11 @@ def _all(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return run_all_stages(warehouse.spark, options.data, warehouse.folder, options.format)
 
 
+def _train(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Fit the severity forest to the Parquet tables and save it in the output folder."""
+    return importance_table(warehouse.spark, train_and_save(warehouse, options.data).forest)
+
+
 def _score(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Score raw CSV exports with the model saved in the output folder."""
     return score_export(warehouse, options.data)
@@ -47,18 +53,26 @@ def _score(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _job(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run any one job and store its result below results/."""
-    module, _, name = options.name.rpartition(".")
-    job = getattr(importlib.import_module(f"kerbline.{module}"), name)
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(warehouse.spark, options.data, **({"output_dir": warehouse.folder} if stores_tables else {}))
-    return warehouse.replace_and_read(f"results/{name}", result)
+    stores_tables = "output_dir" in inspect.signature(options.job).parameters
+    result = options.job(warehouse.spark, options.data, **({"output_dir": warehouse.folder} if stores_tables else {}))
+    return warehouse.replace_and_read(f"results/{options.job.__name__}", result)
+
+
+def _find_job(path: str) -> Callable[..., DataFrame]:
+    module, _, name = path.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"kerbline.{module}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no job {path}; the README lists them") from None
+
+
+_COMMANDS = {"clean": _clean, "model": _model, "map": _map, "all": _all, "train": _train, "score": _score, "job": _job}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbline", description="Road-crash analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    handlers = {"clean": _clean, "model": _model, "map": _map, "all": _all, "score": _score, "job": _job}
-    for name, handler in handlers.items():
+    for name, handler in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         command.add_argument("--output", required=True, help="folder for the stored tables and reports")
@@ -67,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         if name in ("model", "map"):
             command.add_argument("--sampled", action="store_true", help="use only 50,000 rows of each borough")
     commands.choices["all"].add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
-    commands.choices["job"].add_argument("name", help="for example plans.hotspots.density_clusters")
+    commands.choices["job"].add_argument("job", type=_find_job, help="for example plans.hotspots.density_clusters")
     return parser
 
 

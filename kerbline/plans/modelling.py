@@ -158,6 +158,14 @@ def train_model(merged: DataFrame, persons: DataFrame, learn_from: Column | None
     return SeverityModel(fit_forest(rows.select(*EXAMPLE_COLUMNS)), dictionary, mean_age)
 
 
+def train_and_save(warehouse: Warehouse, data_dir: str) -> SeverityModel:
+    """Fit the severity model to all merged rows of a data folder and save it."""
+    merged = inputs.merged_once(warehouse.spark, data_dir, MODEL_INPUTS)
+    model = train_model(merged, read_table(warehouse.spark, data_dir, "persons"))
+    model.save(warehouse)
+    return model
+
+
 def score_export(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """Clean a newly delivered CSV export, score it with the saved model and store the ``predictions``."""
     spark = warehouse.spark
@@ -171,6 +179,5 @@ def score_export(warehouse: Warehouse, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the severity model, then score the CSV export with the loaded copy."""
     warehouse = Warehouse(spark, output_dir)
-    merged = inputs.merged_once(spark, data_dir, MODEL_INPUTS)
-    train_model(merged, read_table(spark, data_dir, "persons")).save(warehouse)
+    train_and_save(warehouse, data_dir)
     return score_export(warehouse, data_dir)

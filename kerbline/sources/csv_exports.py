@@ -7,7 +7,7 @@ Exports are handled as a table of lines ``(line_id, file_name, line_text)``, in
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -20,6 +20,7 @@ from kerbline.schemas import CRASH_REPORT, PERSON_RECORD
 from kerbline.sources import filesystem
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
+from kerbline.sources.text_records import read_records
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,26 +58,7 @@ def read_export(spark: SparkSession, data_dir: str, layout: ExportLayout) -> Dat
         raise MissingInputError(
             f"Missing input: expected {layout.source} CSV files in {folder} or the table {table} beside it"
         )
-    return read_lines(spark, folder)
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files in a folder, with ``line_id`` the line's number in its file, from 1."""
-    # How files are cut into blocks depends on the executors present, so the blocks are fixed by storing them.
-    lines = materialize(
-        spark.read.text(folder).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    # A block's lines are read consecutively, so one shift per block turns read order into line numbers.
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = materialize(blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("shift")))
-    line_id = (F.col("read_order") + F.col("shift")).alias("line_id")
-    return lines.join(shifts, ["file_name", "block"]).select(line_id, "file_name", "line_text")
+    return read_records(spark, folder)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

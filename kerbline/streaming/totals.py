@@ -3,6 +3,9 @@
 There are no watermarks: a record corrects its totals however late it comes.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +57,24 @@ def stream_heat_cells(spark: SparkSession, data_dir: str, output_dir: str | None
     return update_table(totals, Warehouse(spark, output_dir), "heat_cells", ["window_start", *CELL])
 
 
+def _without_adjacent_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of redeliveries of one row would
+    otherwise all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def stream_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's recall and precision per severity current; a redelivered log row counts once."""
-    predictions = usable_predictions(stream_table(spark, data_dir, "prediction_log"), ["model_name"])
+    log = stream_table(spark, data_dir, "prediction_log").drop("run_name", "case_id", "logged_at")
+    predictions = usable_predictions(_without_adjacent_copies(log), ["model_name"])
     scores = class_scores(predictions.withColumn("cases", F.lit(1)), ["model_name"])
     totals = scores.withColumnRenamed("class", SEVERITY).drop("f1")
     return update_table(totals, Warehouse(spark, output_dir), "running_model_scores", ["model_name", SEVERITY])

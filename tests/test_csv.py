@@ -14,9 +14,9 @@ from kerbline.functions.csv_text import split_fields, unquote
 from kerbline.plans.cleaning import run_cleaning_stage
 from kerbline.plans.ingest import ingest_crash_csv, ingest_person_csv
 from kerbline.session import overridden
-from kerbline.sources.csv_exports import read_lines
 from kerbline.sources.csv_files import read_csv, read_written_csv, write_csv
 from kerbline.sources.tables import small_table
+from kerbline.sources.text_records import read_records
 from tests.comparison import rows_of
 
 PERSON_HEADER = "COLLISION ID,PERSON_AGE,PERSON_TYPE,PERSON_SEX,BODILY_INJURY,EJECTION"
@@ -81,11 +81,18 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        lines = rows_of(read_lines(spark, str(tmp_path)))
+        lines = rows_of(read_records(spark, str(tmp_path)))
     assert len(lines) == 6000
     assert all(str(line_id) == text for line_id, _, text in lines)
 
 
+def test_quoted_line_breaks_make_one_record_but_stray_quotes_swallow_nothing(spark, tmp_path):
+    records = ["A,B", '1,"two\nlines"', '"a\n\n""b""","\nc"', '2,"cut off', '3,"whole"', '4,stray"', '5,"open']
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    found = rows_of(read_records(spark, str(tmp_path)).select("line_id", "line_text"))
+    assert found == list(zip([1, 2, 4, 8, 9, 10, 11], records))
+
+
 def test_a_missing_export_says_where_it_was_expected(spark, tmp_path):
     for job in (ingest_crash_csv, run_cleaning_stage):
         with pytest.raises(MissingInputError, match="crash CSV files in .*crash_csv"):

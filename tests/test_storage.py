@@ -141,3 +141,9 @@ def test_the_command_line(spark, awkward_dir, warehouse, capsys):
     assert "Injury Type: Unknown <br>" in warehouse.read("map_markers").first().popup
     assert main(["job", "plans.reports.weekday_hour_profile", "--data", awkward_dir, *output]) == 0
     assert warehouse.read("results/weekday_hour_profile").count() == 168
+
+
+def test_an_unknown_job_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "plans.reports.absent", "--data", "in", "--output", "out"])
+    assert "there is no job plans.reports.absent" in capsys.readouterr().err
