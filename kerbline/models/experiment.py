@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.models.classifiers import fit_forest, predict
 from kerbline.operators.encoding import decode, fit_codes, with_features
-from kerbline.operators.evaluation import count_outcomes, overall_scores
+from kerbline.operators.evaluation import overall_scores
 from kerbline.operators.sampling import SEED, assign_folds, split_rows
 from kerbline.operators.smote import oversample
 from kerbline.schemas import MERGED_KEY, SEVERITY
@@ -53,6 +53,13 @@ def predict_severity(model: Transformer | None, rows: DataFrame, dictionary: Dat
     return named.withColumn("actual", F.col(SEVERITY)).drop("predicted_label")
 
 
+def outcomes_of(model: Transformer | None, rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The ``cases`` of each pair of ``actual`` and ``predicted`` severity; equal rows are scored once."""
+    distinct = rows.groupBy(SEVERITY, "features").agg(F.count("*").alias("cases"))
+    scored = predict_severity(model, distinct, dictionary)
+    return scored.groupBy("actual", "predicted").agg(F.sum("cases").alias("cases"))
+
+
 class Holdout:
     """One split of the examples into training and test rows, shared by every model that is compared on it."""
 
@@ -69,14 +76,10 @@ class Holdout:
         rows = oversample(self.train, MERGED_KEY, seed=self.seed, recall=SMOTE_RECALL)
         return materialize(rows.groupBy(SEVERITY, "label", "features", "synthetic").agg(F.count("*").alias("weight")))
 
-    def test_predictions(self, model: Transformer | None) -> DataFrame:
-        """The test rows with their ``actual`` and ``predicted`` severity."""
-        return predict_severity(model, self.test, self.dictionary)
-
     def all_rows(self, model: Transformer | None) -> DataFrame:
         """Every example with its ``split``, and a prediction if it is a test row."""
         unscored = self.train.withColumn("actual", F.col(SEVERITY))
-        both = self.test_predictions(model).unionByName(unscored, allowMissingColumns=True)
+        both = predict_severity(model, self.test, self.dictionary).unionByName(unscored, allowMissingColumns=True)
         return both.select(*MERGED_KEY, "actual", self.split.side.alias("split"), "predicted")
 
 
@@ -100,8 +103,8 @@ def search_forests(holdout: Holdout, tree_counts: Sequence[int], depths: Sequenc
     fit_rows, validation_rows = holdout.train.filter(~inner.is_test), holdout.train.filter(inner.is_test)
 
     def macro_f1(learn_from: DataFrame, score_on: DataFrame, depth: int, trees: int) -> float:
-        scored = predict_severity(fit_forest(learn_from, trees, depth, holdout.seed), score_on, holdout.dictionary)
-        return overall_scores(count_outcomes(scored)).first().macro_f1 or 0.0
+        forest = fit_forest(learn_from, trees, depth, holdout.seed)
+        return overall_scores(outcomes_of(forest, score_on, holdout.dictionary)).first().macro_f1 or 0.0
 
     # In this order, the first of equally good settings is the simplest.
     settings = sorted(product(depths, tree_counts))

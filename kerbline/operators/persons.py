@@ -10,6 +10,7 @@ from kerbline.functions.predicates import differs_from
 from kerbline.operators.skew import join_skewed
 from kerbline.operators.values import fill_defaults, impute_mean, recode
 from kerbline.schemas import FACTORS, PERSON_DETAIL
+from kerbline.sources.scratch import materialize_counted, materialize_measured
 
 UNKNOWN = "Unknown"
 DOES_NOT_APPLY = "Does Not Apply"
@@ -28,6 +29,8 @@ PERSON_CATEGORIES = (
     "safety_equipment",
 )
 
+_CRASHES_TRIED_PER_ROW = 10
+
 
 def decode_sex(code: ColumnOrName) -> Column:
     """Spell out a sex code; values that are no code pass."""
@@ -62,6 +65,20 @@ def merged_data(locations: DataFrame, details: DataFrame) -> DataFrame:
     return fold_unknowns(pairs.select(*locations.columns, *person_columns))
 
 
+def leading_merged_rows(locations: DataFrame, details: DataFrame, at_least: int) -> DataFrame:
+    """All merged rows up to some collision id: ``at_least`` so many, or else the whole merged table.
+
+    The first few crashes nearly always suffice, and then only their persons are joined.
+    """
+    lowest, seen = materialize_measured(
+        locations.orderBy("collision_id").limit(_CRASHES_TRIED_PER_ROW * at_least), last_id=F.max("collision_id")
+    )
+    # The limit may have cut off some boroughs of the last id.
+    complete = F.col("collision_id") < seen["last_id"]
+    leading, rows = materialize_counted(merged_data(lowest.filter(complete), details))
+    return leading if rows >= at_least else merged_data(locations, details)
+
+
 def people_per_crash(persons: DataFrame) -> DataFrame:
     """The number of described persons, ``people``, of each collision id."""
     return described_persons(persons).groupBy("collision_id").agg(F.count("*").alias("people"))

@@ -1,6 +1,6 @@
 """The modelling stage: training, comparing, inspecting and applying severity classifiers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.severity import SEVERITIES
 from kerbline.models.classifiers import fit_boosted_trees, fit_forest, fit_logistic
-from kerbline.models.experiment import EXAMPLE_COLUMNS, Examples, Holdout, cross_validate, search_forests
+from kerbline.models.experiment import EXAMPLE_COLUMNS, Examples, Holdout, cross_validate, outcomes_of, search_forests
 from kerbline.models.inspection import coefficient_table, importance_table
 from kerbline.models.saved import SeverityModel
 from kerbline.operators.crashes import location_data
@@ -29,6 +29,8 @@ from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table, small_table
 from kerbline.sources.warehouse import Warehouse
 
+Fit = Callable[[DataFrame], Transformer | None]
+
 # A deep forest would memorise the synthetic rows.
 BALANCED_FOREST_DEPTH = 5
 
@@ -47,31 +49,28 @@ def _balance(warehouse: Warehouse, holdout: Holdout) -> DataFrame:
     return holdout.balanced
 
 
-def _experiment_outcomes(warehouse: Warehouse, holdout: Holdout) -> DataFrame:
-    """Fit all models, the plain ones while the rows are being balanced, and count their test outcomes."""
+def _test_outcomes(holdout: Holdout, models: Mapping[str, Fit], training_rows: DataFrame) -> DataFrame:
+    """Fit several models side by side, and count the outcomes of each on the test rows."""
 
-    def outcomes(name: str, fit: Callable[[DataFrame], Transformer | None], rows: DataFrame) -> DataFrame:
-        counts = count_outcomes(holdout.test_predictions(fit(rows)))
+    def outcomes(name: str) -> DataFrame:
+        counts = outcomes_of(models[name](training_rows), holdout.test, holdout.dictionary)
         return materialize(counts).withColumn("model_name", F.lit(name))
 
-    def evaluate(models: dict, training_rows: Callable[[], DataFrame]) -> list[DataFrame]:
-        rows = training_rows()
-        return run_together(warehouse.spark, [partial(outcomes, name, fit, rows) for name, fit in models.items()])
+    parts = run_together(training_rows.sparkSession, [partial(outcomes, name) for name in models])
+    return reduce(DataFrame.unionByName, parts)
+
 
+def store_experiment(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
+    """Compare the models on one holdout; store ``confusion_matrices``, ``class_reports`` and ``model_scores``."""
+    holdout = Holdout(Examples.of(merged))
     plain, balanced = run_together(
         warehouse.spark,
         [
-            partial(evaluate, PLAIN_MODELS, lambda: holdout.train),
-            partial(evaluate, BALANCED_MODELS, partial(_balance, warehouse, holdout)),
+            lambda: _test_outcomes(holdout, PLAIN_MODELS, holdout.train),
+            lambda: _test_outcomes(holdout, BALANCED_MODELS, _balance(warehouse, holdout)),
         ],
     )
-    return reduce(DataFrame.unionByName, plain + balanced)
-
-
-def store_experiment(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
-    """Compare the models on one holdout; store ``confusion_matrices``, ``class_reports`` and ``model_scores``."""
-    holdout = Holdout(Examples.of(merged))
-    outcomes, by = _experiment_outcomes(warehouse, holdout), ["model_name"]
+    outcomes, by = plain.unionByName(balanced), ["model_name"]
     warehouse.replace("confusion_matrices", full_matrix(outcomes, by))
     warehouse.replace("class_reports", classification_report(outcomes, by))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.audits import casualty_mismatches, imputation_effect, reconcile_merge
 from kerbline.operators.crashes import rule_funnel
-from kerbline.operators.persons import PERSON_CATEGORIES
+from kerbline.operators.persons import PERSON_CATEGORIES, leading_merged_rows
 from kerbline.operators.profiling import distinct_values, preview, profile, value_counts
 from kerbline.operators.spelling import spelling_variants
 from kerbline.plans import inputs
@@ -48,7 +48,8 @@ def first_seen_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_merged_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The first rows of the merged table by crash, person and borough."""
-    return preview(inputs.merged(spark, data_dir), ["collision_id", *MERGED_KEY], rows)
+    leading = leading_merged_rows(inputs.locations(spark, data_dir), inputs.details(spark, data_dir), rows)
+    return preview(leading, ["collision_id", *MERGED_KEY], rows)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

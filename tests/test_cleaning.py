@@ -12,7 +12,7 @@ from kerbline.operators.profiling import distinct_values
 from kerbline.operators.values import fill_defaults, recode
 from kerbline.plans import inputs
 from kerbline.plans.cleaning import clean_crash_locations, clean_person_detail, merge_crash_persons
-from kerbline.plans.quality import cleaning_funnel
+from kerbline.plans.quality import cleaning_funnel, preview_merged_rows
 from kerbline.sources.tables import small_table
 from tests.comparison import rows_of
 from tests.tables import BOROUGHS, OUTLINES, crash, frame, person, write_tables
@@ -109,6 +109,12 @@ def test_merge_folds_unknowns_and_a_rerun_replaces_the_table(spark, data_dir, wa
     assert warehouse.read_report("merge_rows") == {"location_data": 6, "person_detail": 5, "merged_data": 3}
 
 
+def test_the_preview_looks_past_any_number_of_crashes_without_persons(spark, tmp_path):
+    crashes, persons = [crash(number) for number in range(50)], [person(1, 49), person(2, 0), person(3, 48)]
+    preview = preview_merged_rows(spark, write_tables(tmp_path, crashes=crashes, persons=persons, boroughs=BOROUGHS), 2)
+    assert rows_of(preview.select("row_no", "person_key")) == [(1, 2), (2, 3)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="the table persons"):
         clean_person_detail(spark, str(tmp_path))
