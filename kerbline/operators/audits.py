@@ -1,5 +1,7 @@
 """Checks on the data that say where rows went and where the sources disagree."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,9 @@ def reconcile_merge(crashes: DataFrame, locations: DataFrame, details: DataFrame
     """One row that accounts for both sides of the merge, from counts per collision id and without merging."""
     sides = {"reports": crashes, "locations": locations, "persons": details}
     reports, located, persons = map(F.col, sides)
-    first, *others = (df.select("collision_id", F.lit(n).alias("side")) for n, df in enumerate(sides.values()))
-    for other in others:
-        first = first.unionByName(other)
-    per_id = first.groupBy("collision_id").agg(*(F.count_if(F.col("side") == n).alias(s) for n, s in enumerate(sides)))
+    ids = (df.select("collision_id", F.lit(name).alias("side")) for name, df in sides.items())
+    counts = [F.count_if(F.col("side") == name).alias(name) for name in sides]
+    per_id = reduce(DataFrame.unionByName, ids).groupBy("collision_id").agg(*counts)
     has_id = F.isnotnull("collision_id")
     merged = F.when(has_id, located * persons)
     return per_id.agg(

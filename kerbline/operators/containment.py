@@ -154,10 +154,10 @@ def _cells(bands: DataFrame, key: str, grid: Grid) -> DataFrame:
     """Border cells with their band's edges and inner cells with none; outer cells are left out."""
     column = F.col("_column")
     on_border = F.array_contains("crossed", column)
-    centre = {"_x": (column + 0.5) * grid.width, "_y": (F.col("_band") + 0.5) * grid.height}
+    center = {"_x": (column + 0.5) * grid.width, "_y": (F.col("_band") + 0.5) * grid.height}
     return (
         bands.withColumn("_column", F.explode(F.sequence(F.array_min("crossed"), F.array_max("crossed"))))
-        .withColumns(centre)
+        .withColumns(center)
         .filter(on_border | _contains())
         .select(key, "_band", "_column", F.when(on_border, F.col("_polygons")).alias("_polygons"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import squared_length
 from kerbline.functions.projections import map_cell
 from kerbline.operators.components import component_roots, relabel
-from kerbline.operators.heat import CELL
+from kerbline.operators.map_grid import CELL
 from kerbline.operators.skew import join_on, join_skewed
 from kerbline.sources.scratch import materialize
 

@@ -1,8 +1,4 @@
-"""Heat layers and hot cells: counts of positions on the pixel grid of a web map.
-
-Tables have ``latitude`` and ``longitude``. Where a ``weight`` column is named, a row stands for that many
-points, so callers can count the persons of a crash before placing it.
-"""
+"""Heat layers and hot cells: counts of positions on the pixel grid of a web map."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,17 +9,13 @@ from pyspark.sql import functions as F
 from kerbline.functions.numbers import squared_length
 from kerbline.functions.projections import TILE_PIXELS, map_cell
 from kerbline.functions.severity import is_serious, severity_of_weight, severity_weight
+from kerbline.operators.map_grid import CELL, MAP_ZOOMS, OPENING_ZOOM, row_weight, zoom_out
 from kerbline.schemas import FACTORS, INJURED, KILLED
 from kerbline.sources.scratch import materialize_measured
 
-OPENING_ZOOM = 12
-MAP_ZOOMS = range(10, 19)
-
 # The z-score above which a cell is significant at the 5% level.
 HOT_Z_SCORE = 1.96
 
-CELL = ("cell_x", "cell_y")
-
 
 @dataclass(frozen=True)
 class HeatStyle:
@@ -51,11 +43,6 @@ def heat_cell(zoom: int = OPENING_ZOOM, style: HeatStyle = HEAT_STYLE) -> list[C
     return map_cell(zoom, style.cell_pixels)
 
 
-def row_weight(weight: str | None) -> Column:
-    """The number of points that a row stands for."""
-    return F.col(weight) if weight else F.lit(1)
-
-
 def _spread_to_block(cells: DataFrame) -> DataFrame:
     """Send each cell's row to the 3 by 3 block around it; ``steps`` is 0 there, 1 beside it, 2 diagonally."""
     dx, dy = F.col("dx"), F.col("dy")
@@ -64,14 +51,6 @@ def _spread_to_block(cells: DataFrame) -> DataFrame:
     return cells.withColumn("dx", offsets).withColumn("dy", offsets).withColumns(moved)
 
 
-def zoom_out(finest: DataFrame, zooms: Sequence[int], prefix: str = "cell") -> DataFrame:
-    """Repeat cells of the greatest zoom for every ``zoom``, renumbered as the cell that holds them there."""
-    levels_up = F.lit(max(zooms)) - F.col("zoom")
-    axes = (f"{prefix}_x", f"{prefix}_y")
-    coarser = {axis: F.call_function("shiftright", F.col(axis), levels_up) for axis in axes}
-    return finest.withColumn("zoom", F.explode(F.lit(list(zooms)))).withColumns(coarser)
-
-
 def smooth_density(
     points: DataFrame,
     by: Sequence[str],

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.projections import TILE_PIXELS, map_cell
-from kerbline.operators.heat import HEAT_STYLE, HeatStyle, row_weight, zoom_out
+from kerbline.operators.heat import HEAT_STYLE, HeatStyle
+from kerbline.operators.map_grid import cells_within, row_weight, zoom_out
 from kerbline.session import shuffle_partitions
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
@@ -92,8 +93,7 @@ def render_tiles(
     placed = pixels.agg(F.sum("points").alias("points"))
     for axis in ("x", "y"):
         pixel = F.col(f"pixel_{axis}")
-        reached = F.sequence(F.floor((pixel - reach) / TILE_PIXELS), F.floor((pixel + reach) / TILE_PIXELS))
-        placed = placed.withColumn(f"tile_{axis}", F.explode(reached))
+        placed = placed.withColumn(f"tile_{axis}", F.explode(cells_within(pixel, reach, TILE_PIXELS)))
         placed = placed.withColumn(axis, pixel - F.col(f"tile_{axis}") * TILE_PIXELS)
 
     keys = [*by, "zoom", "tile_x", "tile_y"]

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import squared_length
 from kerbline.functions.projections import map_cell, map_pixel
-from kerbline.operators.heat import CELL, OPENING_ZOOM
+from kerbline.operators.map_grid import CELL, OPENING_ZOOM, POSITION, cells_within
 from kerbline.operators.markers import CLUSTER_PIXELS
 from kerbline.operators.skew import join_skewed
 from kerbline.sources.scratch import materialize
 
-POSITION = ("latitude", "longitude")
 LEADER = ("leader_latitude", "leader_longitude")
 
 # A cell's diagonal is under one radius, and cells three apart have more than one radius between them.
@@ -64,9 +63,8 @@ def _squared_distance() -> Column:
 
 def _join_leaders(positions: DataFrame, leaders: DataFrame, radius: float, how: str) -> DataFrame:
     """Join positions to the leaders within the radius; their spacing lets only a few reach any one cell."""
-    side, reach = radius * _CELL_RADII, radius * 1.001
     for axis in ("x", "y"):
-        centre = F.col(f"leader_{axis}")
-        cells = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
+        # A pixel to spare keeps floating-point error from hiding a cell at the very rim.
+        cells = cells_within(F.col(f"leader_{axis}"), radius + 1, radius * _CELL_RADII)
         leaders = leaders.withColumn(f"cell_{axis}", F.explode(cells))
     return join_skewed(positions, leaders, CELL, how, where=_squared_distance() <= radius**2)

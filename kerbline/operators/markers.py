@@ -9,7 +9,7 @@ from kerbline.functions.dates import season_name
 from kerbline.functions.markers import marker_color, marker_style, popup_text
 from kerbline.functions.projections import map_cell
 from kerbline.functions.severity import is_fatal
-from kerbline.operators.heat import CELL, MAP_ZOOMS, row_weight, zoom_out
+from kerbline.operators.map_grid import CELL, MAP_ZOOMS, POSITION, row_weight, zoom_out
 from kerbline.operators.persons import UNKNOWN, fold_unknowns
 from kerbline.schemas import MERGED_KEY, SEVERITY
 
@@ -77,7 +77,7 @@ def grid_clusters(
     finest = markers.groupBy(*map_cell(max(zooms), cell_pixels)).agg(
         F.sum(count).alias("markers"),
         F.sum(F.when(is_fatal(), count).otherwise(0)).alias("fatal_markers"),
-        *(F.sum(count * F.col(axis)).alias(f"{axis}_sum") for axis in ("latitude", "longitude")),
+        *(F.sum(count * F.col(axis)).alias(f"{axis}_sum") for axis in POSITION),
     )
     return (
         zoom_out(finest, zooms)
@@ -85,6 +85,6 @@ def grid_clusters(
         .agg(
             F.sum("markers").alias("markers"),
             F.sum("fatal_markers").alias("fatal_markers"),
-            *((F.sum(f"{axis}_sum") / F.sum("markers")).alias(axis) for axis in ("latitude", "longitude")),
+            *((F.sum(f"{axis}_sum") / F.sum("markers")).alias(axis) for axis in POSITION),
         )
     )

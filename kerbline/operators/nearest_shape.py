@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geometry import metres_to_edge, path_edges, point
 from kerbline.functions.projections import METRES_PER_DEGREE_LATITUDE, METRES_PER_DEGREE_LONGITUDE
+from kerbline.operators.map_grid import CELL, POSITION
 from kerbline.operators.shapes import shape_rings
 from kerbline.operators.skew import join_skewed
 from kerbline.sources.scratch import materialize, materialize_measured
@@ -25,39 +26,36 @@ FINEST_CELL_DEGREES = 1 / 128
 # A cell has 16 by 16 children, and the search starts on the finest grid where the points span no more.
 _BITS_PER_LEVEL = 4
 
-_POSITION = ("longitude", "latitude")
-_CELL = ("cell_x", "cell_y")
-
 
 def with_nearest_shape(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Add the ``key`` of the shape with the closest edge, the least on a tie, and ``distance_m`` to it.
 
     Points have finite coordinates and are read twice. Without any shape there are no rows.
     """
-    cell = {axis: F.floor(F.col(name) / FINEST_CELL_DEGREES) for axis, name in zip(_CELL, _POSITION)}
-    extents = {axis: F.array(*(F.coalesce(end(axis), F.lit(0)) for end in (F.min, F.max))) for axis in _CELL}
-    positions, extent = materialize_measured(points.select(*_POSITION).distinct().withColumns(cell), **extents)
+    cell = {axis: F.floor(degrees / FINEST_CELL_DEGREES) for axis, degrees in zip(CELL, point())}
+    extents = {axis: F.array(*(F.coalesce(end(axis), F.lit(0)) for end in (F.min, F.max))) for axis in CELL}
+    positions, extent = materialize_measured(points.select(*POSITION).distinct().withColumns(cell), **extents)
     stretches = materialize(_stretches(shapes, key))
     candidates = _candidates(positions, extent, stretches.select("stretch", "anchor", "radius"))
 
     per_shape = (
-        join_skewed(positions, candidates.join(stretches.select("stretch", key, "edges"), "stretch"), _CELL)
-        .select(*_POSITION, key, F.explode("edges").alias("edge"))
-        .groupBy(*_POSITION, key)
+        join_skewed(positions, candidates.join(stretches.select("stretch", key, "edges"), "stretch"), CELL)
+        .select(*POSITION, key, F.explode("edges").alias("edge"))
+        .groupBy(*POSITION, key)
         .agg(F.min(metres_to_edge(F.col("edge"), point())).alias("metres"))
     )
     least = F.col("least")
     tied = F.filter("shapes", lambda shape: shape["metres"] <= least + TOLERANCE_METRES)
     nearest = (
-        per_shape.groupBy(*_POSITION)
+        per_shape.groupBy(*POSITION)
         .agg(F.min("metres").alias("least"), F.collect_list(F.struct(key, "metres")).alias("shapes"))
         .select(
-            *_POSITION,
+            *POSITION,
             F.array_min(tied[key]).alias(key),
             F.when(least < TOLERANCE_METRES, 0.0).otherwise(least).alias("distance_m"),
         )
     )
-    return join_skewed(points, nearest, _POSITION)
+    return join_skewed(points, nearest, POSITION)
 
 
 def _metres_between(a: Column, b: Column) -> Column:
@@ -95,20 +93,20 @@ def _candidates(positions: DataFrame, extent: dict[str, list[int]], stretches: D
         stretches = stretches.withColumn(axis, F.explode(cells))
     kept = _could_be_nearest(stretches, bits)
     for finer in reversed(range(0, bits, _BITS_PER_LEVEL)):
-        children = positions.select(*(F.shiftright(axis, finer).alias(f"child_{axis}") for axis in _CELL)).distinct()
-        children = children.withColumns({axis: F.shiftright(f"child_{axis}", _BITS_PER_LEVEL) for axis in _CELL})
-        inherited = kept.join(children, list(_CELL)).withColumns({axis: F.col(f"child_{axis}") for axis in _CELL})
+        children = positions.select(*(F.shiftright(axis, finer).alias(f"child_{axis}") for axis in CELL)).distinct()
+        children = children.withColumns({axis: F.shiftright(f"child_{axis}", _BITS_PER_LEVEL) for axis in CELL})
+        inherited = kept.join(children, list(CELL)).withColumns({axis: F.col(f"child_{axis}") for axis in CELL})
         kept = _could_be_nearest(inherited.select(*kept.columns), finer)
-    return kept.select(*_CELL, "stretch")
+    return kept.select(*CELL, "stretch")
 
 
 def _could_be_nearest(pairs: DataFrame, bits: int) -> DataFrame:
     """Drop the stretches that, by the triangle inequality, another one beats everywhere in the cell."""
     degrees = FINEST_CELL_DEGREES * 2**bits
     diagonal = degrees * math.hypot(METRES_PER_DEGREE_LONGITUDE, METRES_PER_DEGREE_LATITUDE)
-    to_anchor = _metres_between(F.array(*((F.col(axis) + 0.5) * degrees for axis in _CELL)), F.col("anchor"))
+    to_anchor = _metres_between(F.array(*((F.col(axis) + 0.5) * degrees for axis in CELL)), F.col("anchor"))
     return (
-        pairs.withColumn("best", F.min(to_anchor).over(Window.partitionBy(*_CELL)))
+        pairs.withColumn("best", F.min(to_anchor).over(Window.partitionBy(*CELL)))
         .filter(to_anchor - F.col("radius") <= F.col("best") + diagonal + TOLERANCE_METRES)
         .drop("best")
     )

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.predicates import within_box
 from kerbline.functions.severity import FATAL, MINOR_INJURY, SEVERITIES, is_fatal, is_serious
-from kerbline.operators.heat import HEAT_STYLE, OPENING_ZOOM, smooth_density, weighted_tiles
+from kerbline.operators.heat import HEAT_STYLE, smooth_density, weighted_tiles
 from kerbline.operators.heat_tiles import render_tiles
 from kerbline.operators.leaders import with_leaders
+from kerbline.operators.map_grid import OPENING_ZOOM
 from kerbline.operators.markers import POPUP_EXTRAS, crash_markers, grid_clusters, person_markers, with_any_tag
 from kerbline.operators.persons import fold_unknowns, merged_data
 from kerbline.plans import inputs

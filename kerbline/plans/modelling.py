@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.severity import SEVERITIES
-from kerbline.models.classifiers import fit_boosted_trees, fit_forest, fit_logistic
+from kerbline.models.classifiers import FOREST_DEPTH, fit_boosted_trees, fit_forest, fit_logistic
 from kerbline.models.experiment import EXAMPLE_COLUMNS, Examples, Holdout, cross_validate, outcomes_of, search_forests
 from kerbline.models.inspection import coefficient_table, importance_table
 from kerbline.models.saved import SeverityModel
@@ -98,10 +98,10 @@ def run_severity_experiment(spark: SparkSession, data_dir: str, output_dir: str
     return store_experiment(warehouse, read_merged(warehouse))
 
 
-def forest_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_severity(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Predict the test rows' severity with a random forest that learned from the training rows as they are."""
     holdout = Holdout(examples(spark, data_dir))
-    return holdout.all_rows(fit_forest(holdout.train))
+    return holdout.all_rows(fit_forest(holdout.train, max_depth=max_depth))
 
 
 def forest_smote_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

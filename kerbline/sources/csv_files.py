@@ -44,7 +44,7 @@ def _reader(spark: SparkSession) -> DataFrameReader:
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote: a category that happens to be called "None" stays text."""
-    return _reader(spark).csv(folder, schema, lineSep="\n")
+    return _reader(spark).csv(filesystem.literal(folder), schema, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, dates: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
     does not fit its type fails the job.
     """
     filesystem.require_input(spark, path, "a CSV file or folder")
-    raw = normalize_headers(_reader(spark).csv(path))
+    raw = normalize_headers(_reader(spark).csv(filesystem.literal(path)))
     text = raw.select(*(null_if_token(named(name)).alias(name) for name in raw.columns))
     schema = schema or _infer_schema(text, dates)
     require_columns(text.columns, schema.names, path)

@@ -22,7 +22,7 @@ def child(folder: str, *names: str) -> str:
 
 def literal(path: str) -> str:
     """A path with its glob signs escaped, for readers that would take it as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

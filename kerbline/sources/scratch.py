@@ -38,7 +38,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark)
     df.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -35,12 +35,12 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(filesystem.literal(table_path(spark, data_dir, name)))
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns, order and types that its files really have."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+    return spark.read.parquet(filesystem.literal(table_path(spark, data_dir, name)))
 
 
 def check_table(spark: SparkSession, data_dir: str, name: str, needed: Sequence[str]) -> None:
@@ -52,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those present and those that arrive later."""
     table_path(spark, data_dir, name)
     # The file source takes a folder or a glob; a glob of one name also matches a single file.
-    pattern = filesystem.child(data_dir, f"{{{name}.parquet}}")
+    pattern = filesystem.child(filesystem.literal(data_dir), f"{{{name}.parquet}}")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(pattern)
 

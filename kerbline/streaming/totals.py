@@ -14,7 +14,8 @@ from kerbline.functions.predicates import within_box
 from kerbline.functions.severity import is_fatal, is_serious
 from kerbline.operators.crashes import label_crashes
 from kerbline.operators.evaluation import class_scores, usable_predictions
-from kerbline.operators.heat import CELL, heat_cell
+from kerbline.operators.heat import heat_cell
+from kerbline.operators.map_grid import CELL
 from kerbline.operators.summaries import casualty_totals
 from kerbline.operators.timeseries import WEEK_DAYS
 from kerbline.schemas import SEVERITY
