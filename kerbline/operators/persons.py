@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import ColumnOrName, lookup
 from kerbline.functions.predicates import differs_from
 from kerbline.operators.skew import join_skewed
-from kerbline.operators.values import fill_defaults, impute_mean, recode
+from kerbline.operators.values import fill_defaults, impute_mean, recode, whole_mean
 from kerbline.schemas import FACTORS, PERSON_DETAIL
 from kerbline.sources.scratch import materialize_counted, materialize_measured
 
@@ -42,6 +42,11 @@ def described_persons(persons: DataFrame) -> DataFrame:
     return persons.filter(differs_from("bodily_injury", UNKNOWN))
 
 
+def mean_age_of(persons: DataFrame) -> int:
+    """The age that fills missing ones, for callers that use it more than once."""
+    return whole_mean(persons, "person_age").first().person_age
+
+
 def person_detail(persons: DataFrame, extra: Sequence[str] = (), mean_age: int | None = None) -> DataFrame:
     """The described persons with whole ages and spelled-out sex, plus the raw ``extra`` columns.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.dates import calendar_features, date_text, season_name
 from kerbline.operators.containment import ShapeIndex
 from kerbline.operators.crashes import location_data, unreadable_crashes
-from kerbline.operators.persons import merged_data, person_detail
+from kerbline.operators.persons import mean_age_of, merged_data, person_detail
 from kerbline.operators.profiling import Tally, missing_counts
 from kerbline.plans import inputs
 from kerbline.plans.ingest import EXPORTS, load_export
@@ -52,7 +52,8 @@ def cleaning_stage(
     warehouse: Warehouse, crashes: DataFrame, persons: DataFrame, boroughs: ShapeIndex, file_format: str = CSV
 ) -> None:
     """Store ``location_data``, ``person_detail`` and ``merged_data``, with their quarantine and reports."""
-    locations, details = materialize(location_data(crashes, boroughs)), person_detail(persons)
+    locations = materialize(location_data(crashes, boroughs))
+    details = person_detail(persons, mean_age=mean_age_of(persons))
     run_together(
         warehouse.spark,
         [

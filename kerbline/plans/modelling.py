@@ -16,8 +16,7 @@ from kerbline.models.saved import SeverityModel
 from kerbline.operators.crashes import location_data
 from kerbline.operators.encoding import fit_codes, with_features
 from kerbline.operators.evaluation import classification_report, count_outcomes, full_matrix, overall_scores
-from kerbline.operators.persons import merged_data, person_detail
-from kerbline.operators.values import whole_mean
+from kerbline.operators.persons import mean_age_of, merged_data, person_detail
 from kerbline.plans import inputs
 from kerbline.plans.cleaning import read_merged
 from kerbline.plans.features import MODEL_INPUTS, examples
@@ -153,8 +152,7 @@ def train_model(merged: DataFrame, persons: DataFrame, learn_from: Column | None
     """Fit a forest on a stored merged table, or on some of its rows; codes and mean age cover all rows."""
     dictionary = materialize(fit_codes(merged))
     rows = with_features(merged if learn_from is None else merged.filter(learn_from), dictionary)
-    mean_age = whole_mean(persons, "person_age").first().person_age
-    return SeverityModel(fit_forest(rows.select(*EXAMPLE_COLUMNS)), dictionary, mean_age)
+    return SeverityModel(fit_forest(rows.select(*EXAMPLE_COLUMNS)), dictionary, mean_age_of(persons))
 
 
 def train_and_save(warehouse: Warehouse, data_dir: str) -> SeverityModel:

@@ -42,7 +42,7 @@ class FeedMatcher:
         self.pairs = table("crash_person_pairs", _PAIR)
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
-        """Process one batch. Its own unmatched persons are not among the waiting ones, so a repeat gives the same rows."""
+        """Process one batch. Only earlier batches' persons count as waiting, so a repeat gives the same rows."""
         with cached(arrivals):
             self.crashes.append(arrivals.filter(F.isnotnull("crash_received_at")), batch)
             new_persons = arrivals.filter(F.isnotnull("received_at")).select(*self.waiting.schema.names)

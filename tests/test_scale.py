@@ -55,6 +55,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, skewed):
         assert per_task.agg(F.max("count")).first()[0] <= 10_000 / 2
 
 
+def test_a_salted_join_survives_losing_its_shuffle_output_halfway(spark, as_if_large, skewed):
+    context = spark.sparkContext
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_skewed(skewed, spark.range(5000).toDF("key"), ["key"], "left").select("id").rdd
+    before = context.runJob(joined, list, range(4))
+    executor = context._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    after = context.runJob(joined, list, range(4, 8))
+    assert sorted(row.id for row in before + after) == list(range(30_000))
+
+
 def test_joins_that_salting_would_corrupt_are_refused(spark, skewed):
     with pytest.raises(ValueError, match="full"):
         join_skewed(skewed, skewed, ["key"], "full")
