@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, NumericType
 
+from kerbline.functions.columns import named
 from kerbline.functions.predicates import all_of
 from kerbline.session import shuffle_partitions
 
@@ -54,25 +56,37 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, wher
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _row_salt(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that differs among the rows of one key, and does not depend on row order when a task is retried.
+
+    A row's ids and measurements separate input that is clustered by key; its partition separates identical rows.
+    """
+    others = [field for field in df.schema if field.name not in keys and isinstance(field.dataType, AtomicType)]
+    numbers = [field for field in others if isinstance(field.dataType, NumericType)]
+    return F.xxhash64(F.spark_partition_id(), *(named(field.name) for field in numbers or others))
+
+
 def join_skewed(
     many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
     """Equi-join where a key may have any number of rows in ``many`` but has few in ``few``.
 
-    If ``few`` is small, Spark broadcasts it and skew does not matter. Otherwise a hot key's rows in ``many``
-    are dealt out by their input partition, which separates even identical rows and does not depend on row
-    order when a task is retried, and its rows in ``few`` are copied once per piece. Hot keys are found in a
-    sample of the key columns, which decides only where rows are joined, never which.
+    If ``few`` is small, Spark broadcasts it and skew does not matter. If ``many`` is small, such as a stream's
+    batch, its keys are broadcast so that only the matching rows of ``few`` are shuffled. Otherwise a hot key's rows
+    in ``many`` are dealt out into pieces, and its rows in ``few`` are copied once per piece. Hot keys are found
+    in a sample of the key columns, which decides only where rows are joined, never which.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
     if is_small(few):
         return join_on(many, few, on, how, where)
     key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
-    if not is_small(many) and (hot := _hot_keys(many, key_hash)):
+    if is_small(many):
+        few = join_on(few, F.broadcast(many.select(*on)), on, "left_semi", None)
+    elif hot := _hot_keys(many, key_hash):
         piece_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         pieces = F.when(key_hash.isin(*hot), piece_counts[key_hash]).otherwise(1)
-        many = many.withColumn("_salt", F.spark_partition_id() % pieces)
+        many = many.withColumn("_salt", F.pmod(_row_salt(many, on), pieces).cast("int"))
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         on = [*on, "_salt"]
     # Without the hint Spark might broadcast the skewed side, and one task would emit a hot key's rows.

@@ -71,10 +71,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name in ``parent``. It, and nothing else, goes when the application ends."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new name in ``parent``. It goes when the application ends, unless removed earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"kerbline-{uuid.uuid4().hex}")
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder and what has been written into it."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

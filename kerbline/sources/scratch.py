@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from kerbline.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, filesystem.TemporaryFolder] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -20,13 +23,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(filesystem.create_temporary_folder(spark, tempfile.gettempdir(), "kerbline"))
+    context.setCheckpointDir(filesystem.TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    return filesystem.create_temporary_folder(spark, _shared_folder(spark), "kerbline")
+    return filesystem.TemporaryFolder(spark, _shared_folder(spark)).path
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -36,9 +39,18 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     Spark sees the table's real size when it decides whether to broadcast it.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark)
-    df.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
+    folder = filesystem.TemporaryFolder(spark, _shared_folder(spark))
+    df.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    stored = spark.read.schema(df.schema).parquet(filesystem.literal(folder.path))
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned, after their last use; other tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

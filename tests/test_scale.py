@@ -1,6 +1,9 @@
 """The paths that large or skewed tables take give the same rows, and the plans hold no quadratic step."""
 
+import re
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +28,7 @@ from kerbline.plans import (
     reports,
 )
 from kerbline.session import overridden
+from kerbline.sources.scratch import materialize, release
 from tests.comparison import assert_matches_sql, rows_of
 from tests.tables import crash, write_tables
 
@@ -48,13 +52,30 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, as_if_large, skewed,
     assert rows_of(salted) == rows_of(skewed.join(few, "key", how).select(*salted.columns))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, skewed):
+@pytest.mark.parametrize("clustered", [False, True])
+def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, skewed, clustered):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_skewed(skewed, spark.range(5000).toDF("key"), ["key"], "left")
+        many = skewed.repartition("key") if clustered else skewed
+        joined = join_skewed(many, spark.range(5000).toDF("key"), ["key"], "left")
         per_task = joined.groupBy(F.spark_partition_id(), "key").count()
         assert per_task.agg(F.max("count")).first()[0] <= 10_000 / 2
 
 
+def test_a_small_batch_narrows_the_large_side_before_the_shuffle(spark):
+    large = spark.range(5_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("detail"))
+    joined = join_skewed(spark.range(-1, 3).toDF("key"), large, ["key"], "left")
+    assert rows_of(joined) == [(-1, None), (0, 0), (1, 2), (2, 4)]
+    assert re.search("BroadcastHashJoin.*LeftSemi", joined._jdf.queryExecution().executedPlan().toString())
+
+
+def test_only_released_scratch_tables_lose_their_files(spark, sample_dir):
+    released, kept = materialize(spark.range(5)), materialize(spark.range(5))
+    given = spark.read.parquet(f"{sample_dir}/boroughs.parquet")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (released, kept, given)]
+    release(released, given)
+    assert [file.exists() for file in files] == [False, True, True]
+
+
 def test_a_salted_join_survives_losing_its_shuffle_output_halfway(spark, as_if_large, skewed):
     context = spark.sparkContext
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
