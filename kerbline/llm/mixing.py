@@ -64,10 +64,10 @@ def plan_mix(
     quotas = store(sainte_lague(shard_sizes, "shard_size", "source_blocks", key="shard", by=["source_key"]))
 
     pieces = _cut_into_blocks(join_skewed(placed, quotas.drop("source_blocks"), _SHARD), max_epochs, block_words)
-    block_start = F.col("block") * block_words
-    is_short = block_start + block_words > max_epochs * F.col("shard_size")
-    block_epoch = F.floor(F.try_divide(block_start, "shard_size"))
-    drawing = [is_short, block_epoch, seeded_hash([*_SHARD, "block"], seed, "mix blocks"), "block"]
+    # Going by the epochs of its first and last word puts a block that straddles two, or overhangs the last, in place.
+    ends = (F.col("block") * block_words + offset for offset in (0, block_words - 1))
+    epochs = [F.floor(F.try_divide(word, "shard_size")) for word in ends]
+    drawing = [*epochs, seeded_hash([*_SHARD, "block"], seed, "mix blocks"), "block"]
     drawn = F.dense_rank().over(Window.partitionBy(*_SHARD).orderBy(*drawing)) <= F.col("seats")
     piece = F.when(drawn & (F.col("size") > 0), F.struct("epoch", "first", "end"))
     described = [*_DOCUMENT, "source_size", "target"]
@@ -144,4 +144,5 @@ def mixed_passages(documents: DataFrame, plan: DataFrame) -> DataFrame:
         "first_word": F.col("first"),
         "taken": taken,
     }
-    return rows.dropDuplicates(["key"]).join(spans, "key").select(*(value.alias(name) for name, value in columns.items()))
+    passages = rows.dropDuplicates(["key"]).join(spans, "key")
+    return passages.select(*(value.alias(name) for name, value in columns.items()))
