@@ -65,7 +65,7 @@ def _url_words(addresses: DataFrame, lexicon: Broadcast) -> DataFrame:
 
 
 def train_url_model(urls: DataFrame, lexicon: Mapping[str, float], seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
-    """Fit naive Bayes, with add-one smoothing, on all distinct hosts and paths in ``url``.
+    """Fit naive Bayes on all distinct hosts and paths in ``url``.
 
     The label is the boolean column ``blocked``. Where that is null or absent, a URL counts as blocked if one of its
     words is a seed word, and the model spreads that evidence to the words that accompany them. Of conflicting
@@ -82,11 +82,12 @@ def train_url_model(urls: DataFrame, lexicon: Mapping[str, float], seed_words: S
     counts = store(examples.select("blocked", F.explode("words").alias("word")).groupBy("word").agg(*by_class))
     blocked_urls, allowed_urls = examples.agg(*by_class).first()
     release(examples)
-    totals = counts.agg(*(F.sum(F.col(name) + 1) for name in (BLOCK, ALLOW))).first()
-    blocked, allowed = ((F.col(name) + 1) / (total or 1) for name, total in zip((BLOCK, ALLOW), totals))
-    weights = counts.select(
-        "word", (F.col(BLOCK) + F.col(ALLOW)).alias("occurrences"), F.log(blocked / allowed).alias("log_ratio")
-    )
+    # Each word gets two imagined occurrences, divided as the classes' words are. One for each class would make every
+    # rare word look like evidence for the smaller class. The two distributions' normalisers then cancel.
+    totals = counts.agg(*(F.zeroifnull(F.sum(name)) + 1 for name in (BLOCK, ALLOW))).first()
+    blocked, allowed = (F.log1p(F.col(name) / (2 * own / sum(totals))) for name, own in zip((BLOCK, ALLOW), totals))
+    occurrences = F.col(BLOCK) + F.col(ALLOW)
+    weights = counts.select("word", occurrences.alias("occurrences"), (blocked - allowed).alias("log_ratio"))
     return UrlModel(shared, weights, math.log((blocked_urls + 1) / (allowed_urls + 1)))
 
 
