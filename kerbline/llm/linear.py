@@ -48,6 +48,11 @@ class LinearModel(NamedTuple):
         return _sigmoid(evidence + features.dense @ self.dense_weights + self.intercept)
 
 
+def constant_model(positive: bool, dense_features: int) -> LinearModel:
+    """A model that is certain of one class whatever it is shown."""
+    return LinearModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(dense_features), np.inf if positive else -np.inf)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
@@ -71,7 +76,7 @@ def fit_linear(features: Features, labels: np.ndarray, penalty: float) -> Linear
     labelled, positive = ~np.isnan(labels), labels == 1
     width = features.dense.shape[1]
     if not 0 < positive.sum() < labelled.sum():
-        return LinearModel(features.keys[:0], np.zeros(0), np.zeros(width), np.inf if positive.any() else -np.inf)
+        return constant_model(positive.any(), width)
 
     telling = _telling(features, labels)
     rows, values = features.rows[telling], features.values[telling]

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import named
-from kerbline.llm.linear import Features, LinearModel, fit_linear
+from kerbline.llm.linear import Features, LinearModel, constant_model, fit_linear
 from kerbline.llm.steps import broadcast_if_few, store
 from kerbline.llm.text import or_empty
 from kerbline.llm.word_arrays import (
     as_lists,
     count_pairs,
+    flat,
     hash_strings,
     owners,
     small_batches,
@@ -34,6 +35,8 @@ STEM_LETTERS = 4
 
 FEATURE_BITS = 26
 
+_MODEL = "keys array<int>, weights array<double>, dense_weights array<double>, intercept double"
+
 _OUTER_PUNCTUATION = r"^[^\p{L}\p{N}]+|[^\p{L}\p{M}\p{N}]+$"
 
 
@@ -90,10 +93,8 @@ def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray, penal
     return probabilities
 
 
-def _training_sample(
-    documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_bytes: int
-) -> pa.Table:
-    """Distinct labelled texts in a repeatable random order, as ``text`` and ``label_<n>``, within both bounds."""
+def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
+    """A stored, repeatable random sample of distinct labelled texts, as ``text``, ``labels`` and their ``draw``."""
     verdicts = {f"label_{n}": named(name).cast("boolean").cast("double") for n, name in enumerate(categories)}
     drawn = (
         labels.select("doc_id", *(value.alias(name) for name, value in verdicts.items()))
@@ -102,23 +103,24 @@ def _training_sample(
         .orderBy(F.xxhash64("doc_id"), *verdicts)
         .limit(max_rows)
     )
-    texts = store(
+    return store(
         documents.select("doc_id", or_empty("text").alias("text"))
         .join(broadcast_if_few(drawn, max_rows), "doc_id")
         .groupBy("text")
-        .agg(*(F.max(name).alias(name) for name in verdicts))
+        .agg(F.array(*map(F.max, verdicts)).alias("labels"))
         .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
     )
+
+
+def _within_bytes(sample: DataFrame, rows: int, max_bytes: int) -> DataFrame:
+    """The texts drawn first, as long as they fit in ``max_bytes`` together."""
     so_far = F.sum("bytes").over(Window.orderBy("draw"))
-    fitting = texts.filter(F.col("bytes") <= max_bytes).select("draw", so_far.alias("so_far"))
-    fitting = fitting.filter(F.col("so_far") <= max_bytes)
-    sample = texts.join(broadcast_if_few(fitting, max_rows), "draw", "left_semi").toArrow()
-    release(texts)
-    return sample.sort_by("draw")
+    fitting = sample.filter(F.col("bytes") <= max_bytes).select("draw", so_far.alias("so_far"))
+    return sample.join(broadcast_if_few(fitting.filter(F.col("so_far") <= max_bytes), rows), "draw", "left_semi")
 
 
 def _sample_features(sample: pa.Table) -> Features:
-    parts, first_row = [text_features(pa.array([], pa.string()))], 0
+    parts, first_row = [], 0
     for batch in small_batches(sample.to_batches()):
         part = text_features(batch["text"])
         parts.append(part._replace(rows=part.rows + first_row))
@@ -145,10 +147,19 @@ def train_chain(
     so cannot leak across folds. A null label leaves the row out of that category only. A category without
     positive examples, as with empty tables, gets probability 0.
     """
-    sample = _training_sample(documents, labels, categories, max_training_rows, max_training_bytes)
-    known = np.column_stack([sample[f"label_{n}"].to_numpy() for n in range(len(categories))])
-    models = fit_chain(_sample_features(sample), known, np.arange(len(sample)) % folds, penalty)
-    return Chain(tuple(categories), tuple(models))
+    width = len(categories)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("draw")
+        known = flat(rows["labels"]).reshape(-1, width)
+        models = fit_chain(_sample_features(rows), known, np.arange(len(rows)) % folds, penalty)
+        return pa.Table.from_pylist([model._asdict() for model in models])
+
+    sample = _labelled_sample(documents, labels, categories, max_training_rows)
+    fitted = _within_bytes(sample, max_training_rows, max_training_bytes).groupBy().applyInArrow(fit, _MODEL).collect()
+    release(sample)
+    models = [LinearModel(np.array(keys, np.int32), *map(np.array, rest)) for keys, *rest in fitted]
+    return Chain(tuple(categories), tuple(models or (constant_model(False, 1 + n) for n in range(width))))
 
 
 def score_categories(documents: DataFrame, chain: Chain) -> DataFrame:
