@@ -18,7 +18,7 @@ CLASS_LIMITS = (32, 1024)
 
 
 def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
-    """The tokens that a set shares with any set to which it is ``percent`` similar, and so also that set's least size."""
+    """The least that a set shares with one to which it is ``percent`` similar, and so that one's least size."""
     return -(-size * percent // 100)
 
 

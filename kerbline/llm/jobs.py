@@ -24,7 +24,12 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 TOXIC_ABOVE = 0.5
 

@@ -38,7 +38,8 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
     content = F.struct(F.when(F.isnotnull("parent_id"), key("parent_id")).alias("above"), score, "role", "text")
-    return messages.groupBy(key("message_id").alias("node")).agg(F.min(content).alias("least")).select("node", "least.*")
+    by_id = messages.groupBy(key("message_id").alias("node"))
+    return by_id.agg(F.min(content).alias("least")).select("node", "least.*")
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

@@ -82,11 +82,9 @@ def _visits(members: DataFrame) -> DataFrame:
 def _tile_links(members: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     """Cut the visitors from each group to each other into pieces, and verify every piece against every opposite one."""
     visits = visits.withColumns({"low": F.least("group", "host"), "high": F.greatest("group", "host")})
+    loads = {side: F.sum(F.when(F.col("group") == F.col(side), F.col("load"))) for side in ("low", "high")}
     piece_counts = visits.groupBy("low", "high").agg(
-        *(
-            F.ceil(F.sum(F.when(F.col("group") == F.col(side), F.col("load"))) / TOKENS_PER_SIDE).alias(f"{side}_pieces")
-            for side in ("low", "high")
-        )
+        *(F.ceil(load / TOKENS_PER_SIDE).alias(f"{side}_pieces") for side, load in loads.items())
     )
     own_pieces, host_pieces = (
         F.when(F.col(group) == F.col("low"), F.col("low_pieces")).otherwise(F.col("high_pieces"))

@@ -67,7 +67,8 @@ def sum_word_values(documents: DataFrame, table: DataFrame, values: Sequence[str
     key = F.coalesce("word", F.concat_ws(" ", F.lit(""), *_DOCUMENT))
     joined = frequencies.withColumn("word", key).join(table.drop("occurrences"), "word", "left")
     copies = F.count("n_words")
-    sums = [(F.sum(F.coalesce(f"settled_{name}", F.col("times") * F.col(name))) / copies).alias(name) for name in values]
+    amounts = {name: F.coalesce(f"settled_{name}", F.col("times") * F.col(name)) for name in values}
+    sums = [(F.sum(amount) / copies).alias(name) for name, amount in amounts.items()]
     return (
         joined.groupBy(*_DOCUMENT)
         .agg(F.max("n_bytes").alias("n_bytes"), F.max("n_words").alias("n_words"), copies.alias("copies"), *sums)
