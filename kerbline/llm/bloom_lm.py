@@ -109,7 +109,7 @@ def train_bloom_model(training: DataFrame, vocabulary: Vocabulary, order: int =
     shards = max(MIN_SHARDS, math.ceil(order * vocabulary.tokens / GRAMS_PER_SHARD))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
+        for batch in arrays.small_batches(batches, arrays.BYTES_PER_COUNTED_SLICE):
             keys, counts = _gram_counts(batch["text"], order)
             yield _by_shard(shards, keys, counts=counts.astype(np.int32))
 
@@ -154,7 +154,7 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: _Scorer, sc
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels_of = LogFrequencyFilter(*shared.value).levels
-        for batch in arrays.small_batches(batches):
+        for batch in arrays.small_batches(batches, arrays.BYTES_PER_COUNTED_SLICE):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer.scores(batch["text"], levels_of)})
 
     return texts.mapInArrow(score_batches, schema)
@@ -163,7 +163,7 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: _Scorer, sc
 def _score_by_shuffle(texts: DataFrame, model: BloomModel, scorer: _Scorer, schema: str) -> DataFrame:
     shards = model.shards
     text_bytes = texts.agg(F.count("*") + F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(text_bytes // arrays.BYTES_PER_SLICE + 1))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(text_bytes // arrays.BYTES_PER_COUNTED_SLICE + 1))
 
     def distinct_keys(rows: pa.Table) -> np.ndarray:
         return _gram_counts(rows["text"].combine_chunks(), scorer.order)[0]

@@ -26,7 +26,7 @@ from kerbline.session import shuffle_partitions
 POSTINGS_PER_SHARD = 2_000_000
 
 # A shingle is hot if so many sets of one batch hold it. The hottest are broadcast, at 12 bytes each.
-HOT_SETS_PER_BATCH = 16
+HOT_SETS_PER_BATCH = 4
 MAX_HOT_SHINGLES = 500_000
 
 _POSTINGS = "shard int, set_ids array<bigint>, runs array<int>, tokens array<bigint>"
@@ -124,10 +124,16 @@ def _postings(texts: pa.Array, width: int, hot: pa.Table, shard_count: int) -> p
 def _shared_postings(rows: pa.Table, hot: pa.Table, shard_count: int) -> pa.Table:
     """A shard's postings whose token is in several sets, with that frequency, addressed to the sets' shards."""
     set_ids, tokens = _unpack(rows)
-    distinct, codes, repeats = np.unique(tokens, return_inverse=True, return_counts=True)
+    # Most tokens occur once. A plain sort finds the others far faster than one that keeps track of the sets.
+    ordered = np.sort(tokens)
+    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
+    wanted = pa.array(np.concatenate([repeats, hot["token"].to_numpy().view(np.uint64)]))
+    is_wanted = pc.is_in(tokens, wanted).to_numpy(zero_copy_only=False)
+    set_ids, tokens = set_ids[is_wanted], tokens[is_wanted]
+
+    distinct, codes = np.unique(tokens, return_inverse=True)
     known = _hot_frequencies(distinct, hot)
-    kept = np.flatnonzero(((repeats > 1) | (known > 0))[codes])
-    kept = kept[np.lexsort((codes[kept], set_ids[kept]))]
+    kept = np.lexsort((codes, set_ids))
     # Copies of a document in different batches have each sent its postings.
     kept = kept[arrays.run_starts(set_ids[kept], codes[kept])]
     frequencies = np.where(known, known, np.bincount(codes[kept], minlength=len(distinct))).astype(np.int32)

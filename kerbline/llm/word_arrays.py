@@ -9,7 +9,11 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # A task works on about this much text at a time, which bounds its memory whatever the session's batch size.
-BYTES_PER_SLICE = 6 * 2**20
+# Arrays of this size also stay in the processor's cache and are reused by the allocator.
+BYTES_PER_SLICE = 2**20
+
+# Work that is done once per distinct word or n-gram of a slice gains from larger slices.
+BYTES_PER_COUNTED_SLICE = 6 * 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -27,26 +31,26 @@ class Words(NamedTuple):
         return hash_strings(self.distinct)[self.codes]
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Row ranges that each hold about ``BYTES_PER_SLICE`` of text; a text is never cut."""
+def text_slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> Iterator[slice]:
+    """Row ranges that each hold about ``size`` bytes of text; a text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.append(run_starts(np.cumsum(sizes, dtype=np.int64) // BYTES_PER_SLICE), len(texts))
+    cuts = np.append(run_starts(np.cumsum(sizes, dtype=np.int64) // size), len(texts))
     return map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of bounded ``text`` size."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space; a null text has no words."""
-    pieces = pc.ascii_split_whitespace(texts)
-    flat = pieces.flatten()
-    is_word = pc.not_equal(flat, "")
-    encoded = flat.filter(is_word).dictionary_encode()
-    rows = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.bincount(rows, minlength=len(texts)))
+    # Arrow would give an empty word for white space at either end, and for an empty text.
+    trimmed = pc.ascii_trim_whitespace(texts)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    encoded = words.flatten().dictionary_encode()
+    counts = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

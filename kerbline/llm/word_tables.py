@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.text import or_empty
-from kerbline.llm.word_arrays import Words, count_pairs, owners, small_batches, split_words
+from kerbline.llm.word_arrays import BYTES_PER_COUNTED_SLICE, Words, count_pairs, owners, small_batches, split_words
 
 # Together these bound the broadcast half at 16 MB of words.
 COMMON_WORDS = 250_000
@@ -32,7 +32,7 @@ def count_words(documents: DataFrame, lower: bool = False) -> DataFrame:
     """``(word, occurrences)`` over all of ``text``, with A to Z in lower case if asked."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BYTES_PER_COUNTED_SLICE):
             words = _words_of(batch, lower)
             yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
@@ -55,7 +55,7 @@ def sum_word_values(documents: DataFrame, table: DataFrame, values: Sequence[str
     shared = documents.sparkSession.sparkContext.broadcast(common.drop("occurrences").toArrow())
 
     def frequencies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BYTES_PER_COUNTED_SLICE):
             yield from _frequencies(batch, _words_of(batch, lower), shared.value).to_batches()
 
     texts = documents.select("doc_id", F.hash(or_empty("text")).alias("text_hash"), or_empty("text").alias("text"))
