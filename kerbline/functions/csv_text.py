@@ -6,7 +6,7 @@ opposite on both counts, so lines are matched against RFC 4180 instead.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from kerbline.functions.columns import reusable
 
@@ -34,13 +34,17 @@ NULL_TOKENS = (
 )
 
 # Possessive quantifiers never backtrack, so a line of any length takes linear time and constant stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_OPEN_ENDED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 
 _NUMBER_PATTERNS = {
     LongType(): r"\A[+-]?[0-9]++\z",
     DoubleType(): r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
 }
 
+INFERRED_TYPES = (LongType(), DoubleType(), StringType())
+
 
 def split_fields(line: Column) -> Column:
     """A line's fields, still in their quotes; null when the line is empty or its quoting is broken."""
@@ -52,6 +56,21 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def opens_record(line: Column) -> Column:
+    """Whether a line is well-formed up to its end, which falls inside a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A{_OPEN_ENDED}\z")
+
+
+def continues_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field also ends inside one."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}(?:",{_OPEN_ENDED})?\z')
+
+
+def closes_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field is the well-formed end of its record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\z')
+
+
 def unquote(field: Column) -> Column:
     """The text of a well-formed field."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -73,3 +92,8 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     pattern = _NUMBER_PATTERNS.get(data_type)
     value = text.try_cast(data_type)
     return F.when(text.rlike(pattern), value) if pattern else value
+
+
+def narrowest_type(text: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the first type that holds a text; null for null."""
+    return F.coalesce(*(F.when(parse_field(text, kind).isNotNull(), n) for n, kind in enumerate(INFERRED_TYPES)))

@@ -10,6 +10,7 @@ from kerbline.sources.csv_exports import (
     ExportLayout,
     accepted_lines,
     header_report,
+    inferred_columns,
     parse_lines,
     read_export,
     rejected_lines,
@@ -47,6 +48,12 @@ def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return crash.unionByName(person)
 
 
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every CSV file without a declared schema: each column's inferred type and its missing values."""
+    crash, person = (inferred_columns(read_export(spark, data_dir, layout), layout.source) for layout in EXPORTS)
+    return crash.unionByName(person)
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines of both exports that loading rejects, with the reason, as one work list for repairs."""
     crash, person = (

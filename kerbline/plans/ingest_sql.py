@@ -92,6 +92,24 @@ HEADER_CHECK = _for_both_exports("""
         CASE WHEN position IS NULL THEN 'missing' WHEN column_name IN needed THEN 'needed' ELSE 'extra' END AS status
     FROM (SELECT *, unnest(list_distinct(names || needed)) AS column_name FROM headers)""")
 
+INFERRED_COLUMNS = _for_both_exports(f"""
+    SELECT file_name, position, column_name,
+        CASE WHEN count(line_id) = 0 THEN 'string'
+            WHEN count(line_id) = count(TRY_CAST(cell AS BIGINT))
+                FILTER (regexp_full_match(cell, '{_NUMBER_SHAPES["BIGINT"]}')) THEN 'bigint'
+            WHEN count(cell) = count(*) FILTER (regexp_full_match(cell, '{_NUMBER_SHAPES["DOUBLE"]}')) THEN 'double'
+            ELSE 'string' END AS inferred_type,
+        count(line_id) AS row_count, count(line_id) - count(cell) AS missing, count(cell) AS present
+    FROM (
+        SELECT h.*, d.line_id, if(d.fields[position + 1] IN {_NULL_TOKENS}, NULL, d.fields[position + 1]) AS cell
+        FROM (
+            SELECT file_name, line_text, len(fields) AS width,
+                (generate_subscripts(fields, 1) - 1)::INT AS position, unnest(fields) AS column_name
+            FROM split WHERE is_header
+        ) h LEFT JOIN split d ON d.file_name = h.file_name AND len(d.fields) = width AND d.line_text <> h.line_text
+    )
+    GROUP BY file_name, position, column_name""")
+
 CRASHES_AFTER_CSV = f"""{WITH_LABELLED}
 SELECT collision_id, crash_date, {without_nan("latitude")}, {without_nan("longitude")},
     list_filter(

@@ -13,13 +13,20 @@ from pyspark.sql.types import StringType, StructType
 
 from kerbline.errors import MissingInputError
 from kerbline.functions.columns import ColumnOrName, reusable
-from kerbline.functions.csv_text import null_if_token, parse_field, split_fields, unquote
+from kerbline.functions.csv_text import (
+    INFERRED_TYPES,
+    narrowest_type,
+    null_if_token,
+    parse_field,
+    split_fields,
+    unquote,
+)
 from kerbline.functions.predicates import all_of, any_of
 from kerbline.operators.skew import join_skewed
 from kerbline.schemas import CRASH_REPORT, PERSON_RECORD
 from kerbline.sources import filesystem
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import has_table, read_table, table_path
 from kerbline.sources.text_records import read_records
 
 
@@ -48,27 +55,35 @@ PERSON_EXPORT = ExportLayout(
 )
 
 
-def read_export(spark: SparkSession, data_dir: str, layout: ExportLayout) -> DataFrame:
-    """An export's lines, from the table ``<source>_csv_lines`` or else the files in ``<source>_csv/``."""
+def export_path(spark: SparkSession, data_dir: str, layout: ExportLayout) -> str:
+    """The table ``<source>_csv_lines`` or else the folder of files ``<source>_csv``; fails without either."""
     table = f"{layout.source}_csv_lines"
-    if filesystem.exists(spark, filesystem.child(data_dir, f"{table}.parquet")):
-        return read_table(spark, data_dir, table)
+    if has_table(spark, data_dir, table):
+        return table_path(spark, data_dir, table)
     folder = filesystem.child(data_dir, f"{layout.source}_csv")
     if not filesystem.matching(spark, folder, "[!._]*"):
         raise MissingInputError(
             f"Missing input: expected {layout.source} CSV files in {folder} or the table {table} beside it"
         )
-    return read_records(spark, folder)
+    return folder
+
+
+def read_export(spark: SparkSession, data_dir: str, layout: ExportLayout) -> DataFrame:
+    """An export's lines, from its table of lines or else from its files."""
+    path = export_path(spark, data_dir, layout)
+    if path.endswith(".parquet"):
+        return read_table(spark, data_dir, f"{layout.source}_csv_lines")
+    return read_records(spark, path)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file its ``header_id`` and its header fields, as ``raw_names`` and normalised as ``names``."""
+    """Per file its ``header`` with its ``header_id``, and its fields as ``raw_names`` and normalised as ``names``."""
     first = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
     )
     fields = F.coalesce(split_fields(F.col("header")), F.array().cast("array<string>"))
     names = F.transform("raw_names", lambda name: F.translate(name, " ", "_"))
-    return first.withColumn("raw_names", F.transform(fields, unquote)).withColumn("names", names).drop("header")
+    return first.withColumn("raw_names", F.transform(fields, unquote)).withColumn("names", names)
 
 
 def header_report(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -90,6 +105,44 @@ def header_report(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     )
 
 
+def inferred_columns(lines: DataFrame, source: str) -> DataFrame:
+    """Per file and header field, the narrowest type that holds its values, and how many of them are missing.
+
+    Blank and malformed lines and repeats of the header are skipped. As in tools that have no nullable integers, a
+    column with a missing value is at least ``double``. A file without usable lines has ``string`` columns.
+    """
+    headers = materialize(_headers(lines).select("file_name", "header", "raw_names"))
+    shapes = headers.select("file_name", "header", F.size("raw_names").alias("field_count"))
+    split = join_skewed(lines, shapes, ["file_name"]).withColumn("fields", split_fields(F.col("line_text")))
+    usable = (F.col("line_text") != F.col("header")) & (F.array_size("fields") == F.col("field_count"))
+    seen = (
+        split.select("file_name", F.posexplode(F.when(usable, F.col("fields"))).alias("position", "field"))
+        .withColumn("value", null_if_token(unquote(F.col("field"))))
+        .groupBy("file_name", "position")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("value").alias("present"),
+            F.max(narrowest_type(F.col("value"))).alias("widest"),
+        )
+    )
+    columns = headers.select("file_name", F.posexplode("raw_names").alias("position", "column_name"))
+    missing = F.col("row_count") - F.col("present")
+    type_names = F.lit([kind.simpleString() for kind in INFERRED_TYPES])
+    inferred = type_names[F.greatest("widest", (missing > 0).cast("int"))]
+    return (
+        columns.join(seen, ["file_name", "position"], "left")
+        .fillna(0, ["row_count", "present"])
+        .select(
+            F.lit(source).alias("source"),
+            *columns.columns,
+            F.when(F.col("row_count") == 0, "string").otherwise(inferred).alias("inferred_type"),
+            "row_count",
+            missing.alias("missing"),
+            "present",
+        )
+    )
+
+
 def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """Every data line with its typed fields and a ``reason`` to reject it, which is null for a good line."""
     file_layouts = materialize(_headers(lines).select(*_file_layout(layout)))

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructType
 
 from kerbline.errors import require_columns
 from kerbline.functions.columns import named
-from kerbline.functions.csv_text import null_if_token, parse_field
+from kerbline.functions.csv_text import INFERRED_TYPES, narrowest_type, null_if_token
 from kerbline.functions.dates import parse_date
 from kerbline.sources import filesystem
 
@@ -73,13 +73,8 @@ def _convert(text: Column, data_type: DataType) -> Column:
 
 def _infer_schema(text: DataFrame, dates: Sequence[str]) -> StructType:
     """Spark's own inference knows one null token only, and would leave a column with ``N/A`` as text."""
-    types = (LongType(), DoubleType(), StringType())
-
-    def narrowest(value: Column) -> Column:
-        return F.coalesce(*(F.when(parse_field(value, kind).isNotNull(), n) for n, kind in enumerate(types)))
-
-    needed = text.agg(*(F.max(narrowest(named(name))) for name in text.columns)).first()
+    needed = text.agg(*(F.max(narrowest_type(named(name))) for name in text.columns)).first()
     schema = StructType()
     for name, position in zip(text.columns, needed):
-        schema.add(name, DateType() if name in dates else types[-1 if position is None else position])
+        schema.add(name, DateType() if name in dates else INFERRED_TYPES[-1 if position is None else position])
     return schema

@@ -26,6 +26,11 @@ INPUT_SCHEMAS = {
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds an input table."""
+    return filesystem.exists(spark, filesystem.child(data_dir, f"{name}.parquet"))
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table lies; fails if it is not there."""
     path = filesystem.child(data_dir, f"{name}.parquet")

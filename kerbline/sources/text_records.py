@@ -1,63 +1,86 @@
-"""Reading a folder of CSV files as a table of numbered records, with large files split over tasks."""
+"""Reading a folder of CSV files as a table of numbered records, with large files split over tasks.
+
+Spark's multi-line CSV reader gives a whole file to one task, and after an unclosed quote it takes the good lines
+that follow into the same value. Quarantining needs damage to cost only the damaged line. So files are read as plain
+lines, and only runs of lines that together are one well-formed record are put back together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.csv_text import split_fields
+from kerbline.functions.csv_text import closes_record, continues_record, opens_record
 from kerbline.operators.ranking import number_rows
+from kerbline.operators.skew import join_skewed
+from kerbline.sources import filesystem
 from kerbline.sources.scratch import materialize, materialize_counted
 
-# Two unbalanced quotes farther apart than this many lines are taken for damage, not for one quoted value.
-MAX_RECORD_LINES = 1000
+# A line's id is its file's place in name order, from 0, times this, plus its number in the file, from 1.
+IDS_PER_FILE = 10**11
 
-_LINE = ["file_name", "line_id"]
+_LINES_PER_STRIDE = 10_000
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, line_text)`` per record, with ``line_id`` the number of its first line, from 1."""
-    return _join_quoted_breaks(_numbered_lines(spark, folder)).select("line_id", "file_name", "line_text")
-
-
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, file_name, line_text)`` per record of any length, under the id of its first line."""
     # How files are cut into blocks depends on the executors present, so the blocks are fixed by storing them.
-    lines = materialize(
-        spark.read.text(folder).select(
+    stored, openings = materialize_counted(
+        spark.read.text(filesystem.literal(folder)).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
-        )
+        ),
+        where=opens_record(F.col("line_text")),
     )
-    # A block's lines are read consecutively, so one shift per block turns read order into line numbers.
+    lines = _numbered(stored)
+    return _join_quoted_breaks(lines) if openings else lines
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A block's lines are read consecutively, so one shift per block turns read order into line ids."""
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
+    file_no = F.dense_rank().over(Window.orderBy("file_name")) - 1
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = materialize(blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("shift")))
+    shift = file_no * IDS_PER_FILE + lines_so_far - F.col("last")
+    shifts = materialize(blocks.select("file_name", "block", shift.alias("shift")))
     line_id = (F.col("read_order") + F.col("shift")).alias("line_id")
-    return lines.join(shifts, ["file_name", "block"]).select("file_name", line_id, "line_text")
+    return lines.join(shifts, ["file_name", "block"]).select(line_id, "file_name", "line_text")
 
 
-def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Make one record of the lines from one unbalanced quote to the next, if that is well-formed.
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that holds line breaks.
 
-    Otherwise the lines stay apart, so a stray quote cannot swallow the good lines after it.
+    Such a record runs from an opening line to the next line that cannot merely continue it, if that one closes it.
+    Otherwise the opening quote was a stray one, and its line stays alone.
     """
-    unbalanced = lines.filter(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(*_LINE)
-    spanned, count = materialize_counted(
-        number_rows(unbalanced, ["file_name"], ["line_id"])
-        .groupBy("file_name", F.ceil(F.col("row_no") / 2))
-        .agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-        .filter(F.col("last") - F.col("first") < MAX_RECORD_LINES)
-        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_id"))
+    text = F.col("line_text")
+    turns = lines.filter(~continues_record(text)).select(
+        "line_id", "file_name", opens_record(text).alias("opens"), closes_record(text).alias("closes")
+    )
+    turns = number_rows(turns, [], ["line_id"])
+    starts = turns.filter("opens").select("file_name", "row_no", F.col("line_id").alias("first"))
+    turn_before = (F.col("row_no") - 1).alias("row_no")
+    ends = turns.filter("closes").select("file_name", turn_before, F.col("line_id").alias("last"))
+    spans = starts.join(ends, ["file_name", "row_no"]).select("first", "last", F.col("row_no").alias("turn_no"))
+
+    # A line such as '",x' could both close a record and open one. In a chain of those, every other span is real.
+    chained = number_rows(spans, [], ["first"]).withColumn("chain", F.col("turn_no") - F.col("row_no"))
+    heads = chained.groupBy("chain").agg(F.min("row_no").alias("head"))
+    real = join_skewed(chained, heads, ["chain"], where=(F.col("row_no") - F.col("head")) % 2 == 0)
+    return real.select("first", "last")
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    stride_end = F.least(F.col("stride") + _LINES_PER_STRIDE - 1, "last")
+    spanned = materialize(
+        _record_spans(lines)
+        .withColumn("stride", F.explode(F.sequence("first", "last", F.lit(_LINES_PER_STRIDE))))
+        .select("first", F.explode(F.sequence("stride", stride_end)).alias("line_id"))
     )
-    if not count:
-        return lines
-    parts = F.col("parts")
-    records = materialize(
-        lines.join(spanned, _LINE)
-        .groupBy("file_name", "first")
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line_text"))).alias("parts"))
-        .select("file_name", parts["line_id"].alias("ids"), F.array_join(parts["line_text"], "\n").alias("line_text"))
-        .filter(split_fields(F.col("line_text")).isNotNull())
+    parts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
+    records = (
+        lines.join(spanned, "line_id")
+        .groupBy("first", "file_name")
+        .agg(F.array_join(parts["line_text"], "\n").alias("line_text"))
     )
-    single_lines = lines.join(records.withColumn("line_id", F.explode("ids")), _LINE, "left_anti")
-    return single_lines.unionByName(records.withColumn("line_id", F.get("ids", 0)).drop("ids"))
+    return lines.join(spanned, "line_id", "left_anti").unionByName(records.withColumnRenamed("first", "line_id"))

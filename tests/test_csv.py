@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 from kerbline.errors import MissingColumnsError, MissingInputError
 from kerbline.functions.csv_text import split_fields, unquote
 from kerbline.plans.cleaning import run_cleaning_stage
-from kerbline.plans.ingest import ingest_crash_csv, ingest_person_csv
+from kerbline.plans.ingest import infer_csv_schema, ingest_crash_csv, ingest_person_csv
 from kerbline.session import overridden
 from kerbline.sources.csv_files import read_csv, read_written_csv, write_csv
 from kerbline.sources.tables import small_table
-from kerbline.sources.text_records import read_records
+from kerbline.sources.text_records import IDS_PER_FILE, read_records
 from tests.comparison import rows_of
+from tests.tables import csv_lines, write_tables
 
 PERSON_HEADER = "COLLISION ID,PERSON_AGE,PERSON_TYPE,PERSON_SEX,BODILY_INJURY,EJECTION"
 
@@ -73,7 +74,7 @@ def test_export_files_are_loaded_and_bad_lines_quarantined(spark, tmp_path, ware
         ("a.csv", 5, bad[2], "malformed"),
         ("a.csv", 6, bad[3], "bad_number"),
         ("a.csv", 7, bad[4], "bad_number"),
-        ("b.csv", 2, "8", "missing_column"),
+        ("b.csv", IDS_PER_FILE + 2, "8", "missing_column"),
     ]
 
 
@@ -82,8 +83,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 3001)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         lines = rows_of(read_records(spark, str(tmp_path)))
-    assert len(lines) == 6000
-    assert all(str(line_id) == text for line_id, _, text in lines)
+    assert len({line_id for line_id, *_ in lines}) == len(lines) == 6000
+    assert all(str(line_id % IDS_PER_FILE) == text for line_id, _, text in lines)
 
 
 def test_quoted_line_breaks_make_one_record_but_stray_quotes_swallow_nothing(spark, tmp_path):
@@ -93,6 +94,36 @@ def test_quoted_line_breaks_make_one_record_but_stray_quotes_swallow_nothing(spa
     assert found == list(zip([1, 2, 4, 8, 9, 10, 11], records))
 
 
+def test_a_stray_quote_costs_one_line_and_quoted_text_never_becomes_a_row(spark, tmp_path, warehouse):
+    strays = ['1,2,5" kerb,M,x,y', '1,2,"cut off,M,x,y']
+    # The last two values end in a line break, so their closing lines look like opening ones.
+    values = ["a\n999,30,Driver,M,x,y\nb", "line\n" * 5000 + "end", "\n", "\n"]
+    records = [f'{number},1,"{value}",M,x,y' for number, value in enumerate(values)]
+    (tmp_path / "person_csv").mkdir()
+    for name, stray in zip("ab", strays):
+        (tmp_path / "person_csv" / f"{name}.csv").write_text("\n".join([PERSON_HEADER, stray, *records]))
+    loaded = ingest_person_csv(spark, str(tmp_path), warehouse.folder)
+    assert rows_of(loaded.select("collision_id", "person_type")) == sorted([*enumerate(values)] * 2)
+    assert loaded.select("line_id").distinct().count() == 8
+    assert [row[0] for row in rows_of(warehouse.read("rejected_person_lines").select("line_text"))] == sorted(strays)
+
+
+def test_each_files_types_are_inferred_from_its_usable_lines(spark, tmp_path):
+    header = 'id,"gap py",wide,word,none,id'
+    lines = [header, "+1,1,9223372036854775808,1,NA,1e3", '"-2",N/A,1, 2,,.5', "", header, "1,2", '1,"2,3,4,5,6']
+    files = {"full": lines, "bare": ["only"], "broken": ['"a', "1"], "blank": ["", "1"]}
+    data_dir = write_tables(tmp_path, crash_csv_lines=csv_lines(files), person_csv_lines=[])
+    assert rows_of(infer_csv_schema(spark, data_dir).drop("source")) == [
+        ("bare", 0, "only", "string", 0, 0, 0),
+        ("full", 0, "id", "bigint", 2, 0, 2),
+        ("full", 1, "gap py", "double", 2, 1, 1),
+        ("full", 2, "wide", "double", 2, 0, 2),
+        ("full", 3, "word", "string", 2, 0, 2),
+        ("full", 4, "none", "double", 2, 2, 0),
+        ("full", 5, "id", "double", 2, 0, 2),
+    ]
+
+
 def test_a_missing_export_says_where_it_was_expected(spark, tmp_path):
     for job in (ingest_crash_csv, run_cleaning_stage):
         with pytest.raises(MissingInputError, match="crash CSV files in .*crash_csv"):
