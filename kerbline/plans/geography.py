@@ -10,6 +10,7 @@ from kerbline.functions.predicates import has_finite_position, within_box
 from kerbline.functions.projections import is_supported_srid
 from kerbline.functions.severity import is_serious
 from kerbline.operators.containment import index_shapes
+from kerbline.operators.junctions import recovered_positions
 from kerbline.operators.nearest_shape import with_nearest_shape
 from kerbline.operators.profiling import Tally
 from kerbline.operators.shapes import shape_vertices, to_degrees
@@ -32,7 +33,7 @@ def _valid(zones: DataFrame) -> DataFrame:
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(materialize(_parsed_zones(spark, data_dir).drop("feature_json")))
+    return _valid(_parsed_zones(spark, data_dir))
 
 
 def reproject_borough_outlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def read_zone_geojson(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Returns every feature's status and, for a valid one, its name, part counts and bounds.
     """
-    parsed = materialize(_parsed_zones(spark, data_dir))
+    parsed = _parsed_zones(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
     warehouse.replace("zones", _valid(parsed))
     warehouse.replace("invalid_zones", parsed.filter(F.col("status") != VALID).drop("zone_name", "outline"))
@@ -111,3 +112,8 @@ def nearest_borough_for_unlocated(spark: SparkSession, data_dir: str) -> DataFra
         materialize(unlocated.select("collision_id", "latitude", "longitude")), boroughs, "nearest_borough"
     )
     return nearest.select("collision_id", "nearest_borough", "distance_m")
+
+
+def recover_crash_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions for the crashes whose coordinates are missing or impossible, from others at the same junction."""
+    return recovered_positions(read_table(spark, data_dir, "crashes"))

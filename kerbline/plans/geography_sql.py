@@ -74,3 +74,22 @@ closest AS (
 )
 SELECT collision_id, min(shape) AS nearest_borough, if(best < 0.001, 0, best) AS distance_m
 FROM closest WHERE own <= best + 0.001 GROUP BY collision_id, best"""
+
+RECOVERED_POSITIONS = f"""
+WITH named AS (
+    SELECT collision_id, latitude, longitude, ({IN_BOX}) IS TRUE AS placed, list_sort(list_filter(
+        [trim(regexp_replace(lower(street), ' +', ' ', 'g'), ' ') FOR street IN [on_street_name, cross_street_name]],
+        lambda plain: plain NOT IN ('', 'n/a'))) AS streets
+    FROM crashes
+),
+best AS (
+    SELECT streets, latitude, longitude, count(*) AS agreeing, sum(count(*)) OVER (PARTITION BY streets) AS crashes
+    FROM named WHERE placed AND len(streets) = 2 GROUP BY streets, latitude, longitude
+    QUALIFY row_number() OVER (PARTITION BY streets ORDER BY count(*) DESC, latitude, longitude) = 1
+)
+SELECT collision_id,
+    CASE WHEN len(streets) < 2 THEN 'no_junction' WHEN agreeing IS NULL THEN 'unknown_junction'
+        ELSE 'recovered' END AS status,
+    best.latitude, best.longitude, coalesce(crashes, 0)::BIGINT AS junction_crashes,
+    coalesce(agreeing, 0) AS agreeing_crashes
+FROM named LEFT JOIN best USING (streets) WHERE NOT placed"""

@@ -1,25 +1,49 @@
 """Boundaries, delivered as a table of outlines or as GeoJSON features."""
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.projections import DEGREES_SRID, is_supported_srid, outline_in_degrees
-from kerbline.schemas import OUTLINE
+from kerbline.schemas import BOROUGHS, OUTLINE
+from kerbline.session import overridden
 from kerbline.sources import filesystem
-from kerbline.sources.tables import read_table
+from kerbline.sources.scratch import materialize
+from kerbline.sources.tables import check_table, has_table, read_table, table_path
 
 VALID = "ok"
 
+# JSON allows an object to repeat a key. The setting belongs to the whole session, so one thread uses it at a time.
+_LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_parsing = Lock()
+
+
+def boroughs_path(spark: SparkSession, data_dir: str) -> str:
+    """The table ``boroughs`` or else the collection ``boroughs.geojson``; fails without either."""
+    if has_table(spark, data_dir, "boroughs"):
+        return table_path(spark, data_dir, "boroughs")
+    collection = filesystem.child(data_dir, "boroughs.geojson")
+    filesystem.require_input(spark, collection, "the table boroughs, or a GeoJSON collection")
+    return collection
+
+
+def check_boroughs(spark: SparkSession, data_dir: str) -> None:
+    """Fail if the boroughs come as a table that lacks a needed column."""
+    if has_table(spark, data_dir, "boroughs"):
+        check_table(spark, data_dir, "boroughs", BOROUGHS.names)
+
 
 def read_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(boro_name, srid, outline)`` from the table ``boroughs`` or else the collection ``boroughs.geojson``.
 
     An invalid feature fails the job, since leaving a borough out would silently drop all of its crashes.
     """
-    table, collection = (filesystem.child(data_dir, f"boroughs.{ending}") for ending in ("parquet", "geojson"))
-    if filesystem.exists(spark, table) or not filesystem.exists(spark, collection):
+    collection = boroughs_path(spark, data_dir)
+    if collection.endswith(".parquet"):
         return read_table(spark, data_dir, "boroughs")
-    features = spark.read.json(collection, "features array<string>", multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    features = reader.json(filesystem.literal(collection), "features array<string>")
     features = features.select(F.lit(DEGREES_SRID).alias("srid"), F.explode("features").alias("feature_json"))
     complaint = F.raise_error(F.concat(F.lit(f"A feature of {collection} is invalid: "), "status"))
     outline = F.coalesce("outline", complaint).alias("outline")
@@ -30,7 +54,7 @@ def parse_features(features: DataFrame, name_property: str) -> DataFrame:
     """Add to each feature a ``status`` and, if it is valid, its name and its ``outline`` in degrees.
 
     The status is ``bad_json``, ``bad_geometry``, ``bad_srid`` or ``ok``. A Polygon becomes an outline of one
-    polygon, so that later steps know one shape only.
+    polygon, so that later steps know one shape only. The result is stored, so each feature is parsed once.
     """
     feature, outline = F.col("_feature"), F.col("outline")
     status = (
@@ -41,14 +65,15 @@ def parse_features(features: DataFrame, name_property: str) -> DataFrame:
     )
     valid = F.col("status") == VALID
     name = F.try_variant_get(feature["properties"], f"$['{name_property}']", "string")
-    return (
-        features.withColumn("_feature", _json_object(F.col("feature_json")))
-        .withColumn("outline", _outline(feature["geometry"]))
-        .withColumn("status", status)
-        .withColumn(name_property, F.when(valid, name))
-        .withColumn("outline", F.when(valid, outline_in_degrees("outline", "srid")))
-        .drop("_feature")
-    )
+    with _parsing, overridden(features.sparkSession, _LENIENT_JSON):
+        return materialize(
+            features.withColumn("_feature", _json_object(F.col("feature_json")))
+            .withColumn("outline", _outline(feature["geometry"]))
+            .withColumn("status", status)
+            .withColumn(name_property, F.when(valid, name))
+            .withColumn("outline", F.when(valid, outline_in_degrees("outline", "srid")))
+            .drop("_feature")
+        )
 
 
 def _json_object(text: Column) -> Column:

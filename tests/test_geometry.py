@@ -1,5 +1,6 @@
 """Containment and nearest-shape joins against brute force, and the boundary jobs' stored tables."""
 
+import json
 import math
 from itertools import pairwise, product
 from random import Random
@@ -8,10 +9,10 @@ import pytest
 
 from kerbline.operators.containment import index_shapes
 from kerbline.operators.nearest_shape import with_nearest_shape
-from kerbline.plans.geography import read_zone_geojson, reproject_borough_outlines
+from kerbline.plans.geography import read_zone_geojson, recover_crash_positions, reproject_borough_outlines
 from kerbline.sources.tables import small_table
 from tests.comparison import rows_of
-from tests.tables import box, ring
+from tests.tables import box, crash, ring, write_tables
 
 SHAPES = "shape int, outline array<array<array<array<double>>>>"
 POINTS = "longitude double, latitude double"
@@ -102,3 +103,26 @@ def test_unsupported_boroughs_are_reported(spark, awkward_dir, warehouse, caplog
     reproject_borough_outlines(spark, awkward_dir, warehouse.folder)
     assert rows_of(warehouse.read("unsupported_boroughs")) == [("Unsupported", 3857)]
     assert "unsupported coordinate system" in caplog.text
+
+
+def test_a_feature_may_repeat_a_property(spark, tmp_path):
+    geometry = json.dumps({"type": "Polygon", "coordinates": [box(0, 0, 1, 1)]})
+    feature = f'{{"properties": {{"note": 1, "note": 2, "zone_name": "Twice"}}, "geometry": {geometry}}}'
+    data_dir = write_tables(tmp_path, zone_features=[{"zone_id": 1, "srid": 4326, "feature_json": feature}])
+    assert read_zone_geojson(spark, data_dir).first()[:3] == (1, "ok", "Twice")
+
+
+def test_unplaced_crashes_get_the_commonest_position_of_their_junction(spark, tmp_path):
+    reports = [
+        *[((40.7, -74.0), "Éla Road", "Bay St"), ((40.6, -73.9), " bay  st", "ÉLA ROAD")] * 2,
+        ((40.58, -74.0), "Éla Road", "Bay St"),
+        ((math.nan, -74.0), "BAY ST ", "éla road"),
+        ((0.0, 0.0), "Bay St", "Hill St"),
+        ((None, None), "Bay St", " N/A"),
+    ]
+    crashes = [crash(n, at, on_street_name=on, cross_street_name=cross) for n, (at, on, cross) in enumerate(reports)]
+    assert rows_of(recover_crash_positions(spark, write_tables(tmp_path, crashes=crashes))) == [
+        (5, "recovered", 40.6, -73.9, 5, 2),
+        (6, "unknown_junction", None, None, 0, 0),
+        (7, "no_junction", None, None, 0, 0),
+    ]
