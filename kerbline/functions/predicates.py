@@ -57,7 +57,7 @@ def not_all_equal(columns: Sequence[ColumnOrName], value: str) -> Column:
 
 def none_in(columns: Sequence[ColumnOrName], values: Sequence[str]) -> Column:
     """True unless some column holds one of ``values``; nulls pass."""
-    return all_of(differs_from(column, value) for column in columns for value in values)
+    return all_of([F.lit(True), *(differs_from(column, value) for column in columns for value in values)])
 
 
 def has_finite_position() -> Column:

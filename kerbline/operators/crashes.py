@@ -1,13 +1,23 @@
 """Cleaning crash reports: which are usable, how they are repaired, and in which borough they lie."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import reusable
 from kerbline.functions.dates import is_clock_time, parse_date, parse_time
-from kerbline.functions.predicates import all_of, all_present, any_present, none_in, not_all_equal, within_box
+from kerbline.functions.predicates import (
+    CITY_BOX,
+    Box,
+    all_of,
+    all_present,
+    any_present,
+    none_in,
+    not_all_equal,
+    within_box,
+)
 from kerbline.functions.severity import severity
 from kerbline.operators.containment import ShapeIndex, index_shapes
 from kerbline.operators.shapes import to_degrees
@@ -36,18 +46,46 @@ def _has_readable_moment() -> Column:
 
 
 @reusable
-def _report_rules() -> Mapping[str, Column]:
+def _report_rules(box: Box, junk_factors: tuple[str, ...]) -> Mapping[str, Column]:
     """What a raw report must meet, in order, each condition under the name of its failure."""
     return {
         "no_location": any_present(["location_text"]),
-        "outside_box": within_box(),
+        "outside_box": within_box(box),
         "missing_factor": all_present(FACTORS),
         "both_unspecified": not_all_equal(FACTORS, UNSPECIFIED),
-        "junk_factor": none_in(FACTORS, JUNK_FACTORS),
+        "junk_factor": none_in(FACTORS, junk_factors),
         "bad_date_or_time": _has_readable_moment(),
     }
 
 
+@dataclass(frozen=True, eq=False)
+class CleaningRules:
+    """What differs from city to city: the plausible area, the junk codes, and the respellings that ``recode`` takes."""
+
+    box: Box = CITY_BOX
+    junk_factors: Sequence[str] = JUNK_FACTORS
+    spellings: Mapping[str, str] | DataFrame = field(default_factory=FACTOR_SPELLINGS.copy)
+
+    def conditions(self) -> Mapping[str, Column]:
+        """What a raw report must meet, before any respelling, by the name of each failure."""
+        return _report_rules(Box(*self.box), tuple(self.junk_factors))
+
+    def accepts(self) -> Column:
+        """Whether a raw report meets all conditions; never null."""
+        return all_of(self.conditions().values()).eqNullSafe(True)
+
+    def fingerprint(self) -> str:
+        """Text that changes when the rules do."""
+        if isinstance(self.spellings, DataFrame):
+            spellings = self.spellings.agg(F.bit_xor(F.xxhash64("variant", "preferred"))).first()[0]
+        else:
+            spellings = sorted(self.spellings.items())
+        return repr((tuple(self.box), sorted(self.junk_factors), spellings))
+
+
+DEFAULT_RULES = CleaningRules()
+
+
 def label_crashes(crashes: DataFrame) -> DataFrame:
     """Type the date, time and casualty counts of every report and add its severity; none is dropped."""
     return to_whole_numbers(crashes, [INJURED, KILLED]).withColumns(
@@ -70,24 +108,24 @@ def index_boroughs(boroughs: DataFrame) -> ShapeIndex:
     return index_shapes(to_degrees(boroughs).withColumnsRenamed({"boro_name": "borough"}), "borough")
 
 
-def location_data(crashes: DataFrame, boroughs: ShapeIndex) -> DataFrame:
+def location_data(crashes: DataFrame, boroughs: ShapeIndex, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The usable reports, repaired and labelled: one row per report and borough that contains it."""
-    usable = crashes.filter(all_of(_report_rules().values()))
-    repaired = recode(label_crashes(boroughs.locate(usable)), FACTOR_SPELLINGS, FACTORS)
+    usable = crashes.filter(all_of(rules.conditions().values()))
+    repaired = recode(label_crashes(boroughs.locate(usable)), rules.spellings, FACTORS)
     return repaired.select(*LOCATION_DATA.names)
 
 
-def rule_funnel(crashes: DataFrame, boroughs: ShapeIndex) -> DataFrame:
+def rule_funnel(crashes: DataFrame, boroughs: ShapeIndex, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """For each cleaning rule, how many reports reach it and how many it is the first to drop."""
-    rules = _report_rules()
-    first_failure = [F.when(~meets.eqNullSafe(True), number) for number, meets in enumerate(rules.values())]
-    graded = crashes.select(F.coalesce(*first_failure, F.lit(len(rules))).alias("rules_passed"))
+    tests = rules.conditions()
+    first_failure = [F.when(~meets.eqNullSafe(True), number) for number, meets in enumerate(tests.values())]
+    graded = crashes.select(F.coalesce(*first_failure, F.lit(len(tests))).alias("rules_passed"))
     # Located reports are added a second time with no grade, so that one aggregation yields all counts.
-    located = boroughs.inside(crashes.filter(all_of(rules.values()))).select(F.lit(None).alias("rules_passed"))
-    survivors = [F.count_if(F.col("rules_passed") >= number) for number in range(len(rules) + 1)]
+    located = boroughs.inside(crashes.filter(all_of(tests.values()))).select(F.lit(None).alias("rules_passed"))
+    survivors = [F.count_if(F.col("rules_passed") >= number) for number in range(len(tests) + 1)]
     totals = graded.union(located).agg(F.array(*survivors, F.count_if(F.isnull("rules_passed"))).alias("left"))
     step, left = F.col("step"), F.col("left")
-    return totals.select("left", F.posexplode(F.lit([*rules, BOROUGH_RULE])).alias("step", "rule")).select(
+    return totals.select("left", F.posexplode(F.lit([*tests, BOROUGH_RULE])).alias("step", "rule")).select(
         (step + 1).alias("step_no"),
         "rule",
         left[step].alias("rows_in"),

@@ -6,12 +6,14 @@ texts share a long prefix.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.scratch import materialize
+from kerbline.operators.values import recode
+from kerbline.sources.scratch import materialize, materialize_counted, release
+from kerbline.sources.tables import small_table
 
 
 def plain_form(text: Column) -> Column:
@@ -83,3 +85,21 @@ def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         .filter(F.col("edits") >= 0)
     )
+
+
+def spelling_table(variants: DataFrame, afterwards: Mapping[str, str]) -> DataFrame:
+    """One ``preferred`` value per ``variant``: where its commonest preferred values lead, respelled ``afterwards``.
+
+    Each step leads to a commoner value, so there are no cycles, and every self-join doubles the steps taken.
+    """
+    commonest = F.min_by("preferred", F.struct(-F.col("preferred_mentions"), "preferred"))
+    steps, unfinished = materialize_counted(variants.groupBy("variant").agg(commonest.alias("preferred")))
+    while unfinished:
+        onward = steps.select(F.col("variant").alias("preferred"), F.col("preferred").alias("further"))
+        doubled = steps.select("variant", "preferred").join(onward, "preferred", "left")
+        doubled = doubled.withColumn("preferred", F.coalesce("further", "preferred"))
+        earlier, (steps, unfinished) = steps, materialize_counted(doubled, where=F.isnotnull("further"))
+        release(earlier)
+    found = recode(steps.select("variant", "preferred"), afterwards, ["preferred"])
+    known = small_table(variants.sparkSession, list(afterwards.items()), "variant string, preferred string")
+    return materialize(found.unionByName(known.join(steps, "variant", "left_anti")))

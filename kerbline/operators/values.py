@@ -7,11 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.numbers import nan_to_null, round_half_even, whole_number, within_int_range
+from kerbline.operators.skew import join_skewed
 
 
-def recode(df: DataFrame, mapping: Mapping[str, str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace whole values in ``columns``, or in every text column; other values pass."""
-    return df.replace(dict(mapping), subset=None if columns is None else list(columns))
+def recode(df: DataFrame, mapping: Mapping[str, str] | DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace whole values in ``columns``, or in every text column; other values pass.
+
+    A mapping too long to write out can be a table of ``(variant, preferred)`` with one row per variant.
+    """
+    if not isinstance(mapping, DataFrame):
+        return df.replace(dict(mapping), subset=None if columns is None else list(columns))
+    entries = mapping.select("variant", F.col("preferred").alias("_recoded"))
+    for column in [name for name, kind in df.dtypes if kind == "string"] if columns is None else columns:
+        joined = join_skewed(df, entries.withColumnRenamed("variant", column), [column], "left")
+        df = joined.withColumn(column, F.coalesce("_recoded", column)).drop("_recoded")
+    return df
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:

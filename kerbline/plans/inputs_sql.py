@@ -116,7 +116,8 @@ containing AS (
 BOROUGH_SHAPES = f"shapes AS (SELECT boro_name AS shape, srid, outline FROM boroughs), {TRACE_SHAPES}"
 
 
-def _respelled(factor: str) -> str:
+def respelled(factor: str) -> str:
+    """A select item with the known misspellings of a factor corrected."""
     return f"""CASE WHEN {factor} IN ('Cell Phone (hand-held)', 'Cell Phone (hand-Held)')
         THEN 'Cell Phone (Hand-Held)' WHEN {factor} = 'Cell Phone (hands-free)' THEN 'Cell Phone (Hands-Free)'
         WHEN {factor} = 'Drugs (illegal)' THEN 'Drugs (Illegal)' WHEN {factor} = 'Illnes' THEN 'Illness'
@@ -137,7 +138,7 @@ judged AS (
 locations AS MATERIALIZED (
     SELECT collision_id, crash_date, crash_time, latitude, longitude,
         number_of_persons_injured, number_of_persons_killed,
-        {_respelled("contributing_factor_vehicle_1")}, {_respelled("contributing_factor_vehicle_2")},
+        {respelled("contributing_factor_vehicle_1")}, {respelled("contributing_factor_vehicle_2")},
         accident_severity, shape AS borough
     FROM judged JOIN containing USING (longitude, latitude) WHERE failed_rule IS NULL
 )"""

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.predicates import Box
 from kerbline.operators.audits import casualty_mismatches, imputation_effect, reconcile_merge
-from kerbline.operators.crashes import rule_funnel
-from kerbline.operators.persons import PERSON_CATEGORIES, leading_merged_rows
+from kerbline.operators.crashes import FACTOR_SPELLINGS, JUNK_FACTORS, CleaningRules, rule_funnel
+from kerbline.operators.persons import DOES_NOT_APPLY, PERSON_CATEGORIES, leading_merged_rows
 from kerbline.operators.profiling import distinct_values, preview, profile, value_counts
-from kerbline.operators.spelling import spelling_variants
+from kerbline.operators.rule_changes import rule_impact
+from kerbline.operators.spelling import spelling_table, spelling_variants
 from kerbline.plans import inputs
 from kerbline.schemas import CODED_COLUMNS, FACTORS, MERGED_KEY, SEVERITY
 from kerbline.sources.tables import read_as_delivered, read_table
 
+# A box that reaches further south, west and east than the usual one, and less far north.
+WIDER_BOX = Box(south=40.5, north=41.0, west=-74.3, east=-73.6)
+
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, column types and missing values of the crash and person tables as they were delivered."""
@@ -73,6 +78,18 @@ def factor_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(read_table(spark, data_dir, "crashes"), FACTORS)
 
 
+def cleaning_rule_impact(spark: SparkSession, data_dir: str, rules: CleaningRules | None = None) -> DataFrame:
+    """Which location rows would be added, removed, respelled or stay the same under other cleaning ``rules``.
+
+    Without any, a proposal is tried: a wider box, "Does Not Apply" as junk, and every respelling that
+    ``factor_spelling_variants`` suggests ahead of the usual ones.
+    """
+    if rules is None:
+        spellings = spelling_table(factor_spelling_variants(spark, data_dir), afterwards=FACTOR_SPELLINGS)
+        rules = CleaningRules(WIDER_BOX, (*JUNK_FACTORS, DOES_NOT_APPLY), spellings)
+    return rule_impact(read_table(spark, data_dir, "crashes"), inputs.borough_index(spark, data_dir), rules)
+
+
 def casualty_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes whose casualty counts disagree with their person rows, with the severity by either account."""
     return casualty_mismatches(read_table(spark, data_dir, "crashes"), read_table(spark, data_dir, "persons"))

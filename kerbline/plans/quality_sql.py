@@ -1,6 +1,6 @@
 """What the profiles and audits return, in DuckDB SQL."""
 
-from kerbline.plans.inputs_sql import WITH_DETAILS, WITH_LABELLED, WITH_LOCATIONS, WITH_MERGED, severity_of
+from kerbline.plans.inputs_sql import WITH_DETAILS, WITH_LABELLED, WITH_LOCATIONS, WITH_MERGED, respelled, severity_of
 
 
 def _profile(table: str) -> str:
@@ -110,6 +110,38 @@ FROM factors p JOIN factors v ON (-p.mentions, p.value) < (-v.mentions, v.value)
 WHERE v.plain = p.plain OR list_contains(p.shortened, v.plain) OR list_contains(v.shortened, p.plain)
     OR list_bool_or([pair[1] = pair[2] FOR pair IN list_zip(p.shortened, v.shortened, true)])"""
 
+RULE_IMPACT = f"""{WITH_LOCATIONS},
+steps AS (
+    SELECT variant, first(preferred ORDER BY preferred_mentions DESC, preferred) AS preferred
+    FROM ({SPELLING_VARIANTS}) GROUP BY variant
+),
+ends AS (
+    WITH RECURSIVE walk AS (
+        FROM steps UNION SELECT walk.variant, steps.preferred FROM walk JOIN steps ON steps.variant = walk.preferred
+    )
+    FROM walk WHERE preferred NOT IN (SELECT variant FROM steps)
+),
+proposed AS (
+    SELECT collision_id, shape AS borough, accident_severity, {respelled("first_factor")}, {respelled("second_factor")}
+    FROM (
+        SELECT judged.*, shape, coalesce(a.preferred, factors[1]) AS first_factor,
+            coalesce(b.preferred, factors[2]) AS second_factor
+        FROM judged JOIN containing USING (longitude, latitude)
+        LEFT JOIN ends a ON a.variant = factors[1] LEFT JOIN ends b ON b.variant = factors[2]
+    )
+    WHERE location_text IS NOT NULL AND latitude BETWEEN 40.5 AND 41 AND longitude BETWEEN -74.3 AND -73.6
+        AND list_count(factors) = 2 AND factors <> ['Unspecified', 'Unspecified']
+        AND NOT list_has_any(factors, ['80', '1', 'Does Not Apply'])
+        AND crash_date IS NOT NULL AND crash_time IS NOT NULL
+)
+SELECT collision_id, borough,
+    CASE WHEN contributing_factor_vehicle_1 IS NULL THEN 'added' WHEN first_factor IS NULL THEN 'removed'
+        WHEN first_factor = contributing_factor_vehicle_1 AND second_factor = contributing_factor_vehicle_2 THEN 'same'
+        ELSE 'respelled' END AS change,
+    accident_severity, coalesce(first_factor, contributing_factor_vehicle_1) AS contributing_factor_vehicle_1,
+    coalesce(second_factor, contributing_factor_vehicle_2) AS contributing_factor_vehicle_2
+FROM locations FULL JOIN proposed USING (collision_id, borough, accident_severity)"""
+
 CASUALTY_MISMATCHES = f"""{WITH_LABELLED}
 SELECT collision_id, number_of_persons_injured AS reported_injured,
     number_of_persons_killed AS reported_killed, accident_severity AS reported_severity,
