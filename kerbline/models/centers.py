@@ -15,6 +15,7 @@ from kerbline.sources.scratch import materialize_measured
 
 # Centres count as settled once none would move farther than this.
 SETTLED_METRES = 25.0
+MAX_PASSES = 300
 
 _POSITIONS_PER_PARTITION = 250_000
 
@@ -51,18 +52,19 @@ def _fit(plane: DataFrame, positions: int, k: int, seed: int) -> list[Center]:
     partitions = math.ceil(positions / _POSITIONS_PER_PARTITION)
     ordered = plane.repartition(partitions, "x", "y").sortWithinPartitions("x", "y")
     vectors = ordered.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-    model = KMeans(k=k, weightCol="weight", maxIter=300, tol=SETTLED_METRES, seed=seed).fit(vectors)
+    model = KMeans(k=k, weightCol="weight", maxIter=MAX_PASSES, tol=SETTLED_METRES, seed=seed).fit(vectors)
     return sorted(tuple(center.tolist()) for center in model.clusterCenters())
 
 
 def _settle(plane: DataFrame, centers: Sequence[Center]) -> list[Center]:
     """Drop centres without points and go on until each lies at its points' mean; usually one pass confirms it."""
     means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")) for axis in ("x", "y")]
-    while True:
+    for _ in range(MAX_PASSES):
         groups = sorted(plane.groupBy(_nearest(centers, F.col("x"), F.col("y"))).agg(*means).collect())
         if all(math.dist(centers[number], mean) <= SETTLED_METRES for number, *mean in groups):
             return [centers[number] for number, *_ in groups]
         centers = [(x, y) for _, x, y in groups]
+    raise RuntimeError(f"The centres did not settle in {MAX_PASSES} passes")
 
 
 def _nearest(centers: Sequence[Center], x: Column, y: Column) -> Column:

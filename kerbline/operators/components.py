@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.scratch import materialize, materialize_counted
+from kerbline.sources.scratch import materialize, materialize_counted, release
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,10 +53,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     A link joins the nodes ``a`` and ``b``, which lie at ``(a_x, a_y)`` and ``(b_x, b_y)``.
     """
     crossing = (F.col("a_x") != F.col("b_x")) | (F.col("a_y") != F.col("b_y"))
-    passes = []
+    passes, spent = [], []
     while True:
         squares = {place: F.shiftrightunsigned(place, SQUARE_BITS) for place in _PLACES}
         links, unmerged = materialize_counted(links.withColumns(squares).distinct(), where=crossing)
+        spent.append(links)
         within = links.filter(~crossing).groupBy("a_x", "a_y")
         passes.append(materialize(within.applyInArrow(_merge_square, "node bigint, root bigint")))
         if not unmerged:
@@ -64,5 +65,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         links = relabel(relabel(links.filter(crossing), "a", passes[-1]), "b", passes[-1])
     roots = passes.pop()
     for earlier in reversed(passes):
+        spent += [earlier, roots]
         roots = materialize(relabel(earlier, "root", roots).unionByName(roots))
+    release(*spent)
     return roots

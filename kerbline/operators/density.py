@@ -17,7 +17,7 @@ from kerbline.functions.projections import map_cell
 from kerbline.operators.components import component_roots, relabel
 from kerbline.operators.map_grid import CELL
 from kerbline.operators.skew import join_on, join_skewed
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, release
 
 PIXEL = ("pixel_x", "pixel_y")
 
@@ -68,6 +68,7 @@ def cluster_by_density(points: DataFrame, key: str, zoom: int = 13, radius: int
         .agg(F.min("other.cluster_id").alias("cluster_id"))
     )
     labelled = materialize(core.select(*rest.columns).unionByName(rest))
+    release(pixels, core)
     clustered = F.isnotnull("cluster_id")
     sizes = labelled.filter(clustered).groupBy("cluster_id").agg(F.sum("points").alias("cluster_size"))
     role = F.when(F.col("core"), "core").when(clustered, "border").otherwise("noise")
@@ -90,7 +91,9 @@ def _mark_core(placed: DataFrame, key: str, near: _Neighborhood, min_points: int
         .agg((F.sum("other.points") >= min_points).alias("core"))
         .withColumns(cell)
     )
-    return materialize(pixels.filter("core").unionByName(searched))
+    marked = materialize(pixels.filter("core").unionByName(searched))
+    release(pixels)
+    return marked
 
 
 def _cluster_core(core: DataFrame, near: _Neighborhood) -> DataFrame:
@@ -106,4 +109,6 @@ def _cluster_core(core: DataFrame, near: _Neighborhood) -> DataFrame:
     links = join_on(_step_to_cells(end("a"), onward), end("b"), CELL, "inner", touching)
     roots = component_roots(links.drop(*CELL, "a_pixels", "b_pixels"))
     named = core.withColumn("cluster_id", F.min("least_key").over(Window.partitionBy(*CELL)))
-    return materialize(relabel(named, "cluster_id", roots))
+    clustered = materialize(relabel(named, "cluster_id", roots))
+    release(roots)
+    return clustered
