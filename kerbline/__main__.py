@@ -3,26 +3,28 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from kerbline.errors import MissingColumnsError, MissingInputError
 from kerbline.models.inspection import importance_table
+from kerbline.operators.crashes import DEFAULT_RULES, CleaningRules
 from kerbline.plans.cleaning import run_cleaning_stage
 from kerbline.plans.maps import mapping_stage
 from kerbline.plans.modelling import score_export, train_and_save
 from kerbline.plans.stages import modelling_stage, run_all_stages
 from kerbline.session import build_session
-from kerbline.sources.tables import read_table
 from kerbline.sources.warehouse import CSV, PARQUET, Warehouse
 
 
 def _clean(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Turn raw CSV exports and borough outlines into the three clean CSV tables."""
-    return run_cleaning_stage(warehouse.spark, options.data, warehouse.folder)
+    return run_cleaning_stage(warehouse.spark, options.data, warehouse.folder, options.rules)
 
 
 def _model(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -31,14 +33,13 @@ def _model(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _map(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Build the hotspot map from the stored merged table; with --data, popups also use the persons table."""
-    persons = read_table(warehouse.spark, options.data, "persons") if options.data else None
-    return mapping_stage(warehouse, persons, options.sampled)
+    """Build the hotspot map from the tables that the cleaning stage stored."""
+    return mapping_stage(warehouse, options.sampled)
 
 
 def _all(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run the three stages on the Parquet tables, skipping those that are up to date."""
-    return run_all_stages(warehouse.spark, options.data, warehouse.folder, options.format)
+    """Run the three stages on the Parquet tables, or else the CSV exports, skipping those that are up to date."""
+    return run_all_stages(warehouse.spark, options.data, warehouse.folder, options.format, options.rules)
 
 
 def _train(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -66,6 +67,13 @@ def _find_job(path: str) -> Callable[..., DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no job {path}; the README lists them") from None
 
 
+def _read_rules(path: str) -> CleaningRules:
+    try:
+        return CleaningRules(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path} holds no cleaning rules: {error}") from None
+
+
 _COMMANDS = {"clean": _clean, "model": _model, "map": _map, "all": _all, "train": _train, "score": _score, "job": _job}
 
 
@@ -76,10 +84,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         command.add_argument("--output", required=True, help="folder for the stored tables and reports")
-        if name != "model":
-            command.add_argument("--data", required=name != "map", help="folder with the input tables")
         if name in ("model", "map"):
             command.add_argument("--sampled", action="store_true", help="use only 50,000 rows of each borough")
+        else:
+            command.add_argument("--data", required=True, help="folder with the input tables")
+        if name in ("clean", "all"):
+            wanted = "JSON file with any of box (south, north, west, east), junk_factors and spellings"
+            command.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help=wanted)
     commands.choices["all"].add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
     commands.choices["job"].add_argument("job", type=_find_job, help="for example plans.hotspots.density_clusters")
     return parser

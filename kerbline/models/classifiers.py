@@ -31,8 +31,11 @@ FOREST_TREES = 100
 # The work of a forest doubles with each level. MLlib allows up to 30.
 FOREST_DEPTH = 10
 
-# Enough thresholds for every contributing factor's code to keep its own.
-MAX_BINS = 64
+# Ten million rows leave about ten thousand for each leaf of a tree of depth ten; more would change little.
+FOREST_ROWS = 10_000_000
+
+# Enough thresholds for every age and every contributing factor's code to keep its own.
+BINS = 128
 
 # Only forests too deep to grow in this many passes need their lineage cut.
 _PASSES_PER_CHECKPOINT = 20
@@ -50,21 +53,29 @@ def _fit(estimator: Estimator, instances: DataFrame) -> Model:
 
 
 def fit_forest(
-    examples: DataFrame, trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
+    examples: DataFrame,
+    trees: int = FOREST_TREES,
+    max_depth: int = FOREST_DEPTH,
+    seed: int = SEED,
+    bins: int = BINS,
+    max_rows: int = FOREST_ROWS,
 ) -> RandomForestClassificationModel | None:
-    """A random forest that tries three features at each split."""
+    """A random forest that bootstraps single rows and tries three features at each split.
+
+    It learns from all rows up to ``max_rows``, and beyond that from a repeatable uniform sample of that size.
+    """
     forest = RandomForestClassifier(
         featuresCol="vector",
         weightCol="weight",
         numTrees=trees,
         maxDepth=max_depth,
-        maxBins=MAX_BINS,
+        maxBins=bins,
         featureSubsetStrategy="3",
         cacheNodeIds=True,
         checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
     )
-    with training_set(examples) as training:
+    with training_set(examples, single_rows=max_rows, seed=seed) as training:
         return _fit(forest, training.instances) if training.rows else None
 
 
@@ -105,7 +116,12 @@ class BoostedTrees(Transformer):
 
 
 def fit_boosted_trees(
-    examples: DataFrame, trees: int = 10, max_depth: int = 4, learning_rate: float = 0.3, seed: int = SEED
+    examples: DataFrame,
+    trees: int = 10,
+    max_depth: int = 4,
+    learning_rate: float = 0.3,
+    seed: int = SEED,
+    bins: int = BINS,
 ) -> BoostedTrees | None:
     """Gradient-boosted trees in which every class weighs the same, however few its rows."""
     sizes = class_sizes(examples)
@@ -117,7 +133,7 @@ def fit_boosted_trees(
         maxIter=trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        maxBins=MAX_BINS,
+        maxBins=bins,
         seed=seed,
     )
     with training_set(examples) as training:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.models.classifiers import fit_forest, predict
 from kerbline.operators.encoding import decode, fit_codes, with_features
 from kerbline.operators.evaluation import overall_scores
+from kerbline.operators.neighbors import APPROXIMATE_VISITS
 from kerbline.operators.sampling import SEED, assign_folds, split_rows
 from kerbline.operators.smote import oversample
 from kerbline.schemas import MERGED_KEY, SEVERITY
@@ -24,9 +25,6 @@ EXAMPLE_COLUMNS = (*MERGED_KEY, "collision_id", SEVERITY, "label", "features")
 
 VALIDATION_SHARE = Fraction(1, 5)
 
-# Oversampling is content with neighbours of which four in five are certain to be the nearest.
-SMOTE_RECALL = 0.8
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -64,6 +62,7 @@ class Holdout:
     """One split of the examples into training and test rows, shared by every model that is compared on it."""
 
     def __init__(self, examples: Examples, seed: int = SEED) -> None:
+        self.examples = examples
         self.dictionary = examples.dictionary
         self.seed = seed
         self.split = split_rows(examples.rows, MERGED_KEY, seed=seed)
@@ -73,7 +72,7 @@ class Holdout:
     @cached_property
     def balanced(self) -> DataFrame:
         """The training rows after oversampling, equal ones merged into a ``weight``; test rows take no part."""
-        rows = oversample(self.train, MERGED_KEY, seed=self.seed, recall=SMOTE_RECALL)
+        rows = oversample(self.train, MERGED_KEY, seed=self.seed, visits=APPROXIMATE_VISITS)
         return materialize(rows.groupBy(SEVERITY, "label", "features", "synthetic").agg(F.count("*").alias("weight")))
 
     def all_rows(self, model: Transformer | None) -> DataFrame:

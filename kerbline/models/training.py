@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.scratch import cached, materialize_measured
+from kerbline.operators.sampling import SEED, seeded_fraction
+from kerbline.sources.scratch import cached, materialize_measured, release
 
 # Every partition reports statistics on every open tree node, so partitions should be few and large.
 INSTANCES_PER_PARTITION = 1_000_000
@@ -18,11 +19,6 @@ INSTANCES_PER_PARTITION = 1_000_000
 SMALL_SET_PARTITIONS = 8
 MIN_INSTANCES_PER_PARTITION = 10_000
 
-# A forest draws whole instances into each tree, so one that weighs more than twice the average is cut into
-# equal parts. Beyond a thousand parts, chance hardly varies their total any more.
-MAX_RELATIVE_WEIGHT = 2
-MAX_PARTS = 1000
-
 
 class TrainingSet(NamedTuple):
     """``instances`` of ``vector``, ``label`` and ``weight``, and the number of ``rows`` that they stand for."""
@@ -32,11 +28,12 @@ class TrainingSet(NamedTuple):
 
 
 @contextmanager
-def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
-    """Examples with equal ones merged, in an order that depends on their values only, cached for a block.
+def training_set(examples: DataFrame, single_rows: int | None = None, seed: int = SEED) -> Iterator[TrainingSet]:
+    """Examples in an order that depends on their values only, which makes a seeded fit repeatable; cached for a block.
 
-    The features take few values, so merging bounds the work of every pass however many rows there are. The
-    fixed order makes a seeded fit repeatable.
+    Equal examples are merged into one weighted instance, which changes no loss and bounds the work of every pass. A
+    learner that draws rows must see each on its own, and names in ``single_rows`` how many it wants at most. If
+    there are more, every row has the same chance to be among about that many.
     """
     identity = ["label", "features"]
     weight = F.sum("weight") if "weight" in examples.columns else F.count("*")
@@ -44,25 +41,31 @@ def training_set(examples: DataFrame) -> Iterator[TrainingSet]:
         examples.groupBy(*identity).agg(weight.alias("weight")),
         instances=F.count("*"),
         rows=F.coalesce(F.sum("weight"), F.lit(0)),
-        mean_weight=F.coalesce(F.avg("weight"), F.lit(1.0)),
         classes=F.greatest(F.max("label") + 1, F.lit(2)),
     )
-    parts = F.least(F.ceil(F.col("weight") / (MAX_RELATIVE_WEIGHT * size["mean_weight"])), F.lit(MAX_PARTS))
+    instances, count = distinct.withColumn("copy", F.lit(1)), size["instances"]
+    if single_rows is not None:
+        count = min(single_rows, size["rows"])
+        share = count / max(size["rows"], 1)
+        copies = F.floor(F.col("weight") * share + seeded_fraction(identity, seed, "training rows"))
+        numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
+        instances = distinct.withColumn("copy", F.explode(numbers)).withColumn("weight", F.lit(1))
     label_metadata = {"ml_attr": {"type": "nominal", "num_vals": size["classes"]}}
-    instances = (
-        distinct.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-        .repartition(_partitions(size["instances"]), *identity, "part")
-        .sortWithinPartitions(*identity, "part")
+    vectors = (
+        instances.repartition(partitions_for(count), *identity, "copy")
+        .sortWithinPartitions(*identity, "copy")
         .select(
             array_to_vector("features").alias("vector"),
             F.col("label").cast("double").alias("label", metadata=label_metadata),
-            (F.col("weight") / parts).alias("weight"),
+            F.col("weight").cast("double"),
         )
     )
-    with cached(instances):
-        yield TrainingSet(instances, size["rows"])
+    with cached(vectors):
+        yield TrainingSet(vectors, size["rows"])
+    release(distinct)
 
 
-def _partitions(instances: int) -> int:
+def partitions_for(instances: int) -> int:
+    """The number of partitions that a training set of this size should have."""
     spread = min(1 + instances // MIN_INSTANCES_PER_PARTITION, SMALL_SET_PARTITIONS)
     return max(math.ceil(instances / INSTANCES_PER_PARTITION), spread)

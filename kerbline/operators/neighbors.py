@@ -5,6 +5,9 @@
 3. Each distinct vector is searched within its own cell, which bounds how far its neighbours can be.
 4. It then visits only the other cells that could hold something closer, and the finds are merged.
 
+The number of such cells grows with the class, which makes the exact search superlinear. The approximate search
+visits only the nearest of them, so its work per vector is fixed.
+
 Tables have an int ``label`` and ``features``, an array of ints. Distances are squared and exact.
 """
 
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from kerbline.operators.partitioning import (
+    SAMPLED_PER_CELL,
     Tree,
     as_matrix,
     cells_in_reach,
@@ -30,7 +34,7 @@ from kerbline.operators.partitioning import (
     visit_cells,
 )
 from kerbline.operators.skew import join_skewed
-from kerbline.sources.scratch import materialize, materialize_counted
+from kerbline.sources.scratch import materialize, materialize_counted, release
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +42,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NEIGHBORS = 5
 VECTORS_PER_CELL = 1024
 
+# The cells beside its own that a vector visits in an approximate search.
+APPROXIMATE_VISITS = 1
+
+# A cell this many times too large, as on data that outgrow the sample behind the cells, is cut again in its task.
+_OVERFULL = 8
+
 _DISTANCES_PER_BLOCK = 2**18
 _UNBOUNDED = np.iinfo(np.int64).max
 
@@ -57,6 +67,34 @@ def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nd
     return np.minimum(distances, _UNBOUNDED).astype(np.int64), (packed % scale).astype(np.int64)
 
 
+def _by_cell(indexes: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    names, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(indexes[order], starts[1:])))
+
+
+def _closest_in_any_cell(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_closest``, but an overfull cell is searched part by part, so that its work does not grow quadratically."""
+    if len(points) <= max(_OVERFULL * VECTORS_PER_CELL, count):
+        return _closest(queries, points, count)
+    tree = grow_tree(points[:: max(VECTORS_PER_CELL // SAMPLED_PER_CELL, 1)])
+    parts = _by_cell(*cells_in_reach(tree, points))
+    best = np.full((2, len(queries), count), _UNBOUNDED)
+
+    def search(visitors: np.ndarray, visited: np.ndarray) -> None:
+        for part, asking in _by_cell(visitors, visited).items():
+            distances, places = _closest(queries[asking], points[parts[part]], count)
+            merged = np.concatenate([best[:, asking], [distances, parts[part][places]]], axis=2)
+            best[:, asking] = np.take_along_axis(merged, np.lexsort(merged[::-1])[None, :, :count], axis=2)
+
+    everyone, home = cells_in_reach(tree, queries)
+    search(everyone, home)
+    visitors, visited = cells_in_reach(tree, queries, best[0, :, -1])
+    away = visited != home[visitors]
+    search(visitors[away], visited[away])
+    return best[0], best[1]
+
+
 def _lists(lengths: np.ndarray, items: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), items)
 
@@ -67,7 +105,7 @@ class _CellSearch(NamedTuple):
     trees: dict[int, Tree]
     keys: Sequence[str]
     wanted: int
-    exact_up_to: int
+    visits: int | None
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each row's ``cell``."""
@@ -83,11 +121,11 @@ class _CellSearch(NamedTuple):
         """Search a cell's vectors among its own rows, and list the other ``cells`` that each must visit."""
         queries = members.filter(members["copy_no"].to_numpy() == 1)
         found, distances = self._search(queries, members, np.full(queries.num_rows, _UNBOUNDED))
-        reach = np.full(queries.num_rows, _UNBOUNDED)
+        reach, nearest = np.full(queries.num_rows, _UNBOUNDED), None
         if members.num_rows >= self.wanted:
-            reach = distances[:, self.exact_up_to - 1] - 1
+            reach, nearest = distances[:, -1] - 1, None if self.visits is None else 1 + self.visits
         tree = self.trees.get(members["label"][0].as_py(), 0)
-        indexes, cells = cells_in_reach(tree, as_matrix(queries["features"]), reach)
+        indexes, cells = cells_in_reach(tree, as_matrix(queries["features"]), reach, nearest)
         away = cells != members["cell"][0].as_py()
         visits = _lists(np.bincount(indexes[away], minlength=queries.num_rows), pa.array(cells[away]))
         return found.append_column("reach", pa.array(reach)).append_column("cells", visits)
@@ -98,7 +136,8 @@ class _CellSearch(NamedTuple):
 
     def _search(self, queries: pa.Table, members: pa.Table, reach: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         members = members.sort_by([(key, "ascending") for key in self.keys])
-        distances, indexes = _closest(as_matrix(queries["features"]), as_matrix(members["features"]), self.wanted)
+        vectors = as_matrix(queries["features"]), as_matrix(members["features"])
+        distances, indexes = _closest_in_any_cell(*vectors, self.wanted)
         near = distances <= reach[:, None]
         rows = members.select([*self.keys, "features"]).take(indexes[near])
         columns = [pa.array(distances[near]), *(column.combine_chunks() for column in rows.columns)]
@@ -114,19 +153,20 @@ def _fit_trees(vectors: DataFrame, count: int) -> dict[int, Tree]:
     return {int(label): grow_tree(as_matrix(sample["features"])[labels == label]) for label in np.unique(labels)}
 
 
-def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, exact_up_to: int) -> DataFrame:
+def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, visits: int | None) -> DataFrame:
     """For each distinct label and vector, its ``closest`` rows in order."""
     copy_no = F.row_number().over(Window.partitionBy("label", "features").orderBy(*keys))
     copies = rows.select("label", "features", *keys, copy_no.alias("copy_no")).filter(F.col("copy_no") <= wanted)
     is_first = F.col("copy_no") == 1
     copies, vector_count = materialize_counted(copies, where=is_first)
-    search = _CellSearch(_fit_trees(copies.filter(is_first), vector_count), list(keys), wanted, exact_up_to)
+    search = _CellSearch(_fit_trees(copies.filter(is_first), vector_count), list(keys), wanted, visits)
 
     known = copies.schema
     entry = StructType([StructField("squared_distance", LongType()), *(known[n] for n in (*keys, "features"))])
     found = StructType([known["label"], known["features"], StructField("closest", ArrayType(entry))])
     with_visits = StructType([*found]).add("reach", LongType()).add("cells", ArrayType(IntegerType()))
-    members = copies.mapInArrow(search.place, StructType([*known]).add("cell", IntegerType()))
+    members = materialize(copies.mapInArrow(search.place, StructType([*known]).add("cell", IntegerType())))
+    release(copies)
     cell = ["label", "cell"]
     cells = group_for_search(members, cell, vector_count)
     at_home = materialize(cells.applyInArrow(lambda table: search.at_home(table), with_visits))
@@ -137,13 +177,13 @@ def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, exact_up_to
     return finds.groupBy("label", "features").agg(best.alias("closest"))
 
 
-def with_neighbors(rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, recall: float = 1.0) -> DataFrame:
+def with_neighbors(rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, visits: int | None = None) -> DataFrame:
     """Add ``neighbors``: the k nearest other rows of the same label, or all others in a smaller class.
 
-    Each is a struct of ``squared_distance``, the ``keys`` and ``features``, nearest first. At least the share
-    ``recall`` of each row's neighbours are truly its nearest; a lower value visits fewer cells.
+    Each is a struct of ``squared_distance``, the ``keys`` and ``features``, nearest first. With a bound on the
+    other cells that a vector ``visits``, every row still gets its k neighbours, but a few are not the very nearest.
     """
-    closest = _closest_rows(rows, keys, k + 1, math.ceil(recall * k) + 1)
+    closest = _closest_rows(rows, keys, k + 1, visits)
     own_key = F.struct(*keys)
     others = F.filter("closest", lambda row: F.struct(*(row[key].alias(key) for key in keys)) != own_key)
     listed = join_skewed(rows, closest, ["label", "features"])

@@ -69,19 +69,21 @@ def grow_tree(sample: np.ndarray, first_cell: int = 0) -> Tree:
     return Cut(axis, limit, grow_tree(low, first_cell), grow_tree(high, first_cell + len(low)))
 
 
-def cells_in_reach(tree: Tree, vectors: np.ndarray, reach: np.ndarray | float = 0) -> tuple[np.ndarray, np.ndarray]:
+def cells_in_reach(
+    tree: Tree, vectors: np.ndarray, reach: np.ndarray | float = 0, nearest: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (vector index, cell), by index, for which the cell is within the vector's squared ``reach``.
 
-    With no reach, that is each vector's own cell.
+    With no reach, that is each vector's own cell. With ``nearest``, only so many cells are listed per vector.
     """
-    found = [(np.empty(0, int), np.empty(0, np.int32))]
+    found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0))]
     # The margin covers floating-point error in very large distances.
     reach = np.broadcast_to(reach * (1 + 1e-12), len(vectors))
     pending = [(tree, np.arange(len(vectors)), np.zeros(vectors.shape))]
     while pending:
         node, indexes, gaps = pending.pop()
         if isinstance(node, int):
-            found.append((indexes, np.full(len(indexes), node, np.int32)))
+            found.append((indexes, np.full(len(indexes), node, np.int32), np.einsum("ij,ij->i", gaps, gaps)))
             continue
         beyond = vectors[indexes, node.axis] - node.limit
         for side, gap in ((node.low, beyond), (node.high, 1 - beyond)):
@@ -90,8 +92,10 @@ def cells_in_reach(tree: Tree, vectors: np.ndarray, reach: np.ndarray | float =
             near = np.einsum("ij,ij->i", side_gaps, side_gaps) <= reach[indexes]
             if near.any():
                 pending.append((side, indexes[near], side_gaps[near]))
-    indexes, cells = map(np.concatenate, zip(*found))
-    order = np.argsort(indexes, kind="stable")
+    indexes, cells, distances = map(np.concatenate, zip(*found))
+    order = np.lexsort((distances, indexes))
+    if nearest is not None:
+        order = order[np.arange(len(order)) - np.searchsorted(indexes[order], indexes[order]) < nearest]
     return indexes[order], cells[order]
 
 

@@ -27,6 +27,17 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName])
     return number_by_ranges(ranged, by, F.col("_part"), order).drop("_part", "group_rows")
 
 
+def with_row_keys(df: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    """Add a ``row_key`` that tells apart the rows of each ``within`` group and does not depend on row order.
+
+    It is the column ``key`` if that is never null and never repeats in a group. Otherwise rows are numbered.
+    """
+    counts = df.groupBy(key, *within).count()
+    if not counts.filter(F.isnull(key) | (F.col("count") > 1)).count():
+        return df.withColumn("row_key", F.col(key))
+    return materialize(number_rows(df, within, df.columns).withColumnRenamed("row_no", "row_key"))
+
+
 def number_by_ranges(
     df: DataFrame, by: Sequence[str], range_no: Column, order: Sequence[ColumnOrName], first: int | None = None
 ) -> DataFrame:

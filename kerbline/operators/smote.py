@@ -7,12 +7,13 @@ times, so they should be stored.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.neighbors import NEIGHBORS, with_neighbors
 from kerbline.operators.sampling import SEED, number_randomly, seeded_fraction, seeded_hash
 from kerbline.operators.skew import join_skewed
+from kerbline.sources.scratch import materialize
 
 MAX_CLASSES = 100
 
@@ -30,22 +31,24 @@ def _shortfalls(sizes: Mapping[int, int]) -> dict[int, int]:
     return {label: largest - size for label, size in sizes.items() if size < largest}
 
 
-def minority_neighbors(rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, recall: float = 1.0) -> DataFrame:
+def minority_neighbors(
+    rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, visits: int | None = None
+) -> DataFrame:
     """One row per row of a class smaller than the largest and ``neighbor``, numbered by ``neighbor_no``."""
     minority = rows.filter(F.col("label").isin(*_shortfalls(class_sizes(rows))))
-    listed = with_neighbors(minority, keys, k, recall)
+    listed = with_neighbors(minority, keys, k, visits)
     pairs = listed.select(*rows.columns, F.posexplode("neighbors").alias("neighbor_no", "neighbor"))
     return pairs.withColumn("neighbor_no", F.col("neighbor_no") + 1)
 
 
 def oversample(
-    rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, seed: int = SEED, recall: float = 1.0
+    rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, seed: int = SEED, visits: int | None = None
 ) -> DataFrame:
     """All rows, plus ``synthetic`` ones that make every class as large as the largest.
 
     A synthetic row keeps the other columns of a randomly drawn base row. Its features lie the share ``gap`` of
     the way to one of the base's neighbours, named in ``neighbor_<key>``, truncated to whole numbers. The only
-    row of a class is its own neighbour.
+    row of a class is its own neighbour. ``visits`` bounds the search as in ``with_neighbors``.
     """
     originals = rows.withColumns(
         {
@@ -59,7 +62,7 @@ def oversample(
     if not shortfalls:
         return originals
     minority = number_randomly(rows.filter(F.col("label").isin(*shortfalls)), keys, ["label"], seed, "bases")
-    bases = with_neighbors(minority, keys, k, recall)
+    bases = with_neighbors(materialize(minority), keys, k, visits)
     draws = (_draws(rows.sparkSession, label, sizes[label], count, k, seed) for label, count in shortfalls.items())
     drawn = join_skewed(reduce(DataFrame.unionByName, draws), bases, ["label", "row_no"])
 
@@ -91,20 +94,18 @@ def _draws(spark: SparkSession, label: int, class_size: int, count: int, k: int,
     )
 
 
-def class_balance(rows: DataFrame, column: str, weight: str) -> DataFrame:
-    """Per class of weighted rows: its ``label``, and its size and share before and after oversampling."""
-    before, after = F.col("class.rows_before"), F.col("rows_after")
-    classes = (
-        rows.groupBy(column)
-        .agg(F.struct(column, F.sum(weight).alias("rows_before")).alias("class"))
-        .agg(F.collect_list("class").alias("classes"), F.sum(before).alias("total"), F.max(before).alias("rows_after"))
+def class_balance(balanced: DataFrame, column: str) -> DataFrame:
+    """Per class of an oversampled table: its ``label``, and its rows and share without and with synthetic ones."""
+    before, after, all_classes = F.col("rows_before"), F.col("rows_after"), Window.partitionBy()
+    counts = balanced.groupBy(column, "label").agg(
+        F.count_if(~F.col("synthetic")).alias("rows_before"), F.count("*").alias("rows_after")
     )
-    return classes.select("*", F.posexplode(F.sort_array("classes")).alias("label", "class")).select(
-        f"class.{column}",
+    return counts.select(
+        column,
         "label",
         before,
-        (before / F.col("total")).alias("share_before"),
+        (before / F.sum(before).over(all_classes)).alias("share_before"),
         (after - before).alias("rows_added"),
         after,
-        (1 / F.size("classes")).alias("share_after"),
+        (after / F.sum(after).over(all_classes)).alias("share_after"),
     )

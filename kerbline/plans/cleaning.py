@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.dates import calendar_features, date_text, season_name
+from kerbline.functions.severity import is_serious
 from kerbline.operators.containment import ShapeIndex
-from kerbline.operators.crashes import location_data, unreadable_crashes
+from kerbline.operators.crashes import DEFAULT_RULES, CleaningRules, location_data, unreadable_crashes
+from kerbline.operators.markers import POPUP_EXTRAS
 from kerbline.operators.persons import mean_age_of, merged_data, person_detail
 from kerbline.operators.profiling import Tally, missing_counts
 from kerbline.plans import inputs
@@ -14,9 +16,12 @@ from kerbline.plans.ingest import EXPORTS, load_export
 from kerbline.schemas import CRASH_REPORT, INJURED, KILLED, LOCATION_DATA, MERGED_DATA, SEVERITY
 from kerbline.session import run_together
 from kerbline.sources.csv_exports import read_export
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, materialize_counted, release
 from kerbline.sources.tables import read_table
-from kerbline.sources.warehouse import CSV, Warehouse
+from kerbline.sources.warehouse import CSV, PARQUET, Warehouse
+
+# The merged rows of serious crashes with the person fields that only popups show, stored beside the merged table.
+POPUP_ROWS = "serious_persons"
 
 
 def _store_locations(warehouse: Warehouse, crashes: DataFrame, locations: DataFrame, file_format: str) -> None:
@@ -37,31 +42,79 @@ def _store_details(warehouse: Warehouse, persons: DataFrame, details: DataFrame,
     warehouse.report("person_nulls", missing)
 
 
-def _store_merged(warehouse: Warehouse, locations: DataFrame, details: DataFrame, file_format: str) -> DataFrame:
-    merged = merged_data(locations, details)
-    written = Tally(merged)
-    write = partial(warehouse.replace, "merged_data", written.table, file_format)
-    _, location_rows, person_rows = run_together(warehouse.spark, [write, locations.count, details.count])
-    warehouse.report(
-        "merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": written.rows}
+def _store_merged(warehouse: Warehouse, locations: DataFrame, details: DataFrame, file_format: str) -> None:
+    """Join once, and store the result both as ``merged_data`` and, with the popup fields, as its serious rows."""
+    join = partial(materialize_counted, merged_data(locations, details))
+    (merged, rows), location_rows, person_rows = run_together(warehouse.spark, [join, locations.count, details.count])
+    run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.replace, "merged_data", merged.drop(*POPUP_EXTRAS), file_format),
+            partial(warehouse.replace, POPUP_ROWS, merged.filter(is_serious())),
+        ],
+    )
+    release(merged)
+    warehouse.report("merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": rows})
+
+
+def _details_with_popups(persons: DataFrame) -> DataFrame:
+    return person_detail(persons, POPUP_EXTRAS, mean_age_of(persons))
+
+
+def _merge_tables(warehouse: Warehouse, data_dir: str, file_format: str) -> None:
+    spark = warehouse.spark
+    locations, details = run_together(
+        spark,
+        [
+            lambda: materialize(inputs.locations(spark, data_dir)),
+            lambda: _details_with_popups(read_table(spark, data_dir, "persons")),
+        ],
     )
-    return merged
+    _store_merged(warehouse, locations, details, file_format)
+    release(locations)
 
 
 def cleaning_stage(
-    warehouse: Warehouse, crashes: DataFrame, persons: DataFrame, boroughs: ShapeIndex, file_format: str = CSV
+    warehouse: Warehouse,
+    crashes: DataFrame,
+    persons: DataFrame,
+    boroughs: ShapeIndex,
+    file_format: str = CSV,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
-    """Store ``location_data``, ``person_detail`` and ``merged_data``, with their quarantine and reports."""
-    locations = materialize(location_data(crashes, boroughs))
-    details = person_detail(persons, mean_age=mean_age_of(persons))
+    """Store ``location_data``, ``person_detail`` and ``merged_data``, with popup rows, quarantine and reports."""
+    locations = materialize(location_data(crashes, boroughs, rules))
+    details = _details_with_popups(persons)
     run_together(
         warehouse.spark,
         [
             partial(_store_merged, warehouse, locations, details, file_format),
             partial(_store_locations, warehouse, crashes, locations, file_format),
-            partial(_store_details, warehouse, persons, details, file_format),
+            partial(_store_details, warehouse, persons, details.drop(*POPUP_EXTRAS), file_format),
         ],
     )
+    release(locations)
+
+
+def clean_exports(warehouse: Warehouse, data_dir: str, file_format: str, rules: CleaningRules) -> None:
+    """Load both CSV exports, setting bad lines aside, and run the cleaning stage on the good ones."""
+    spark = warehouse.spark
+    exports = [(read_export(spark, data_dir, layout), layout) for layout in EXPORTS]
+    boroughs = inputs.borough_index(spark, data_dir)
+    crashes, persons = run_together(spark, [partial(load_export, warehouse, *export) for export in exports])
+    cleaning_stage(warehouse, crashes, persons, boroughs, file_format, rules)
+
+
+def cleaned_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The folder in which a later stage finds the merged table.
+
+    A given output folder is taken as the cleaning stage left it. Only without one are the data folder's tables
+    merged first, into scratch space.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if output_dir is None:
+        _merge_tables(warehouse, data_dir, PARQUET)
+    return warehouse
 
 
 def read_merged(warehouse: Warehouse, sampled: bool = False) -> DataFrame:
@@ -71,16 +124,15 @@ def read_merged(warehouse: Warehouse, sampled: bool = False) -> DataFrame:
     return warehouse.read(name, MERGED_DATA)
 
 
-def run_cleaning_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_cleaning_stage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Turn raw crash and person CSV exports and borough outlines into the three clean CSV tables.
 
     Returns the merged table as stored. Nothing is deduplicated, and a rerun replaces the tables.
     """
-    exports = [(read_export(spark, data_dir, layout), layout) for layout in EXPORTS]
-    boroughs = inputs.borough_index(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    crashes, persons = run_together(spark, [partial(load_export, warehouse, *export) for export in exports])
-    cleaning_stage(warehouse, crashes, persons, boroughs)
+    clean_exports(warehouse, data_dir, CSV, rules)
     return read_merged(warehouse)
 
 
@@ -101,8 +153,9 @@ def clean_person_detail(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def merge_crash_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every cleaned person with their located crash as ``merged_data``, the input of models and maps."""
-    locations = materialize(inputs.locations(spark, data_dir))
-    return _store_merged(Warehouse(spark, output_dir), locations, inputs.details(spark, data_dir), CSV)
+    warehouse = Warehouse(spark, output_dir)
+    _merge_tables(warehouse, data_dir, CSV)
+    return read_merged(warehouse)
 
 
 def label_crash_severity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.models.experiment import EXAMPLE_COLUMNS, SMOTE_RECALL, Examples
+from kerbline.models.experiment import EXAMPLE_COLUMNS, Examples
 from kerbline.operators.encoding import fit_codes, model_data, with_features
+from kerbline.operators.neighbors import APPROXIMATE_VISITS
+from kerbline.operators.ranking import with_row_keys
 from kerbline.operators.sampling import sample_per_group, split_groups, split_rows
 from kerbline.operators.smote import class_balance, minority_neighbors, oversample
 from kerbline.plans import inputs
-from kerbline.plans.cleaning import read_merged
+from kerbline.plans.cleaning import cleaned_warehouse, read_merged
 from kerbline.schemas import CODED_COLUMNS, MERGED_KEY, MODEL_DATA, SEVERITY
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, release
 from kerbline.sources.warehouse import CSV, Warehouse
 
 ROWS_PER_BOROUGH = 50_000
@@ -26,21 +28,39 @@ _SPLIT_COLUMNS = (*MERGED_KEY, "collision_id", SEVERITY)
 
 def examples(spark: SparkSession, data_dir: str) -> Examples:
     """All merged rows of a data folder as labels and feature vectors."""
-    return Examples.of(inputs.merged_once(spark, data_dir, MODEL_INPUTS))
+    merged = inputs.merged_once(spark, data_dir, MODEL_INPUTS)
+    encoded = Examples.of(merged)
+    release(merged)
+    return encoded
+
+
+def learning_rows(warehouse: Warehouse, sampled: bool = False) -> DataFrame:
+    """The stored merged table, or its sample, ready for several passes and with a ``row_key`` for random steps.
 
+    The key is needed because in CSV exports a ``person_key`` may be missing or repeat.
+    """
+    merged = read_merged(warehouse, sampled)
+    if sampled or warehouse.require("merged_data").endswith(CSV):
+        merged = materialize(merged)
+    return with_row_keys(merged, "person_key", within=["borough"])
 
-def store_model_data(warehouse: Warehouse, merged: DataFrame, file_format: str = CSV) -> None:
+
+def store_model_data(warehouse: Warehouse, rows: DataFrame, file_format: str = CSV) -> None:
     """Store a coded sample of each borough as ``location_model_data`` and its sizes as ``drawn_per_borough``."""
-    sample = materialize(sample_per_group(merged, ["borough"], MERGED_KEY, ROWS_PER_BOROUGH))
+    sample = materialize(sample_per_group(rows, ["borough"], ["row_key", "borough"], ROWS_PER_BOROUGH))
     warehouse.replace("location_model_data", model_data(sample), file_format)
     sizes = sample.groupBy("borough").agg(F.count("*").alias("drawn_rows"), F.max("group_rows").alias("merged_rows"))
     warehouse.replace("drawn_per_borough", sizes)
+    release(sample)
 
 
 def build_model_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store at most 50,000 merged rows per borough, with category codes and calendar features, as CSV."""
-    warehouse = inputs.warehouse_with_merged(spark, data_dir, output_dir)
-    store_model_data(warehouse, read_merged(warehouse))
+    """Store at most 50,000 merged rows per borough, with category codes and calendar features, as CSV.
+
+    An ``output_dir`` must hold the cleaning stage's merged table, which is read and left as it is.
+    """
+    warehouse = cleaned_warehouse(spark, data_dir, output_dir)
+    store_model_data(warehouse, learning_rows(warehouse))
     return warehouse.read("location_model_data", MODEL_DATA)
 
 
@@ -76,10 +96,10 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(merged, materialize(fit_codes(merged))).select(*EXAMPLE_COLUMNS)
 
 
-def smote_neighbors(spark: SparkSession, data_dir: str, recall: float = 1.0) -> DataFrame:
+def smote_neighbors(spark: SparkSession, data_dir: str, visits: int | None = None) -> DataFrame:
     """The five nearest same-class rows of every row of the smaller severity classes."""
     neighbor = F.col("neighbor")
-    return minority_neighbors(examples(spark, data_dir).rows, MERGED_KEY, recall=recall).select(
+    return minority_neighbors(examples(spark, data_dir).rows, MERGED_KEY, visits=visits).select(
         *MERGED_KEY,
         "neighbor_no",
         SEVERITY,
@@ -89,8 +109,8 @@ def smote_neighbors(spark: SparkSession, data_dir: str, recall: float = 1.0) ->
 
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``smote_neighbors`` with a narrower search, which is certain only of four neighbours in five."""
-    return smote_neighbors(spark, data_dir, SMOTE_RECALL)
+    """Like ``smote_neighbors`` at a fixed cost per row, for large classes; most neighbours are still the nearest."""
+    return smote_neighbors(spark, data_dir, APPROXIMATE_VISITS)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +121,5 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each severity's rows and share before and after oversampling, which follow from the class sizes alone."""
-    return class_balance(inputs.crashes_with_people(spark, data_dir), SEVERITY, weight="people")
+    """Each severity's rows and share before and after oversampling, counted in the oversampled table."""
+    return class_balance(oversample(examples(spark, data_dir).rows, MERGED_KEY), SEVERITY)

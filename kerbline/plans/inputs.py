@@ -10,7 +10,6 @@ from kerbline.operators.persons import merged_data, person_detail, with_people
 from kerbline.sources.boundaries import read_boroughs
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table
-from kerbline.sources.warehouse import Warehouse
 
 
 def labelled_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +45,3 @@ def crashes_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_once(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of the merged table, computed once for a job that makes several passes over them."""
     return materialize(merged(spark, data_dir).select(*dict.fromkeys(columns)))
-
-
-def warehouse_with_merged(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    """An output folder in which the merged table has been stored, for running a later stage on its own."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.replace("merged_data", merged(spark, data_dir))
-    return warehouse

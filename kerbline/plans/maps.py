@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from kerbline.functions.predicates import within_box
 from kerbline.functions.severity import FATAL, MINOR_INJURY, SEVERITIES, is_fatal, is_serious
 from kerbline.operators.heat import HEAT_STYLE, smooth_density, weighted_tiles
-from kerbline.operators.heat_tiles import render_tiles
+from kerbline.operators.heat_tiles import TILE_ZOOMS, render_tiles
 from kerbline.operators.leaders import with_leaders
 from kerbline.operators.map_grid import OPENING_ZOOM
 from kerbline.operators.markers import POPUP_EXTRAS, crash_markers, grid_clusters, person_markers, with_any_tag
-from kerbline.operators.persons import fold_unknowns, merged_data
+from kerbline.operators.persons import merged_data
 from kerbline.plans import inputs
-from kerbline.plans.cleaning import read_merged
+from kerbline.plans.cleaning import POPUP_ROWS, cleaned_warehouse, read_merged
 from kerbline.schemas import MERGED_KEY
 from kerbline.session import run_together
 from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import read_table
 from kerbline.sources.warehouse import Warehouse
 
 # Where a viewer opens the map, how it draws heat, and the tags that its filter button offers.
@@ -60,21 +59,22 @@ def _serious_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.crashes_with_people(spark, data_dir).filter(is_serious())
 
 
-def mapping_stage(warehouse: Warehouse, persons: DataFrame | None = None, sampled: bool = False) -> DataFrame:
-    """Store ``heat_density``, ``map_markers`` and ``marker_clusters`` from the stored merged table.
+def mapping_stage(warehouse: Warehouse, sampled: bool = False) -> DataFrame:
+    """Store ``heat_density``, ``map_markers`` and ``marker_clusters`` from what the cleaning stage stored.
 
-    Popups take injury type and emotional status from the raw ``persons``, if given. If ``sampled``, only the
-    modelling stage's sample is mapped. Returns a summary per borough of what was stored.
+    If ``sampled``, only the modelling stage's sample is mapped. Returns a summary per borough of what was stored.
     """
-    serious = materialize(read_merged(warehouse, sampled).filter(is_serious()))
-    described = serious
-    if persons is not None:
-        described = fold_unknowns(serious.join(persons.select("person_key", *POPUP_EXTRAS), "person_key", "left"))
+    merged = read_merged(warehouse, sampled)
+    warehouse.require(POPUP_ROWS, "the cleaning stage")
+    serious = warehouse.read(POPUP_ROWS)
+    if sampled:
+        drawn = merged.filter(is_serious()).select(F.struct(*merged.columns).alias("drawn"))
+        serious = materialize(serious.join(drawn, F.struct(*merged.columns) == F.col("drawn"), "left_semi"))
     heat, markers, _ = run_together(
         warehouse.spark,
         [
             partial(_store_layers, warehouse, "heat_density", smooth_density(serious, ["borough"])),
-            partial(warehouse.replace_and_read, "map_markers", person_markers(described)),
+            partial(warehouse.replace_and_read, "map_markers", person_markers(serious)),
             partial(warehouse.replace, "marker_clusters", grid_clusters(serious)),
         ],
     )
@@ -105,9 +105,11 @@ def _describe_map(heat: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def build_hotspot_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store everything that the serious-crash map shows, and summarise it per borough."""
-    warehouse = inputs.warehouse_with_merged(spark, data_dir, output_dir)
-    return mapping_stage(warehouse, read_table(spark, data_dir, "persons"))
+    """Store everything that the serious-crash map shows, and summarise it per borough.
+
+    An ``output_dir`` must hold the cleaning stage's tables, which are read and left as they are.
+    """
+    return mapping_stage(cleaned_warehouse(spark, data_dir, output_dir))
 
 
 def heat_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,9 +123,11 @@ def heat_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_density(_serious_crashes(spark, data_dir), ["borough"], weight="people")
 
 
-def render_heat_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def render_heat_tiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, zooms: Sequence[int] = TILE_ZOOMS
+) -> DataFrame:
     """Store each borough's heat layer as transparent PNG tiles, in a folder per zoom."""
-    tiles = render_tiles(_serious_crashes(spark, data_dir), ["borough"], weight="people")
+    tiles = render_tiles(_serious_crashes(spark, data_dir), ["borough"], weight="people", zooms=zooms)
     return Warehouse(spark, output_dir).replace_and_read("heat_tiles", tiles, partition_by="zoom")
 
 

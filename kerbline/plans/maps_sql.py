@@ -1,10 +1,14 @@
 """What the map jobs return, in DuckDB SQL."""
 
+from kerbline.plans.ingest_sql import ACCEPTED_CRASH_LINES, ACCEPTED_PERSON_LINES
 from kerbline.plans.inputs_sql import (
+    CLEAN_PEOPLE,
     HEAT_CELL,
     IN_BOX,
+    LOCATE_REPORTS,
     MAP_X,
     MAP_Y,
+    MERGE,
     SEASON_NAME,
     SERIOUS,
     WITH_LABELLED,
@@ -45,17 +49,29 @@ HEAT_DENSITY = f"{WITH_MAP} SELECT * FROM heat"
 
 MARKER_CLUSTERS = f"{WITH_MAP} SELECT * FROM clusters"
 
-PERSON_MARKERS = f"""{WITH_MAP}
-SELECT {_MARKER}, concat(
+_POPUP = f"""concat(
     'Accident Date: ', crash_date, ' <br>Accident Time: ', crash_time,
     ' <br>Accident Location: ', latitude, ', ', longitude, '<br>Season: ', {SEASON_NAME},
     '<br>Info on People Involved: <br> -----------<br>Person Type: ', {_shown("person_type")},
     ' <br>Person Age: ', person_age, ' <br>Injury Type: ', {_shown("person_injury")},
     ' <br>Bodily Injury: ', {_shown("bodily_injury")},
     ' <br>Emotional Status: ', {_shown("emotional_status")}, ' <br>---------------- <br>'
-) AS popup
+) AS popup"""
+
+PERSON_MARKERS = f"""{WITH_MAP}
+SELECT {_MARKER}, {_POPUP}
 FROM serious JOIN (SELECT person_key, person_injury, emotional_status FROM persons) USING (person_key)"""
 
+# Exported person keys may be null or repeat, so a line's id stands in for its key until the end.
+EXPORT_MARKERS = f"""
+WITH reports AS MATERIALIZED ({ACCEPTED_CRASH_LINES}), lines AS MATERIALIZED ({ACCEPTED_PERSON_LINES}),
+people AS (SELECT * REPLACE (line_id AS person_key) FROM lines), {LOCATE_REPORTS}, {CLEAN_PEOPLE}, {MERGE}
+SELECT {_MARKER}, {_POPUP}
+FROM (
+    SELECT merged.* REPLACE (lines.person_key AS person_key), person_injury, emotional_status
+    FROM merged JOIN lines ON merged.person_key = line_id WHERE {SERIOUS}
+)"""
+
 TAGGED_MARKERS = f"{WITH_MERGED} SELECT {_MARKER} FROM merged WHERE accident_severity IN ('Fatal', 'Minor Injury')"
 
 CRASH_MARKERS = f"""{WITH_MERGED}

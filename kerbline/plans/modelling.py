@@ -1,6 +1,7 @@
 """The modelling stage: training, comparing, inspecting and applying severity classifiers."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 from itertools import product
 
@@ -12,24 +13,28 @@ from kerbline.functions.severity import SEVERITIES
 from kerbline.models.classifiers import FOREST_DEPTH, fit_boosted_trees, fit_forest, fit_logistic
 from kerbline.models.experiment import EXAMPLE_COLUMNS, Examples, Holdout, cross_validate, outcomes_of, search_forests
 from kerbline.models.inspection import coefficient_table, importance_table
+from kerbline.models.risk import PROBABILITIES, fit_risk_model, with_risk
 from kerbline.models.saved import SeverityModel
 from kerbline.operators.crashes import location_data
 from kerbline.operators.encoding import fit_codes, with_features
 from kerbline.operators.evaluation import classification_report, count_outcomes, full_matrix, overall_scores
 from kerbline.operators.persons import mean_age_of, merged_data, person_detail
 from kerbline.plans import inputs
-from kerbline.plans.cleaning import read_merged
-from kerbline.plans.features import MODEL_INPUTS, examples
+from kerbline.plans.cleaning import cleaned_warehouse
+from kerbline.plans.features import MODEL_INPUTS, examples, learning_rows
 from kerbline.plans.ingest import EXPORTS, load_export
 from kerbline.schemas import SEVERITY
 from kerbline.session import run_together
 from kerbline.sources.csv_exports import read_export
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize, release
 from kerbline.sources.tables import read_table, small_table
 from kerbline.sources.warehouse import Warehouse
 
 Fit = Callable[[DataFrame], Transformer | None]
 
+# Models that score new crashes learn from those before this day.
+SCORE_FROM = date(2024, 1, 1)
+
 # A deep forest would memorise the synthetic rows.
 BALANCED_FOREST_DEPTH = 5
 
@@ -59,9 +64,9 @@ def _test_outcomes(holdout: Holdout, models: Mapping[str, Fit], training_rows: D
     return reduce(DataFrame.unionByName, parts)
 
 
-def store_experiment(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
+def store_experiment(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Compare the models on one holdout; store ``confusion_matrices``, ``class_reports`` and ``model_scores``."""
-    holdout = Holdout(Examples.of(merged))
+    holdout = Holdout(Examples.of(rows.withColumn("person_key", F.col("row_key"))))
     plain, balanced = run_together(
         warehouse.spark,
         [
@@ -69,6 +74,7 @@ def store_experiment(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
             lambda: _test_outcomes(holdout, BALANCED_MODELS, _balance(warehouse, holdout)),
         ],
     )
+    release(holdout.examples.rows, holdout.balanced)
     outcomes, by = plain.unionByName(balanced), ["model_name"]
     warehouse.replace("confusion_matrices", full_matrix(outcomes, by))
     warehouse.replace("class_reports", classification_report(outcomes, by))
@@ -92,9 +98,12 @@ def store_experiment(warehouse: Warehouse, merged: DataFrame) -> DataFrame:
 
 
 def run_severity_experiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score a forest, and a shallow forest and a regression on oversampled rows, on the same test rows."""
-    warehouse = inputs.warehouse_with_merged(spark, data_dir, output_dir)
-    return store_experiment(warehouse, read_merged(warehouse))
+    """Score a forest, and a shallow forest and a regression on oversampled rows, on the same test rows.
+
+    An ``output_dir`` must hold the cleaning stage's merged table, which is read and left as it is.
+    """
+    warehouse = cleaned_warehouse(spark, data_dir, output_dir)
+    return store_experiment(warehouse, learning_rows(warehouse))
 
 
 def forest_severity(spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH) -> DataFrame:
@@ -148,6 +157,14 @@ def tune_forest(
     return search_forests(Holdout(examples(spark, data_dir)), tree_counts, depths)
 
 
+def crash_risk_probabilities(spark: SparkSession, data_dir: str, score_from: date = SCORE_FROM) -> DataFrame:
+    """The probability of each severity for the located crashes from ``score_from`` on, learned from those before."""
+    locations = materialize(inputs.locations(spark, data_dir))
+    is_new = F.col("crash_date") >= score_from
+    scored = with_risk(fit_risk_model(locations.filter(~is_new)), locations.filter(is_new))
+    return scored.select("collision_id", "borough", F.col(SEVERITY).alias("actual"), *PROBABILITIES)
+
+
 def train_model(merged: DataFrame, persons: DataFrame, learn_from: Column | None = None) -> SeverityModel:
     """Fit a forest on a stored merged table, or on some of its rows; codes and mean age cover all rows."""
     dictionary = materialize(fit_codes(merged))

@@ -2,38 +2,60 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.markers import POPUP_EXTRAS
+from kerbline.operators.crashes import DEFAULT_RULES, CleaningRules
 from kerbline.plans import inputs
-from kerbline.plans.cleaning import cleaning_stage, read_merged
-from kerbline.plans.features import store_model_data
+from kerbline.plans.cleaning import POPUP_ROWS, clean_exports, cleaning_stage
+from kerbline.plans.features import learning_rows, store_model_data
+from kerbline.plans.ingest import EXPORTS
 from kerbline.plans.maps import mapping_stage
 from kerbline.plans.modelling import store_experiment
-from kerbline.schemas import BOROUGHS, CRASH_REPORT, PERSON_DETAIL
+from kerbline.schemas import CRASH_REPORT, PERSON_DETAIL
 from kerbline.session import run_together
 from kerbline.sources import filesystem
-from kerbline.sources.scratch import materialize
-from kerbline.sources.tables import check_table, read_table, table_path
+from kerbline.sources.boundaries import boroughs_path, check_boroughs
+from kerbline.sources.csv_exports import export_path
+from kerbline.sources.tables import check_table, has_table, read_table, table_path
 from kerbline.sources.warehouse import CSV, PARQUET, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_RAW_COLUMNS = {"crashes": CRASH_REPORT.names, "persons": PERSON_DETAIL.names}
+
+
+@dataclass(frozen=True)
+class Study:
+    """Where a run reads and writes, and how it cleans. It starts from the CSV exports or from the Parquet tables."""
+
+    warehouse: Warehouse
+    data_dir: str
+    from_exports: bool = False
+    file_format: str = PARQUET
+    rules: CleaningRules = DEFAULT_RULES
+
+    def raw_state(self) -> list[str]:
+        """Texts that change with the rules and with any raw input; fails if one is missing."""
+        spark = self.warehouse.spark
+        locate, records = (export_path, EXPORTS) if self.from_exports else (table_path, _RAW_COLUMNS)
+        paths = [*(locate(spark, self.data_dir, kind) for kind in records), boroughs_path(spark, self.data_dir)]
+        return [self.rules.fingerprint(), *(filesystem.fingerprint(spark, path) for path in paths)]
+
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the run: the raw columns and stored tables that it reads, and the tables that it stores."""
+    """A step of the run, with the stored tables that it reads and writes. Without ``inputs`` it reads raw data."""
 
     name: str
-    run: Callable[[Warehouse, str, str], None]
-    raw_inputs: Mapping[str, Sequence[str]]
-    stored_inputs: Sequence[str]
+    run: Callable[[Study], object]
+    inputs: Sequence[str]
     outputs: Sequence[str]
+    side_outputs: Sequence[str] = ()
 
 
 def modelling_stage(warehouse: Warehouse, file_format: str = CSV, sampled: bool = False) -> DataFrame:
@@ -41,89 +63,103 @@ def modelling_stage(warehouse: Warehouse, file_format: str = CSV, sampled: bool
 
     The models learn from all merged rows, or for a quick trial from the ``sampled`` ones only.
     """
-    merged = read_merged(warehouse)
-    if warehouse.require("merged_data").endswith(CSV):
-        # Several passes follow, and each would parse all of the text again.
-        merged = materialize(merged)
+    rows = learning_rows(warehouse)
     if sampled:
-        store_model_data(warehouse, merged, file_format)
-        return store_experiment(warehouse, read_merged(warehouse, sampled))
-    steps = [partial(store_experiment, warehouse, merged), partial(store_model_data, warehouse, merged, file_format)]
+        store_model_data(warehouse, rows, file_format)
+        return store_experiment(warehouse, learning_rows(warehouse, sampled))
+    steps = [partial(store_experiment, warehouse, rows), partial(store_model_data, warehouse, rows, file_format)]
     return run_together(warehouse.spark, steps)[0]
 
 
-def _clean(warehouse: Warehouse, data_dir: str, file_format: str) -> None:
-    crashes, persons = (read_table(warehouse.spark, data_dir, name) for name in ("crashes", "persons"))
-    cleaning_stage(warehouse, crashes, persons, inputs.borough_index(warehouse.spark, data_dir), file_format)
-
-
-def _model(warehouse: Warehouse, _data_dir: str, file_format: str) -> None:
-    modelling_stage(warehouse, file_format)
-
-
-def _map(warehouse: Warehouse, data_dir: str, _file_format: str) -> None:
-    mapping_stage(warehouse, read_table(warehouse.spark, data_dir, "persons"))
+def _clean(study: Study) -> None:
+    spark, data_dir = study.warehouse.spark, study.data_dir
+    check_boroughs(spark, data_dir)
+    if study.from_exports:
+        clean_exports(study.warehouse, data_dir, study.file_format, study.rules)
+        return
+    for name, columns in _RAW_COLUMNS.items():
+        check_table(spark, data_dir, name, columns)
+    crashes, persons = (read_table(spark, data_dir, name) for name in _RAW_COLUMNS)
+    boroughs = inputs.borough_index(spark, data_dir)
+    cleaning_stage(study.warehouse, crashes, persons, boroughs, study.file_format, study.rules)
 
 
 STAGES = (
     Stage(
         "cleaning",
         _clean,
-        raw_inputs={"crashes": CRASH_REPORT.names, "persons": PERSON_DETAIL.names, "boroughs": BOROUGHS.names},
-        stored_inputs=(),
+        inputs=(),
         outputs=("location_data", "person_detail", "merged_data"),
+        side_outputs=(POPUP_ROWS,),
     ),
     Stage(
         "modelling",
-        _model,
-        raw_inputs={},
-        stored_inputs=("merged_data",),
+        lambda study: modelling_stage(study.warehouse, study.file_format),
+        inputs=("merged_data",),
         outputs=("location_model_data", "model_scores"),
     ),
     Stage(
         "mapping",
-        _map,
-        raw_inputs={"persons": ("person_key", *POPUP_EXTRAS)},
-        stored_inputs=("merged_data",),
+        lambda study: mapping_stage(study.warehouse),
+        inputs=("merged_data", POPUP_ROWS),
         outputs=("heat_density", "map_markers", "marker_clusters"),
     ),
 )
 
 
-def _finish_marker(warehouse: Warehouse, data_dir: str, stage: Stage) -> str:
-    """A path named after the present state of a stage's inputs and outputs.
+def _finish_marker(study: Study, stage: Stage, raw_state: Sequence[str]) -> str:
+    """A path named after the state of a stage's inputs and outputs.
 
     If any of them has changed since the stage finished, the marker that it left no longer matches.
     """
-    spark = warehouse.spark
-    raw = [filesystem.fingerprint(spark, table_path(spark, data_dir, name)) for name in stage.raw_inputs]
-    stored = [str(warehouse.current(name)).rpartition("/")[2] for name in (*stage.stored_inputs, *stage.outputs)]
-    state = hashlib.sha256("\n".join(raw + stored).encode()).hexdigest()
-    return warehouse.path("finished_stages", f"{stage.name}-{state}")
+    tables = (*stage.inputs, *stage.outputs, *stage.side_outputs)
+    versions = [str(study.warehouse.current(name)).rpartition("/")[2] for name in tables]
+    state = hashlib.sha256("\n".join([*raw_state, *versions]).encode()).hexdigest()
+    return study.warehouse.path("finished_stages", f"{stage.name}-{state}")
 
 
-def run_stage(warehouse: Warehouse, data_dir: str, stage: Stage, file_format: str = PARQUET) -> bool:
-    """Run a stage unless it has finished on the same inputs; returns whether it ran."""
-    spark = warehouse.spark
-    if filesystem.exists(spark, _finish_marker(warehouse, data_dir, stage)):
+def run_stage(study: Study, stage: Stage) -> bool:
+    """Run a stage unless it has finished on the same inputs and rules; returns whether it ran."""
+    spark = study.warehouse.spark
+    raw_state = [] if stage.inputs else study.raw_state()
+    if filesystem.exists(spark, _finish_marker(study, stage, raw_state)):
         logger.info("The %s stage is up to date", stage.name)
         return False
-    for name, columns in stage.raw_inputs.items():
-        check_table(spark, data_dir, name, columns)
-    stage.run(warehouse, data_dir, file_format)
-    filesystem.touch(spark, _finish_marker(warehouse, data_dir, stage))
+    stage.run(study)
+    filesystem.touch(spark, _finish_marker(study, stage, raw_state))
     return True
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = PARQUET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = PARQUET,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Run whichever of the three stages are not up to date, and count the rows of their eight tables."""
-    warehouse = Warehouse(spark, output_dir)
+    """Run whichever of the three stages are not up to date, and count the rows of their eight tables.
+
+    The run starts from the tables ``crashes`` and ``persons``, or from the CSV exports in a folder that has neither.
+    """
+    from_exports = not any(has_table(spark, data_dir, name) for name in _RAW_COLUMNS)
+    study = Study(Warehouse(spark, output_dir), data_dir, from_exports, file_format, rules)
     counts = []
     for number, stage in enumerate(STAGES, start=1):
-        run_stage(warehouse, data_dir, stage, file_format)
+        run_stage(study, stage)
         for name in stage.outputs:
             labels = (F.lit(name).alias("table_name"), F.lit(number).alias("stage_no"))
-            counts.append(warehouse.read(name).agg(*labels, F.count("*").alias("row_count")))
+            counts.append(study.warehouse.read(name).agg(*labels, F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, counts)
+
+
+def run_raw_exports_to_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The whole study from the raw CSV exports, resumable like ``run_all_stages``; returns the stored markers.
+
+    Each popup shows the injury type and emotional status of the very export line that made its marker.
+    """
+    study = Study(Warehouse(spark, output_dir), data_dir, from_exports=True, file_format=CSV, rules=rules)
+    for stage in STAGES:
+        run_stage(study, stage)
+    return study.warehouse.read("map_markers")

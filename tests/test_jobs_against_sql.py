@@ -35,6 +35,7 @@ JOBS = [
     (ingest.ingest_crash_csv, ingest_sql.ACCEPTED_CRASH_LINES),
     (ingest.ingest_person_csv, ingest_sql.ACCEPTED_PERSON_LINES),
     (ingest.check_csv_headers, ingest_sql.HEADER_CHECK),
+    (ingest.infer_csv_schema, ingest_sql.INFERRED_COLUMNS),
     (ingest.csv_rejected_lines, ingest_sql.REJECTED_LINES),
     (ingest.csv_round_trip, ingest_sql.CRASHES_AFTER_CSV),
     (cleaning.run_cleaning_stage, cleaning_sql.MERGED_EXPORT_ROWS),
@@ -53,12 +54,14 @@ JOBS = [
     (quality.merge_reconciliation, quality_sql.MERGE_RECONCILIATION),
     (quality.age_imputation_report, quality_sql.AGE_IMPUTATION),
     (quality.factor_spelling_variants, quality_sql.SPELLING_VARIANTS),
+    (quality.cleaning_rule_impact, quality_sql.RULE_IMPACT),
     (quality.casualty_count_check, quality_sql.CASUALTY_MISMATCHES),
     (geography.reproject_borough_outlines, geography_sql.BOROUGH_VERTICES),
     (geography.read_zone_geojson, geography_sql.ZONE_STATUS),
     (geography.assign_crash_zones, geography_sql.CRASH_ZONES),
     (geography.zone_crash_density, geography_sql.ZONE_DENSITY),
     (geography.nearest_borough_for_unlocated, geography_sql.NEAREST_BOROUGHS),
+    (geography.recover_crash_positions, geography_sql.RECOVERED_POSITIONS),
     (features.category_dictionary, features_sql.CATEGORY_DICTIONARY),
     (features.encode_features, features_sql.FEATURE_VECTORS),
     (features.smote_class_balance, features_sql.CLASS_BALANCE),
@@ -90,6 +93,7 @@ JOBS = [
     (reports.weekday_hour_profile, reports_sql.WEEKLY_PROFILE),
     (amendments.upsert_crash_amendments, amendments_sql.AMENDED_CRASHES),
     (stages.run_all_stages, stages_sql.STORED_ROW_COUNTS),
+    (stages.run_raw_exports_to_map, maps_sql.EXPORT_MARKERS),
     (locations.stream_clean_locations, cleaning_sql.LOCATION_ROWS),
     (locations.stream_refresh_locations, final_tables_sql.AMENDED_LOCATIONS),
     (matching.stream_join_crash_persons, final_tables_sql.CRASH_PERSON_PAIRS),

@@ -8,13 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.functions.severity import SEVERITIES
+from kerbline.models.risk import PROBABILITIES
 from kerbline.plans import modelling
-from kerbline.plans.cleaning_sql import MERGED_EXPORT_ROWS, MERGED_ROWS
+from kerbline.plans.cleaning import cleaned_warehouse
+from kerbline.plans.cleaning_sql import LOCATION_ROWS, MERGED_EXPORT_ROWS, MERGED_ROWS
 from kerbline.plans.features_sql import FEATURE_VECTORS
 from kerbline.plans.reports import forecast_daily_crashes
 from kerbline.plans.reports_sql import DAILY_ROLLING_MEANS
 from kerbline.schemas import CATEGORY_FEATURES, FEATURES
-from kerbline.sources.warehouse import Warehouse
 from kerbline.streaming.scoring import stream_score_severity
 from tests.comparison import rows_of, run_sql
 
@@ -27,8 +29,8 @@ def of_job(job):
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark):
-    return Warehouse(spark)
+def warehouse(spark, sample_dir):
+    return cleaned_warehouse(spark, sample_dir, output_dir=None)
 
 
 @pytest.fixture(scope="module")
@@ -208,3 +210,14 @@ def test_the_forecast_beats_the_mean_of_earlier_days(spark, large_dir):
     assert forecast.crashes.tolist() == series[-364:].tolist()
     baseline_error = np.abs(series[-364:] - series[:-364].mean()).mean()
     assert (forecast.crashes - forecast.forecast).abs().mean() <= 0.75 * baseline_error
+
+
+@of_job(modelling.crash_risk_probabilities)
+def test_crash_risks_beat_the_class_shares(result, sample_dir):
+    located = run_sql(LOCATION_ROWS, sample_dir).to_pandas()
+    earlier = located[pd.to_datetime(located.crash_date).dt.year < 2024]
+    rows = result.toArrow().to_pandas()
+    risks = rows[list(PROBABILITIES)].to_numpy()
+    assert len(rows) == len(located) - len(earlier) and risks.min() > 0 and np.allclose(risks.sum(axis=1), 1)
+    loss = -np.log(risks[np.arange(len(rows)), rows.actual.map(SEVERITIES.index)]).mean()
+    assert loss <= -0.97 * np.log(rows.actual.map(earlier.accident_severity.value_counts(normalize=True))).mean()

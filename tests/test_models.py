@@ -16,16 +16,32 @@ from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import small_table
 from kerbline.streaming.scoring import stream_score_severity
 from tests.comparison import rows_of
+from tests.tables import BOROUGHS, crash, write_tables
 
 KEY = ["person_key", "borough"]
 
 
-def test_merging_equal_rows_keeps_their_weight(spark):
+@pytest.mark.parametrize(("single_rows", "instances", "heaviest"), [(None, 100, 8901), (10**6, 9000, 1), (900, 900, 1)])
+def test_equal_rows_are_merged_unless_a_learner_draws_rows(spark, single_rows, instances, heaviest):
     rows = spark.range(9000).select(F.lit(1).alias("label"), F.array(F.least("id", F.lit(99))).alias("features"))
-    with training_set(rows) as training:
+    with training_set(rows, single_rows) as training:
         weights = [row.weight for row in training.instances.collect()]
-    assert training.rows == 9000 == pytest.approx(sum(weights))
-    assert len(weights) <= 150 and max(weights) <= 180
+    assert training.rows == 9000 and max(weights) == heaviest
+    assert len(weights) == pytest.approx(instances, abs=10 if single_rows == 900 else 0)
+    assert sum(weights) == (9000 if single_rows is None else len(weights))
+
+
+def test_risks_come_from_earlier_crashes_only_and_cover_what_was_never_seen(spark, tmp_path):
+    def risks(name, *crashes):
+        data_dir = write_tables(tmp_path / name, crashes=list(crashes), boroughs=BOROUGHS)
+        return [row[3:] for row in rows_of(modelling.crash_risk_probabilities(spark, data_dir))]
+
+    unseen = crash(9, at=(40.85, -73.8), factors=("Comet", "Comet"), crash_date="01/01/2024")
+    assert risks("untrained", unseen) == [(None,) * 4]
+    (alone,) = risks("alone", crash(1), crash(2), unseen)
+    assert min(alone) > 0 and sum(alone) == pytest.approx(1) and alone[3] == max(alone)
+    fatal = unseen | {"collision_id": 10, "number_of_persons_killed": 1.0}
+    assert risks("with another", crash(1), crash(2), unseen, fatal) == [alone, alone]
 
 
 def test_test_labels_and_partitioning_never_affect_a_model(spark, awkward_dir):
@@ -57,6 +73,7 @@ def test_a_model_of_one_class_predicts_that_class(spark, fit):
         (modelling.cross_validate_forest, 0),
         (modelling.tune_forest, 4),
         (modelling.score_with_saved_model, 0),
+        (modelling.crash_risk_probabilities, 0),
         (stream_score_severity, 0),
         (forecast_daily_crashes, 0),
     ],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators import neighbors, partitioning
 from kerbline.operators.neighbors import with_neighbors
-from kerbline.operators.smote import oversample
+from kerbline.operators.smote import class_balance, oversample
 from kerbline.plans.features import smote_neighbors, smote_neighbors_approx, smote_oversample
 from kerbline.plans.features_sql import FEATURE_VECTORS
 from kerbline.session import overridden
@@ -48,6 +48,27 @@ def test_neighbours_are_exact_however_the_space_is_cut(spark, monkeypatch, cell_
         assert all(others.pop(near.id) == near.squared_distance for near in row.neighbors)
 
 
+def test_cells_beyond_the_sample_are_cut_again_and_stay_exact(spark, monkeypatch):
+    examples = small_table(spark, _odd_examples(), EXAMPLES)
+    expected = rows_of(with_neighbors(examples, ["id"]).select("id", "neighbors.squared_distance"))
+    closest = neighbors._closest
+
+    def among_few(queries, points, count):
+        assert len(points) <= 64
+        return closest(queries, points, count)
+
+    monkeypatch.setattr(neighbors, "_closest", among_few)
+    monkeypatch.setattr(neighbors, "VECTORS_PER_CELL", 8)
+    monkeypatch.setattr(partitioning, "MAX_SAMPLED_ROWS", 1)
+    assert rows_of(with_neighbors(examples, ["id"]).select("id", "neighbors.squared_distance")) == expected
+
+
+def test_the_class_balance_shows_a_row_that_oversampling_lost(spark):
+    rows = [("a", 0, False)] * 3 + [("b", 1, False), ("b", 1, True)]
+    balance = class_balance(small_table(spark, rows, "name string, label int, synthetic boolean"), "name")
+    assert rows_of(balance) == [("a", 0, 3, 0.75, 0, 3, 0.6), ("b", 1, 1, 0.25, 1, 2, 0.4)]
+
+
 def test_tiny_classes_are_filled_and_the_rows_do_not_depend_on_partitioning(spark, as_if_large):
     examples = small_table(spark, _odd_examples(), EXAMPLES)
     balanced = oversample(examples, ["id"]).select("label", "synthetic", "id", "neighbor_id", "gap", "features")

@@ -8,11 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators.ranking import with_row_keys
 from kerbline.operators.sampling import assign_folds, sample_per_group, split_rows
+from kerbline.plans import inputs
 from kerbline.plans.cleaning_sql import MERGED_ROWS
 from kerbline.plans.features import build_model_data, sample_per_borough, split_by_collision, train_test_split
 from kerbline.schemas import CODED_COLUMNS, MERGED_DATA
 from kerbline.session import overridden
+from kerbline.sources.tables import small_table
 from tests.comparison import assert_matches_sql, rows_of, run_sql
 
 KEY = ["person_key", "borough"]
@@ -92,6 +95,7 @@ def test_model_data_keeps_small_boroughs_whole(spark, awkward_dir):
 
 
 def test_model_data_caps_large_boroughs_and_codes_the_drawn_rows(spark, large_dir, warehouse):
+    warehouse.replace("merged_data", inputs.merged(spark, large_dir))
     rows = build_model_data(spark, large_dir, warehouse.folder).toArrow().to_pandas()
     sizes = Counter(run_sql(MERGED_ROWS, large_dir)["borough"].to_pylist())
     assert max(sizes.values()) > 50_000 and not rows.duplicated(KEY).any()
@@ -102,3 +106,12 @@ def test_model_data_caps_large_boroughs_and_codes_the_drawn_rows(spark, large_di
     day = pd.to_datetime(rows.crash_date).dt
     expected = pd.concat([day.year, day.month, day.weekday, day.weekday // 5, day.quarter], axis=1)
     assert (rows[["year", "month", "day_of_week", "is_weekend", "season"]].to_numpy() == expected.to_numpy()).all()
+
+
+def test_rows_with_missing_or_repeated_keys_get_keys_of_their_own(spark, as_if_large):
+    columns = "key bigint, borough string, age int"
+    sound = with_row_keys(small_table(spark, [(7, "a", 1), (7, "b", 1)], columns), "key", ["borough"])
+    assert [row[-1] for row in rows_of(sound)] == [7, 7]
+    rows = [(None, "a", 1), (None, "a", 1), (7, "a", 1), (7, "a", 2)]
+    numbered = with_row_keys(small_table(spark, rows, columns), "key", ["borough"])
+    assert [row[-1] for row in rows_of(numbered)] == [1, 2, 3, 4]
