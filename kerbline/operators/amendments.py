@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from kerbline.operators.skew import join_skewed
 from kerbline.schemas import CRASH_AMENDMENTS
 from kerbline.sources.warehouse import KeyedTable, Warehouse
 
@@ -14,6 +15,9 @@ UPSERT, DELETE = "upsert", "delete"
 # The amendment that is greatest in these columns decides a crash's state, whenever it arrives.
 VERSION = ("amended_at", "amendment_id")
 
+# After so many batches of changes the whole table is written anew, so that reading it stays cheap.
+BATCHES_PER_BASE = 32
+
 
 def unknown_amendments(amendments: DataFrame) -> DataFrame:
     """The amendments that are neither an upsert nor a delete."""
@@ -28,30 +32,49 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
 
 
 class AmendedTable:
-    """A stored table keyed by ``collision_id``, together with the amendments applied to it since.
+    """A stored table keyed by ``collision_id``: a base, and the changes made to it since.
 
     A crash that an amendment removes is kept as a marker with that amendment's version, so that an older
-    amendment which arrives later cannot bring it back.
+    amendment which arrives later cannot bring it back. A base has the number of the first batch that it lacks.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
-        self._warehouse, self._name, self._schema = warehouse, name, schema
-        changes = StructType([*schema, *(CRASH_AMENDMENTS[n] for n in VERSION), StructField("present", BooleanType())])
-        path = warehouse.path(f"{name}_changes")
-        self._changes = KeyedTable(warehouse.spark, path, changes, ["collision_id"], VERSION)
+        self._warehouse, self._name, self._columns = warehouse, name, schema.names
+        tracking = [*(CRASH_AMENDMENTS[name] for name in VERSION), StructField("present", BooleanType())]
+        self._bases = warehouse.appendable(name, StructType([*schema, *tracking]))
 
     def load_once(self, rows: Callable[[], DataFrame]) -> None:
         """Store the table's first contents, unless an earlier run did."""
-        if self._warehouse.current(self._name) is None:
-            self._warehouse.replace(self._name, rows().select(*self._schema.names))
+        if not self._bases.batches():
+            unamended = {name: F.lit(None).cast(CRASH_AMENDMENTS[name].dataType) for name in VERSION}
+            self._bases.append(rows().withColumns({**unamended, "present": F.lit(True)}), 0)
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> None:
-        """Store, all or nothing, crashes' new rows with their version; ``present`` is false for a removal."""
-        self._changes.upsert(changes, batch)
+        """Store, all or nothing, those changes whose version is newer than the table's.
+
+        ``present`` is false for a removal. Without a number, the batch is the next one.
+        """
+        base = max(self._bases.batches())
+        batch = base + self._since(base).changes.next_batch() if batch is None else batch
+        if batch >= base + BATCHES_PER_BASE:
+            self._bases.append(self._versioned(base), batch)
+            base = batch
+        if batch:
+            stored = self._bases.read([base]).unionByName(self._since(base).changes.read().drop("_batch"))
+            known = stored.filter(F.isnotnull("amendment_id")).select("collision_id", F.struct(*VERSION).alias("known"))
+            outdated = F.struct(*VERSION) <= F.col("known")
+            changes = join_skewed(changes, known, ["collision_id"], "left_anti", where=outdated)
+        self._since(base).upsert(changes, batch - base)
 
     def read(self) -> DataFrame:
         """The current rows, with the ``amendment_id`` that last changed each, or null."""
-        changes = self._changes.read()
-        untouched = self._warehouse.read(self._name, self._schema).join(changes, "collision_id", "left_anti")
-        amended = changes.filter("present").select(*self._schema.names, "amendment_id")
-        return amended.unionByName(untouched, allowMissingColumns=True)
+        return self._versioned(max(self._bases.batches())).filter("present").select(*self._columns, "amendment_id")
+
+    def _since(self, base: int) -> KeyedTable:
+        path = self._warehouse.path(f"{self._name}_changes", f"since-{base}")
+        return KeyedTable(self._warehouse.spark, path, self._bases.schema, ["collision_id"])
+
+    def _versioned(self, base: int) -> DataFrame:
+        log = self._since(base)
+        untouched = self._bases.read([base]).join(log.changes.read(), "collision_id", "left_anti")
+        return log.read().unionByName(untouched)

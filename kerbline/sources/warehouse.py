@@ -8,7 +8,7 @@ are not disturbed. Superseded folders are left to the storage's retention rules.
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -32,13 +32,11 @@ _FINISHED = "_FINISHED"
 _SCHEMA = "_schema.json"
 _REPORT = "report.json"
 
-# A keyed table folds all earlier changes into every batch whose number is a multiple of this.
-_BATCHES_PER_FOLD = 16
 
-
-def _finished_parts(spark: SparkSession, table: str) -> dict[int, str]:
-    """The finished folders of a table by number, in rising order."""
-    markers = filesystem.matching(spark, table, f"v{'[0-9]' * 8}-*/{_FINISHED}")
+def _finished_parts(spark: SparkSession, table: str, numbers: Sequence[int] | None = None) -> dict[int, str]:
+    """The finished folders of a table, or only those with certain ``numbers``, by number in rising order."""
+    digits = "[0-9]" * 8 if numbers is None else "{" + ",".join(f"{number:08d}" for number in numbers) + "}"
+    markers = filesystem.matching(spark, table, f"v{digits}-*/{_FINISHED}")
     folders = (marker.rpartition("/")[0] for marker in markers)
     return {int(folder.rpartition("/")[2][1:9]): folder for folder in folders}
 
@@ -71,47 +69,62 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch's rows; returns False, without reading them, if an earlier attempt already did."""
-        if batch in self.batches():
+        if _finished_parts(self.spark, self.path, [batch]):
             return False
         with _new_part(self.spark, self.path, batch, PARQUET) as folder:
             rows.select(*self.schema.names).write.parquet(folder)
         return True
 
-    def read(self, batches: range | None = None) -> DataFrame:
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of all finished batches, or of those in ``batches``."""
-        folders = [folder for number, folder in self.batches().items() if batches is None or number in batches]
-        return _read_parts(self.spark, folders, self.schema)
+        return _read_parts(self.spark, list(_finished_parts(self.spark, self.path, batches).values()), self.schema)
 
 
-class KeyedTable:
-    """A table in which each batch replaces the rows of the keys that it mentions.
+@dataclass(frozen=True)
+class FoldedTable:
+    """A stream's state: it grows by consecutive batches from 0, yet is always read from a few folders.
 
-    A key's rows are those with the greatest ``version`` columns, and among these the latest batch's. Batches
-    are stored as they come and resolved on reading, so most writes cost the size of the batch, not the table.
+    The n-th batch is written together with those before it, as many in all as the largest power of two that divides
+    n. So n batches lie in at most log2(n) + 1 folders, and no row is written more often than that.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], version: Sequence[str] = ()
-    ) -> None:
-        self._log = AppendTable(spark, path, StructType([*schema, StructField("_batch", LongType())]))
-        self._newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, (*version, "_batch")))
+    log: AppendTable
+
+    def next_batch(self) -> int:
+        """The number of batches stored."""
+        return max(self.log.batches(), default=-1) + 1
+
+    def add(self, rows: DataFrame, batch: int, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+        """Store a batch unless an earlier attempt did. ``compact`` drops what is obsolete when batches are folded."""
+        rows = rows.select(*self.log.schema.names)
+        if folded := _covering(batch & (batch + 1), batch):
+            rows = compact(rows.unionByName(self.log.read(folded)))
+        return self.log.append(rows, batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they stood ``before`` a batch, by default the latest."""
+        return self.log.read(_covering(0, self.next_batch() if before is None else before))
+
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Apply the batch with this number, by default the next one; returns False if it was applied before."""
-        batch = self._next_batch() if batch is None else batch
-        changes = rows.withColumn("_batch", F.lit(batch).cast("bigint")).select(*self._log.schema.names)
-        if batch and batch % _BATCHES_PER_FOLD == 0:
-            changes = self._resolve(changes.unionByName(self._log.read(range(batch - _BATCHES_PER_FOLD, batch))))
-        return self._log.append(changes, batch)
+def _covering(start: int, end: int) -> list[int]:
+    """The folders of a folded table that hold the batches from ``start`` up to, but not including, ``end``."""
+    return [*_covering(start, end & (end - 1)), end - 1] if end > start else []
+
+
+class KeyedTable:
+    """A table in which each batch replaces the rows of the keys that it mentions; they are resolved on reading."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
+        self.changes = FoldedTable(AppendTable(spark, path, StructType([*schema, StructField("_batch", LongType())])))
+        self._newest_first = Window.partitionBy(*key).orderBy(F.desc("_batch"))
+
+    def upsert(self, rows: DataFrame, batch: int) -> bool:
+        """Apply the batch with this number; returns False if it was applied before."""
+        return self.changes.add(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch, self._resolve)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        end = self._next_batch()
-        since_fold = range(max(end - 1, 0) // _BATCHES_PER_FOLD * _BATCHES_PER_FOLD, end)
-        return self._resolve(self._log.read(since_fold)).drop("_batch")
-
-    def _next_batch(self) -> int:
-        return max(self._log.batches(), default=-1) + 1
+        return self._resolve(self.changes.read()).drop("_batch")
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         ranked = changes.withColumn("_rank", F.rank().over(self._newest_first))
@@ -129,6 +142,11 @@ class Warehouse:
         """A path inside the output folder."""
         return filesystem.child(self.folder, *names)
 
+    def appendable(self, name: str, schema: StructType | str) -> AppendTable:
+        """A table of this folder that grows by batches."""
+        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return AppendTable(self.spark, self.path(name), columns)
+
     def current(self, name: str) -> str | None:
         """The folder with a table's current contents, or None if no write of it has finished."""
         parts = _finished_parts(self.spark, self.path(name))

@@ -1,22 +1,21 @@
 """Keeping the location table current as crash reports and their amendments arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.amendments import UPSERT, VERSION, AmendedTable, winning_amendments
-from kerbline.operators.crashes import location_data, unreadable_crashes
+from kerbline.operators.crashes import DEFAULT_RULES, CleaningRules, location_data, unreadable_crashes
 from kerbline.plans import inputs
 from kerbline.schemas import CRASH_REPORT, LOCATION_DATA
-from kerbline.session import run_together
-from kerbline.sources.scratch import cached
+from kerbline.sources.scratch import cached, materialize, release
 from kerbline.sources.tables import read_table, stream_table
 from kerbline.sources.warehouse import Warehouse
-from kerbline.streaming.runner import append_to_table, for_each_batch
+from kerbline.streaming.runner import for_each_batch
 
 
-def stream_clean_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Clean, label and locate reports as they arrive, and append them to ``arrived_locations``.
 
     Reports with an unreadable date or time go to ``arrived_unreadable_crashes``.
@@ -24,17 +23,21 @@ def stream_clean_locations(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir)
     crashes = stream_table(spark, data_dir, "crashes").select(*CRASH_REPORT.names)
     boroughs = inputs.borough_index(spark, data_dir).materialized()
-    locations, _ = run_together(
-        spark,
-        [
-            partial(append_to_table, location_data(crashes, boroughs), warehouse, "arrived_locations"),
-            partial(append_to_table, unreadable_crashes(crashes), warehouse, "arrived_unreadable_crashes"),
-        ],
-    )
-    return locations
+    locations = warehouse.appendable("arrived_locations", LOCATION_DATA)
+    unreadable = warehouse.appendable("arrived_unreadable_crashes", unreadable_crashes(crashes).schema)
+
+    def clean(arrivals: DataFrame, batch: int) -> None:
+        with cached(arrivals):
+            unreadable.append(unreadable_crashes(arrivals), batch)
+            locations.append(location_data(arrivals, boroughs, rules), batch)
+
+    for_each_batch(crashes, warehouse, "arrived_locations", clean)
+    return locations.read()
 
 
-def stream_refresh_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_refresh_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Apply amendments, in whatever order they arrive, to the stored table ``current_locations``.
 
     A crash leaves the table when it is withdrawn or no longer passes cleaning, and enters when it is new or
@@ -43,13 +46,15 @@ def stream_refresh_locations(spark: SparkSession, data_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     boroughs = inputs.borough_index(spark, data_dir).materialized()
     table = AmendedTable(warehouse, "current_locations", LOCATION_DATA)
-    table.load_once(lambda: location_data(read_table(spark, data_dir, "crashes"), boroughs))
+    table.load_once(lambda: location_data(read_table(spark, data_dir, "crashes"), boroughs, rules))
 
     def apply(amendments: DataFrame, batch: int) -> None:
         with cached(winning_amendments(amendments)) as winners:
-            located = location_data(winners.filter(F.col("change_kind") == UPSERT), boroughs)
+            located = location_data(winners.filter(F.col("change_kind") == UPSERT), boroughs, rules)
             changes = winners.select("collision_id", *VERSION).join(located, "collision_id", "left")
-            table.apply(changes.withColumn("present", F.isnotnull("borough")), batch)
+            changes = materialize(changes.withColumn("present", F.isnotnull("borough")))
+        table.apply(changes, batch)
+        release(changes)
 
     for_each_batch(stream_table(spark, data_dir, "crash_amendments"), warehouse, "current_locations", apply)
     return table.read().drop("amendment_id")

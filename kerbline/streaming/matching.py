@@ -3,21 +3,20 @@
 Spark's stream-stream join would need a watermark, which loses pairs when files come out of order, or else
 would hold every person in its state for ever, with all those of a catch-all crash in one partition. Here the
 state is two stored tables, crashes seen and persons still without a crash, and each batch is an ordinary join
-that spreads hot keys.
+that spreads hot keys. Both are folded as they grow, and matched persons are dropped when they are.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbline.operators.crashes import label_crashes
 from kerbline.operators.skew import join_skewed
 from kerbline.schemas import SEVERITY
-from kerbline.sources.scratch import cached
+from kerbline.sources.scratch import cached, materialize, release
 from kerbline.sources.tables import stream_table
-from kerbline.sources.warehouse import AppendTable, Warehouse
+from kerbline.sources.warehouse import FoldedTable, Warehouse
 from kerbline.streaming.runner import for_each_batch
 
 MAX_LAG = timedelta(days=30)
@@ -34,26 +33,29 @@ class FeedMatcher:
     """Takes batches that hold rows of both feeds, and appends each pair when its later half arrives."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        def table(name: str, columns: str) -> AppendTable:
-            return AppendTable(warehouse.spark, warehouse.path(name), StructType.fromDDL(columns))
-
-        self.crashes = table("crashes_seen", _CRASH)
-        self.waiting = table("unmatched_persons", _PERSON)
-        self.pairs = table("crash_person_pairs", _PAIR)
+        self.crashes = FoldedTable(warehouse.appendable("crashes_seen", _CRASH))
+        self.waiting = FoldedTable(warehouse.appendable("unmatched_persons", _PERSON))
+        self.pairs = warehouse.appendable("crash_person_pairs", _PAIR)
 
     def add(self, arrivals: DataFrame, batch: int) -> None:
         """Process one batch. Only earlier batches' persons count as waiting, so a repeat gives the same rows."""
-        with cached(arrivals):
-            self.crashes.append(arrivals.filter(F.isnotnull("crash_received_at")), batch)
-            new_persons = arrivals.filter(F.isnotnull("received_at")).select(*self.waiting.schema.names)
-            new_crashes = self.crashes.read(range(batch, batch + 1))
-            crashes = self.crashes.read(range(batch + 1)).filter(_near("crash_received_at", new_persons, "received_at"))
-            # A crash arrives once, so a waiting person is matched at most once and need not be removed.
-            waiting = self.waiting.read(range(batch)).filter(_near("received_at", new_crashes, "crash_received_at"))
-            with cached(_pair_up(new_persons, crashes, "left")) as tried:
-                self.waiting.append(tried.filter(F.isnull("lag_seconds")), batch)
-                late_pairs = _pair_up(waiting, new_crashes, "inner")
-                self.pairs.append(tried.filter(F.isnotnull("lag_seconds")).unionByName(late_pairs), batch)
+        arrivals = materialize(arrivals)
+        new_crashes = arrivals.filter(F.isnotnull("crash_received_at")).select(*self.crashes.log.schema.names)
+        new_persons = arrivals.filter(F.isnotnull("received_at")).select(*self.waiting.log.schema.names)
+        self.crashes.add(new_crashes, batch)
+        crashes = self.crashes.read(before=batch + 1)
+
+        def still_waiting(persons: DataFrame) -> DataFrame:
+            return _pair_up(persons, crashes.filter(_near("crash_received_at", persons, "received_at")), "left_anti")
+
+        recent_crashes = crashes.filter(_near("crash_received_at", new_persons, "received_at"))
+        with cached(_with_lag(_pair_up(new_persons, recent_crashes, "left"))) as tried:
+            self.waiting.add(tried.filter(F.isnull("lag_seconds")), batch, compact=still_waiting)
+            # A crash arrives once, so a matched person who lingers until the next fold is not matched again.
+            waiting = self.waiting.read(before=batch).filter(_near("received_at", new_crashes, "crash_received_at"))
+            late_pairs = _with_lag(_pair_up(waiting, new_crashes, "inner"))
+            self.pairs.append(tried.filter(F.isnotnull("lag_seconds")).unionByName(late_pairs), batch)
+        release(arrivals)
 
 
 def _near(column: str, new_rows: DataFrame, new_column: str) -> Column:
@@ -64,10 +66,16 @@ def _near(column: str, new_rows: DataFrame, new_column: str) -> Column:
     return F.col(column).between(*(F.lit(text).cast("timestamp_ntz") for text in texts))
 
 
+def _lag() -> Column:
+    return F.col("received_at") - F.col("crash_received_at")
+
+
 def _pair_up(persons: DataFrame, crashes: DataFrame, how: str) -> DataFrame:
-    lag = F.col("received_at") - F.col("crash_received_at")
-    pairs = join_skewed(persons, crashes, ["collision_id"], how, where=F.abs(lag) <= MAX_LAG)
-    return pairs.withColumn("lag_seconds", lag.cast("bigint"))
+    return join_skewed(persons, crashes, ["collision_id"], how, where=F.abs(_lag()) <= MAX_LAG)
+
+
+def _with_lag(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("lag_seconds", _lag().cast("bigint"))
 
 
 def stream_join_crash_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,8 +83,8 @@ def stream_join_crash_persons(spark: SparkSession, data_dir: str, output_dir: st
     warehouse = Warehouse(spark, output_dir)
     matcher = FeedMatcher(warehouse)
     crashes = label_crashes(stream_table(spark, data_dir, "crashes"))
-    crashes = crashes.withColumnRenamed("received_at", "crash_received_at").select(*matcher.crashes.schema.names)
-    persons = stream_table(spark, data_dir, "persons").select(*matcher.waiting.schema.names)
+    crashes = crashes.withColumnRenamed("received_at", "crash_received_at").select(*matcher.crashes.log.schema.names)
+    persons = stream_table(spark, data_dir, "persons").select(*matcher.waiting.log.schema.names)
     arrivals = crashes.unionByName(persons, allowMissingColumns=True).filter(F.isnotnull("collision_id"))
     for_each_batch(arrivals, warehouse, "crash_person_pairs", matcher.add)
     return matcher.pairs.read()

@@ -42,20 +42,21 @@ def for_each_batch(
     _run(stream.writeStream.foreachBatch(handle), warehouse, name)
 
 
-def append_to_table(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Append new rows to a Parquet table, each exactly once, and return the table."""
-    _run(stream.writeStream.format("parquet").option("path", warehouse.path(name)), warehouse, name)
-    return warehouse.spark.read.schema(stream.schema).parquet(warehouse.path(name))
+def for_each_update(
+    totals: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], bool]
+) -> None:
+    """Hand ``store`` the rows of a streaming aggregate that each batch changed; it says whether it read them."""
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        if not store(changed, batch):
+            # A batch that was stored before a stop must still be computed for Spark to commit its state.
+            changed.write.format("noop").mode("append").save()
+
+    _run(totals.writeStream.outputMode("update").foreachBatch(handle), warehouse, name, STATE_SETTINGS)
 
 
 def update_table(totals: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:
     """After each batch, store the rows of a streaming aggregate that it changed; return the table."""
     table = KeyedTable(warehouse.spark, warehouse.path(name), totals.schema, key)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        if not table.upsert(changed, batch):
-            # A batch that was stored before a stop must still be computed for Spark to commit its state.
-            changed.write.format("noop").mode("append").save()
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(store), warehouse, name, STATE_SETTINGS)
+    for_each_update(totals, warehouse, name, table.upsert)
     return table.read()

@@ -4,20 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbline.models.saved import MODEL_NAME, SeverityModel
 from kerbline.operators.persons import merged_data, person_detail
 from kerbline.plans import inputs
 from kerbline.plans.features import MODEL_INPUTS
-from kerbline.plans.modelling import train_model
+from kerbline.plans.modelling import SCORE_FROM, train_model
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import read_table, stream_table
-from kerbline.sources.warehouse import AppendTable, Warehouse
+from kerbline.sources.warehouse import Warehouse
 from kerbline.streaming.runner import for_each_batch
 
-SCORE_FROM = date(2024, 1, 1)
-
 _PREDICTION = "person_key bigint, borough string, collision_id bigint, actual string, predicted string"
 
 
@@ -43,7 +40,7 @@ def stream_score_severity(
         _prepare(setup, data_dir, score_from)
     model = SeverityModel.load(setup)
     locations = setup.read("location_data").filter(F.col("crash_date") >= score_from)
-    predictions = AppendTable(spark, warehouse.path("arrived_predictions"), StructType.fromDDL(_PREDICTION))
+    predictions = warehouse.appendable("arrived_predictions", _PREDICTION)
 
     def score(persons: DataFrame, batch: int) -> None:
         merged = merged_data(locations, person_detail(persons, mean_age=model.mean_age))

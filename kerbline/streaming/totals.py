@@ -3,9 +3,6 @@
 There are no watermarks: a record corrects its totals however late it comes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +10,15 @@ from kerbline.functions.dates import day_of_week
 from kerbline.functions.predicates import within_box
 from kerbline.functions.severity import is_fatal, is_serious
 from kerbline.operators.crashes import label_crashes
-from kerbline.operators.evaluation import class_scores, usable_predictions
+from kerbline.operators.evaluation import class_scores, count_outcomes, decode_log
 from kerbline.operators.heat import heat_cell
 from kerbline.operators.map_grid import CELL
 from kerbline.operators.summaries import casualty_totals
 from kerbline.operators.timeseries import WEEK_DAYS
 from kerbline.schemas import SEVERITY
 from kerbline.sources.tables import stream_table
-from kerbline.sources.warehouse import Warehouse
-from kerbline.streaming.runner import update_table
+from kerbline.sources.warehouse import FoldedTable, Warehouse
+from kerbline.streaming.runner import for_each_update, update_table
 
 LATE_AFTER_DAYS = 7
 WINDOW_WEEKS = 4
@@ -58,24 +55,32 @@ def stream_heat_cells(spark: SparkSession, data_dir: str, output_dir: str | None
     return update_table(totals, Warehouse(spark, output_dir), "heat_cells", ["window_start", *CELL])
 
 
-def _without_adjacent_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+def stream_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each model's recall and precision per severity current; a redelivered log row counts once.
 
-    Streaming deduplication combines nothing before its shuffle, so a flood of redeliveries of one row would
-    otherwise all go to one task.
+    The state is one entry per ``log_id``. It is kept by an aggregate, because streaming deduplication combines
+    nothing before its shuffle and would send a flood of redeliveries of one row to one task.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
-def stream_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each model's recall and precision per severity current; a redelivered log row counts once."""
-    log = stream_table(spark, data_dir, "prediction_log").drop("run_name", "case_id", "logged_at")
-    predictions = usable_predictions(_without_adjacent_copies(log), ["model_name"])
-    scores = class_scores(predictions.withColumn("cases", F.lit(1)), ["model_name"])
-    totals = scores.withColumnRenamed("class", SEVERITY).drop("f1")
-    return update_table(totals, Warehouse(spark, output_dir), "running_model_scores", ["model_name", SEVERITY])
+    warehouse, name = Warehouse(spark, output_dir), "running_model_scores"
+    outcome = ["model_name", "actual", "predicted"]
+    log = decode_log(stream_table(spark, data_dir, "prediction_log")).dropna(subset=["actual", "predicted"])
+    # The current time is fixed per batch, also when a batch is run again after a stop.
+    deliveries = log.withColumn("batch_time", F.current_timestamp()).groupBy("log_id")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    logged = deliveries.agg(is_new, *(F.max(column).alias(column) for column in outcome))
+    counts = FoldedTable(warehouse.appendable(f"{name}_counts", count_outcomes(log, ["model_name"]).schema))
+
+    def store_scores() -> None:
+        scores = class_scores(counts.read(), ["model_name"])
+        warehouse.replace(name, scores.withColumnRenamed("class", SEVERITY).drop("f1"))
+
+    def count(changed: DataFrame, batch: int) -> bool:
+        new_cases = count_outcomes(changed.filter("is_new"), ["model_name"])
+        added = counts.add(new_cases, batch, lambda rows: rows.groupBy(*outcome).agg(F.sum("cases").alias("cases")))
+        store_scores()
+        return added
+
+    for_each_update(logged, warehouse, name, count)
+    if warehouse.current(name) is None:
+        store_scores()
+    return warehouse.read(name)

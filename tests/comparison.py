@@ -23,6 +23,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return _sorted_rows(df.toArrow(), range(len(df.columns)))
 
 
+def folders_of(df: DataFrame) -> set[str]:
+    """The folders whose files a table reads."""
+    return {path.rpartition("/")[0] for path in df.inputFiles()}
+
+
 def _sorted_rows(table: pa.Table, order: Sequence[int]) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[n] is not None, row[n]) for n in order])

@@ -1,5 +1,9 @@
 """Stored tables, scratch space and resuming the stages after a stop."""
 
+import json
+import re
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -13,16 +17,26 @@ from pyspark.sql.types import StructType
 
 from kerbline.__main__ import main
 from kerbline.errors import MissingColumnsError, MissingInputError
+from kerbline.functions.predicates import Box
+from kerbline.operators import amendments
+from kerbline.operators.crashes import CleaningRules
 from kerbline.plans.amendments import upsert_crash_amendments
-from kerbline.plans.maps import MAP_VIEW, mapping_stage
-from kerbline.plans.stages import STAGES, modelling_stage, run_all_stages, run_stage
+from kerbline.plans.cleaning import merge_crash_persons
+from kerbline.plans.features import build_model_data
+from kerbline.plans.maps import MAP_VIEW, build_hotspot_map, mapping_stage
+from kerbline.plans.maps_sql import EXPORT_MARKERS
+from kerbline.plans.modelling import run_severity_experiment
+from kerbline.plans.stages import STAGES, Study, modelling_stage, run_all_stages, run_raw_exports_to_map, run_stage
 from kerbline.plans.stages_sql import STORED_ROW_COUNTS
 from kerbline.sources import filesystem
+from kerbline.sources.csv_exports import CRASH_EXPORT, PERSON_EXPORT
 from kerbline.sources.scratch import materialize, scratch_folder
 from kerbline.sources.tables import small_table
 from kerbline.sources.warehouse import CSV, PARQUET, KeyedTable, Warehouse
-from tests.comparison import assert_matches_sql, rows_of
-from tests.tables import BOROUGHS, amendment, crash, person, write_tables
+from tests.comparison import assert_matches_sql, folders_of, rows_of
+from tests.tables import BOROUGHS, amendment, box, crash, person, write_tables
+
+LATER_JOBS = (build_model_data, run_severity_experiment, build_hotspot_map)
 
 
 @pytest.fixture
@@ -55,15 +69,16 @@ def test_output_folders_may_have_glob_signs_in_their_names(spark, tmp_path):
     assert warehouse.replace_and_read("numbers", spark.range(3)).count() == 3
 
 
-def test_a_keyed_table_keeps_each_keys_newest_rows_across_folds(spark, tmp_path):
-    columns = "key int, version int, batch int"
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(columns), ["key"], ["version"])
+def test_a_keyed_table_keeps_each_keys_newest_rows_in_few_folders(spark, tmp_path):
+    columns = "key int, batch int"
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(columns), ["key"])
     assert table.read().count() == 0
-    for batch in range(19):
-        rows = small_table(spark, [(-1, -batch, batch), (-2, 0, batch), (batch, 0, batch)], columns)
+    for batch in range(50):
+        rows = small_table(spark, [(-1, batch), (batch, batch)], columns)
         assert table.upsert(rows.coalesce(1), batch)
-    assert not table.upsert(rows, 18)
-    assert rows_of(table.read()) == [(-2, 0, 18), (-1, 0, 0), *((batch, 0, batch) for batch in range(19))]
+        assert len(folders_of(table.read())) == (batch + 1).bit_count() <= 5
+    assert not table.upsert(rows, 49)
+    assert rows_of(table.read()) == [(-1, 49), *((batch, batch) for batch in range(50))]
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
@@ -76,10 +91,19 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_later_stages_name_the_stage_to_run_first(warehouse):
-    for stage in (modelling_stage, mapping_stage):
+def test_later_stages_name_the_stage_to_run_first(spark, village, warehouse):
+    jobs = [partial(job, spark, village, warehouse.folder) for job in LATER_JOBS]
+    for stage in (partial(modelling_stage, warehouse), partial(mapping_stage, warehouse), *jobs):
         with pytest.raises(MissingInputError, match="run the cleaning stage first"):
-            stage(warehouse)
+            stage()
+
+
+def test_later_stages_read_the_stored_merged_table_and_leave_it_alone(spark, village, awkward_dir, warehouse):
+    merge_crash_persons(spark, village, warehouse.folder)
+    stored = warehouse.current("merged_data")
+    sample, scores, summary = (job(spark, awkward_dir, warehouse.folder).collect() for job in LATER_JOBS)
+    assert len(sample) == scores[0].train_rows + scores[0].test_rows == summary[0].markers == 5
+    assert warehouse.current("merged_data") == stored
 
 
 def test_stages_check_the_columns_of_their_inputs(spark, warehouse, tmp_path):
@@ -92,25 +116,57 @@ def test_stages_check_the_columns_of_their_inputs(spark, warehouse, tmp_path):
         run_all_stages(spark, data_dir, warehouse.folder)
 
 
-def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, village, warehouse, monkeypatch):
+def _stop_at_the_markers(patch):
     replace = Warehouse.replace
 
-    def stop_at_the_markers(self, name, *arguments, **options):
+    def replace_or_stop(self, name, *arguments, **options):
         if name == "map_markers":
             raise InterruptedError
         replace(self, name, *arguments, **options)
 
+    patch.setattr(Warehouse, "replace", replace_or_stop)
+
+
+def test_a_run_from_files_and_geojson_resumes_and_shows_each_lines_popup(spark, tmp_path, warehouse, monkeypatch):
+    report = "1,07/04/2021,12:00,40.5,-74.0,somewhere,0,1,Glare,Unspecified"
+    person_header = ",".join(PERSON_EXPORT.needed_headers)
+    geometry = {"type": "Polygon", "coordinates": [box(-75, 40, -73, 41)]}
+    files = {
+        "crash_csv/a.csv": [",".join(CRASH_EXPORT.needed_headers), report, report],
+        "person_csv/a.csv": [f"{person_header},PERSON_KEY,PERSON_INJURY", "1,9,,,,,7,Killed", "1,9,,,,,7,Injured"],
+        "person_csv/b.csv": [person_header, "1,9,,,,", "damaged"],
+        "boroughs.geojson": [json.dumps({"features": [{"properties": {"boro_name": "All"}, "geometry": geometry}]})],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    data_dir, rules = str(tmp_path), CleaningRules(box=Box(40, 41, -75, -73))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stop_at_the_markers(patch)
+        run_all_stages(spark, data_dir, warehouse.folder, rules=rules)
+    scores = warehouse.require("model_scores")
+    markers = run_raw_exports_to_map(spark, data_dir, warehouse.folder, rules).collect()
+    shown = Counter((row.person_key, re.search(r"Injury Type: (\w+)", row.popup)[1]) for row in markers)
+    assert shown == {(7, "Killed"): 2, (7, "Injured"): 2, (None, "Unknown"): 2}
+    assert warehouse.current("model_scores") == scores and warehouse.read("model_scores").first().test_rows == 2
+    assert run_stage(Study(warehouse, data_dir, from_exports=True), STAGES[0])
+    assert warehouse.read("merged_data").count() == 0
+
+
+def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, village, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace", stop_at_the_markers)
+        _stop_at_the_markers(patch)
         run_all_stages(spark, village, warehouse.folder, CSV)
     finished = {name: warehouse.require(name) for stage in STAGES[:2] for name in stage.outputs}
     assert_matches_sql(run_all_stages(spark, village, warehouse.folder, CSV), STORED_ROW_COUNTS, village)
     assert {name: warehouse.current(name) for name in finished} == finished
     assert warehouse.read_report("map_view") == MAP_VIEW
-    assert not any(run_stage(warehouse, village, stage) for stage in STAGES)
+    study = Study(warehouse, village)
+    assert not any(run_stage(study, stage) for stage in STAGES)
 
     write_tables(Path(village), crashes=[crash(2)])
-    assert run_stage(warehouse, village, STAGES[0]) and run_stage(warehouse, village, STAGES[2])
+    assert run_stage(study, STAGES[0]) and run_stage(study, STAGES[2])
 
 
 def test_amendments_apply_once_and_do_not_reload_the_crashes(spark, tmp_path, warehouse):
@@ -129,6 +185,20 @@ def test_amendments_apply_once_and_do_not_reload_the_crashes(spark, tmp_path, wa
     assert rows_of(warehouse.read("unknown_amendments").select("amendment_id")) == [(3,)]
 
 
+def test_amendments_are_stored_once_and_folded_into_a_new_base(spark, tmp_path, warehouse, monkeypatch):
+    def run(*delivered):
+        write_tables(tmp_path, crash_amendments=list(delivered))
+        current = upsert_crash_amendments(spark, str(tmp_path), warehouse.folder)
+        changes = [folder for folder in folders_of(current) if "_changes" in folder]
+        return rows_of(current.select("collision_id", "amendment_id")), spark.read.parquet(*changes).count()
+
+    monkeypatch.setattr(amendments, "BATCHES_PER_BASE", 1)
+    write_tables(tmp_path, crashes=[crash(1), crash(2), crash(3)])
+    assert run(amendment(1, "delete", 5, crash(1)), amendment(2, "upsert", 5, crash(2))) == ([(2, 2), (3, None)], 2)
+    assert run(amendment(3, "upsert", 4, crash(1))) == ([(2, 2), (3, None)], 0)
+    assert run(amendment(4, "upsert", 6, crash(1))) == ([(1, 4), (2, 2), (3, None)], 1)
+
+
 def test_the_command_line(spark, awkward_dir, warehouse, capsys):
     output = ["--output", warehouse.folder]
     assert main(["model", *output]) == 1
@@ -138,7 +208,7 @@ def test_the_command_line(spark, awkward_dir, warehouse, capsys):
     assert "run the modelling stage first" in capsys.readouterr().err
     assert main(["model", "--sampled", *output]) == 0
     assert main(["map", "--sampled", *output]) == 0
-    assert "Injury Type: Unknown <br>" in warehouse.read("map_markers").first().popup
+    assert_matches_sql(warehouse.read("map_markers"), EXPORT_MARKERS, awkward_dir)
     assert main(["job", "plans.reports.weekday_hour_profile", "--data", awkward_dir, *output]) == 0
     assert warehouse.read("results/weekday_hour_profile").count() == 168
 

@@ -10,11 +10,11 @@ from kerbline.plans.cleaning_sql import LOCATION_ROWS, SEVERITY_LABELS
 from kerbline.sources.warehouse import AppendTable
 from kerbline.streaming import final_tables_sql
 from kerbline.streaming.locations import stream_clean_locations, stream_refresh_locations
-from kerbline.streaming.matching import stream_join_crash_persons
+from kerbline.streaming.matching import FeedMatcher, stream_join_crash_persons
 from kerbline.streaming.scoring import stream_score_severity
 from kerbline.streaming.totals import stream_daily_severity_counts, stream_heat_cells, stream_model_scores
 from tests.awkward_city import awkward_tables
-from tests.comparison import assert_matches_sql, rows_of, run_sql
+from tests.comparison import assert_matches_sql, folders_of, rows_of, run_sql
 from tests.tables import BOROUGHS, crash, person, write_tables
 
 DELIVERIES = 3
@@ -64,15 +64,32 @@ def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, warehouse,
     assert_matches_sql(job(spark, data_dir, warehouse.folder), sql, data_dir)
 
 
-def test_locations_are_appended_once_and_unreadable_reports_set_aside(spark, tmp_path, warehouse):
+def test_locations_are_appended_once_even_if_boroughs_cannot_be_broadcast(
+    spark, tmp_path, warehouse, monkeypatch, as_if_large
+):
     data_dir = str(tmp_path)
-    for _ in deliveries(tmp_path, ["crashes"]):
-        assert_matches_sql(stream_clean_locations(spark, data_dir, warehouse.folder), LOCATION_ROWS, data_dir)
+    for number in deliveries(tmp_path, ["crashes"]):
+        if number == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+                stop_after_the_first_write(patch)
+                stream_clean_locations(spark, data_dir, warehouse.folder)
+        else:
+            assert_matches_sql(stream_clean_locations(spark, data_dir, warehouse.folder), LOCATION_ROWS, data_dir)
     unreadable = run_sql(f"{SEVERITY_LABELS} WHERE crash_date IS NULL OR crash_time IS NULL", data_dir)
-    quarantine = spark.read.parquet(warehouse.path("arrived_unreadable_crashes"))
+    quarantine = warehouse.appendable("arrived_unreadable_crashes", "collision_id bigint").read()
     assert [row[0] for row in rows_of(quarantine)] == sorted(unreadable["collision_id"].to_pylist())
 
 
+def test_matched_persons_stop_waiting_and_the_state_is_folded(spark, tmp_path, warehouse):
+    # Each person arrives one batch before their crash.
+    for batch in range(4):
+        write_tables(tmp_path, crashes=[crash(batch)], persons=[person(batch, batch + 1)])
+        assert stream_join_crash_persons(spark, str(tmp_path), warehouse.folder).count() == batch
+    matcher = FeedMatcher(warehouse)
+    assert rows_of(matcher.waiting.read().select("person_key")) == [(3,)]
+    assert len(folders_of(matcher.waiting.read())) == len(folders_of(matcher.crashes.read())) == 1
+
+
 def test_later_persons_are_scored_once_by_the_model_of_the_first_run(spark, tmp_path, warehouse, monkeypatch):
     def run():
         scored = stream_score_severity(spark, str(tmp_path), warehouse.folder, score_from=date(2022, 1, 1))
