@@ -39,12 +39,13 @@ def train_dictionaries(
     with a null language or text teach nothing, and an empty table gives no dictionaries.
     """
     texts = labelled.select("lang", "text").filter(F.isnotnull("lang"))
-    languages = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("text")))
+    languages = sizes.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not languages:
         return {}
-    share = lookup("lang", {language: sample_documents / count for language, count in languages})
+    share = lookup("lang", {language: sample_documents / distinct for language, _, distinct in languages})
     word_counts = (
         texts.filter(seeded_fraction(["text"], SEED, "dictionary") < share)
         .distinct()
@@ -63,7 +64,7 @@ def train_dictionaries(
         .agg(F.array_join(entries["word"], " "))
         .collect()
     )
-    return {language: f" {contents[language]} ".encode() + _TAIL for language, _ in languages if language in contents}
+    return {language: f" {contents[language]} ".encode() + _TAIL for language, *_ in languages if language in contents}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
