@@ -135,14 +135,22 @@ def mixed_passages(documents: DataFrame, plan: DataFrame) -> DataFrame:
         F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key"),
         F.struct(*map(named, documents.columns)).alias("row"),
     )
-    spans = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "size", F.inline("spans"))
+    chosen = plan.filter(F.col("taken") > 0).select(
+        F.struct("doc_id", "source", "text_hash").alias("key"), "size", "spans"
+    )
+    is_cut = F.exists("spans", lambda span: span["end"] - span["first"] < F.col("size"))
+    passages = (
+        rows.dropDuplicates(["key"])
+        .join(chosen.withColumn("is_cut", is_cut), "key")
+        .withColumn("words", F.when(F.col("is_cut"), words("row.text")))
+        .select("row", "size", "words", F.inline("spans"))
+    )
     taken = F.col("end") - F.col("first")
-    part = F.array_join(F.slice(words("row.text"), F.col("first").cast("int") + 1, taken.cast("int")), " ")
+    part = F.array_join(F.slice("words", F.col("first").cast("int") + 1, taken.cast("int")), " ")
     columns = {name: F.col("row")[name] for name in documents.columns} | {
         "text": F.when(taken == F.col("size"), F.col("row.text")).otherwise(part),
         "epoch": F.col("epoch"),
         "first_word": F.col("first"),
         "taken": taken,
     }
-    passages = rows.dropDuplicates(["key"]).join(spans, "key")
     return passages.select(*(value.alias(name) for name, value in columns.items()))
