@@ -37,9 +37,13 @@ def decode_sex(code: ColumnOrName) -> Column:
     return lookup(code, SEX_NAMES, default=F.coalesce(code, F.lit(UNRECORDED_SEX)))
 
 
+def _is_described() -> Column:
+    return differs_from("bodily_injury", UNKNOWN)
+
+
 def described_persons(persons: DataFrame) -> DataFrame:
     """Drop persons whose injury was recorded as unknown; those with no entry at all stay."""
-    return persons.filter(differs_from("bodily_injury", UNKNOWN))
+    return persons.filter(_is_described())
 
 
 def mean_age_of(persons: DataFrame) -> int:
@@ -56,6 +60,12 @@ def person_detail(persons: DataFrame, extra: Sequence[str] = (), mean_age: int |
     return kept.withColumn("person_sex", decode_sex("person_sex")).select(*PERSON_DETAIL.names, *extra)
 
 
+def counted_person_detail(persons: DataFrame, extra: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """``person_detail`` and its number of rows. One pass finds both that and the mean age, for all later uses."""
+    mean_age, rows = whole_mean(persons, "person_age", F.count_if(_is_described())).first()
+    return person_detail(persons, extra, mean_age), rows
+
+
 def fold_unknowns(df: DataFrame) -> DataFrame:
     """Use one word for "not known" in whichever person categories and factors a table has."""
     filled = fill_defaults(df, dict.fromkeys(PERSON_CATEGORIES, UNKNOWN))

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
@@ -24,6 +25,8 @@ PIECES_PER_TASK = 4
 # Lighter keys than these are joined unsalted, and adaptive execution splits their partitions if need be.
 MAX_HOT_KEYS = 256
 
+_known_hot_keys: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a table's size; no job runs for it."""
@@ -36,15 +39,24 @@ def is_small(df: DataFrame) -> bool:
 
 
 def _hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
+    """``_find_hot_keys``, done once per input. A stale answer could only balance a join less well."""
+    keys, size = df.select(key_hash.alias("key")), _estimated_bytes(df)
+    known = _known_hot_keys.setdefault(df.sparkSession, {})
+    identity = (keys.semanticHash(), size, shuffle_partitions(df.sparkSession))
+    if identity not in known:
+        known[identity] = _find_hot_keys(keys, size)
+    return known[identity]
+
+
+def _find_hot_keys(keys: DataFrame, table_bytes: int) -> dict[int, int]:
     """The hashes of the keys that would overload a task, heaviest first, and the pieces that each needs."""
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(_estimated_bytes(df), 1)))
-    sample = df.select(key_hash.alias("key")).sample(fraction, seed=0)
+    sample = keys.sample(min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(table_bytes, 1))), seed=0)
     # A hash is never null, so the rollup's null key is the sample's size, and it sorts first.
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
     if not counts:
         return {}
     (_, sampled), *heaviest = counts
-    piece = max(sampled / (PIECES_PER_TASK * shuffle_partitions(df.sparkSession)), MIN_SAMPLED_ROWS)
+    piece = max(sampled / (PIECES_PER_TASK * shuffle_partitions(keys.sparkSession)), MIN_SAMPLED_ROWS)
     return {key: math.ceil(rows / piece) for key, rows in heaviest if rows > piece}
 
 
@@ -72,9 +84,9 @@ def join_skewed(
     """Equi-join where a key may have any number of rows in ``many`` but has few in ``few``.
 
     If ``few`` is small, Spark broadcasts it and skew does not matter. If ``many`` is small, such as a stream's
-    batch, its keys are broadcast so that only the matching rows of ``few`` are shuffled. Otherwise a hot key's rows
-    in ``many`` are dealt out into pieces, and its rows in ``few`` are copied once per piece. Hot keys are found
-    in a sample of the key columns, which decides only where rows are joined, never which.
+    batch, Spark broadcasts it or its keys, and ``few`` is not shuffled whole. Otherwise a hot key's rows in ``many``
+    are dealt out into pieces, and its rows in ``few`` are copied once per piece. Hot keys are found in a sample of
+    the key columns, which decides only where rows are joined, never which.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of the copied side")
@@ -82,12 +94,12 @@ def join_skewed(
         return join_on(many, few, on, how, where)
     key_hash = F.xxhash64(*(F.col(name).try_cast(many.schema[name].dataType) for name in on))
     if is_small(many):
-        few = join_on(few, F.broadcast(many.select(*on)), on, "left_semi", None)
+        # Only an inner join can broadcast its left side.
+        few = few if how == "inner" else join_on(few, many.select(*on).distinct(), on, "left_semi", None)
     elif hot := _hot_keys(many, key_hash):
         piece_counts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         pieces = F.when(key_hash.isin(*hot), piece_counts[key_hash]).otherwise(1)
         many = many.withColumn("_salt", F.pmod(_row_salt(many, on), pieces).cast("int"))
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         on = [*on, "_salt"]
-    # Without the hint Spark might broadcast the skewed side, and one task would emit a hot key's rows.
-    return join_on(many.hint("merge"), few, on, how, where).drop("_salt")
+    return join_on(many, few, on, how, where).drop("_salt")

@@ -40,9 +40,9 @@ def to_whole_numbers(df: DataFrame, columns: Sequence[str], default: Column | in
     return df.withColumns({name: whole_number(name, default) for name in columns})
 
 
-def whole_mean(df: DataFrame, column: str) -> DataFrame:
-    """One value: the mean of a column's usable numbers to the nearest int, or 0 if it has none."""
-    return df.agg(F.coalesce(round_half_even(F.avg(within_int_range(column))), F.lit(0)).alias(column))
+def whole_mean(df: DataFrame, column: str, *beside: Column) -> DataFrame:
+    """One row: the mean of a column's usable numbers to the nearest int, or 0, and any aggregates ``beside`` it."""
+    return df.agg(F.coalesce(round_half_even(F.avg(within_int_range(column))), F.lit(0)).alias(column), *beside)
 
 
 def impute_mean(df: DataFrame, column: str, mean: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from kerbline.functions.severity import is_serious
 from kerbline.operators.containment import ShapeIndex
 from kerbline.operators.crashes import DEFAULT_RULES, CleaningRules, location_data, unreadable_crashes
 from kerbline.operators.markers import POPUP_EXTRAS
-from kerbline.operators.persons import mean_age_of, merged_data, person_detail
+from kerbline.operators.persons import counted_person_detail, merged_data, person_detail
 from kerbline.operators.profiling import Tally, missing_counts
 from kerbline.plans import inputs
 from kerbline.plans.ingest import EXPORTS, load_export
@@ -42,35 +42,33 @@ def _store_details(warehouse: Warehouse, persons: DataFrame, details: DataFrame,
     warehouse.report("person_nulls", missing)
 
 
-def _store_merged(warehouse: Warehouse, locations: DataFrame, details: DataFrame, file_format: str) -> None:
+def _store_merged(
+    warehouse: Warehouse, locations: DataFrame, details: DataFrame, person_rows: int, file_format: str
+) -> None:
     """Join once, and store the result both as ``merged_data`` and, with the popup fields, as its serious rows."""
-    join = partial(materialize_counted, merged_data(locations, details))
-    (merged, rows), location_rows, person_rows = run_together(warehouse.spark, [join, locations.count, details.count])
-    run_together(
+    merged, rows = materialize_counted(merged_data(locations, details))
+    *_, location_rows = run_together(
         warehouse.spark,
         [
             partial(warehouse.replace, "merged_data", merged.drop(*POPUP_EXTRAS), file_format),
             partial(warehouse.replace, POPUP_ROWS, merged.filter(is_serious())),
+            locations.count,
         ],
     )
     release(merged)
     warehouse.report("merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": rows})
 
 
-def _details_with_popups(persons: DataFrame) -> DataFrame:
-    return person_detail(persons, POPUP_EXTRAS, mean_age_of(persons))
-
-
 def _merge_tables(warehouse: Warehouse, data_dir: str, file_format: str) -> None:
     spark = warehouse.spark
-    locations, details = run_together(
+    locations, (details, person_rows) = run_together(
         spark,
         [
             lambda: materialize(inputs.locations(spark, data_dir)),
-            lambda: _details_with_popups(read_table(spark, data_dir, "persons")),
+            lambda: counted_person_detail(read_table(spark, data_dir, "persons"), POPUP_EXTRAS),
         ],
     )
-    _store_merged(warehouse, locations, details, file_format)
+    _store_merged(warehouse, locations, details, person_rows, file_format)
     release(locations)
 
 
@@ -84,11 +82,11 @@ def cleaning_stage(
 ) -> None:
     """Store ``location_data``, ``person_detail`` and ``merged_data``, with popup rows, quarantine and reports."""
     locations = materialize(location_data(crashes, boroughs, rules))
-    details = _details_with_popups(persons)
+    details, person_rows = counted_person_detail(persons, POPUP_EXTRAS)
     run_together(
         warehouse.spark,
         [
-            partial(_store_merged, warehouse, locations, details, file_format),
+            partial(_store_merged, warehouse, locations, details, person_rows, file_format),
             partial(_store_locations, warehouse, crashes, locations, file_format),
             partial(_store_details, warehouse, persons, details.drop(*POPUP_EXTRAS), file_format),
         ],

@@ -1,4 +1,4 @@
-"""The cleaned tables that most jobs start from, derived from a data folder without storing them."""
+"""The cleaned tables that most jobs start from, derived from a data folder."""
 
 from collections.abc import Sequence
 
@@ -33,8 +33,11 @@ def details(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> Da
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged table: one row per person and borough of their crash."""
-    return merged_data(locations(spark, data_dir), details(spark, data_dir))
+    """The merged table: one row per person and borough of their crash.
+
+    The locations are stored first, so that the join is planned on their real size.
+    """
+    return merged_data(materialize(locations(spark, data_dir)), details(spark, data_dir))
 
 
 def crashes_with_people(spark: SparkSession, data_dir: str) -> DataFrame:
