@@ -1,13 +1,15 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-Training counts every n-gram of the corpus, so the filter grows with it. While its measured size allows, the filter
-is broadcast and scoring shuffles nothing. Beyond that it stays in shards, and each block of documents sends its
-distinct n-grams to them. Both ways probe the same bits and give the same scores. Tokens are those of ``unigrams``.
+Training counts every n-gram of the corpus, so the filter grows with it. It is built in shards, each for a range of
+n-gram hashes. While its measured size allows, the filter is broadcast and scoring shuffles nothing. Beyond that the
+shards stay where they are, and each block of documents sends its distinct n-grams to them. Both ways probe the same
+bits and give the same scores. Tokens are those of ``unigrams``.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm import word_arrays as arrays
-from kerbline.llm.log_frequency_filter import LogFrequencyFilter, build_shard, expected_counts
+from kerbline.llm.log_frequency_filter import EMPTY_FILTER, build_filter, expected_counts, read_levels
 from kerbline.llm.steps import store
 from kerbline.llm.unigrams import Vocabulary
 
@@ -28,6 +30,9 @@ MIN_SHARDS = 128
 # Every Python worker holds a copy of a broadcast filter.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
+# The filter is broadcast a few shards at a time, so that it is never held whole on its way to the workers.
+_SHARDS_PER_BROADCAST = 16
+
 _END_TOKEN = arrays.hash_strings(pa.array([" "]))[0]
 
 
@@ -51,13 +56,13 @@ class _Scorer(NamedTuple):
     smoothing: Smoothing
 
     def scores(self, texts: pa.Array, levels_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The log10 probability of each text."""
+        """The log10 probability of each text; ``levels_of`` is asked about sorted distinct keys."""
         grams, counts = _token_grams(texts, self.order)
         starts = arrays.offsets(counts)[:-1]
 
         def estimate(keys: np.ndarray) -> np.ndarray:
-            encoded = pa.array(keys).dictionary_encode()
-            return expected_counts(levels_of(encoded.dictionary.to_numpy()))[encoded.indices.to_numpy()]
+            distinct, places = np.unique(keys, return_inverse=True)
+            return expected_counts(levels_of(distinct))[places]
 
         seen = estimate(grams[0])
         probabilities = np.minimum(1, (seen + 1) / (self.tokens + self.types + 1))
@@ -115,12 +120,12 @@ def train_bloom_model(training: DataFrame, vocabulary: Vocabulary, order: int =
 
     def fill(parts: pa.Table) -> pa.Table:
         keys, places = np.unique(arrays.flat(parts["keys"]).view(np.uint64), return_inverse=True)
-        cells = build_shard(keys, np.bincount(places, arrays.flat(parts["counts"])))
-        return pa.table({"shard": parts["shard"][:1], "size": [len(cells)], "cells": [cells.tobytes()]})
+        cells = build_filter(keys, np.bincount(places, arrays.flat(parts["counts"])))
+        return pa.table({"shard": parts["shard"][:1], "size": [len(cells)], "cells": [cells]})
 
     counted = training.select("text").mapInArrow(count_batches, "shard int, keys array<bigint>, counts array<int>")
     table = store(counted.groupBy("shard").applyInArrow(fill, "shard int, size bigint, cells binary"))
-    return BloomModel(table, shards, 8 * table.agg(F.zeroifnull(F.sum("size"))).first()[0], order, vocabulary)
+    return BloomModel(table, shards, table.agg(F.zeroifnull(F.sum("size"))).first()[0], order, vocabulary)
 
 
 def score_documents(
@@ -143,17 +148,16 @@ def score_documents(
 
 
 def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: _Scorer, schema: str) -> DataFrame:
-    # A shard that received no n-gram has no row, and gets one empty cell.
-    sizes = np.ones(model.shards, np.int64)
-    for shard, size in model.table.select("shard", "size").collect():
-        sizes[shard] = size
-    cells, starts = np.zeros(sizes.sum(), np.uint64), arrays.offsets(sizes)
-    for shard, content in model.table.select("shard", "cells").toLocalIterator():
-        cells[starts[shard] : starts[shard + 1]] = np.frombuffer(content, np.uint64)
-    shared = texts.sparkSession.sparkContext.broadcast((cells, starts))
+    rows, parts, shards = model.table.select("shard", "cells").toLocalIterator(), [], model.shards
+    while part := dict(islice(rows, _SHARDS_PER_BROADCAST)):
+        parts.append(texts.sparkSession.sparkContext.broadcast(part))
+
+    def levels_of(keys: np.ndarray) -> np.ndarray:
+        filters = {shard: cells for part in parts for shard, cells in part.value.items()}
+        by_shard = np.split(keys, np.searchsorted(arrays.shard_of(keys, shards), range(1, shards)))
+        return np.concatenate([read_levels(filters.get(n, EMPTY_FILTER), own) for n, own in enumerate(by_shard)])
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels_of = LogFrequencyFilter(*shared.value).levels
         for batch in arrays.small_batches(batches, arrays.BYTES_PER_COUNTED_SLICE):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer.scores(batch["text"], levels_of)})
 
@@ -173,9 +177,8 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, scorer: _Scorer, sche
         return questions.append_column("asker", pa.repeat(rows["block"][0], len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        cells = np.frombuffer(shard["cells"][0].as_py() if len(shard) else bytes(8), np.uint64)
-        keys = arrays.flat(questions["keys"]).view(np.uint64)
-        levels = LogFrequencyFilter(cells, np.array([0, len(cells)])).levels(keys)
+        cells = shard["cells"][0].as_py() if len(shard) else EMPTY_FILTER
+        levels = read_levels(cells, arrays.flat(questions["keys"]).view(np.uint64))
         starts = arrays.offsets(arrays.lengths(questions["keys"]))[:-1]
         return questions.select(["asker", "shard"]).append_column("levels", arrays.as_lists(levels, starts))
 

@@ -1,15 +1,12 @@
-"""A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts in about a byte per n-gram.
+"""A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts in under two bytes per n-gram.
 
 A key seen c times has the level 1 + floor(log2 c), and is inserted once under each level up to that. Its level is
 read back by probing levels 1, 2, ... until one fails. Keys are not stored. A level is never read too low, and each
 step too high takes another false positive.
 
-The key space is cut into shards, each with a bit array sized to its own content, so that shards are built
-independently. All bits of an entry lie in one 64-bit cell, which makes a probe a single memory access.
+A filter is an array of 64-bit cells. All bits of an entry lie in one cell, which makes a probe one memory access.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 
 from kerbline.llm.word_arrays import scramble, shard_of
@@ -20,39 +17,17 @@ BITS_PER_ENTRY = 10
 
 MAX_LEVEL = 63
 
-_PATTERN_BITS = 15
-
-
-class LogFrequencyFilter(NamedTuple):
-    """The shards' ``cells`` laid end to end, and where each shard starts and the last one ends."""
-
-    cells: np.ndarray
-    starts: np.ndarray
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, 0 for one that was never seen."""
-        shards = shard_of(keys, len(self.starts) - 1)
-        first, size, patterns = self.starts[shards], np.diff(self.starts)[shards], _patterns()
-        levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
-        for level in range(1, MAX_LEVEL + 1):
-            cells, bits = _entry(keys[alive], level, size[alive], patterns)
-            alive = alive[self.cells[first[alive] + cells] & bits == bits]
-            if not len(alive):
-                break
-            levels[alive] = level
-        return levels
-
+EMPTY_FILTER = bytes(8)
 
-def _patterns() -> np.ndarray:
-    """A fixed table of cell contents with ``BITS_SET`` random bits; picking one is cheaper than setting the bits."""
-    draws = scramble(np.arange(1, BITS_SET * 2**_PATTERN_BITS + 1, dtype=np.uint64)) >> np.uint64(58)
-    return np.bitwise_or.reduce(np.uint64(1) << draws.reshape(BITS_SET, -1))
+# Cell contents with BITS_SET random bits each. Picking one is cheaper than setting the bits one by one.
+_BIT_NUMBERS = scramble(np.arange(1, BITS_SET * 2**13 + 1, dtype=np.uint64)) >> np.uint64(58)
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << _BIT_NUMBERS.reshape(BITS_SET, -1))
 
 
-def _entry(keys: np.ndarray, level: int, size: np.ndarray | int, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell within its shard and the bits that stand for each key at a level."""
+def _entries(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell and the bits in it that stand for each key at a level."""
     hashes = scramble(keys + np.uint64(level))
-    return shard_of(hashes, size), patterns[hashes.view(np.int64) & (len(patterns) - 1)]
+    return shard_of(hashes, size), _PATTERNS[hashes.view(np.int64) & (len(_PATTERNS) - 1)]
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -66,11 +41,24 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(powers / 2 * (powers - 1))[levels]
 
 
-def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The cells that hold these distinct keys with their counts."""
-    levels, patterns = quantise(counts), _patterns()
-    shard = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A filter just large enough for these distinct keys with their counts."""
+    levels = quantise(counts)
+    cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(shard, *_entry(keys, level, len(shard), patterns))
-    return shard
+        np.bitwise_or.at(cells, *_entries(keys, level, len(cells)))
+    return cells.tobytes()
+
+
+def read_levels(content: bytes, keys: np.ndarray) -> np.ndarray:
+    """The level of each key in a filter, 0 for one that was never seen."""
+    cells = np.frombuffer(content, np.uint64)
+    levels, alive = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    for level in range(1, MAX_LEVEL + 1):
+        places, bits = _entries(keys[alive], level, len(cells))
+        alive = alive[cells[places] & bits == bits]
+        if not len(alive):
+            break
+        levels[alive] = level
+    return levels

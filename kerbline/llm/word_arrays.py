@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 BYTES_PER_SLICE = 2**20
 
 # Work that is done once per distinct word or n-gram of a slice gains from larger slices.
-BYTES_PER_COUNTED_SLICE = 6 * 2**20
+BYTES_PER_COUNTED_SLICE = 3 * 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)

@@ -10,7 +10,7 @@ import pytest
 from kerbline.llm.bloom_lm import Smoothing, score_documents, train_bloom_model
 from kerbline.llm.jobs import language_model_scores
 from kerbline.llm.jobs_sql import UNIGRAM_SCORES
-from kerbline.llm.log_frequency_filter import LogFrequencyFilter, build_shard, expected_counts, quantise
+from kerbline.llm.log_frequency_filter import build_filter, expected_counts, quantise, read_levels
 from kerbline.llm.unigrams import count_vocabulary, unigram_scores
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words_of
@@ -50,8 +50,7 @@ def _counting_texts(dice, count):
 def test_levels_are_never_too_low_and_seldom_too_high():
     dice = np.random.default_rng(1)
     keys, counts = dice.integers(0, 2**64, 60_000, np.uint64), dice.zipf(1.6, 30_000)
-    cells = build_shard(keys[:30_000], counts)
-    levels = LogFrequencyFilter(cells, np.array([0, len(cells)])).levels(keys)
+    levels = read_levels(build_filter(keys[:30_000], counts), keys)
     errors = levels - np.append([int(count).bit_length() for count in counts], np.zeros(30_000))
     assert errors.min() == 0 and (errors > 0).mean() < 0.03
 
