@@ -56,7 +56,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the Bloom-filter model and under exact unigram counts.
 
-    Both learn from nine tenths of the documents, so the held-out ones show how well they generalise.
+    Both learn from nine tenths of the documents, so the held-out ones show how well they generalise. Texts that
+    share an id share the lowest of their model scores.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     training = documents.filter(~held_out(10))
