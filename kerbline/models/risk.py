@@ -20,12 +20,15 @@ from kerbline.sources.tables import small_table
 PROBABILITIES = tuple(f"p_{name.lower().replace(' ', '_')}" for name in SEVERITIES)
 
 # Each weight is expected to be about this large; the data overrule that as they grow.
-TYPICAL_WEIGHT = 0.2
+TYPICAL_WEIGHT = 0.3
 
 NEIGHBORHOOD_DEGREES = 0.04
 HOURS_PER_PERIOD = 3
 HASHED_FEATURES = 2**13
 
+# Passes that lower the loss by less than this share no longer move a probability noticeably.
+_SETTLED = 1e-4
+
 
 def _circumstances() -> dict[str, Column]:
     north, east = (F.floor(F.col(axis) / NEIGHBORHOOD_DEGREES) for axis in ("latitude", "longitude"))
@@ -63,6 +66,7 @@ def fit_risk_model(locations: DataFrame) -> LogisticRegressionModel | None:
             weightCol="weight",
             standardization=False,
             regParam=1 / (TYPICAL_WEIGHT**2 * size["rows"]),
+            tol=_SETTLED,
         )
         model = regression.fit(_hashed(ordered.sortWithinPartitions(*counts.columns)))
     release(counts)

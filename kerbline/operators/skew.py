@@ -25,6 +25,7 @@ PIECES_PER_TASK = 4
 # Lighter keys than these are joined unsalted, and adaptive execution splits their partitions if need be.
 MAX_HOT_KEYS = 256
 
+_INPUTS_REMEMBERED = 100
 _known_hot_keys: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
 
 
@@ -43,9 +44,11 @@ def _hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
     keys, size = df.select(key_hash.alias("key")), _estimated_bytes(df)
     known = _known_hot_keys.setdefault(df.sparkSession, {})
     identity = (keys.semanticHash(), size, shuffle_partitions(df.sparkSession))
-    if identity not in known:
-        known[identity] = _find_hot_keys(keys, size)
-    return known[identity]
+    if (hot := known.get(identity)) is None:
+        if len(known) >= _INPUTS_REMEMBERED:
+            known.clear()
+        hot = known[identity] = _find_hot_keys(keys, size)
+    return hot
 
 
 def _find_hot_keys(keys: DataFrame, table_bytes: int) -> dict[int, int]:
