@@ -147,10 +147,11 @@ def mixed_passages(documents: DataFrame, plan: DataFrame) -> DataFrame:
     )
     taken = F.col("end") - F.col("first")
     part = F.array_join(F.slice("words", F.col("first").cast("int") + 1, taken.cast("int")), " ")
-    columns = {name: F.col("row")[name] for name in documents.columns} | {
+    added = {
         "text": F.when(taken == F.col("size"), F.col("row.text")).otherwise(part),
         "epoch": F.col("epoch"),
         "first_word": F.col("first"),
         "taken": taken,
     }
-    return passages.select(*(value.alias(name) for name, value in columns.items()))
+    own = {name: F.col("row")[name] for name in documents.columns if name in added or name.lower() not in added}
+    return passages.select(*(value.alias(name) for name, value in (own | added).items()))
