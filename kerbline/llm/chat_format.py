@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ColumnOrName, as_column
-from kerbline.llm.reply_trees import best_paths
-from kerbline.llm.text import or_empty
+from kerbline.llm.reply_trees import best_paths, message_links, turn_links, with_texts
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 
@@ -21,7 +20,7 @@ _ROLE_CODES = {**_TEXT_CODES, "\n": r"\n"}
 
 
 def _escape(value: ColumnOrName, codes: Mapping[str, str]) -> Column:
-    escaped = or_empty(value)
+    escaped = as_column(value)
     for control, code in codes.items():
         escaped = F.replace(escaped, F.lit(control), F.lit(code))
     return escaped
@@ -41,9 +40,23 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, trained_role: str
     ``best_paths`` says how ties, repeated rows and broken trees are treated. A tree may be of any size, but one
     formatted path is one string and has to fit in a task.
     """
+    return _format_paths(with_texts(best_paths(message_links(messages), branches), messages), trained_role)
+
+
+def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """``(conv_id, formatted, loss_spans)`` from rows ``(conv_id, turn, role, text)``, as trees without branches.
+
+    Every row is a turn, repeated ones too, in the order that ``turn_links`` gives.
+    """
+    messages = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    formatted = _format_paths(with_texts(best_paths(turn_links(messages)), messages), trained_role)
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
+def _format_paths(paths: DataFrame, trained_role: str) -> DataFrame:
     path = ["tree_id", "branch", "branch_score"]
     header = F.concat(F.lit(TURN_START), _escape("role", _ROLE_CODES), F.lit(ROLE_END))
-    turns = best_paths(messages, branches).withColumns({"header": header, "body": _escape("text", _TEXT_CODES)})
+    turns = paths.withColumns({"header": header, "body": _escape("text", _TEXT_CODES)})
     turn_chars = F.length("header") + F.length("body") + len(TURN_END)
     body_end = F.sum(turn_chars).over(Window.partitionBy("tree_id", "branch").orderBy("turn")) - len(TURN_END)
     span = F.struct((body_end - F.length("body")).cast("int").alias("start"), F.length("body").alias("length"))

@@ -3,13 +3,13 @@
 A message is a row ``(tree_id, message_id, parent_id, role, text, score)``. Self-joins double the distance that each
 message looks up its tree, so a depth of a thousand takes ten joins, and they move ids only. That gives every leaf the
 length and score of its root-to-leaf path. The best paths are then spelled out by going back through the same jump
-tables, longest jump first, and only they meet the texts.
+tables, longest jump first. Until then a hash stands in for what a message says, so texts are shuffled once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.steps import store, store_counted
+from kerbline.llm.steps import broadcast_if_few, store, store_counted
 from kerbline.llm.text import or_empty
 from kerbline.operators.skew import join_skewed
 from kerbline.sources.scratch import release
@@ -17,29 +17,45 @@ from kerbline.sources.scratch import release
 # What a stretch of a path adds up: its messages, those that have a score, and their scores.
 _TOTALS = ("length", "scored", "points")
 
+# A larger tree is cut down to its chosen paths before its texts go to one task.
+MAX_MESSAGES_PER_TASK = 20_000
 
-def link_turns(turns: DataFrame) -> DataFrame:
-    """Rows ``(conv_id, turn, role, text)`` as unscored messages, each replying to the turn before.
+_TIE_BREAKING_CHARS = 100
 
-    No row is lost: null turns come last, and rows of one turn follow each other by role and text.
+
+def _content() -> Column:
+    return F.xxhash64(or_empty("role"), or_empty("text")).alias("content")
+
+
+def message_links(messages: DataFrame) -> DataFrame:
+    """The messages as ``(tree_id, message_id, parent_id, score, content)``, with a hash for role and text."""
+    return messages.select("tree_id", "message_id", "parent_id", "score", _content())
+
+
+def turn_links(turns: DataFrame) -> DataFrame:
+    """The unscored links of rows ``(tree_id, turn, role, text)``, each replying to the turn before.
+
+    No row is lost: null turns come last, and rows of one turn follow each other by role, by how their texts begin
+    and then by hash.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text"))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumnRenamed("conv_id", "tree_id").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
+    beginning = F.substring(or_empty("text"), 1, _TIE_BREAKING_CHARS).alias("beginning")
+    order = Window.partitionBy("tree_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "beginning", "content")))
+    numbered = turns.select("tree_id", "turn", "role", beginning, _content()).select(
+        "tree_id", F.row_number().over(order).alias("message_id"), "content"
     )
+    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None)})
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
+def _nodes(links: DataFrame) -> DataFrame:
     """One row per message. Keys are structs, in which a null id is a value like any other."""
 
     def key(message_id: str) -> Column:
-        return F.struct("tree_id", F.col(message_id).cast(messages.schema["message_id"].dataType).alias("id"))
+        return F.struct("tree_id", F.col(message_id).cast(links.schema["message_id"].dataType).alias("id"))
 
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
-    content = F.struct(F.when(F.isnotnull("parent_id"), key("parent_id")).alias("above"), score, "role", "text")
-    by_id = messages.groupBy(key("message_id").alias("node"))
-    return by_id.agg(F.min(content).alias("least")).select("node", "least.*")
+    link = F.struct(F.when(F.isnotnull("parent_id"), key("parent_id")).alias("above"), score, "content")
+    by_id = links.groupBy(key("message_id").alias("node"))
+    return by_id.agg(F.min(link).alias("least")).select("node", "least.*")
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
@@ -80,16 +96,16 @@ def _best_leaves(nodes: DataFrame, whole_paths: DataFrame, branches: int) -> Dat
     )
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """``(tree_id, branch, branch_score, turn, role, text)`` for each message on a tree's best root-to-leaf paths.
+def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
+    """``(tree_id, branch, branch_score, turn, content)`` for each message on a tree's best root-to-leaf paths.
 
     A path's score is the mean score of its messages; null and NaN scores are left out. Paths are numbered from 1
     by falling score, then falling length, then leaf id, and the first ``branches`` are kept. Turns count from 0.
     A message whose parent is null or absent is a root. Messages on or below a cycle have no root and are left out.
-    Of rows that share an id, the least by parent, score, role and text is the message. Null ids are ids like any
+    Of rows that share an id, the least by parent, score and content is the message. Null ids are ids like any
     other, further columns are ignored, and an empty table gives an empty one.
     """
-    nodes = store(_nodes(messages))
+    nodes = store(_nodes(links))
     *jump_tables, whole_paths = _jump_tables(nodes)
     path = ["tree_id", "branch", "branch_score"]
     steps = _best_leaves(nodes, whole_paths, branches).select(*path, "node", (F.col("length") - 1).alias("turn"))
@@ -100,6 +116,32 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             .select(*path, F.inline(F.array(F.struct("node", "turn"), earlier)))
             .filter(F.col("turn") >= 0)
         )
-    steps = store(steps)
-    release(*jump_tables, whole_paths)
-    return steps.join(nodes, "node").select(*path, "turn", "role", "text")
+    paths = store(steps.join(nodes, "node").select(*path, "turn", "content"))
+    release(nodes, *jump_tables, whole_paths)
+    return paths
+
+
+def _thinned(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """The texts, but of trees with very many messages only those on a path, each once."""
+    tree = F.struct("tree_id").alias("tree")
+    crowded, count = store_counted(texts.groupBy(tree).count().filter(F.col("count") > MAX_MESSAGES_PER_TASK))
+    if not count:
+        return texts
+    keyed, crowded = texts.select(tree, "*"), broadcast_if_few(crowded, count)
+    in_crowd = keyed.join(crowded, "tree", "left_semi").dropDuplicates(["tree", "content"])
+    needed = in_crowd.join(paths.select(tree, "content").distinct(), ["tree", "content"], "left_semi")
+    return keyed.join(crowded, "tree", "left_anti").unionByName(needed).drop("tree")
+
+
+def with_texts(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add ``role`` and ``text``, null as empty, from the messages behind the paths; partitioned by ``tree_id``.
+
+    A join would scatter the texts by message. Sorted in among its tree's path rows, a text is already in the task
+    that formats them.
+    """
+    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("said")
+    texts = _thinned(messages.select("tree_id", _content(), said), paths)
+    both = paths.unionByName(texts, allowMissingColumns=True).repartition("tree_id")
+    text_first = Window.partitionBy("tree_id", "content").orderBy(F.asc_nulls_first("turn"))
+    filled = both.withColumn("said", F.first("said").over(text_first.rowsBetween(Window.unboundedPreceding, 0)))
+    return filled.filter(F.isnotnull("turn")).select(*paths.columns, "said.*")
