@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.bloom_lm import score_documents, train_bloom_model
+from kerbline.llm.chat_format import format_conversations
 from kerbline.llm.decontamination import contamination_report
 from kerbline.llm.jaccard_join import similarity_classes
 from kerbline.llm.language_id import identify_languages, train_dictionaries
 from kerbline.llm.mixing import cyclic_weights, plan_mix
+from kerbline.llm.order_minhash import with_fingerprints
 from kerbline.llm.segmentation import learn_lexicon
 from kerbline.llm.tables import read_corpus_table
 from kerbline.llm.token_counts import count_tokens, tokenizer_path
@@ -53,6 +55,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of the assistant's words as its loss mask."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under the Bloom-filter model and under exact unigram counts.
 
@@ -80,6 +87,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint."""
+    return with_fingerprints(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, even with some of its words replaced."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -3,11 +3,14 @@
 from collections import defaultdict
 from random import Random
 
-from kerbline.llm.chat_format import format_reply_trees, masked_texts, parse_turns
-from kerbline.llm.reply_trees import best_paths, link_turns
+from pyspark.sql import functions as F
+
+from kerbline.llm import reply_trees
+from kerbline.llm.chat_format import format_conversations, format_reply_trees, masked_texts, parse_turns
+from kerbline.llm.jobs import chat_transcripts
 from kerbline.sources.tables import small_table
 from tests.comparison import rows_of
-from tests.llm.corpus import LONG_TEXT, runs_python, with_clashes
+from tests.llm.corpus import LONG_TEXT, runs_python, sample_rows, with_clashes
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -35,7 +38,13 @@ def _walk(messages, branches):
     )
 
 
-def test_the_best_paths_of_bushy_deep_and_wide_trees(spark, as_if_large):
+def _chosen_turns(messages, branches=1):
+    formatted = format_reply_trees(messages, branches)
+    return formatted.select("*", F.posexplode(parse_turns("formatted")["text"]).alias("turn", "text"))
+
+
+def test_the_best_paths_of_bushy_deep_and_wide_trees(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(reply_trees, "MAX_MESSAGES_PER_TASK", 35)
     dice = Random(5)
     parents = {tree: [None, *(dice.randrange(n) for n in range(1, 30))] for tree in range(20)}
     parents |= {20: [None, *range(36)], 21: [None, *[0] * 400], 22: [None]}
@@ -44,7 +53,7 @@ def test_the_best_paths_of_bushy_deep_and_wide_trees(spark, as_if_large):
         for tree, replies in parents.items()
         for number, parent in enumerate(replies)
     ]
-    found = best_paths(with_clashes(small_table(spark, messages, MESSAGES), "node", "turn", "length"), branches=3)
+    found = _chosen_turns(with_clashes(small_table(spark, messages, MESSAGES), "node", "turn", "length"), branches=3)
     assert rows_of(found.select("tree_id", "branch", "turn", "text")) == _walk(messages, 3)
 
 
@@ -57,8 +66,8 @@ def test_broken_trees(spark):
         (2, 4, None, "user", "root", 0.0),
         (None, None, None, None, None, None),
     ]
-    found = best_paths(small_table(spark, messages, MESSAGES)).select("tree_id", "turn", "text", "branch_score")
-    assert rows_of(found) == [(None, 0, None, None), (1, 0, "orphan", None), (1, 1, "reply", None), (2, 0, "root", 0)]
+    found = _chosen_turns(small_table(spark, messages, MESSAGES)).select("tree_id", "turn", "text", "branch_score")
+    assert rows_of(found) == [(None, 0, "", None), (1, 0, "orphan", None), (1, 1, "reply", None), (2, 0, "root", 0)]
 
 
 def test_formatted_turns_and_their_mask_read_back_exactly(spark):
@@ -74,9 +83,9 @@ def test_formatted_turns_and_their_mask_read_back_exactly(spark):
     for conv_id, _, role, text in turns:
         expected[conv_id].append((role or "", text or ""))
 
-    formatted = format_reply_trees(link_turns(with_clashes(small_table(spark, turns[::-1], TURNS), "score", "tree_id")))
+    formatted = format_conversations(with_clashes(small_table(spark, turns[::-1], TURNS), "score", "tree_id"))
     assert not runs_python(formatted)
-    rows = formatted.select("tree_id", parse_turns("formatted"), masked_texts("formatted", "loss_spans")).collect()
+    rows = formatted.select("conv_id", parse_turns("formatted"), masked_texts("formatted", "loss_spans")).collect()
     assert len(rows) == len(expected)
     for conv_id, parsed, masked in rows:
         assert parsed == expected[conv_id]
@@ -85,10 +94,16 @@ def test_formatted_turns_and_their_mask_read_back_exactly(spark):
 
 def test_the_template(spark):
     turns = small_table(spark, [(1, 0, "user", "### hi"), (1, 1, "assistant", "a\\</turn>")], TURNS)
-    row = format_reply_trees(link_turns(turns)).first()
+    row = format_conversations(turns).first()
     assert row.formatted == "### user:\n\\s hi</turn>\n### assistant:\na\\b\\e</turn>\n"
     assert row.loss_spans == [(38, 5)]
 
 
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(small_table(spark, [], MESSAGES)).collect() == []
+
+
+def test_the_sample_conversations(spark, sample_dir):
+    turns = chat_transcripts(spark, sample_dir).select("conv_id", F.inline(parse_turns("formatted")))
+    given = sample_rows(sample_dir, "conversations")
+    assert rows_of(turns) == sorted((row["conv_id"], row["role"], row["text"]) for row in given)

@@ -8,9 +8,10 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
+from kerbline.llm.jobs import document_fingerprints
 from kerbline.llm.order_minhash import likeness, order_minhash, with_fingerprints
 from kerbline.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, documents, prose, runs_python, with_clashes, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, runs_python, sample_rows, with_clashes, words_of
 
 PAIRS = "name string, a string, b string"
 
@@ -66,3 +67,8 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
 def test_the_number_of_slots_is_checked():
     with pytest.raises(ValueError, match="power of two"):
         order_minhash("text", slots=48)
+
+
+def test_the_sample_corpus(spark, sample_dir):
+    expected = {row["doc_id"]: _fingerprint(row["text"]) for row in sample_rows(sample_dir, "documents")}
+    assert dict(document_fingerprints(spark, sample_dir).collect()) == expected
