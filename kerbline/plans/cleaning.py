@@ -134,10 +134,12 @@ def run_cleaning_stage(
     return read_merged(warehouse)
 
 
-def clean_crash_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_crash_locations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the usable crash reports, repaired, labelled and placed in their boroughs, as ``location_data``."""
-    warehouse = Warehouse(spark, output_dir)
-    _store_locations(warehouse, read_table(spark, data_dir, "crashes"), inputs.locations(spark, data_dir), CSV)
+    warehouse, crashes = Warehouse(spark, output_dir), read_table(spark, data_dir, "crashes")
+    _store_locations(warehouse, crashes, location_data(crashes, inputs.borough_index(spark, data_dir), rules), CSV)
     return warehouse.read("location_data", LOCATION_DATA)
 
 
