@@ -131,13 +131,11 @@ def mixed_passages(documents: DataFrame, plan: DataFrame) -> DataFrame:
     A document taken whole keeps its text as written. Otherwise ``text`` is the span's words, joined by spaces.
     Columns that have the new names are replaced, and rows equal in id, source and text are the same document.
     """
-    rows = documents.select(
-        F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key"),
-        F.struct(*map(named, documents.columns)).alias("row"),
-    )
-    chosen = plan.filter(F.col("taken") > 0).select(
-        F.struct("doc_id", "source", "text_hash").alias("key"), "size", "spans"
-    )
+    # As text, the key has one type on both sides, so the join reuses the partitioning that removed repeats.
+    key = F.to_json(F.struct("doc_id", "source", "text_hash")).alias("key")
+    row = F.struct(*map(named, documents.columns)).alias("row")
+    rows = documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), row).select(key, "row")
+    chosen = plan.filter(F.col("taken") > 0).select(key, "size", "spans")
     is_cut = F.exists("spans", lambda span: span["end"] - span["first"] < F.col("size"))
     passages = (
         rows.dropDuplicates(["key"])
