@@ -6,6 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.steps import commonest, store
+from kerbline.sources.scratch import release
+
 LETTER_RUN = r"[\p{L}\p{M}]+"
 
 # Together these bound the lexicon, which is broadcast.
@@ -21,12 +24,13 @@ VOUCHED_WORD_COST = 3.5
 
 
 def learn_lexicon(texts: DataFrame, vouched: Sequence[str] = (), size: int = LEXICON_WORDS) -> dict[str, float]:
-    """The costs of the ``size`` commonest words, counted over all of ``text``, and of the ``vouched`` words."""
+    """The costs of the commonest words in all of ``text``, up to ``size`` many, and of the ``vouched`` words."""
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTER_RUN), 0)).alias("word"))
-    counts = words.filter(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(size).toArrow().to_pydict()
-    total = sum(commonest["count"])
-    costs = {word: math.log10(total / count) for word, count in zip(commonest["word"], commonest["count"])}
+    counts = store(words.filter(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count())
+    kept = commonest(counts, "count", size).toArrow().to_pydict()
+    release(counts)
+    total = sum(kept["count"])
+    costs = {word: math.log10(total / count) for word, count in zip(kept["word"], kept["count"])}
     return costs | {word: min(costs.get(word, math.inf), VOUCHED_WORD_COST) for word in vouched}
 
 

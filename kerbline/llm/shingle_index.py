@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import word_arrays as arrays
 from kerbline.llm.combination_prefixes import CLASS_LIMITS, least_overlap, signatures
-from kerbline.llm.steps import store
+from kerbline.llm.steps import commonest, store
 from kerbline.session import shuffle_partitions
 
 POSTINGS_PER_SHARD = 2_000_000
@@ -176,8 +176,8 @@ def index_shingles(documents: DataFrame, similarity: Similarity) -> ShingleIndex
         .agg(F.max("size").alias("size"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
     holders = F.least(F.sum("holders"), F.lit(2**31 - 1)).cast("int").alias("holders")
-    hottest = described.dropna(subset="token").groupBy("token").agg(holders).orderBy(F.desc("holders"), "token")
-    hot = documents.sparkSession.sparkContext.broadcast(hottest.limit(MAX_HOT_SHINGLES).toArrow())
+    counted = described.dropna(subset="token").groupBy("token").agg(holders)
+    hot = documents.sparkSession.sparkContext.broadcast(commonest(counted, "holders", MAX_HOT_SHINGLES).toArrow())
     total = sets.agg(F.zeroifnull(F.sum("size"))).first()[0]
     shard_count = max(shuffle_partitions(documents.sparkSession), math.ceil(total / POSTINGS_PER_SHARD))
 

@@ -1,4 +1,4 @@
-"""Storing the result of one step of an operator, and applying a step's decisions to documents."""
+"""Steps that the operators share: storing a result, bounding a broadcast, and applying decisions to documents."""
 
 from contextlib import AbstractContextManager
 
@@ -11,6 +11,8 @@ from kerbline.sources.scratch import materialize, materialize_counted
 # Tables of a few numbers per row are broadcast up to this many rows, about 64 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_BANDS_PER_DOUBLING = 16
+
 
 def _freeing_shuffles(df: DataFrame) -> AbstractContextManager[None]:
     # Left alone, shuffle files stay on the executors' disks until the plan happens to be garbage-collected.
@@ -34,6 +36,20 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def commonest(counted: DataFrame, count: str, at_most: int) -> DataFrame:
+    """The rows with the highest counts, in whole bands of nearly equal counts, as long as they are ``at_most`` many.
+
+    A histogram finds the cut. Sorting with a limit would send that many rows from every partition to one task.
+    """
+    band = F.floor(F.log2(count) * _BANDS_PER_DOUBLING)
+    rows = 0
+    for number, size in sorted(counted.groupBy(band).count().collect(), reverse=True):
+        rows += size
+        if rows > at_most:
+            return counted.filter(band > number)
+    return counted
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``. While those are few, no text is shuffled."""
     ids = broadcast_if_few(*store_counted(unwanted.select("doc_id")))

@@ -28,6 +28,7 @@ from kerbline.llm.word_arrays import (
     split_words,
     text_slices,
 )
+from kerbline.operators.sampling import sample_per_group
 from kerbline.sources.scratch import release
 
 # A word also counts under its first letters, so that an insult is recognised in inflections not seen in training.
@@ -96,13 +97,12 @@ def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray, penal
 def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
     """A stored, repeatable random sample of distinct labelled texts, as ``text``, ``labels`` and their ``draw``."""
     verdicts = {f"label_{n}": named(name).cast("boolean").cast("double") for n, name in enumerate(categories)}
-    drawn = (
+    labelled = (
         labels.select("doc_id", *(value.alias(name) for name, value in verdicts.items()))
         .dropna(how="all", subset=list(verdicts))
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), *verdicts)
-        .limit(max_rows)
     )
+    drawn = sample_per_group(labelled, [], labelled.columns, max_rows)
     return store(
         documents.select("doc_id", or_empty("text").alias("text"))
         .join(broadcast_if_few(drawn, max_rows), "doc_id")

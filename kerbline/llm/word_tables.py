@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.steps import commonest
 from kerbline.llm.text import or_empty
 from kerbline.llm.word_arrays import BYTES_PER_COUNTED_SLICE, Words, count_pairs, owners, small_batches, split_words
 
@@ -43,15 +44,11 @@ def count_words(documents: DataFrame, lower: bool = False) -> DataFrame:
 def sum_word_values(documents: DataFrame, table: DataFrame, values: Sequence[str], lower: bool = False) -> DataFrame:
     """Per input row ``doc_id``, ``n_bytes``, ``n_words`` and, as doubles, the sum of each value over its words.
 
-    ``table`` has ``word``, ``occurrences`` and the ``values``, and should be stored, as it is read twice. A word
-    that it lacks adds nothing.
+    ``table`` has ``word``, ``occurrences`` and the ``values``, and should be stored, as it is read several times. A
+    word that it lacks adds nothing.
     """
     table = table.select("word", "occurrences", *(F.col(name).cast("double") for name in values))
-    common = (
-        table.filter(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(COMMON_WORDS)
-    )
+    common = commonest(table.filter(F.octet_length("word") <= MAX_COMMON_WORD_BYTES), "occurrences", COMMON_WORDS)
     shared = documents.sparkSession.sparkContext.broadcast(common.drop("occurrences").toArrow())
 
     def frequencies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
