@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +88,7 @@ class BloomModel:
 
 def _token_grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-gram hashes of each order at every token, and each text's token count."""
-    words = arrays.split_words(pc.ascii_lower(texts))
+    words = arrays.split_lower_words(texts)
     tokens = np.insert(words.hashes(), np.cumsum(words.counts), _END_TOKEN)
     return arrays.ngram_hashes(tokens, words.counts + 1, order), words.counts + 1
 

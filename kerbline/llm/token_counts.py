@@ -1,9 +1,10 @@
-"""Token counts without token ids.
+"""Token counts without the documents' token ids.
 
-A subword tokenizer never merges across white space, so a text's token count is the sum over its pre-tokens, the
-runs between white space. The tokenizer therefore sees each distinct pre-token of the corpus once, and documents get
-their counts by a join to their pre-token frequencies. Normalising, special strings and the finer split at digits
-and punctuation all happen within a pre-token, in the tokenizer's own code, which makes the counts exact.
+A subword tokenizer never merges a word with the next, so a text's token count is the sum over its pre-tokens: its
+words, with as much of the white space as the tokenizer encodes. The tokenizer therefore sees each distinct pre-token
+of the corpus once, and documents get their counts by a join to their pre-token frequencies. Normalising, special
+strings and the finer split at digits and punctuation all happen within a pre-token, in the tokenizer's own code,
+which makes the counts exact.
 """
 
 import os
@@ -12,14 +13,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kerbline.errors import MissingInputError
+from kerbline.llm.pre_tokens import TokenizerFile
 from kerbline.llm.steps import store
 from kerbline.llm.word_tables import count_words, sum_word_values
 
-_PROBE = " It's  one\ttest,\r\nof 2\x0bkinds\x0c. "
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -29,42 +28,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _piece_counts(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
-    return [len(encoding) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *parts = _piece_counts(tokenizer, [_PROBE, *_PROBE.split()])
-    if whole != sum(parts):
-        raise ValueError(f"{path} encodes white space, so its counts are not sums over the runs between white space")
-    return tokenizer
-
-
-def pre_token_pieces(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each distinct pre-token as ``word``, with its ``occurrences`` and the number of ``pieces`` that it becomes."""
-    definition = documents.sparkSession.sparkContext.broadcast(_load(tokenizer_file).to_str())
+def _with_pieces(pre_tokens: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """Add the number of ``pieces`` that each ``word`` becomes."""
+    shared = pre_tokens.sparkSession.sparkContext.broadcast(tuple(tokenizer))
 
     @F.arrow_udf("bigint")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        for pre_tokens in batches:
-            yield pa.array(_piece_counts(tokenizer, pre_tokens.to_pylist()), pa.int64())
+        encode = TokenizerFile(*shared.value).encoder()
+        for words in batches:
+            yield pa.array([len(ids) for ids in encode(words.to_pylist())], pa.int64())
 
-    return count_words(documents).withColumn("pieces", pieces("word"))
+    return pre_tokens.withColumn("pieces", pieces("word"))
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` per input row, as the tokenizer in a ``tokenizers`` JSON file counts them.
+    """``(doc_id, n_bytes, n_tokens)`` per input row, by a ``tokenizers`` JSON or sentencepiece ``.model`` file.
 
-    No begin or end token is added, and nothing is truncated however long the text. A null or blank text has no
+    No begin or end token is added, and nothing is truncated however long the text. A null text is empty and has no
     tokens. Repeated rows, repeated ids and null ids each get their own row, other columns are ignored, and an empty
-    table gives an empty one. A tokenizer that encodes white space is refused.
+    table gives an empty one. A tokenizer that is seen to merge across spaces is refused.
     """
-    pieces = store(pre_token_pieces(documents, tokenizer_file))
-    totals = sum_word_values(documents, pieces, ["pieces"])
+    tokenizer = TokenizerFile.read(tokenizer_file)
+    split = tokenizer.splitter()
+    pieces = store(_with_pieces(count_words(documents, split), tokenizer))
+    totals = sum_word_values(documents, pieces, ["pieces"], split)
     return totals.select("doc_id", "n_bytes", F.col("pieces").cast("bigint").alias("n_tokens"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.steps import store
+from kerbline.llm.word_arrays import split_lower_words
 from kerbline.llm.word_tables import count_words, sum_word_values
 
 
@@ -25,7 +26,7 @@ class Vocabulary:
 
 def count_vocabulary(training: DataFrame) -> Vocabulary:
     """Count every token of every ``text``; repeated rows count each time."""
-    words, texts = store(count_words(training, lower=True)), training.count()
+    words, texts = store(count_words(training, split_lower_words)), training.count()
     distinct, total = words.agg(F.count("*"), F.zeroifnull(F.sum("occurrences"))).first()
     return Vocabulary(words, texts, total + texts, distinct + (texts > 0))
 
@@ -40,7 +41,7 @@ def unigram_scores(documents: DataFrame, vocabulary: Vocabulary, added: float =
     table = vocabulary.words.withColumns({"gain": gain, "known": F.lit(1)})
     unknown = math.log10(added / (vocabulary.tokens + added * (vocabulary.types + 1)))
     n_tokens = F.col("n_words") + 1
-    return sum_word_values(documents, table, ["gain", "known"], lower=True).select(
+    return sum_word_values(documents, table, ["gain", "known"], split_lower_words).select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("known").cast("bigint") + int(vocabulary.texts > 0)).alias("n_known"),

@@ -1,6 +1,6 @@
 """The words of one Arrow batch as flat NumPy arrays, and the hashing and sharding of their n-grams."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ class Words(NamedTuple):
         return hash_strings(self.distinct)[self.codes]
 
 
+Splitter = Callable[[pa.Array], Words]
+
+
 def text_slices(texts: pa.Array, size: int = BYTES_PER_SLICE) -> Iterator[slice]:
     """Row ranges that each hold about ``size`` bytes of text; a text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -47,9 +50,18 @@ def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space; a null text has no words."""
     # Arrow would give an empty word for white space at either end, and for an empty text.
     trimmed = pc.ascii_trim_whitespace(texts)
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = words.flatten().dictionary_encode()
-    counts = pc.list_value_length(words).fill_null(0).to_numpy().astype(np.int64)
+    return as_words(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
+
+
+def split_lower_words(texts: pa.Array) -> Words:
+    """``split_words`` with A to Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
+
+
+def as_words(lists: pa.Array) -> Words:
+    """Lay one list of words per text end to end; a null list is empty."""
+    encoded = lists.flatten().dictionary_encode()
+    counts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 

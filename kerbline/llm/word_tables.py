@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.steps import commonest
 from kerbline.llm.text import or_empty
-from kerbline.llm.word_arrays import BYTES_PER_COUNTED_SLICE, Words, count_pairs, owners, small_batches, split_words
+from kerbline.llm.word_arrays import (
+    BYTES_PER_COUNTED_SLICE,
+    Splitter,
+    Words,
+    count_pairs,
+    owners,
+    small_batches,
+    split_words,
+)
 
 # Together these bound the broadcast half at 16 MB of words.
 COMMON_WORDS = 250_000
@@ -25,23 +33,21 @@ MAX_COMMON_WORD_BYTES = 64
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def _words_of(batch: pa.RecordBatch, lower: bool) -> Words:
-    return split_words(pc.ascii_lower(batch["text"]) if lower else batch["text"])
-
-
-def count_words(documents: DataFrame, lower: bool = False) -> DataFrame:
-    """``(word, occurrences)`` over all of ``text``, with A to Z in lower case if asked."""
+def count_words(documents: DataFrame, split: Splitter = split_words) -> DataFrame:
+    """``(word, occurrences)`` over all of ``text``, as ``split`` cuts it."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BYTES_PER_COUNTED_SLICE):
-            words = _words_of(batch, lower)
+            words = split(batch["text"])
             yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
     counts = documents.select("text").mapInArrow(count_batches, "word string, occurrences bigint")
     return counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def sum_word_values(documents: DataFrame, table: DataFrame, values: Sequence[str], lower: bool = False) -> DataFrame:
+def sum_word_values(
+    documents: DataFrame, table: DataFrame, values: Sequence[str], split: Splitter = split_words
+) -> DataFrame:
     """Per input row ``doc_id``, ``n_bytes``, ``n_words`` and, as doubles, the sum of each value over its words.
 
     ``table`` has ``word``, ``occurrences`` and the ``values``, and should be stored, as it is read several times. A
@@ -53,7 +59,7 @@ def sum_word_values(documents: DataFrame, table: DataFrame, values: Sequence[str
 
     def frequencies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BYTES_PER_COUNTED_SLICE):
-            yield from _frequencies(batch, _words_of(batch, lower), shared.value).to_batches()
+            yield from _frequencies(batch, split(batch["text"]), shared.value).to_batches()
 
     texts = documents.select("doc_id", F.hash(or_empty("text")).alias("text_hash"), or_empty("text").alias("text"))
     settled = ", ".join(f"settled_{name} double" for name in values)

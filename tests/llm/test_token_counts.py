@@ -1,11 +1,14 @@
 """Token counts against the tokenizer run on whole texts."""
 
 from collections import Counter
+from functools import partial
 from random import Random
 
 import pytest
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models
 
+from kerbline.errors import MissingInputError
 from kerbline.llm import word_tables
 from kerbline.llm.jobs import TOKENIZER_FILE, document_token_counts
 from kerbline.llm.token_counts import count_tokens, tokenizer_path
@@ -18,12 +21,12 @@ FRAGMENTS = [
 ]
 
 
-def _expected(rows):
-    tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER_FILE))
-    return Counter(
-        (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
-        for doc_id, text, *_ in rows
-    )
+def _expected(rows, name=TOKENIZER_FILE):
+    if name.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=tokenizer_path(name)).encode
+    else:
+        encode = partial(Tokenizer.from_file(tokenizer_path(name)).encode, add_special_tokens=False)
+    return Counter((doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text, *_ in rows)
 
 
 @pytest.mark.parametrize("common_words", [0, 40, 250_000])
@@ -48,6 +51,24 @@ def test_a_corpus_without_words(spark, rows):
     assert sorted(counts) == [(doc_id, len(text or ""), 0) for doc_id, text in rows]
 
 
-def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="encodes white space"):
-        count_tokens(documents(spark, []), tokenizer_path("byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_counts_are_exact_for_tokenizers_that_encode_white_space(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(word_tables, "COMMON_WORDS", 500)
+    dice, fragments = Random(5), [*FRAGMENTS, "\u2581", "<s>", "</s>", "\t", "\u3000", *" " * 12]
+    rows = ODD_ROWS + [(-n, "".join(dice.choices(fragments, k=n % 15))) for n in range(1, 3000)]
+    rows += [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")]
+    counts = count_tokens(documents(spark, rows), tokenizer_path(name)).collect()
+    assert Counter(map(tuple, counts)) == _expected(rows, name)
+
+
+def test_a_tokenizer_that_merges_across_spaces_is_refused(spark, tmp_path):
+    # A made-up vocabulary in which the end of "Of", a space and the start of "the" are one piece.
+    vocabulary = {piece: number for number, piece in enumerate(["f", " ", "t", "f ", "f t"])}
+    Tokenizer(models.BPE(vocabulary, [("f", " "), ("f ", "t")])).save(str(tmp_path / "phrases.json"))
+    with pytest.raises(ValueError, match="merges across spaces"):
+        count_tokens(documents(spark, []), str(tmp_path / "phrases.json"))
+
+
+def test_a_missing_tokenizer_file_is_named(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="absent.json"):
+        count_tokens(documents(spark, []), str(tmp_path / "absent.json"))
