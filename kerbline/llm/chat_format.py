@@ -5,12 +5,14 @@ escape codes, so that no message can end its turn or open another, and so that t
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import ColumnOrName, as_column
 from kerbline.llm.reply_trees import best_paths, message_links, turn_links, with_texts
+from kerbline.llm.text import let
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 
@@ -18,6 +20,8 @@ TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 _TEXT_CODES = {"\\": r"\b", "###": r"\s", "</turn>": r"\e"}
 _ROLE_CODES = {**_TEXT_CODES, "\n": r"\n"}
 
+_FIXED_WIDTH, _BYTES_PER_CHAR = "UTF-32", 4
+
 
 def _escape(value: ColumnOrName, codes: Mapping[str, str]) -> Column:
     escaped = as_column(value)
@@ -88,6 +92,14 @@ def parse_turns(formatted: ColumnOrName) -> Column:
 
 
 def masked_texts(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
-    """The unescaped text under each span of the loss mask."""
-    whole = as_column(formatted)
-    return F.transform(loss_spans, lambda span: _unescape(whole.substr(span["start"] + 1, span["length"]), _TEXT_CODES))
+    """The unescaped text under each span of the loss mask, in time linear in the conversation's length.
+
+    Spans are cut from a fixed-width copy, since in UTF-8 each would be found by counting from the beginning.
+    """
+
+    def under(whole: Column, span: Column) -> Column:
+        # Decoding drops a leading byte order mark, so it starts one character early, at the end of the header.
+        piece = whole.substr((span["start"] - 1) * _BYTES_PER_CHAR + 1, (span["length"] + 1) * _BYTES_PER_CHAR)
+        return _unescape(F.substr(F.decode(piece, _FIXED_WIDTH), F.lit(2)), _TEXT_CODES)
+
+    return let(F.encode(formatted, _FIXED_WIDTH), lambda whole: F.transform(loss_spans, partial(under, whole)))

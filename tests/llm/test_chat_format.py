@@ -107,3 +107,10 @@ def test_the_sample_conversations(spark, sample_dir):
     turns = chat_transcripts(spark, sample_dir).select("conv_id", F.inline(parse_turns("formatted")))
     given = sample_rows(sample_dir, "conversations")
     assert rows_of(turns) == sorted((row["conv_id"], row["role"], row["text"]) for row in given)
+
+
+def test_the_mask_of_a_very_long_conversation_in_characters_of_every_width(spark):
+    texts = [f"\ufeff{number} é日😀\ufffe" if number % 7 else "" for number in range(3000)]
+    turns = [(1, number, ("user", "assistant")[number % 2], text) for number, text in enumerate(texts)]
+    formatted = format_conversations(small_table(spark, turns, TURNS))
+    assert formatted.select(masked_texts("formatted", "loss_spans")).first()[0] == texts[1::2]
