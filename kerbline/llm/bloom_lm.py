@@ -4,6 +4,9 @@ Training counts every n-gram of the corpus, so the filter grows with it. It is b
 n-gram hashes. While its measured size allows, the filter is broadcast and scoring shuffles nothing. Beyond that the
 shards stay where they are, and each block of documents sends its distinct n-grams to them. Both ways probe the same
 bits and give the same scores. Tokens are those of ``unigrams``.
+
+The upper half of an n-gram's hash picks its shard and only the lower half travels there. Two n-grams of a shard agree
+in that half far more rarely than the filter itself errs.
 """
 
 import math
@@ -97,11 +100,17 @@ def _gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(_token_grams(texts, order)[0]), return_counts=True)
 
 
+def _filter_keys(keys: np.ndarray) -> np.ndarray:
+    """What a shard's filter knows n-grams by, from their hashes or from the lower halves of these."""
+    return keys.astype(np.uint64) << np.uint64(32)
+
+
 def _by_shard(shards: int, keys: np.ndarray, **beside: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys as one row of lists per shard, so that the shuffle pays for few rows."""
+    """The lower halves of sorted keys as one row of lists per shard, so that the shuffle pays for few rows."""
     shard = arrays.shard_of(keys, shards)
     starts = arrays.run_starts(shard)
-    lists = {name: arrays.as_lists(values, starts) for name, values in {"keys": keys, **beside}.items()}
+    columns = {"keys": keys.astype(np.int32), **beside}
+    lists = {name: arrays.as_lists(values, starts) for name, values in columns.items()}
     return pa.record_batch({"shard": shard[starts], **lists})
 
 
@@ -118,11 +127,11 @@ def train_bloom_model(training: DataFrame, vocabulary: Vocabulary, order: int =
             yield _by_shard(shards, keys, counts=counts.astype(np.int32))
 
     def fill(parts: pa.Table) -> pa.Table:
-        keys, places = np.unique(arrays.flat(parts["keys"]).view(np.uint64), return_inverse=True)
-        cells = build_filter(keys, np.bincount(places, arrays.flat(parts["counts"])))
+        keys, places = np.unique(arrays.flat(parts["keys"]), return_inverse=True)
+        cells = build_filter(_filter_keys(keys), np.bincount(places, arrays.flat(parts["counts"])))
         return pa.table({"shard": parts["shard"][:1], "size": [len(cells)], "cells": [cells]})
 
-    counted = training.select("text").mapInArrow(count_batches, "shard int, keys array<bigint>, counts array<int>")
+    counted = training.select("text").mapInArrow(count_batches, "shard int, keys array<int>, counts array<int>")
     table = store(counted.groupBy("shard").applyInArrow(fill, "shard int, size bigint, cells binary"))
     return BloomModel(table, shards, table.agg(F.zeroifnull(F.sum("size"))).first()[0], order, vocabulary)
 
@@ -153,7 +162,7 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: _Scorer, sc
 
     def levels_of(keys: np.ndarray) -> np.ndarray:
         filters = {shard: cells for part in parts for shard, cells in part.value.items()}
-        by_shard = np.split(keys, np.searchsorted(arrays.shard_of(keys, shards), range(1, shards)))
+        by_shard = np.split(_filter_keys(keys), np.searchsorted(arrays.shard_of(keys, shards), range(1, shards)))
         return np.concatenate([read_levels(filters.get(n, EMPTY_FILTER), own) for n, own in enumerate(by_shard)])
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +186,7 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, scorer: _Scorer, sche
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         cells = shard["cells"][0].as_py() if len(shard) else EMPTY_FILTER
-        levels = read_levels(cells, arrays.flat(questions["keys"]).view(np.uint64))
+        levels = read_levels(cells, _filter_keys(arrays.flat(questions["keys"])))
         starts = arrays.offsets(arrays.lengths(questions["keys"]))[:-1]
         return questions.select(["asker", "shard"]).append_column("levels", arrays.as_lists(levels, starts))
 
@@ -188,8 +197,9 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel, scorer: _Scorer, sche
         return pa.table({"doc_id": rows["doc_id"], "score": scores})
 
     blocks = texts.withColumn("block", block).groupBy("block")
-    questions = blocks.applyInArrow(ask, "shard int, keys array<bigint>, asker bigint").groupBy("shard")
+    questions = blocks.applyInArrow(ask, "shard int, keys array<int>, asker bigint").groupBy("shard")
     answers = questions.cogroup(model.table.groupBy("shard")).applyInArrow(
         answer, "asker bigint, shard int, levels array<tinyint>"
     )
-    return blocks.cogroup(store(answers).groupBy("asker")).applyInArrow(score, schema)
+    # Asking and scoring stay in one plan, so that both read the same shuffle of the texts.
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, schema)

@@ -80,6 +80,13 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_shuffle(spark):
     assert tokens == Counter((doc_id, len(words_of(text)) + 1) for doc_id, text, *_ in ODD_ROWS)
 
 
+def test_a_filter_too_large_to_broadcast_costs_one_shuffle_of_the_texts(spark):
+    texts = _counting_texts(Random(6), 20)
+    scores = score_documents(documents(spark, texts), _model(spark, texts), max_broadcast_bytes=0)
+    assert len(scores.collect()) == len(texts)
+    assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("limit", [-1, 2**20], ids=["shuffle", "broadcast"])
 def test_a_model_of_nothing(spark, limit):
     model, table = _model(spark, []), documents(spark, [(1, "two words")])
