@@ -69,21 +69,25 @@ def grow_tree(sample: np.ndarray, first_cell: int = 0) -> Tree:
     return Cut(axis, limit, grow_tree(low, first_cell), grow_tree(high, first_cell + len(low)))
 
 
-def cells_in_reach(
-    tree: Tree, vectors: np.ndarray, reach: np.ndarray | float = 0, nearest: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
+def _by_index(found: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    indexes, cells = map(np.concatenate, zip((np.empty(0, int), np.empty(0, np.int32)), *found))
+    order = np.argsort(indexes, kind="stable")
+    return indexes[order], cells[order]
+
+
+def cells_in_reach(tree: Tree, vectors: np.ndarray, reach: np.ndarray | float = 0) -> tuple[np.ndarray, np.ndarray]:
     """The pairs (vector index, cell), by index, for which the cell is within the vector's squared ``reach``.
 
-    With no reach, that is each vector's own cell. With ``nearest``, only so many cells are listed per vector.
+    With no reach, that is each vector's own cell.
     """
-    found = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0))]
+    found = []
     # The margin covers floating-point error in very large distances.
     reach = np.broadcast_to(reach * (1 + 1e-12), len(vectors))
     pending = [(tree, np.arange(len(vectors)), np.zeros(vectors.shape))]
     while pending:
         node, indexes, gaps = pending.pop()
         if isinstance(node, int):
-            found.append((indexes, np.full(len(indexes), node, np.int32), np.einsum("ij,ij->i", gaps, gaps)))
+            found.append((indexes, np.full(len(indexes), node, np.int32)))
             continue
         beyond = vectors[indexes, node.axis] - node.limit
         for side, gap in ((node.low, beyond), (node.high, 1 - beyond)):
@@ -92,11 +96,25 @@ def cells_in_reach(
             near = np.einsum("ij,ij->i", side_gaps, side_gaps) <= reach[indexes]
             if near.any():
                 pending.append((side, indexes[near], side_gaps[near]))
-    indexes, cells, distances = map(np.concatenate, zip(*found))
-    order = np.lexsort((distances, indexes))
-    if nearest is not None:
-        order = order[np.arange(len(order)) - np.searchsorted(indexes[order], indexes[order]) < nearest]
-    return indexes[order], cells[order]
+    return _by_index(found)
+
+
+def cells_next_door(tree: Tree, vectors: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For vectors of one cell, the pairs (vector index, cell), by index, across each one's ``count`` nearest cuts.
+
+    Cuts beyond a vector's squared ``reach`` are left out. Each pair costs one descent of the tree, however many
+    cells are in reach.
+    """
+    gaps, far_sides = [], []
+    while not isinstance(tree, int):
+        beyond = vectors[:, tree.axis] - tree.limit
+        tree, far_side = (tree.high, tree.low) if beyond[0] > 0 else (tree.low, tree.high)
+        gaps.append(np.maximum(beyond, 1 - beyond))
+        far_sides.append(far_side)
+    squared = np.array(gaps, float).reshape(len(gaps), len(vectors)) ** 2
+    crossed = (squared.argsort(axis=0, kind="stable").argsort(axis=0) < count) & (squared <= reach)
+    crossing = zip(far_sides, map(np.flatnonzero, crossed))
+    return _by_index([(indexes, cells_in_reach(side, vectors[indexes])[1]) for side, indexes in crossing])
 
 
 def group_for_search(df: DataFrame, cell: Sequence[str], rows: int) -> GroupedData:

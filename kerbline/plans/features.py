@@ -109,7 +109,7 @@ def smote_neighbors(spark: SparkSession, data_dir: str, visits: int | None = Non
 
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``smote_neighbors`` at a fixed cost per row, for large classes; most neighbours are still the nearest."""
+    """Like ``smote_neighbors`` at a bounded cost per row, for large classes; most neighbours are the nearest."""
     return smote_neighbors(spark, data_dir, APPROXIMATE_VISITS)
 
 

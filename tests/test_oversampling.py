@@ -63,6 +63,28 @@ def test_cells_beyond_the_sample_are_cut_again_and_stay_exact(spark, monkeypatch
     assert rows_of(with_neighbors(examples, ["id"]).select("id", "neighbors.squared_distance")) == expected
 
 
+def test_a_bound_on_visits_holds_however_many_cells_are_in_reach():
+    vectors = np.random.default_rng(3).integers(0, 40, (60_000, 10))
+    tree = partitioning.grow_tree(vectors[::32])
+    cells = partitioning.cells_in_reach(tree, vectors)[1]
+    own = vectors[cells == cells[0]]
+    reach = np.full(len(own), 300)
+    in_reach = set(zip(*partitioning.cells_in_reach(tree, own, reach)))
+    visitors, visited = partitioning.cells_next_door(tree, own, reach, 1)
+    assert len(in_reach) > 10 * len(own) and visitors.tolist() == list(range(len(own)))
+    assert set(zip(visitors, visited)) < in_reach and cells[0] not in visited
+    assert not len(partitioning.cells_next_door(tree, own, 0 * reach, 1)[0])
+
+
+def test_the_approximate_search_keeps_its_recall_on_vectors_without_structure(spark):
+    features = F.array(*(F.pmod(F.xxhash64("id", F.lit(axis)), F.lit(40)).cast("int") for axis in range(10)))
+    rows = spark.range(100_000).select("id", F.lit(0).alias("label"), features.alias("features"))
+    vectors = partitioning.as_matrix(rows.toArrow()["features"])
+    found = with_neighbors(rows, ["id"], visits=neighbors.APPROXIMATE_VISITS).filter(F.col("id") < 300).collect()
+    fifth = {row.id: np.partition(((vectors - row.features) ** 2).sum(axis=1), 5)[5] for row in found}
+    assert sum(near.squared_distance <= fifth[row.id] for row in found for near in row.neighbors) >= 0.8 * 5 * 300
+
+
 def test_the_class_balance_shows_a_row_that_oversampling_lost(spark):
     rows = [("a", 0, False)] * 3 + [("b", 1, False), ("b", 1, True)]
     balance = class_balance(small_table(spark, rows, "name string, label int, synthetic boolean"), "name")
