@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.functions.dates import calendar_features, date_text, season_name
 from kerbline.functions.severity import is_serious
@@ -42,30 +43,44 @@ def _store_details(warehouse: Warehouse, persons: DataFrame, details: DataFrame,
     warehouse.report("person_nulls", missing)
 
 
-def _store_merged(
-    warehouse: Warehouse, locations: DataFrame, details: DataFrame, person_rows: int, file_format: str
-) -> None:
-    """Join once, and store the result both as ``merged_data`` and, with the popup fields, as its serious rows."""
-    merged, rows = materialize_counted(merged_data(locations, details))
-    *_, location_rows = run_together(
+def _write_with_popups(warehouse: Warehouse, merged: DataFrame, file_format: str) -> int:
+    merged, rows = materialize_counted(merged)
+    run_together(
         warehouse.spark,
         [
             partial(warehouse.replace, "merged_data", merged.drop(*POPUP_EXTRAS), file_format),
             partial(warehouse.replace, POPUP_ROWS, merged.filter(is_serious())),
-            locations.count,
         ],
     )
     release(merged)
+    return rows
+
+
+def _write_alone(warehouse: Warehouse, merged: DataFrame, file_format: str) -> int:
+    written = Observation()
+    warehouse.replace("merged_data", merged.observe(written, F.count("*").alias("rows")), file_format)
+    return written.get["rows"]
+
+
+def _store_merged(
+    warehouse: Warehouse, locations: DataFrame, details: DataFrame, person_rows: int, file_format: str
+) -> None:
+    """Join once and store ``merged_data``; if ``details`` has the popup fields, also its serious rows with them."""
+    write = _write_with_popups if set(POPUP_EXTRAS) <= set(details.columns) else _write_alone
+    merged = merged_data(locations, details)
+    rows, location_rows = run_together(
+        warehouse.spark, [partial(write, warehouse, merged, file_format), locations.count]
+    )
     warehouse.report("merge_rows", {"location_data": location_rows, "person_detail": person_rows, "merged_data": rows})
 
 
-def _merge_tables(warehouse: Warehouse, data_dir: str, file_format: str) -> None:
+def _merge_tables(warehouse: Warehouse, data_dir: str, file_format: str, popups: bool) -> None:
     spark = warehouse.spark
     locations, (details, person_rows) = run_together(
         spark,
         [
             lambda: materialize(inputs.locations(spark, data_dir)),
-            lambda: counted_person_detail(read_table(spark, data_dir, "persons"), POPUP_EXTRAS),
+            lambda: counted_person_detail(read_table(spark, data_dir, "persons"), POPUP_EXTRAS if popups else ()),
         ],
     )
     _store_merged(warehouse, locations, details, person_rows, file_format)
@@ -103,15 +118,15 @@ def clean_exports(warehouse: Warehouse, data_dir: str, file_format: str, rules:
     cleaning_stage(warehouse, crashes, persons, boroughs, file_format, rules)
 
 
-def cleaned_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+def cleaned_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, popups: bool = False) -> Warehouse:
     """The folder in which a later stage finds the merged table.
 
     A given output folder is taken as the cleaning stage left it. Only without one are the data folder's tables
-    merged first, into scratch space.
+    merged first, into scratch space, with the map's popup rows if the stage needs ``popups``.
     """
     warehouse = Warehouse(spark, output_dir)
     if output_dir is None:
-        _merge_tables(warehouse, data_dir, PARQUET)
+        _merge_tables(warehouse, data_dir, PARQUET, popups)
     return warehouse
 
 
@@ -152,9 +167,12 @@ def clean_person_detail(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def merge_crash_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every cleaned person with their located crash as ``merged_data``, the input of models and maps."""
+    """Store every cleaned person with their located crash as ``merged_data``, the input of models and maps.
+
+    An ``output_dir`` also gets the popup rows, so that the map can be built from it later.
+    """
     warehouse = Warehouse(spark, output_dir)
-    _merge_tables(warehouse, data_dir, CSV)
+    _merge_tables(warehouse, data_dir, CSV, popups=output_dir is not None)
     return read_merged(warehouse)
 
 

@@ -109,7 +109,7 @@ def build_hotspot_map(spark: SparkSession, data_dir: str, output_dir: str | None
 
     An ``output_dir`` must hold the cleaning stage's tables, which are read and left as they are.
     """
-    return mapping_stage(cleaned_warehouse(spark, data_dir, output_dir))
+    return mapping_stage(cleaned_warehouse(spark, data_dir, output_dir, popups=True))
 
 
 def heat_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
