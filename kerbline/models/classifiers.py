@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import lookup
-from kerbline.models.training import training_set
+from kerbline.models.forest import grow_forest
+from kerbline.models.histograms import FEATURES_PER_SPLIT
+from kerbline.models.training import counted_examples, training_set
 from kerbline.operators.sampling import SEED
 from kerbline.operators.smote import class_sizes
 from kerbline.session import run_together
@@ -31,8 +33,8 @@ FOREST_TREES = 100
 # The work of a forest doubles with each level. MLlib allows up to 30.
 FOREST_DEPTH = 10
 
-# Ten million rows leave about ten thousand for each leaf of a tree of depth ten; more would change little.
-FOREST_ROWS = 10_000_000
+# MLlib caches almost a kilobyte per row for a hundred trees. A forest of more rows is grown from counted examples.
+MAX_MLLIB_FOREST_ROWS = 600_000
 
 # Enough thresholds for every age and every contributing factor's code to keep its own.
 BINS = 128
@@ -58,11 +60,11 @@ def fit_forest(
     max_depth: int = FOREST_DEPTH,
     seed: int = SEED,
     bins: int = BINS,
-    max_rows: int = FOREST_ROWS,
+    max_rows: int | None = None,
 ) -> RandomForestClassificationModel | None:
     """A random forest that bootstraps single rows and tries three features at each split.
 
-    It learns from all rows up to ``max_rows``, and beyond that from a repeatable uniform sample of that size.
+    It learns from all rows. For a quick trial, ``max_rows`` has MLlib learn from a repeatable uniform sample instead.
     """
     forest = RandomForestClassifier(
         featuresCol="vector",
@@ -70,13 +72,19 @@ def fit_forest(
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=bins,
-        featureSubsetStrategy="3",
+        featureSubsetStrategy=str(FEATURES_PER_SPLIT),
         cacheNodeIds=True,
         checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
     )
-    with training_set(examples, single_rows=max_rows, seed=seed) as training:
-        return _fit(forest, training.instances) if training.rows else None
+    with counted_examples(examples) as counted:
+        if not counted.rows:
+            return None
+        if max_rows is None and counted.rows > MAX_MLLIB_FOREST_ROWS:
+            model = grow_forest(counted, trees, max_depth, seed, bins)
+            return model.setFeaturesCol("vector").setRawPredictionCol("").setProbabilityCol("")
+        with training_set(counted.table, counted.rows if max_rows is None else max_rows, seed) as training:
+            return _fit(forest, training.instances)
 
 
 def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0) -> LogisticRegressionModel | None:

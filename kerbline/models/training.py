@@ -19,6 +19,17 @@ INSTANCES_PER_PARTITION = 1_000_000
 SMALL_SET_PARTITIONS = 8
 MIN_INSTANCES_PER_PARTITION = 10_000
 
+_IDENTITY = ("label", "features")
+
+
+class CountedExamples(NamedTuple):
+    """A stored ``table`` of ``distinct`` examples, each with a ``weight``: how many of all ``rows`` are equal to it."""
+
+    table: DataFrame
+    distinct: int
+    rows: int
+    classes: int
+
 
 class TrainingSet(NamedTuple):
     """``instances`` of ``vector``, ``label`` and ``weight``, and the number of ``rows`` that they stand for."""
@@ -27,6 +38,20 @@ class TrainingSet(NamedTuple):
     rows: int
 
 
+@contextmanager
+def counted_examples(examples: DataFrame) -> Iterator[CountedExamples]:
+    """Merge equal examples and keep them stored for a block."""
+    weight = F.sum("weight") if "weight" in examples.columns else F.count("*")
+    table, size = materialize_measured(
+        examples.groupBy(*_IDENTITY).agg(weight.alias("weight")),
+        distinct=F.count("*"),
+        rows=F.coalesce(F.sum("weight"), F.lit(0)),
+        classes=F.greatest(F.max("label") + 1, F.lit(2)),
+    )
+    yield CountedExamples(table, **size)
+    release(table)
+
+
 @contextmanager
 def training_set(examples: DataFrame, single_rows: int | None = None, seed: int = SEED) -> Iterator[TrainingSet]:
     """Examples in an order that depends on their values only, which makes a seeded fit repeatable; cached for a block.
@@ -35,34 +60,28 @@ def training_set(examples: DataFrame, single_rows: int | None = None, seed: int
     learner that draws rows must see each on its own, and names in ``single_rows`` how many it wants at most. If
     there are more, every row has the same chance to be among about that many.
     """
-    identity = ["label", "features"]
-    weight = F.sum("weight") if "weight" in examples.columns else F.count("*")
-    distinct, size = materialize_measured(
-        examples.groupBy(*identity).agg(weight.alias("weight")),
-        instances=F.count("*"),
-        rows=F.coalesce(F.sum("weight"), F.lit(0)),
-        classes=F.greatest(F.max("label") + 1, F.lit(2)),
-    )
-    instances, count = distinct.withColumn("copy", F.lit(1)), size["instances"]
+    with counted_examples(examples) as counted, cached(_instances(counted, single_rows, seed)) as vectors:
+        yield TrainingSet(vectors, counted.rows)
+
+
+def _instances(counted: CountedExamples, single_rows: int | None, seed: int) -> DataFrame:
+    instances, count = counted.table.withColumn("copy", F.lit(1)), counted.distinct
     if single_rows is not None:
-        count = min(single_rows, size["rows"])
-        share = count / max(size["rows"], 1)
-        copies = F.floor(F.col("weight") * share + seeded_fraction(identity, seed, "training rows"))
+        count = min(single_rows, counted.rows)
+        share = count / max(counted.rows, 1)
+        copies = F.floor(F.col("weight") * share + seeded_fraction(_IDENTITY, seed, "training rows"))
         numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-        instances = distinct.withColumn("copy", F.explode(numbers)).withColumn("weight", F.lit(1))
-    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": size["classes"]}}
-    vectors = (
-        instances.repartition(partitions_for(count), *identity, "copy")
-        .sortWithinPartitions(*identity, "copy")
+        instances = counted.table.withColumn("copy", F.explode(numbers)).withColumn("weight", F.lit(1))
+    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": counted.classes}}
+    return (
+        instances.repartition(partitions_for(count), *_IDENTITY, "copy")
+        .sortWithinPartitions(*_IDENTITY, "copy")
         .select(
             array_to_vector("features").alias("vector"),
             F.col("label").cast("double").alias("label", metadata=label_metadata),
             F.col("weight").cast("double"),
         )
     )
-    with cached(vectors):
-        yield TrainingSet(vectors, size["rows"])
-    release(distinct)
 
 
 def partitions_for(instances: int) -> int:
