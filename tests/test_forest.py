@@ -2,18 +2,39 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from kerbline.models import classifiers
 from kerbline.models.classifiers import fit_forest, predict
+from kerbline.models.experiment import Examples, Holdout, search_forests
 from kerbline.models.histograms import Bootstrap, poisson_quantiles
 from kerbline.models.training import training_set
+from kerbline.plans import inputs
+from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import small_table
 from tests.comparison import rows_of
 
 WEIGHTED = "label int, features array<int>, weight bigint"
 
 
+@pytest.fixture
+def always_grown(monkeypatch):
+    """Grow even small forests from counted examples, and fail if one is fitted row by row."""
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_FOREST_ROWS", 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", None)
+
+
+@pytest.fixture(scope="module")
+def merged(spark, awkward_dir):
+    return materialize(inputs.merged(spark, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def holdout(merged):
+    return Holdout(Examples.of(merged))
+
+
 def noisy_examples(spark, weight, sizes=(12, 5, 3)):
     """Examples of ``weight`` or more rows each, whose label mostly follows their first two features."""
     random = np.random.default_rng(1)
@@ -70,3 +91,10 @@ def test_a_grown_forest_bins_many_values_and_ignores_row_order(spark):
     assert first.toDebugString == second.toDebugString
     outcomes = rows_of(predict(first, rows).select("label", "predicted_label"))
     assert np.mean([label == predicted for label, predicted in outcomes]) > 0.8
+
+
+def test_tuning_compares_grown_forests(holdout, always_grown):
+    rows = search_forests(holdout, tree_counts=[3], depths=[1, 2]).collect()
+    best = max(rows, key=lambda row: (row.validation_f1, -row.max_depth))
+    assert len(rows) == 2 and all(row.chosen == (row.test_f1 is not None) == (row is best) for row in rows)
+    assert best.test_f1 > 0
