@@ -1,5 +1,7 @@
 """Forests that are grown from counted examples: every row counts, and the rules are those of MLlib."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbline.models import classifiers
 from kerbline.models.classifiers import fit_forest, predict
 from kerbline.models.experiment import Examples, Holdout, search_forests
-from kerbline.models.histograms import Bootstrap, poisson_quantiles
+from kerbline.models.forest import partitions_for_growth
+from kerbline.models.histograms import BLOCKS, Bootstrap, pack_blocks, poisson_quantiles
 from kerbline.models.training import training_set
 from kerbline.plans import inputs
 from kerbline.sources.scratch import materialize
@@ -98,3 +101,11 @@ def test_tuning_compares_grown_forests(holdout, always_grown):
     best = max(rows, key=lambda row: (row.validation_f1, -row.max_depth))
     assert len(rows) == 2 and all(row.chosen == (row.test_f1 is not None) == (row is best) for row in rows)
     assert best.test_f1 > 0
+
+
+def test_a_counting_task_reads_a_bounded_number_of_bytes(spark):
+    rows = noisy_examples(spark, weight=1, sizes=[9] * 10).coalesce(1)
+    blocks = rows.mapInArrow(partial(pack_blocks, [np.array([0.5])] * 10), BLOCKS)
+    each = sum(len(block.bins + block.labels + block.weights) for block in blocks.collect()) / rows.count()
+    assert each == 32
+    assert all(each * 10**power / partitions_for_growth(10**power) <= 32e6 for power in range(11))
