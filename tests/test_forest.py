@@ -109,3 +109,12 @@ def test_a_counting_task_reads_a_bounded_number_of_bytes(spark):
     each = sum(len(block.bins + block.labels + block.weights) for block in blocks.collect()) / rows.count()
     assert each == 32
     assert all(each * 10**power / partitions_for_growth(10**power) <= 32e6 for power in range(11))
+
+
+def test_a_grown_forest_scores_a_row_alike_in_any_batch(holdout, always_grown):
+    model = fit_forest(holdout.train, trees=3, max_depth=2)
+    whole, *batches = (
+        rows_of(predict(model, rows).select("person_key", "borough", "predicted_label"))
+        for rows in (holdout.examples.rows, holdout.train, holdout.test)
+    )
+    assert sorted(whole) == sorted(batches[0] + batches[1]) and all(row[2] is not None for row in whole)
