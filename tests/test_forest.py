@@ -12,6 +12,7 @@ from kerbline.models.classifiers import fit_forest, predict
 from kerbline.models.experiment import Examples, Holdout, search_forests
 from kerbline.models.forest import partitions_for_growth
 from kerbline.models.histograms import BLOCKS, Bootstrap, pack_blocks, poisson_quantiles
+from kerbline.models.inspection import importance_table
 from kerbline.models.training import training_set
 from kerbline.plans import inputs
 from kerbline.sources.scratch import materialize
@@ -118,3 +119,10 @@ def test_a_grown_forest_scores_a_row_alike_in_any_batch(holdout, always_grown):
         for rows in (holdout.examples.rows, holdout.train, holdout.test)
     )
     assert sorted(whole) == sorted(batches[0] + batches[1]) and all(row[2] is not None for row in whole)
+
+
+def test_a_grown_forest_ranks_the_features_that_decide_the_label(spark, always_grown):
+    model = fit_forest(noisy_examples(spark, weight=1, sizes=(12, 5, *[2] * 7, 1)), trees=30, max_depth=3)
+    table = importance_table(spark, model).orderBy("feature_no").collect()
+    assert {row.importance_rank for row in table[:2]} == {1, 2} and table[9].importance == 0
+    assert sum(row.importance for row in table) == pytest.approx(1)
