@@ -13,6 +13,7 @@ from kerbline.models.experiment import Examples, Holdout, search_forests
 from kerbline.models.forest import partitions_for_growth
 from kerbline.models.histograms import BLOCKS, Bootstrap, pack_blocks, poisson_quantiles
 from kerbline.models.inspection import importance_table
+from kerbline.models.saved import SeverityModel
 from kerbline.models.training import training_set
 from kerbline.plans import inputs
 from kerbline.sources.scratch import materialize
@@ -126,3 +127,11 @@ def test_a_grown_forest_ranks_the_features_that_decide_the_label(spark, always_g
     table = importance_table(spark, model).orderBy("feature_no").collect()
     assert {row.importance_rank for row in table[:2]} == {1, 2} and table[9].importance == 0
     assert sum(row.importance for row in table) == pytest.approx(1)
+
+
+def test_a_grown_forest_is_saved_and_loaded_with_its_dictionary(merged, holdout, warehouse, always_grown):
+    model = SeverityModel(fit_forest(holdout.train, trees=3, max_depth=2), holdout.dictionary, mean_age=41)
+    model.save(warehouse)
+    loaded = SeverityModel.load(warehouse)
+    before, after = (rows_of(one.score(merged).select("person_key", "predicted")) for one in (model, loaded))
+    assert before == after and all(predicted for _, predicted in after)
