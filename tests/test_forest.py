@@ -16,6 +16,7 @@ from kerbline.models.inspection import importance_table
 from kerbline.models.saved import SeverityModel
 from kerbline.models.training import training_set
 from kerbline.plans import inputs
+from kerbline.plans.modelling import BALANCED_MODELS, PLAIN_MODELS
 from kerbline.sources.scratch import materialize
 from kerbline.sources.tables import small_table
 from tests.comparison import rows_of
@@ -135,3 +136,11 @@ def test_a_grown_forest_is_saved_and_loaded_with_its_dictionary(merged, holdout,
     loaded = SeverityModel.load(warehouse)
     before, after = (rows_of(one.score(merged).select("person_key", "predicted")) for one in (model, loaded))
     assert before == after and all(predicted for _, predicted in after)
+
+
+@pytest.mark.parametrize("name", ["severity_random_forest", "severity_random_forest_smote"])
+def test_the_forests_of_the_experiment_do_not_lose_rare_rows_among_many(spark, name):
+    rows = small_table(spark, [(0, [1, 0, 0], 10**12), (1, [2, 0, 0], 20)], WEIGHTED)
+    model = (PLAIN_MODELS | BALANCED_MODELS)[name](rows)
+    assert len(model.treeWeights) == 100
+    assert all(row.predicted_label == row.label for row in predict(model, rows).collect())
