@@ -144,3 +144,10 @@ def test_the_forests_of_the_experiment_do_not_lose_rare_rows_among_many(spark, n
     model = (PLAIN_MODELS | BALANCED_MODELS)[name](rows)
     assert len(model.treeWeights) == 100
     assert all(row.predicted_label == row.label for row in predict(model, rows).collect())
+
+
+def test_a_grown_forest_learns_from_the_whole_balanced_set(spark, holdout, tmp_path, always_grown):
+    model = fit_forest(holdout.balanced, trees=50, max_depth=1)
+    roots = stored_nodes(spark, model, tmp_path / "m").filter(F.col("id") == 0).collect()
+    sizes = [size for _, size in rows_of(holdout.balanced.groupBy("label").sum("weight"))]
+    assert np.mean([row.impurityStats for row in roots], axis=0) == pytest.approx(sizes, rel=0.05)
