@@ -4,7 +4,7 @@ Category codes count as ordered numbers, and a row with a ``weight`` stands for
 rows gives None, a model that predicts null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.columns import lookup
-from kerbline.models.forest import grow_forest
+from kerbline.models.forest import ForestSize, grow_forests
 from kerbline.models.histograms import FEATURES_PER_SPLIT
 from kerbline.models.training import counted_examples, training_set
 from kerbline.operators.sampling import SEED
@@ -66,25 +66,32 @@ def fit_forest(
 
     It learns from all rows. For a quick trial, ``max_rows`` has MLlib learn from a repeatable uniform sample instead.
     """
-    forest = RandomForestClassifier(
+    return fit_forests(examples, [ForestSize(trees, max_depth)], seed, bins, max_rows)[0]
+
+
+def fit_forests(
+    examples: DataFrame, sizes: Sequence[ForestSize], seed: int = SEED, bins: int = BINS, max_rows: int | None = None
+) -> list[RandomForestClassificationModel | None]:
+    """The forest that ``fit_forest`` gives for each size; the work that they have in common is done once."""
+    forest = partial(
+        RandomForestClassifier,
         featuresCol="vector",
         weightCol="weight",
-        numTrees=trees,
-        maxDepth=max_depth,
         maxBins=bins,
         featureSubsetStrategy=str(FEATURES_PER_SPLIT),
         cacheNodeIds=True,
         checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
     )
+    forests = [forest(numTrees=trees, maxDepth=max_depth) for trees, max_depth in sizes]
     with counted_examples(examples) as counted:
         if not counted.rows:
-            return None
+            return [None] * len(sizes)
         if max_rows is None and counted.rows > MAX_MLLIB_FOREST_ROWS:
-            model = grow_forest(counted, trees, max_depth, seed, bins)
-            return model.setFeaturesCol("vector").setRawPredictionCol("").setProbabilityCol("")
+            models = grow_forests(counted, sizes, seed, bins)
+            return [model.setFeaturesCol("vector").setRawPredictionCol("").setProbabilityCol("") for model in models]
         with training_set(counted.table, counted.rows if max_rows is None else max_rows, seed) as training:
-            return _fit(forest, training.instances)
+            return run_together(examples.sparkSession, [partial(_fit, one, training.instances) for one in forests])
 
 
 def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0) -> LogisticRegressionModel | None:

@@ -10,7 +10,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.models.classifiers import fit_forest, predict
+from kerbline.models.classifiers import fit_forest, fit_forests, predict
+from kerbline.models.forest import ForestSize
 from kerbline.operators.encoding import decode, fit_codes, with_features
 from kerbline.operators.evaluation import overall_scores
 from kerbline.operators.neighbors import APPROXIMATE_VISITS
@@ -101,15 +102,16 @@ def search_forests(holdout: Holdout, tree_counts: Sequence[int], depths: Sequenc
     inner = split_rows(holdout.train, MERGED_KEY, VALIDATION_SHARE, holdout.seed, "validation")
     fit_rows, validation_rows = holdout.train.filter(~inner.is_test), holdout.train.filter(inner.is_test)
 
-    def macro_f1(learn_from: DataFrame, score_on: DataFrame, depth: int, trees: int) -> float:
-        forest = fit_forest(learn_from, trees, depth, holdout.seed)
+    def macro_f1(forest: Transformer | None, score_on: DataFrame) -> float:
         return overall_scores(outcomes_of(forest, score_on, holdout.dictionary)).first().macro_f1 or 0.0
 
     # In this order, the first of equally good settings is the simplest.
     settings = sorted(product(depths, tree_counts))
-    scores = run_together(spark, [partial(macro_f1, fit_rows, validation_rows, *setting) for setting in settings])
+    sizes = [ForestSize(trees, depth) for depth, trees in settings]
+    forests = fit_forests(fit_rows, sizes, holdout.seed)
+    scores = run_together(spark, [partial(macro_f1, forest, validation_rows) for forest in forests])
     best = scores.index(max(scores))
-    test_f1 = macro_f1(holdout.train, holdout.test, *settings[best])
+    test_f1 = macro_f1(fit_forest(holdout.train, *sizes[best], holdout.seed), holdout.test)
     return small_table(
         spark,
         [

@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbline.models.histograms import BLOCKS, HISTOGRAMS, SPLITS, Growth, Level, pack_blocks
 from kerbline.models.training import CountedExamples
 from kerbline.operators.partitioning import as_matrix
+from kerbline.session import run_together
 from kerbline.sources import filesystem
 from kerbline.sources.scratch import cached, scratch_folder
 from kerbline.sources.tables import small_table
@@ -30,16 +32,28 @@ MIN_EXAMPLES_PER_PARTITION = 100_000
 ENOUGH_PARTITIONS = 24
 
 
+class ForestSize(NamedTuple):
+    """How many trees a forest has, and how deep they may grow."""
+
+    trees: int
+    max_depth: int
+
+
 def partitions_for_growth(examples: int) -> int:
     """The number of partitions that so many distinct examples are counted in."""
     spread = min(math.ceil(examples / MIN_EXAMPLES_PER_PARTITION), ENOUGH_PARTITIONS)
     return max(math.ceil(examples / MAX_EXAMPLES_PER_PARTITION), spread)
 
 
-def grow_forest(
-    examples: CountedExamples, trees: int, max_depth: int, seed: int, bins: int
-) -> RandomForestClassificationModel:
-    """A forest whose trees each learn from their own bootstrap of all the rows that the examples stand for."""
+def grow_forests(
+    examples: CountedExamples, sizes: Sequence[ForestSize], seed: int, bins: int
+) -> list[RandomForestClassificationModel]:
+    """A forest per size, whose trees each learn from their own bootstrap of all the rows that the examples stand for.
+
+    A tree's draws depend on its number and level only. A smaller forest is therefore exactly the top of a larger one's
+    first trees, and one growth yields them all.
+    """
+    trees, max_depth = map(max, zip(*sizes))
     thresholds = _thresholds(examples, bins)
     bins_per_feature = np.array([len(own) + 1 for own in thresholds])
     partitions = partitions_for_growth(examples.distinct)
@@ -57,9 +71,15 @@ def grow_forest(
             growing = {tree: levels for tree, levels in growing.items() if levels[-1].children}
             if not growing:
                 break
-    nodes = pa.concat_tables(_nodes(pa.concat_tables(own), thresholds, max_depth) for own in chosen)
-    settings = {"impurity": "gini", "numTrees": trees, "maxDepth": max_depth, "maxBins": bins, "seed": seed}
-    return _as_model(examples.table.sparkSession, nodes, settings, len(thresholds), examples.classes)
+    spark = examples.table.sparkSession
+
+    def model(trees: int, max_depth: int) -> RandomForestClassificationModel:
+        tops = (pa.concat_tables(own[: max(max_depth, 1)]) for own in chosen[:trees])
+        nodes = pa.concat_tables(_nodes(top, thresholds, max_depth) for top in tops)
+        settings = {"impurity": "gini", "numTrees": trees, "maxDepth": max_depth, "maxBins": bins, "seed": seed}
+        return _as_model(spark, nodes, settings, len(thresholds), examples.classes)
+
+    return run_together(spark, [partial(model, *size) for size in sizes])
 
 
 def _thresholds(examples: CountedExamples, bins: int) -> list[np.ndarray]:

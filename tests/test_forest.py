@@ -7,10 +7,10 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from kerbline.models import classifiers
-from kerbline.models.classifiers import fit_forest, predict
+from kerbline.models import classifiers, forest
+from kerbline.models.classifiers import fit_forest, fit_forests, predict
 from kerbline.models.experiment import Examples, Holdout, search_forests
-from kerbline.models.forest import partitions_for_growth
+from kerbline.models.forest import ForestSize, partitions_for_growth
 from kerbline.models.histograms import BLOCKS, Bootstrap, pack_blocks, poisson_quantiles
 from kerbline.models.inspection import importance_table
 from kerbline.models.saved import SeverityModel
@@ -106,6 +106,21 @@ def test_tuning_compares_grown_forests(holdout, always_grown):
     assert best.test_f1 > 0
 
 
+def test_tuning_passes_over_the_rows_once_per_level_for_all_candidates(holdout, always_grown, monkeypatch):
+    passes, next_splits = [], forest._next_splits
+    monkeypatch.setattr(forest, "_next_splits", lambda *args: passes.append(1) or next_splits(*args))
+    rows = search_forests(holdout, tree_counts=[2, 3], depths=[1, 2]).collect()
+    (winner,) = (row for row in rows if row.chosen)
+    assert len(rows) == 4 and len(passes) == 2 + winner.max_depth
+
+
+@pytest.mark.parametrize("weight", [1, 2000], ids=["mllib", "grown"])
+def test_forests_fitted_together_equal_those_fitted_alone(spark, weight):
+    rows, sizes = noisy_examples(spark, weight, sizes=(12, 5, 3, 4, 2)), [ForestSize(2, 3), ForestSize(4, 1)]
+    for size, together in zip(sizes, fit_forests(rows, sizes), strict=True):
+        assert together.toDebugString.splitlines()[1:] == fit_forest(rows, *size).toDebugString.splitlines()[1:]
+
+
 def test_a_counting_task_reads_a_bounded_number_of_bytes(spark):
     rows = noisy_examples(spark, weight=1, sizes=[9] * 10).coalesce(1)
     blocks = rows.mapInArrow(partial(pack_blocks, [np.array([0.5])] * 10), BLOCKS)
