@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.columns import lookup
 from kerbline.models.forest import ForestSize, grow_forests
 from kerbline.models.histograms import FEATURES_PER_SPLIT
+from kerbline.models.regression import LinearClassifier, solve_regression
 from kerbline.models.training import counted_examples, training_set
 from kerbline.operators.sampling import SEED
 from kerbline.operators.smote import class_sizes
@@ -36,6 +37,9 @@ FOREST_DEPTH = 10
 # MLlib caches almost a kilobyte per row for a hundred trees. A forest of more rows is grown from counted examples.
 MAX_MLLIB_FOREST_ROWS = 600_000
 
+# MLlib's solver takes many passes, and on millions of rows it has stopped at its starting point, all weights zero.
+MAX_MLLIB_REGRESSION_ROWS = 600_000
+
 # Enough thresholds for every age and every contributing factor's code to keep its own.
 BINS = 128
 
@@ -94,24 +98,29 @@ def fit_forests(
             return run_together(examples.sparkSession, [partial(_fit, one, training.instances) for one in forests])
 
 
-def fit_logistic(examples: DataFrame, max_iterations: int = 1000, c: float = 1.0) -> LogisticRegressionModel | None:
+def fit_logistic(
+    examples: DataFrame, max_iterations: int = 1000, c: float = 1.0
+) -> LogisticRegressionModel | LinearClassifier | None:
     """A multinomial regression on unscaled features.
 
     It minimises ``c`` times the summed log loss plus half the squared weights. MLlib averages the loss
-    instead, so the penalty is divided by the number of rows.
+    instead, so the penalty is divided by the number of rows. A large set is solved by Newton's method.
     """
-    with training_set(examples) as training:
-        if not training.rows:
+    with counted_examples(examples) as counted:
+        if not counted.rows:
             return None
+        if counted.rows > MAX_MLLIB_REGRESSION_ROWS:
+            return solve_regression(counted, max_iterations, c)
         regression = LogisticRegression(
             featuresCol="vector",
             weightCol="weight",
             family="multinomial",
             standardization=False,
-            regParam=1 / (c * training.rows),
+            regParam=1 / (c * counted.rows),
             maxIter=max_iterations,
         )
-        return _fit(regression, training.instances)
+        with training_set(counted.table) as training:
+            return _fit(regression, training.instances)
 
 
 class BoostedTrees(Transformer):

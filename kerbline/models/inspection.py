@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.models.regression import LinearClassifier
 from kerbline.schemas import FEATURES, SEVERITY
 from kerbline.sources.tables import small_table
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel | None, classes: Sequence[str]) -> DataFrame:
+def coefficient_table(
+    spark: SparkSession, model: LogisticRegressionModel | LinearClassifier | None, classes: Sequence[str]
+) -> DataFrame:
     """One row per class and term. Adding a constant to all intercepts changes nothing, so they are centred."""
     rows = []
     if model is not None:
