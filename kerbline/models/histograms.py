@@ -28,6 +28,9 @@ _EXAMPLES_PER_BLOCK = 2**15
 _TABULATED_WEIGHT = 16
 _QUANTILES = 2**16
 
+# So many top levels send examples down as sets of bits. Below them the nodes are too many for a set each.
+_BITWISE_LEVELS = 7
+
 # A smaller fall in impurity is rounding error.
 _MIN_GAIN = 1e-12
 
@@ -60,6 +63,44 @@ class Level(NamedTuple):
         return 2 * int((self.child >= 0).sum())
 
 
+class Crown(NamedTuple):
+    """The top levels of a tree, filled up to a complete one, so that a path is a number with one bit per level.
+
+    ``tests`` holds per level each node's row of ``bits_above``, and ``ends`` the node that each path leads to.
+    """
+
+    tests: list[np.ndarray]
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, levels: Sequence[Level], bins_per_feature: np.ndarray) -> "Crown":
+        """From at most eight levels. A leaf tests the very last bin, which no example is above."""
+        first_row, tests, node = bins_per_feature.cumsum() - bins_per_feature, [], np.zeros(1, np.int64)
+        for feature, limit, child in levels:
+            inner = child[node] >= 0
+            tests.append(np.where(inner, first_row[feature[node]] + limit[node], -1))
+            node = np.concatenate([child[node], child[node] + inner])
+        return cls(tests, node)
+
+    def nodes(self, above: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """The nodes that some examples of a block reach."""
+        reached = np.empty((len(self.ends), above.shape[1]), np.uint8)
+        reached[0], path = 255, np.zeros(8 * above.shape[1], np.uint8)
+        for tests in self.tests:
+            low, high = reached[: len(tests)], reached[len(tests) : 2 * len(tests)]
+            _at(above, tests, axis=0, out=high)
+            high &= low
+            low ^= high
+            path += np.unpackbits(np.bitwise_or.reduce(high)) * np.uint8(len(tests))
+        return _at(self.ends, _at(path, examples))
+
+
+def bits_above(bins: np.ndarray, bins_per_feature: np.ndarray) -> np.ndarray:
+    """A row per feature and bin, with one bit for each example of a block: whether it lies in a higher bin."""
+    columns = zip(bins.reshape(-1, len(bins_per_feature)).T.copy(), bins_per_feature)
+    return np.vstack([np.packbits(own > np.arange(count, dtype=np.uint16)[:, None], axis=1) for own, count in columns])
+
+
 def pack_blocks(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bin a partition's examples and pack them into ``BLOCKS``, in an order that depends on their values only."""
     parts = []
@@ -123,7 +164,8 @@ class Growth(NamedTuple):
         blocks = [
             (
                 (row["part"], row["number"]),
-                np.frombuffer(row["bins"], np.uint16),
+                bins := np.frombuffer(row["bins"], np.uint16),
+                bits_above(bins, self.bins_per_feature),
                 np.frombuffer(row["labels"], np.int32).astype(np.int64),
                 Bootstrap(np.frombuffer(row["weights"], np.int64), quantiles),
             )
@@ -136,10 +178,11 @@ class Growth(NamedTuple):
             # Finished examples are counted in spare cells at the end, which is cheaper than removing them.
             counts = np.zeros((self.classes, cells + self.bins_per_feature[0]))
             tries = [(np.append(feature, 0), np.append(start, cells)) for feature, start in zip(features.T, starts.T)]
-            for name, bins, labels, bootstrap in blocks:
+            crown = Crown.of(levels[:_BITWISE_LEVELS], self.bins_per_feature)
+            for name, bins, above, labels, bootstrap in blocks:
                 drawn, times = bootstrap.draw(self._random(tree, 0, *name))
-                example, node = drawn * len(self.bins_per_feature), np.zeros(len(drawn), np.int64)
-                for feature, limit, child in levels:
+                example, node = drawn * len(self.bins_per_feature), crown.nodes(above, drawn)
+                for feature, limit, child in levels[_BITWISE_LEVELS:]:
                     node = _at(child, node) + (_at(bins, example + _at(feature, node)) > _at(limit, node))
                 own_class = _at(labels, drawn) * counts.shape[1]
                 for feature, start in tries:

@@ -53,6 +53,9 @@ _OVERFULL = 8
 _DISTANCES_PER_BLOCK = 2**18
 _UNBOUNDED = np.iinfo(np.int64).max
 
+# Equal vectors meet by sorting. With a hash as the first key, a sort seldom has to compare the arrays themselves.
+_VECTOR = ("_vector_hash", "label", "features")
+
 
 def _closest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the distances and indexes of its closest points, ties going to the lower index."""
@@ -157,10 +160,14 @@ def _fit_trees(vectors: DataFrame, count: int) -> dict[int, Tree]:
     return {int(label): grow_tree(as_matrix(sample["features"])[labels == label]) for label in np.unique(labels)}
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector_hash", F.xxhash64("label", "features"))
+
+
 def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, visits: int | None) -> DataFrame:
     """For each distinct label and vector, its ``closest`` rows in order."""
-    copy_no = F.row_number().over(Window.partitionBy("label", "features").orderBy(*keys))
-    copies = rows.select("label", "features", *keys, copy_no.alias("copy_no")).filter(F.col("copy_no") <= wanted)
+    copy_no = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy(*keys)).alias("copy_no")
+    copies = _hashed(rows).select("label", "features", *keys, copy_no).filter(F.col("copy_no") <= wanted)
     is_first = F.col("copy_no") == 1
     copies, vector_count = materialize_counted(copies, where=is_first)
     search = _CellSearch(_fit_trees(copies.filter(is_first), vector_count), list(keys), wanted, visits)
@@ -178,7 +185,7 @@ def _closest_rows(rows: DataFrame, keys: Sequence[str], wanted: int, visits: int
     away = visit_cells(visitors, members, cell, vector_count, search.on_visit, found)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, wanted)
     finds = at_home.select(*found.names).unionByName(away.filter(F.size("closest") > 0))
-    return finds.groupBy("label", "features").agg(best.alias("closest"))
+    return _hashed(finds).groupBy(*_VECTOR).agg(best.alias("closest"))
 
 
 def with_neighbors(rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, visits: int | None = None) -> DataFrame:
@@ -190,5 +197,5 @@ def with_neighbors(rows: DataFrame, keys: Sequence[str], k: int = NEIGHBORS, vis
     closest = _closest_rows(rows, keys, k + 1, visits)
     own_key = F.struct(*keys)
     others = F.filter("closest", lambda row: F.struct(*(row[key].alias(key) for key in keys)) != own_key)
-    listed = join_skewed(rows, closest, ["label", "features"])
-    return listed.withColumn("neighbors", F.slice(others, 1, k)).drop("closest")
+    listed = join_skewed(_hashed(rows), closest, _VECTOR)
+    return listed.withColumn("neighbors", F.slice(others, 1, k)).drop("closest", "_vector_hash")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.neighbors import NEIGHBORS, with_neighbors
 from kerbline.operators.sampling import SEED, number_randomly, seeded_fraction, seeded_hash
 from kerbline.operators.skew import join_skewed
-from kerbline.sources.scratch import materialize
+from kerbline.sources.scratch import materialize_measured
 
 MAX_CLASSES = 100
 
@@ -62,24 +62,27 @@ def oversample(
     if not shortfalls:
         return originals
     minority = number_randomly(rows.filter(F.col("label").isin(*shortfalls)), keys, ["label"], seed, "bases")
-    bases = with_neighbors(materialize(minority), keys, k, visits)
+    minority, measured = materialize_measured(minority, width=F.max(F.size("features")))
+    bases = with_neighbors(minority, keys, k, visits)
     draws = (_draws(rows.sparkSession, label, sizes[label], count, k, seed) for label, count in shortfalls.items())
-    drawn = join_skewed(reduce(DataFrame.unionByName, draws), bases, ["label", "row_no"])
+    # A sort is fast only if its first key tells most rows apart.
+    drawn = join_skewed(reduce(DataFrame.unionByName, draws), bases, ["row_no", "label"])
 
     picked = F.get("neighbors", "neighbor_index")
-    toward = F.coalesce(picked["features"], "features")
-    synthetic = drawn.withColumns(
+    synthetic = drawn.withColumn("_toward", F.coalesce(picked["features"], "features")).withColumns(
         {
             "synthetic": F.lit(True),
             **{f"neighbor_{key}": F.coalesce(picked[key], key) for key in keys},
-            "features": F.zip_with("features", toward, _interpolate),
+            "features": _interpolate(F.col("features"), F.col("_toward"), measured["width"]),
         }
     )
     return originals.unionByName(synthetic.select(*originals.columns))
 
 
-def _interpolate(base: Column, neighbor: Column) -> Column:
-    return (base + F.col("gap") * (neighbor.cast("double") - base)).cast("int")
+def _interpolate(base: Column, neighbor: Column, width: int) -> Column:
+    """Written out per feature, because Spark compiles that and only interprets ``zip_with``."""
+    between = (base[n] + F.col("gap") * (neighbor[n].cast("double") - base[n]) for n in range(width))
+    return F.array(*(value.cast("int") for value in between))
 
 
 def _draws(spark: SparkSession, label: int, class_size: int, count: int, k: int, seed: int) -> DataFrame:

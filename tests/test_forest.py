@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from kerbline.models import classifiers, forest
 from kerbline.models.classifiers import fit_forest, fit_forests, predict
 from kerbline.models.experiment import Examples, Holdout, search_forests
 from kerbline.models.forest import ForestSize, partitions_for_growth
-from kerbline.models.histograms import BLOCKS, Bootstrap, pack_blocks, poisson_quantiles
+from kerbline.models.histograms import BLOCKS, Bootstrap, Crown, Level, bits_above, pack_blocks, poisson_quantiles
 from kerbline.models.inspection import importance_table
 from kerbline.models.saved import SeverityModel
 from kerbline.models.training import training_set
@@ -121,6 +122,21 @@ def test_forests_fitted_together_equal_those_fitted_alone(spark, weight):
         assert together.toDebugString.splitlines()[1:] == fit_forest(rows, *size).toDebugString.splitlines()[1:]
 
 
+@pytest.mark.parametrize("depth", [0, 1, 4, 7])
+def test_examples_sent_down_as_bits_reach_the_nodes_that_they_reach_one_by_one(depth):
+    random, widths, levels = np.random.default_rng(depth), np.array([9, 1, 40, 3]), []
+    bins = random.integers(widths, size=(1001, 4)).astype(np.uint16)
+    nodes = [0] * len(bins)
+    for _ in range(depth):
+        feature = random.integers(4, size=levels[-1].children if levels else 1)
+        gain = (np.arange(len(feature)) % 5 != 3) / 2
+        level = Level.of(pa.table({"feature": feature, "limit": random.integers(widths[feature]), "gain": gain}))
+        nodes = [level.child[n] + (own[level.feature[n]] > level.limit[n]) for n, own in zip(nodes, bins)]
+        levels.append(level)
+    reached = Crown.of(levels, widths).nodes(bits_above(bins.ravel(), widths), np.arange(0, len(bins), 2))
+    assert reached.tolist() == nodes[::2]
+
+
 def test_a_counting_task_reads_a_bounded_number_of_bytes(spark):
     rows = noisy_examples(spark, weight=1, sizes=[9] * 10).coalesce(1)
     blocks = rows.mapInArrow(partial(pack_blocks, [np.array([0.5])] * 10), BLOCKS)

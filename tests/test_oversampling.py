@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force, and the rows that oversampling makes from them."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -91,6 +92,16 @@ def test_the_class_balance_shows_a_row_that_oversampling_lost(spark):
     assert rows_of(balance) == [("a", 0, 3, 0.75, 0, 3, 0.6), ("b", 1, 1, 0.25, 1, 2, 0.4)]
 
 
+def test_oversampling_sorts_by_telling_keys_and_compiles_the_interpolation(spark, as_if_large, capsys):
+    rows = small_table(spark, [(n, int(n < 3), [n, 2 * n]) for n in range(10)], EXAMPLES)
+    balanced = oversample(rows, ["id"])
+    balanced.explain()
+    plan = capsys.readouterr().out
+    first_keys = re.findall(r"(?:SortMergeJoin |ObjectHashAggregate\(keys=)\[(\w+)", plan)
+    assert first_keys and "label" not in first_keys and "zip_with" not in plan
+    assert Counter(row.label for row in balanced.collect()) == {0: 7, 1: 7}
+
+
 def test_tiny_classes_are_filled_and_the_rows_do_not_depend_on_partitioning(spark, as_if_large):
     examples = small_table(spark, _odd_examples(), EXAMPLES)
     balanced = oversample(examples, ["id"]).select("label", "synthetic", "id", "neighbor_id", "gap", "features")
